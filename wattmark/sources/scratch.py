@@ -1,0 +1,44 @@
+"""Working space in the folder that all machines share, so that it outlives any executor."""
+
+import atexit
+import shutil
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_fallback_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints.
+
+    Only a local session may go without one. It gets a temporary folder, which is removed when the
+    process ends.
+    """
+    context = spark.sparkContext
+    with _fallback_lock:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if folder:
+            return folder
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        own_folder = tempfile.mkdtemp(prefix="wattmark-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
+        return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder and read them from there, cutting their lineage."""
+    path = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
