@@ -64,13 +64,16 @@ def weather_correlation(
     The lagged values are gathered on the weather side, which is the smaller. Generation is then
     joined once, and is multiplied by variables and lags only after its last shuffle.
     """
-    by_date = Window.partitionBy("zone_id").orderBy(F.unix_date("local_date"))
     cases = [(variable, lag) for variable in WEATHER_VARIABLES for lag in lags]
     earlier = [
-        F.max(WEATHER_VARIABLES[variable]).over(by_date.rangeBetween(-lag, -lag))
+        F.max(F.when(F.col("lag") == lag, F.col(WEATHER_VARIABLES[variable])))
         for variable, lag in cases
     ]
-    lagged = area_weather.select(*ZONE_DAY, F.array(*earlier).alias("lagged"))
+    lagged = (
+        area_weather.withColumn("lag", F.explode(F.lit(list(lags))))
+        .groupBy("zone_id", F.date_add("local_date", "lag").alias("local_date"))
+        .agg(F.array(*earlier).alias("lagged"))
+    )
 
     def varies(column: str) -> Column:
         return F.min(column) < F.max(column)

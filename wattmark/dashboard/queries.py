@@ -16,10 +16,9 @@ from wattmark.plans.gold import (
     read_daily_fact,
     star_schema,
 )
-from wattmark.session import cached
 from wattmark.sources.exports import export_csv, export_tables, query_exports, read_csv
 from wattmark.sources.inputs import read_history, read_table
-from wattmark.sources.scratch import new_folder
+from wattmark.sources.scratch import held, new_folder
 
 PERIOD_START, PERIOD_END = dt.date(2023, 3, 15), dt.date(2024, 10, 17)
 
@@ -104,7 +103,7 @@ def sql_over_exports(spark: SparkSession, folder: str, weekend: bool = False) ->
     export_folder = new_folder(spark, "export")
     silver = read_all_current(spark, folder)
     # Three of the four tables are built from generation.
-    with cached(silver.generation.select(*GENERATION.keys, *GENERATION.values)) as generation:
+    with held(silver.generation.select(*GENERATION.keys, *GENERATION.values)) as generation:
         export_tables(spark, star_schema(silver._replace(generation=generation)), export_folder)
     return query_exports(spark, export_folder, GENERATION_BY_SEASON, {"weekend": weekend})
 

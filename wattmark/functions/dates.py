@@ -26,7 +26,6 @@ DAY_NAMES = ("Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "D
 SEASONS = ("Invierno", "Primavera", "Verano", "Otoño")
 WORKDAY, WEEKEND = "Laborable", "Fin de semana"
 
-MICROS_PER_DAY = 86_400_000_000
 ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
@@ -42,7 +41,12 @@ def local_date(text: ColumnOrName) -> Column:
 
 def utc_date(instant: ColumnOrName) -> Column:
     """The UTC date of a timestamp."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / MICROS_PER_DAY).cast("int"))
+    return _utc_clock(instant).cast("date")
+
+
+def utc_text(instant: ColumnOrName) -> Column:
+    """A timestamp as ISO-8601 text in UTC, with as many decimal places as it needs."""
+    return F.concat(F.translate(_utc_clock(instant).cast("string"), " ", "T"), F.lit("+00:00"))
 
 
 def time_bucket(date: ColumnOrName, unit: str) -> Column:
@@ -103,3 +107,8 @@ def calendar_parts(date: ColumnOrName) -> dict[str, Column]:
         "is_weekend": is_weekend(date),
         "season": season(date),
     }
+
+
+def _utc_clock(instant: ColumnOrName) -> Column:
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)

@@ -22,13 +22,13 @@ def accept_repeated_fields(spark: SparkSession) -> None:
 def json_object_sql(text: str, shape: str) -> str:
     """SQL that decodes `text` to the struct or map `shape`, or null unless it is one JSON object.
 
-    Spark's parser stops after the first value and overlooks whatever follows. The text is
-    therefore parsed inside a frame, whose last field is only reached if the text ends cleanly.
+    Spark's parser stops after the first value and overlooks whatever follows. The text is therefore
+    parsed as the start of a list, in which its own hash only comes second if the text ends cleanly.
     """
-    framed = f"""try_parse_json('{{"items":[' || {text} || '],"closed":true}}')"""
-    frame = f"try_cast({framed} AS struct<items: array<{shape}>, closed: boolean>)"
-    only_item = "frame -> if(frame.closed AND size(frame.items) = 1, frame.items[0], NULL)"
-    return f"transform(array({frame}), {only_item})[0]"
+    framed = f"try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')"
+    is_whole = f"try_variant_get(frame, '$[1]', 'long') = xxhash64({text})"
+    first = f"try_variant_get(frame, '$[0]', '{shape}')"
+    return f"transform(array({framed}), frame -> if({is_whole}, {first}, NULL))[0]"
 
 
 def to_instant_sql(text: str) -> str:

@@ -7,21 +7,19 @@ from pyspark.sql import functions as F
 
 from wattmark.feeds import DEMAND, ZONE_DAY, Feed, Readings
 from wattmark.functions.numbers import exact_difference
-from wattmark.operators.versions import latest_per_key, revisions
-from wattmark.plans.entries import current_rows
+from wattmark.operators.versions import number_runs, revisions
+from wattmark.plans.entries import READING_VERSION, current_rows
 from wattmark.plans.gold import daily_fact
 
 
-def extractions(history: DataFrame, feed: Feed) -> DataFrame:
-    """One reading per loadable key and extraction time; of several, the highest `reading_id`."""
-    loadable = history.where(feed.is_loadable())
-    return latest_per_key(loadable, [*feed.keys, "extracted_at"], ["reading_id"])
+def numbered_extractions(history: DataFrame, feed: Feed) -> DataFrame:
+    """One reading per loadable key and extraction time, with the revision that it belongs to."""
+    return revisions(history.where(feed.is_loadable()), feed.keys, *READING_VERSION, feed.values)
 
 
 def compact(history: DataFrame, feed: Feed) -> DataFrame:
     """Drop the extractions that changed nothing. Every past state can still be read off."""
-    numbered = revisions(extractions(history, feed), feed.keys, "extracted_at", feed.values)
-    return numbered.where("starts_revision").select(*history.columns)
+    return numbered_extractions(history, feed).where("starts_revision").select(*history.columns)
 
 
 def demand_revision_log(history: DataFrame) -> DataFrame:
@@ -30,13 +28,13 @@ def demand_revision_log(history: DataFrame) -> DataFrame:
     A day may be revised too often for one window. Each revision therefore sends its start to the
     one before it and its value to the one after it, and one aggregation puts the three together.
     """
-    numbered = revisions(extractions(history, DEMAND), ZONE_DAY, "extracted_at", DEMAND.values)
     steps = F.when(F.col("starts_revision"), F.lit([-1, 0, 1])).otherwise(F.lit([0]))
     from_next, own, from_previous = (F.col("step") == step for step in (-1, 0, 1))
     demand = F.max(F.when(own, F.col("demand_mwh")))
     previous_demand = F.max(F.when(from_previous, F.col("demand_mwh")))
     return (
-        numbered.withColumn("step", F.explode(steps))
+        numbered_extractions(history, DEMAND)
+        .withColumn("step", F.explode(steps))
         .groupBy(*ZONE_DAY, (F.col("revision_number") + F.col("step")).alias("revision_number"))
         .agg(
             demand.alias("demand_mwh"),
@@ -52,13 +50,10 @@ def demand_revision_log(history: DataFrame) -> DataFrame:
 def class_periods(generation: DataFrame) -> DataFrame:
     """The technology dimension with validity periods: each current row lies in exactly one."""
     technology = ["zone_id", "technology"]
-    by_date = Window.partitionBy(*technology).orderBy("local_date")
     by_period = Window.partitionBy(*technology).orderBy("valid_from")
-    # Inside a struct, a null class differs from having no earlier row.
-    known_class = F.struct("renewable_class")
     return (
-        generation.withColumn("is_new", ~F.lag(known_class).over(by_date).eqNullSafe(known_class))
-        .withColumn("version_number", F.count_if("is_new").over(by_date))
+        number_runs(generation, technology, "local_date", ["renewable_class"])
+        .withColumnRenamed("revision_number", "version_number")
         .groupBy(*technology, "version_number", "renewable_class")
         .agg(F.min("local_date").alias("valid_from"), F.count("*").alias("day_count"))
         .select(

@@ -4,19 +4,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmark.feeds import WEATHER
-from wattmark.functions.dates import month_label
+from wattmark.functions.dates import month_label, utc_text
 from wattmark.functions.json_values import json_object_sql
 from wattmark.functions.payloads import CITY_FIELD
 from wattmark.ingest import planning
 from wattmark.ingest.fetch import fetch_json, succeeded
 from wattmark.ingest.transports import REQUEST_KEY, RetryPolicy, Transport
 from wattmark.operators.joins import union_all
-from wattmark.session import cached, concurrently
+from wattmark.session import concurrently
 from wattmark.sources.landing import LandingArea
+from wattmark.sources.scratch import held
 from wattmark.sources.tables import Table
 
 PIECE = ["run_id", "zone_id", "feed", "chunk_start"]
 GRID_REQUEST_KEY = ["run_id", "feed", "chunk_start"]
+ENVELOPE = '{"extracted_at": "%s", "source": "%s", "payload": %s}'
 
 
 def extract(
@@ -44,7 +46,8 @@ def extract(
     if source != planning.GRID_SOURCE:
         parts.append(fetch_json(planning.weather_requests(runs, sites), transport, policy))
 
-    with cached(union_all(parts)) as fetched, cached(to_documents(fetched)) as documents:
+    with held(union_all(parts)) as fetched:
+        documents = to_documents(fetched)
         failed = fetched.where(~succeeded()).select(
             *REQUEST_KEY, "zone_id", "chunk_end", "outcome", "attempts_used"
         )
@@ -60,12 +63,7 @@ def to_documents(fetched: DataFrame) -> DataFrame:
     grid = fetched.where(~is_weather & succeeded()).select(
         *PIECE, "responded_at", F.col("response_body").alias("payload")
     )
-    envelope = F.format_string(
-        '{"extracted_at": "%s", "source": "%s", "payload": %s}',
-        F.date_format("responded_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"),
-        "feed",
-        "payload",
-    )
+    envelope = F.format_string(ENVELOPE, utc_text("responded_at"), "feed", "payload")
     return grid.unionByName(bundle_responses(fetched.where(is_weather))).select(
         "run_id",
         "zone_id",

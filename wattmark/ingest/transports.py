@@ -7,6 +7,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Protocol
 
 import pyarrow as pa
@@ -22,6 +23,9 @@ from wattmark.sources.scratch import staged
 HTTP_OK = 200
 REQUEST_KEY = ["run_id", "feed", "chunk_start", "site_id"]
 
+# Makes one call to an address within a timeout, and gives the status and the body.
+Get = Callable[[str, int], tuple[int | None, str | None]]
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -81,22 +85,15 @@ class HttpTransport:
     grid_url: str
     weather_url: str
     connections: int = 8
-    get: Callable[[str, int], tuple[int | None, str | None]] = http_get
+    get: Get = http_get
     sleep: Callable[[float], None] = time.sleep
 
     def attempts(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Make the calls now and store their log, so that no later step repeats them."""
         schema = StructType.fromDDL(SCHEMAS["api_responses"])
-        arrow_schema = to_arrow_schema(schema)
-
-        def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for request in batch.to_pylist():
-                    log = [request | attempt for attempt in self._call(request["url"], policy)]
-                    yield pa.RecordBatch.from_pylist(log, arrow_schema)
-
+        call = partial(_call_with_retries, policy=policy, get=self.get, sleep=self.sleep)
         calls = requests.withColumn("url", self.url()).repartition(self.connections, *REQUEST_KEY)
-        log = calls.mapInArrow(call_all, schema)
+        log = calls.mapInArrow(partial(_call_all, call, to_arrow_schema(schema)), schema)
         return staged(log.withColumn("response_id", F.xxhash64(*REQUEST_KEY, "attempt")))
 
     def url(self) -> Column:
@@ -112,15 +109,27 @@ class HttpTransport:
         query = F.concat_ws("&", *pairs, "other_params")
         return F.concat(F.rtrim(service, F.lit("/")), F.lit("/"), "endpoint", F.lit("?"), query)
 
-    def _call(self, url: str, policy: RetryPolicy) -> Iterator[dict[str, Any]]:
-        for attempt, wait in enumerate(policy.waits, start=1):
-            status, body = self.get(url, policy.timeout_seconds)
-            yield {
-                "attempt": attempt,
-                "responded_at": dt.datetime.now(dt.UTC),
-                "http_status": status,
-                "response_body": body,
-            }
-            if status == HTTP_OK:
-                return
-            self.sleep(wait)
+
+def _call_all(
+    call: Callable[[str], Iterator[dict]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for request in batch.to_pylist():
+            log = [request | attempt for attempt in call(request["url"])]
+            yield pa.RecordBatch.from_pylist(log, schema)
+
+
+def _call_with_retries(
+    url: str, policy: RetryPolicy, get: Get, sleep: Callable[[float], None]
+) -> Iterator[dict[str, Any]]:
+    for attempt, wait in enumerate(policy.waits, start=1):
+        status, body = get(url, policy.timeout_seconds)
+        yield {
+            "attempt": attempt,
+            "responded_at": dt.datetime.now(dt.UTC),
+            "http_status": status,
+            "response_body": body,
+        }
+        if status == HTTP_OK:
+            return
+        sleep(wait)

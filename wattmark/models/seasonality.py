@@ -79,9 +79,13 @@ def share_trend(monthly_shares: DataFrame) -> DataFrame:
 
 
 def weekday_profiles(demand: DataFrame, min_days_per_weekday: int = 4) -> DataFrame:
-    """Each zone's seven weekday means, from Monday, as shares of their own mean."""
+    """Each zone's seven weekday means, from Monday, as shares of their own mean.
+
+    The last digits are rounded away, so that zones of one shape but unlike size have one profile.
+    """
     on_weekday = [F.when(F.weekday("local_date") == day, F.col("demand_mwh")) for day in WEEKDAYS]
     overall = sum(F.col("means")[day] for day in WEEKDAYS) / len(WEEKDAYS)
+    profile = F.transform("means", lambda mean: F.round(mean / overall, 13))
     return (
         metered(demand)
         .groupBy("zone_id")
@@ -90,7 +94,7 @@ def weekday_profiles(demand: DataFrame, min_days_per_weekday: int = 4) -> DataFr
             F.least(*map(F.count, on_weekday)).alias("fewest_days"),
         )
         .where(F.col("fewest_days") >= min_days_per_weekday)
-        .select("zone_id", F.transform("means", lambda mean: mean / overall).alias("weekday_profile"))
+        .select("zone_id", profile.alias("weekday_profile"))
     )
 
 

@@ -5,13 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattmark.functions import ColumnOrName
 from wattmark.operators.joins import lookup
 from wattmark.operators.ranking import first_per_group
+from wattmark.sources.scratch import staged
 
 MICROS_PER_HOUR = 3_600_000_000
+MAX_WINDOW_ROWS = 200_000
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[ColumnOrName], version: Sequence[str]
+) -> DataFrame:
     """Keep one whole row per key: the one with the highest `version` columns, null being lowest.
 
     Each task drops its own superseded rows before the shuffle, so a key with any number of
@@ -37,50 +42,72 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.unionByName(target.join(batch, list(keys), "left_anti"))
 
 
-def revisions(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+def revisions(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    tiebreak: str,
+    values: Sequence[str],
+    max_window_rows: int = MAX_WINDOW_ROWS,
+) -> DataFrame:
     """Number each key's runs of equal `values` in order of `time`, null being equal to null.
 
-    Adds `revision_number`, from 1, and `starts_revision`. Keys must not be null, and no two rows
-    of a key may share a time.
+    Of a key's rows with one time, only the one with the highest `tiebreak` is kept. Adds
+    `revision_number`, from 1, and `starts_revision`. Keys must not be null.
 
-    A key that is polled without pause has too many rows for one window. Changes are therefore
-    counted within each hour, and only one summary row per key and hour is put in order to learn
-    how many revisions came before that hour.
+    The keys are counted first. Ordinary ones then take a single shuffle. Those with more than
+    `max_window_rows` rows get the same result by a longer way that never gathers them in one task.
     """
+
+    def one_per_time(versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, [*keys, time], [tiebreak])
+
+    key_hash = F.xxhash64(*keys)
+    sizes = rows.groupBy(key_hash.alias("crowded_hash")).count()
+    crowded = staged(sizes.where(F.col("count") > max_window_rows))
+    if crowded.isEmpty():
+        return number_runs(one_per_time(rows.repartition(*keys)), keys, time, values)
+    ordinary, hot = (
+        rows.join(crowded, key_hash == F.col("crowded_hash"), how) for how in ("anti", "semi")
+    )
+    return number_runs(one_per_time(ordinary.repartition(*keys)), keys, time, values).unionByName(
+        _number_runs_by_hour(one_per_time(hot), keys, time, values)
+    )
+
+
+def number_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """Like `revisions`, for keys that are known to have few rows, none of which share a time."""
+    in_order = Window.partitionBy(*keys).orderBy(time)
+    # Inside a struct, null values differ from having no earlier row.
     state = F.struct(*values)
-    key_hour = [*keys, "hour"]
-    within_hour = Window.partitionBy(*key_hour).orderBy(time)
-    across_hours = Window.partitionBy(*keys).orderBy("hour")
+    return rows.withColumn(
+        "starts_revision", ~F.lag(state).over(in_order).eqNullSafe(state)
+    ).withColumn("revision_number", F.count_if("starts_revision").over(in_order))
+
 
+def _number_runs_by_hour(
+    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
+) -> DataFrame:
+    """Number each hour alone, then put one summary row per hour in order to join the hours up."""
+    key_hour, state = [*keys, "hour"], F.struct(*values)
     hourly = rows.withColumn("hour", F.floor(F.unix_micros(time) / MICROS_PER_HOUR))
-    previous = F.lag(state).over(within_hour)
-    compared = hourly.withColumns(
-        {
-            "opens_hour": previous.isNull(),
-            "changes": previous.isNotNull() & ~previous.eqNullSafe(state),
-        }
-    )
+    numbered = number_runs(hourly, key_hour, time, values)
+
+    by_hour = Window.partitionBy(*keys).orderBy("hour")
+    new_revisions = F.col("revision_count") - F.col("continues").cast("long")
     hours = (
-        compared.groupBy(*key_hour)
+        numbered.groupBy(*key_hour)
         .agg(
             F.min_by(state, time).alias("opening"),
             F.max_by(state, time).alias("closing"),
-            F.count_if("changes").alias("change_count"),
+            F.max("revision_number").alias("revision_count"),
         )
-        .withColumn("opens_anew", ~F.lag("closing").over(across_hours).eqNullSafe(F.col("opening")))
-    )
-    revisions_so_far = F.sum(F.col("opens_anew").cast("long") + F.col("change_count"))
-    openings = hours.select(
-        *key_hour,
-        "opens_anew",
-        (revisions_so_far.over(across_hours) - F.col("change_count")).alias("opening_revision"),
+        .withColumn("continues", F.lag("closing").over(by_hour).eqNullSafe(F.col("opening")))
+        .withColumn("offset", F.sum(new_revisions).over(by_hour) - F.col("revision_count"))
     )
-    return (
-        compared.withColumn("changes_so_far", F.count_if("changes").over(within_hour))
-        .join(openings, key_hour)
-        .select(
-            *rows.columns,
-            (F.col("opening_revision") + F.col("changes_so_far")).alias("revision_number"),
-            (F.col("changes") | F.col("opens_hour") & F.col("opens_anew")).alias("starts_revision"),
-        )
+    is_carried_over = F.col("continues") & (F.col("revision_number") == 1)
+    return numbered.join(hours, key_hour).select(
+        *rows.columns,
+        (F.col("starts_revision") & ~is_carried_over).alias("starts_revision"),
+        (F.col("revision_number") + F.col("offset")).alias("revision_number"),
     )

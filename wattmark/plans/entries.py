@@ -16,6 +16,8 @@ from wattmark.sources.inputs import read_histories, read_history
 # Of several rows for one key, the one that is highest in these columns is current.
 READING_VERSION = ["extracted_at", "reading_id"]
 ENTRY_VERSION = ["extracted_at", "doc_id", "month_label", "position"]
+# What tells one rejected document or entry of a feed from another.
+REJECT_KEY = ["zone_id", "month_label", "doc_id", "landed_at", "position"]
 
 
 def current_rows(history: DataFrame, feed: Feed) -> DataFrame:
@@ -61,10 +63,26 @@ def feed_entries(bronze: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def current_entries(entries: DataFrame, feed: Feed) -> DataFrame:
-    """The latest of each key's typed entries, with the columns that say where it came from."""
-    loadable = entries.where(feed.is_loadable()).select(*feed.keys, *feed.values, *ENTRY_VERSION)
-    return latest_per_key(loadable, feed.keys, ENTRY_VERSION)
+def decode(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """One feed's current entries, and beside them what cannot be loaded, from a single pass.
+
+    A current entry has a null `reason`. Unreadable documents and entries without a date or name
+    appear once each, with a `reason` and their text as `content`. Subtotals are dropped.
+    """
+    entry_fault = F.when(F.isnull("local_date"), "bad_date").when(
+        feed.series_name().isNull(), "no_name"
+    )
+    reason = F.coalesce("defect", F.when(F.col("position").isNotNull(), entry_fault))
+    is_reject = F.col("reason").isNotNull()
+    content = F.when(is_reject, F.coalesce(F.to_json("entry"), "envelope")).alias("content")
+    rows = (
+        feed_entries(bronze, feed)
+        .withColumn("reason", reason)
+        .where(is_reject | feed.is_loadable())
+        .select(*feed.keys, *feed.values, *ENTRY_VERSION, "landed_at", "reason", content)
+    )
+    own_key_if_rejected = F.when(is_reject, F.struct(*REJECT_KEY))
+    return latest_per_key(rows, [*feed.keys, own_key_if_rejected], ENTRY_VERSION)
 
 
 def mixed_entries(bronze: DataFrame) -> DataFrame:

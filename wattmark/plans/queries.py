@@ -1,7 +1,7 @@
 """The warehouse jobs, each run on the tables of an input folder.
 
-Each builds a new warehouse in the session's shared working folder, and returns what it stored
-there. To keep a warehouse of your own, call `wattmark.plans.refresh` or the command line.
+Each returns what it has stored. Unless it is given locations, it works in new folders under the
+session's shared working folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,33 +24,53 @@ from wattmark.sources.scratch import new_folder, staged
 from wattmark.sources.warehouse import AUDIT, SILVER, Warehouse
 
 
-def daily_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The scheduled job, on recorded answers of the services; returns the exported daily fact."""
-    export_folder = new_folder(spark, "export")
+def daily_run(
+    spark: SparkSession,
+    folder: str,
+    raw: str | None = None,
+    warehouse: str | None = None,
+    export: str | None = None,
+) -> DataFrame:
+    """The scheduled job for every logged daily run, on the recorded answers of the services.
+
+    A warehouse without silver starts from the histories. Returns the exported daily fact.
+    """
+    export = export or new_folder(spark, "export")
     refresh.extract_and_refresh(
         runs=read_table(spark, folder, "extract_runs").where(~is_backfill()),
         sites=read_table(spark, folder, "weather_sites"),
         transport=RecordedTransport(read_table(spark, folder, "api_responses")),
-        landing=LandingArea(spark, new_folder(spark, "raw")),
-        warehouse=seeded_warehouse(spark, folder),
-        export_folder=export_folder,
+        landing=LandingArea(spark, raw or new_folder(spark, "raw")),
+        warehouse=seeded_warehouse(spark, folder, warehouse),
+        export_folder=export,
     )
-    return read_export(spark, export_folder, gold.FACT_DAILY)
+    return read_export(spark, export, gold.FACT_DAILY)
 
 
-def historical_load(spark: SparkSession, folder: str) -> DataFrame:
+def historical_load(
+    spark: SparkSession, folder: str, raw: str | None = None, warehouse: str | None = None
+) -> DataFrame:
     """Build a whole warehouse from the raw documents alone; returns the stored daily fact."""
-    warehouse = Warehouse.in_scratch(spark)
-    refresh.historical_load(archived_documents(spark, folder), warehouse)
-    return gold.gold_table(warehouse, gold.FACT_DAILY).read()
+    built = Warehouse(spark, warehouse or new_folder(spark, "warehouse"))
+    refresh.historical_load(archived_documents(spark, folder, raw), built)
+    return gold.gold_table(built, gold.FACT_DAILY).read()
 
 
-def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the histories' warehouse from the raw documents; returns the exported daily fact."""
-    export_folder = new_folder(spark, "export")
-    landing, warehouse = archived_documents(spark, folder), seeded_warehouse(spark, folder)
-    refresh.refresh(landing, warehouse, export_folder)
-    return read_export(spark, export_folder, gold.FACT_DAILY)
+def warehouse_refresh(
+    spark: SparkSession,
+    folder: str,
+    raw: str | None = None,
+    warehouse: str | None = None,
+    export: str | None = None,
+) -> DataFrame:
+    """Refresh a warehouse from the raw documents; returns the exported daily fact.
+
+    A warehouse without silver starts from the histories.
+    """
+    export = export or new_folder(spark, "export")
+    landing = archived_documents(spark, folder, raw)
+    refresh.refresh(landing, seeded_warehouse(spark, folder, warehouse), export)
+    return read_export(spark, export, gold.FACT_DAILY)
 
 
 def bronze_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,16 +202,16 @@ def daily_fact_changes(spark: SparkSession, folder: str) -> DataFrame:
     return update_daily_fact(warehouse, read_documents(spark, folder))
 
 
-def seeded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A new warehouse whose silver holds the current rows of the histories."""
-    warehouse = Warehouse.in_scratch(spark)
+def seeded_warehouse(spark: SparkSession, folder: str, root: str | None = None) -> Warehouse:
+    """A warehouse whose silver, unless it has one already, holds the histories' current rows."""
+    warehouse = Warehouse(spark, root or new_folder(spark, "warehouse"))
     refresh.seed_silver(warehouse, read_all_current(spark, folder))
     return warehouse
 
 
-def archived_documents(spark: SparkSession, folder: str) -> LandingArea:
-    """A new landing area that holds every version of the raw documents."""
-    landing = LandingArea(spark, new_folder(spark, "raw"))
+def archived_documents(spark: SparkSession, folder: str, root: str | None = None) -> LandingArea:
+    """A landing area to which every version of the raw documents has been added."""
+    landing = LandingArea(spark, root or new_folder(spark, "raw"))
     landing.archive(read_table(spark, folder, "raw_documents"))
     return landing
 

@@ -1,7 +1,7 @@
 """Silver: one stored, typed row per business key, kept up to date from raw documents."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 from wattmark.feeds import FEEDS, Feed, Readings
 from wattmark.operators.versions import since_watermark
 from wattmark.plans.bronze import open_envelopes
-from wattmark.plans.entries import ENTRY_VERSION, current_entries, feed_entries
-from wattmark.session import cached
+from wattmark.plans.entries import ENTRY_VERSION, REJECT_KEY, decode
 from wattmark.sources import files
 from wattmark.sources.landing import LandingArea
+from wattmark.sources.scratch import held
 from wattmark.sources.warehouse import AUDIT, SILVER, Warehouse
 
 # Where a stored row came from. All three are null for a row that was seeded from a history.
 ORIGIN_COLUMNS = {"doc_id": "long", "month_label": "string", "position": "int"}
-REJECT_KEY = ["zone_id", "month_label", "doc_id", "landed_at", "position"]
 
 
 class SilverTable:
@@ -36,6 +35,10 @@ class SilverTable:
         self._watermark_log = warehouse.table(AUDIT, f"{feed.name}_watermarks")
         self._loaded_files = warehouse.path(AUDIT, f"_{feed.name}_loaded_files.txt")
 
+    def is_started(self) -> bool:
+        """Whether a seeding or a load has ever been completed."""
+        return self.table.exists() and self._watermark_log.exists()
+
     def read(self) -> DataFrame:
         """The stored readings."""
         return self.table.read().select(*self.feed.columns)
@@ -51,8 +54,8 @@ class SilverTable:
 
     def rebuild(self, documents: DataFrame) -> None:
         """Start the table anew from documents."""
-        with self._decoded(self._opened(documents)) as rows:
-            self._replace(rows)
+        with self._decoded(self._opened(documents)) as batch:
+            self._replace(batch)
 
     def load(self, documents: DataFrame) -> None:
         """Upsert the documents that were extracted after their zone's watermark."""
@@ -66,22 +69,21 @@ class SilverTable:
         load doesn't open it again. A day's work thus follows that day's files, not the archive.
         """
         present = landing.files_of(self.feed.name)
+        loaded = set(files.read_text(self.spark, self._loaded_files).splitlines())
         if rebuild or not self.table.exists():
-            self.rebuild(landing.documents(present))
-        else:
-            loaded = set(files.read_text(self.spark, self._loaded_files).splitlines())
-            if new_files := [path for path in present if path not in loaded]:
-                self.load(landing.documents(new_files))
+            self.rebuild(landing.documents())
+        elif not loaded:
+            self.load(landing.documents())
+        elif new_files := [path for path in present if path not in loaded]:
+            self.load(landing.documents(new_files))
         files.write_text(self.spark, self._loaded_files, "\n".join(present))
 
-    @contextmanager
-    def pending(self, documents: DataFrame) -> Iterator[DataFrame]:
-        """The batch that `load` would upsert, cached for the block. Rejects are set aside."""
+    def pending(self, documents: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The batch that `load` would upsert, held for a block. Rejects are set aside."""
         bronze = self._opened(documents)
         if self._watermark_log.exists():
             bronze = since_watermark(bronze, self.watermarks(), ["zone_id"], "extracted_at")
-        with self._decoded(bronze) as rows, cached(rows) as batch:
-            yield batch
+        return self._decoded(bronze)
 
     def commit(self, batch: DataFrame) -> None:
         """Upsert a pending batch, and then advance the watermarks past it."""
@@ -101,7 +103,7 @@ class SilverTable:
 
         The outcome is the same for any order, grouping or repetition of the documents.
         """
-        with self._decoded(self._opened(documents)) as rows, cached(rows) as batch:
+        with self._decoded(self._opened(documents)) as batch:
             self.table.upsert(batch, self.feed.keys, ENTRY_VERSION)
             self._watermark_log.append(_latest(batch, "extracted_at"))
 
@@ -111,23 +113,10 @@ class SilverTable:
     @contextmanager
     def _decoded(self, bronze: DataFrame) -> Iterator[DataFrame]:
         """Decode once, store what cannot be loaded, and give the current entries of the rest."""
-        feed = self.feed
-        entry_fault = F.when(F.col("local_date").isNull(), "bad_date").when(
-            feed.series_name().isNull(), "no_name"
-        )
-        reason = F.coalesce("defect", F.when(F.col("position").isNotNull(), entry_fault))
-        content = F.when(reason.isNotNull(), F.coalesce(F.to_json("entry"), "envelope"))
-        entries = feed_entries(bronze, feed).select(
-            *feed.columns,
-            *ORIGIN_COLUMNS,
-            "landed_at",
-            reason.alias("reason"),
-            content.alias("content"),
-        )
-        with cached(entries):
-            rejected = entries.dropna(subset=["reason"]).select(*REJECT_KEY, "reason", "content")
+        with held(decode(bronze, self.feed)) as rows:
+            rejected = rows.dropna(subset=["reason"]).select(*REJECT_KEY, "reason", "content")
             self.rejects.append_new(rejected, REJECT_KEY)
-            yield current_entries(entries, feed)
+            yield rows.where(F.isnull("reason")).select(*self.feed.columns, *ORIGIN_COLUMNS)
 
     def _replace(self, rows: DataFrame) -> None:
         # Progress is forgotten first: after a stop in between, documents are read again, not lost.

@@ -1,11 +1,12 @@
 """The data tests and audits, each run on the tables of an input folder."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmark.feeds import GENERATION, WEATHER, Feed
+from wattmark.feeds import GENERATION, WEATHER, Feed, Readings
 from wattmark.operators.joins import union_all
 from wattmark.operators.versions import latest_per_key
 from wattmark.plans.entries import READING_VERSION, current_rows, read_all_current, read_current
@@ -13,8 +14,9 @@ from wattmark.plans.gold import star_schema
 from wattmark.quality import documents, readings, series
 from wattmark.quality.gate import release_gate
 from wattmark.quality.rules import GOLD_RULES, SILVER_RULES, run_rules
-from wattmark.session import cached
+from wattmark.session import concurrently
 from wattmark.sources.inputs import read_documents, read_histories, read_history, read_table
+from wattmark.sources.scratch import staged
 from wattmark.sources.warehouse import AUDIT, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -30,12 +32,11 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
         latest = latest_per_key(history.where(feed.in_real_series()), feed.keys, READING_VERSION)
         return latest.select(*feed.keys, *feed.values)
 
-    silver = read_histories(spark, folder).map(with_undated)
+    latest = read_histories(spark, folder).map(with_undated)
+    silver = Readings(*concurrently(spark, [partial(staged, rows) for rows in latest]))
     report = Warehouse.in_scratch(spark).table(AUDIT, "quality_report")
-    with cached(silver.demand), cached(silver.generation), cached(silver.weather):
-        tables = silver._asdict() | star_schema(silver)
-        for rule in run_rules(tables, SILVER_RULES + GOLD_RULES, report):
-            logger.warning("The data test %s.%s failed", rule.model_name, rule.name)
+    for rule in run_rules(silver._asdict() | star_schema(silver), SILVER_RULES + GOLD_RULES, report):
+        logger.warning("The data test %s.%s failed", rule.model_name, rule.name)
     return report.read()
 
 

@@ -1,12 +1,18 @@
-"""Spark sessions, and two helpers for jobs that run several actions."""
+"""Spark sessions, and running independent steps of a job side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A refresh generates some 300 classes, and a stream the same ones for each batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 # These settings change speed only, never results.
 TUNING = {
@@ -32,24 +38,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a tuned session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("wattmark").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("wattmark").config(map={**AT_START, **(settings or {})})
     if master:
         builder = builder.master(master)
     return tune(builder.getOrCreate())
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Lineage is kept, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent steps together, so that one's last tasks don't leave the cluster idle.
 

@@ -63,8 +63,7 @@ class LandingArea(Table):
 
     def documents(self, paths: Sequence[str] | None = None) -> DataFrame:
         """The documents in all files, or in those given, each with its `source_file`."""
-        rows = self._scan(self.path, paths).withColumn("source_file", F.col("_metadata.file_path"))
-        return rows if paths is None or paths else rows.where(F.lit(False))
+        return self._scan(self.path, paths).withColumn("source_file", F.col("_metadata.file_path"))
 
 
 def read_envelope_files(spark: SparkSession, folder: str, zone_id: int, feed: str) -> DataFrame:

@@ -5,9 +5,13 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmark.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _fallback_lock = threading.Lock()
@@ -39,6 +43,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and read them from there, cutting their lineage."""
-    path = new_folder(rows.sparkSession, "staged")
+    return _written(rows, new_folder(rows.sparkSession, "staged"))
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage rows for the length of a block, and then remove the folder that was made for them."""
+    own_folder = new_folder(rows.sparkSession, "held")
+    try:
+        yield _written(rows, own_folder)
+    finally:
+        file_system, location = files.resolve(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -92,16 +92,18 @@ class Table:
             files.write_text(self.spark, self._schema_path, rows.schema.json())
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add one row for each key that is not stored yet, null being a key value."""
+        """Add those of the rows, one per key, whose key is not stored yet. Null is a key value."""
         self._create_if_missing(rows)
-        self.append(without_keys(rows.dropDuplicates(list(keys)), self._near(rows), keys))
+        self.append(without_keys(rows, self._near(rows), keys))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` has rows for. They may be read from this table."""
+        """Replace the partitions that `rows` has rows for.
+
+        The rows may be read from this very table, provided that `recover` ran before the read.
+        """
         self._create_if_missing(rows)
-        rows = self._laid_out(rows)
-        schema_guard(self.stored_schema(), rows.schema)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        self.recover()
+        self._overwrite_partitions(rows)
 
     def recover(self) -> None:
         """Finish a `replace_partitions` whose application died while it committed.
@@ -117,9 +119,14 @@ class Table:
             left_over = files.children(self.spark, staging)
             partitions = [f"{staging}/{child}" for child in left_over if "=" in child]
             if partitions and "_SUCCESS" in left_over and "_RECOVERED" not in left_over:
-                self.replace_partitions(self._scan(staging, partitions))
+                self._overwrite_partitions(self._scan(staging, partitions))
                 files.write_text(self.spark, f"{staging}/_RECOVERED", "")
 
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        rows = self._laid_out(rows)
+        schema_guard(self.stored_schema(), rows.schema)
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+
     def _create_if_missing(self, like: DataFrame) -> None:
         if not self.exists():
             files.write_text(self.spark, self._schema_path, self._laid_out(like).schema.json())

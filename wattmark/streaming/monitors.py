@@ -12,8 +12,7 @@ from wattmark.operators.sequences import with_sessions
 from wattmark.operators.versions import since_watermark
 from wattmark.plans.bronze import is_readable, open_envelopes
 from wattmark.plans.entries import mixed_entries
-from wattmark.session import cached
-from wattmark.sources.scratch import staged
+from wattmark.sources.scratch import held
 from wattmark.sources.tables import MonthlyTable, Table
 from wattmark.streaming.runner import StreamJob
 
@@ -44,10 +43,9 @@ def landing_health_job(
                 "batch_id": F.lit(batch_id).cast("long"),
             }
         )
-        with cached(judged.groupBy(*document, "batch_id").count()) as arrivals:
+        with held(judged.groupBy(*document, "batch_id").count()) as arrivals:
             ledger.append_new(arrivals, ["doc_id", "batch_id"])
             months = ledger.months_of(arrivals)
-        health.recover()
         health.replace_partitions(
             ledger.read_months(months)
             .groupBy(*document)
@@ -76,10 +74,10 @@ def freshness_job(documents: DataFrame, freshness: Table, max_days_behind: int =
         .agg(F.max("extracted_at").alias("last_extracted_at"), F.max(usable_date).alias("data_until"))
     )
 
-    def apply_batch(all_series: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame, _: int) -> None:
         days_behind = F.datediff("leading_date", "data_until").cast("long")
         is_stale = F.coalesce(days_behind > max_days_behind, F.lit(True))
-        with cached(all_series):
+        with held(batch) as all_series:
             leaders = all_series.groupBy("feed").agg(F.max("data_until").alias("leading_date"))
             freshness.replace(
                 lookup(all_series, leaders, ["feed"]).select(
@@ -135,14 +133,15 @@ def error_burst_job(
         closed = stored.where(is_closed)
         closed_until = closed.groupBy("feed").agg(F.max("last_failure_at").alias("watermark"))
         rest = since_watermark(ledger.read_since(first_date), closed_until, ["feed"], "responded_at")
-        return staged(closed.unionByName(error_bursts(rest, gap)))
+        return closed.unionByName(error_bursts(rest, gap))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        ledger.append_new(batch, ["response_id"])
+        ledger.append_new(batch.distinct(), ["response_id"])
         (earliest_micros,) = batch.agg(F.unix_micros(F.min("responded_at"))).first()
         if not bursts.exists():
             bursts.replace(error_bursts(ledger.read(), gap))
         elif earliest_micros is not None:
-            bursts.replace(regrouped_from(earliest_micros))
+            with held(regrouped_from(earliest_micros)) as regrouped:
+                bursts.replace(regrouped)
 
     return StreamJob(failures, apply_batch)

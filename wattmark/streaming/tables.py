@@ -38,7 +38,6 @@ def daily_fact_job(readings: Readings, fact: MonthlyTable, state_folder: str) ->
             for feed in FEEDS
         ]
         months = sorted(set().union(*concurrently(spark, merges)))
-        fact.recover()
         touched = Readings(*(current[feed].read_months(months) for feed in FEEDS))
         fact.replace_partitions(daily_fact(touched))
 
@@ -57,7 +56,6 @@ def monthly_share_job(generation: DataFrame, shares: MonthlyTable, state_folder:
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         months = _keep_current(batch, GENERATION, current)
-        shares.recover()
         shares.replace_partitions(
             current.read_months(months)
             .groupBy("zone_id", time_bucket("local_date", "month").alias("month_start"))
