@@ -78,7 +78,7 @@ def small_folder() -> str:
 
 @pytest.fixture(scope="session")
 def rough_folder(small_folder: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The small tables, shuffled, with more repeated rows and with more nulls in every third zone."""
+    """The small tables, shuffled, with more repeats, and with more nulls in every third zone."""
     folder, random = tmp_path_factory.mktemp("rough"), np.random.default_rng(7)
     for name in SCHEMAS:
         table = pq.read_table(f"{small_folder}/{name}.parquet")

@@ -28,7 +28,7 @@ def envelope(extracted_at: str, payload: Any) -> str:
 
 def series(values: dict[str, Any], title: str | None = None, kind: str | None = None) -> dict:
     """One series of a grid payload, from its values by date."""
-    points = [{"value": value, "datetime": f"{date}T00:00:00+01:00"} for date, value in values.items()]
+    points = [{"value": x, "datetime": f"{date}T00:00:00+01:00"} for date, x in values.items()]
     return {"attributes": {"title": title, "type": kind, "values": points}}
 
 
@@ -37,7 +37,9 @@ def grid_payload(*all_series: Any) -> dict:
     return {"included": list(all_series)}
 
 
-def city(name: str | None, dates: list, mean: Any, high: Any = None, low: Any = None, rain: Any = None) -> dict:
+def city(
+    name: str | None, dates: list, mean: Any, high: Any = None, low: Any = None, rain: Any = None
+) -> dict:
     """One element of a weather payload."""
     daily = {
         "time": dates,

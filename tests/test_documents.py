@@ -132,7 +132,8 @@ def test_offenders_are_kept_unchanged_with_each_reason_counted(documents):
     faulty = envelope(NOON, [city(None, ["2025-03-01", "x"], ["n/d", None], high=["?", False])])
     texts = [envelope(NOON, [city("a", ["2025-03-01"], [None])]), faulty, envelope(NOON, []), "{"]
     delivered = documents("weather", *texts)
-    assert rows_of(offending_documents(delivered.union(delivered)), "doc_id", "envelope", "problems") == [
+    offenders = offending_documents(delivered.union(delivered))
+    assert rows_of(offenders, "doc_id", "envelope", "problems") == [
         (1, faulty, [("bad_date", 1), ("no_name", 2), ("bad_number", 2)]),
         (2, texts[2], [("no_entries", 1)]),
         (3, "{", [("bad_json", 1)]),

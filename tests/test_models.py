@@ -222,8 +222,9 @@ def test_a_forecast_never_sees_its_own_day_or_later_ones(fact):
             "temp_mean_c": F.when(F.col("local_date") <= cut, F.col("temp_mean_c")),
         }
     )
+    columns = ["local_date", "zone_id", "forecast_mwh"]
     before, after = (
-        rows_of(prediction.forecast_demand(rows, HELD_OUT_FROM), "local_date", "zone_id", "forecast_mwh")
+        rows_of(prediction.forecast_demand(rows, HELD_OUT_FROM), *columns)
         for rows in (fact, changed.repartition(3))
     )
     assert {zone_id for _, zone_id, _ in before} == {1, 2}

@@ -13,12 +13,13 @@ from tests.samples import at, day, rows_of
 from wattmark.operators import checks, periods, ranking, sequences, versions
 
 few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
-some_dates = st.dates(day("2023-11-20"), day("2024-04-10"))
+some_bounds = st.none() | st.dates(day("2023-11-20"), day("2024-04-10"))
 
 
 def test_the_latest_row_wins_whole_even_with_nulls(frame):
-    rows = frame("key int, time int, id int, x int", (1, 1, 9, 5), (1, 2, 1, 6), *[(1, 2, 2, None)] * 2)
-    assert rows_of(versions.latest_per_key(rows, ["key"], ["time", "id"])) == [(1, 2, 2, None)]
+    latest = (1, 2, 2, None)
+    rows = frame("key int, time int, id int, x int", (1, 1, 9, 5), (1, 2, 1, 6), latest, latest)
+    assert rows_of(versions.latest_per_key(rows, ["key"], ["time", "id"])) == [latest]
 
 
 def test_a_watermark_is_strict_and_belongs_to_its_own_series(frame):
@@ -43,11 +44,12 @@ def test_revisions_are_the_same_whichever_keys_count_as_hot(frame, max_window_ro
             expected += [(*row, place == 0, number) for place, row in enumerate(run)]
 
     rows = frame("key int, time timestamp, id int, x int", *readings, *readings[:50])
-    assert rows_of(versions.revisions(rows, ["key"], "time", "id", ["x"], max_window_rows)) == expected
+    numbered = versions.revisions(rows, ["key"], "time", "id", ["x"], max_window_rows)
+    assert rows_of(numbered) == expected
 
 
 @few_examples
-@given(st.lists(st.tuples(st.none() | some_dates, st.none() | some_dates), min_size=40, max_size=40))
+@given(st.lists(st.tuples(some_bounds, some_bounds), min_size=40, max_size=40))
 def test_month_chunks_cover_each_range_exactly(frame, ranges):
     expected = []
     for number, (first, last) in enumerate(ranges):
@@ -74,7 +76,8 @@ def test_period_aggregates_equal_a_scan_of_each_period(frame):
     expected = []
     for (number, zone, first, last), kind in itertools.product(asked, "ab"):
         first, last = first or dt.date.min, last or dt.date.max
-        if values := [x for z, k, date, x in days if (z, k) == (zone, kind) and first <= date <= last]:
+        values = [x for z, k, date, x in days if (z, k) == (zone, kind) and first <= date <= last]
+        if values:
             expected.append((number, kind, sum(values), max(values)))
 
     result = periods.aggregate_periods(

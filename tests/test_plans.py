@@ -38,7 +38,7 @@ def test_the_daily_fact_drops_old_versions_before_its_few_shuffles(spark, small_
 
 
 def test_a_period_reaches_the_scans_of_all_histories(spark, small_folder, plan_of):
-    plan = plan_of(dashboard.daily_series(spark, small_folder, day("2024-01-01"), day("2024-01-31")))
+    plan = plan_of(dashboard.daily_series(spark, small_folder, start=day("2024-01-01")))
     assert plan.count("GreaterThanOrEqual(local_date,2024-01-01)") == 3
 
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import at, day, rows_of
-from wattmark.sources import exports, files, scratch
+from wattmark import files, scratch
+from wattmark.sources import exports
 from wattmark.sources.inputs import SCHEMAS
 from wattmark.sources.landing import LandingArea
 from wattmark.sources.tables import MonthlyTable, SchemaChangeError, Table
@@ -32,7 +33,8 @@ def test_an_upsert_replaces_by_key_and_rewrites_only_its_months(table, frame):
     before = data_files(table)
     table.upsert(frame("x int, local_date date", (None, FEB), (4, MAR)), ["local_date"])
     assert rows_of(table.read()) == [(JAN, 1), (FEB, None), (LATE_FEB, 3), (MAR, 4)]
-    assert [path.parent.name for path in before & data_files(table)] == ["partition_month=2025-01-01"]
+    (untouched,) = before & data_files(table)
+    assert untouched.parent.name == "partition_month=2025-01-01"
 
 
 def test_with_a_version_an_older_row_never_wins(table, frame):
@@ -97,7 +99,7 @@ def test_appending_new_rows_twice_adds_them_once(spark, frame, tmp_path):
 
 def test_the_last_document_to_land_replaces_only_its_own_month(spark, frame, tmp_path):
     def delivery(*documents):
-        rows = [(i, zone, "demand", month, at(time), text) for i, zone, month, time, text in documents]
+        rows = [(*ids, "demand", month, at(time), text) for *ids, month, time, text in documents]
         return frame(SCHEMAS["raw_documents"], *rows)
 
     # Deliberately broken text, made up for the test.
@@ -111,7 +113,9 @@ def test_the_last_document_to_land_replaces_only_its_own_month(spark, frame, tmp
         )
     )
     january = landing.files_of("demand")[:1]
-    landing.land(delivery((4, 1, "2025-02", "2025-02-03", None), (5, 2, "2025-02", "2025-02-02", "")))
+    landing.land(
+        delivery((4, 1, "2025-02", "2025-02-03", None), (5, 2, "2025-02", "2025-02-02", "older"))
+    )
     assert rows_of(landing.read(), "doc_id", "envelope") == [(1, awkward), (3, "newest"), (4, "")]
     assert rows_of(landing.documents(january), "doc_id") == [(1,)]
 

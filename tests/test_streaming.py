@@ -54,7 +54,8 @@ def inboxes(spark, frame, tmp_path):
 
 
 def demand_document(doc_id, extracted_at, values, zone_id=1):
-    return document(doc_id, "demand", "2025-01", extracted_at, grid_payload(series(values)), zone_id)
+    payload = grid_payload(series(values))
+    return document(doc_id, "demand", "2025-01", extracted_at, payload, zone_id)
 
 
 def test_late_documents_fill_silver_in_but_never_undo_newer_ones(spark, frame, inboxes):
@@ -72,7 +73,8 @@ def test_late_documents_fill_silver_in_but_never_undo_newer_ones(spark, frame, i
     )
     inboxes.run_with_a_stop(job)
 
-    assert [row[2:] for row in rows_of(silver.read())] == [(6, at(OLD)), (None, at(NEW)), (6, at(OLD))]
+    by_date = [row[2:] for row in rows_of(silver.read())]
+    assert by_date == [(6, at(OLD)), (None, at(NEW)), (6, at(OLD))]
     assert rows_of(silver.rejects.read(), "doc_id", "reason") == [(7, "bad_json")]
 
 
@@ -84,7 +86,7 @@ def test_weather_waits_for_its_demand_and_generation_corrects_it_later(spark, in
     inboxes.deliver("weather_history", (1, 1, "a", day(JAN), 9.0, 1.0, 5.0, 0.0, at(OLD)))
     inboxes.run(job)
     assert fact.read().isEmpty()
-    inboxes.deliver("demand_history", (1, 1, day(JAN), 7.0, at(OLD)), (2, 1, day(FEB), 8.0, at(OLD)))
+    inboxes.deliver("demand_history", (1, 1, day(JAN), 7, at(OLD)), (2, 1, day(FEB), 8, at(OLD)))
     inboxes.run(job)
     inboxes.deliver("generation_history", (1, 1, day(JAN), "Sol", "Renovable", 3.0, 1.0, at(OLD)))
     inboxes.run_with_a_stop(job)

@@ -46,16 +46,18 @@ def calendar_profile(demand: DataFrame) -> DataFrame:
 
 def band_response(fact: DataFrame, band_c: int = 2) -> DataFrame:
     """Mean demand on working days and on weekends within each band of temperature."""
-    weekend = is_weekend("local_date")
-    demand = {"workday": F.when(~weekend, F.col("demand_mwh")), "weekend": F.when(weekend, F.col("demand_mwh"))}
+    on_workday = F.when(~is_weekend("local_date"), F.col("demand_mwh"))
+    on_weekend = F.when(is_weekend("local_date"), F.col("demand_mwh"))
     band_low = F.floor(F.col("temp_mean_c") / band_c) * band_c
-    aggregates = []
-    for kind, values in demand.items():
-        aggregates += [F.count(values).alias(f"{kind}_count"), exact_mean(values).alias(f"{kind}_mean_mwh")]
     return (
         metered_with_weather(fact)
         .groupBy("zone_id", band_low.alias("band_low_c"))
-        .agg(*aggregates)
+        .agg(
+            F.count(on_workday).alias("workday_count"),
+            exact_mean(on_workday).alias("workday_mean_mwh"),
+            F.count(on_weekend).alias("weekend_count"),
+            exact_mean(on_weekend).alias("weekend_mean_mwh"),
+        )
         .withColumn("weekend_ratio", exact_ratio("weekend_mean_mwh", "workday_mean_mwh"))
     )
 
@@ -115,16 +117,12 @@ def heat_waves(
     zone = Window.partitionBy("zone_id")
     by_heat = zone.orderBy(F.asc_nulls_last("temp_max_c"))
     threshold_rank = nearest_rank(F.count("temp_max_c").over(zone), percentile)
+    threshold = F.max(F.when(F.col("sets_threshold"), F.col("temp_max_c"))).over(zone)
     hot_days = (
         area_weather.select(*ZONE_DAY, "temp_max_c")
         .join(metered(demand).select(*ZONE_DAY, "demand_mwh"), ZONE_DAY, "full")
         .withColumn("sets_threshold", F.row_number().over(by_heat) == threshold_rank)
-        .withColumns(
-            {
-                "threshold_c": F.max(F.when(F.col("sets_threshold"), F.col("temp_max_c"))).over(zone),
-                "zone_mean_mwh": F.avg("demand_mwh").over(zone),
-            }
-        )
+        .withColumns({"threshold_c": threshold, "zone_mean_mwh": F.avg("demand_mwh").over(zone)})
         .where(F.col("temp_max_c") >= F.col("threshold_c"))
     )
     summary = [

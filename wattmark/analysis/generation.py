@@ -39,11 +39,12 @@ def residual_load_duration(fact: DataFrame) -> DataFrame:
 def low_renewable_spells(totals: DataFrame, below_pct: int = 75, min_days: int = 3) -> DataFrame:
     """The runs of days whose renewable share is under `below_pct` percent of the zone's usual."""
     zone = Window.partitionBy("zone_id")
+    zone_sums = {f"zone_{name}": exact_sum(name, zone) for name in ("renewable_mwh", "total_mwh")}
     limit_pct = exact_ratio("zone_renewable_mwh", "zone_total_mwh", times=below_pct)
     low_days = (
         totals.where(F.col("total_mwh") > 0)
         .withColumn("renewable_mwh", or_zero("renewable_mwh"))
-        .withColumns({f"zone_{name}": exact_sum(name, zone) for name in ("renewable_mwh", "total_mwh")})
+        .withColumns(zone_sums)
         .where(safe_percent("renewable_mwh", "total_mwh") < limit_pct)
     )
     summary = [

@@ -4,7 +4,7 @@ WITH thresholds AS (
     FROM area_weather WHERE temp_max_c IS NOT NULL GROUP BY zone_id
 ), hot AS (
     SELECT zone_id, local_date, temp_max_c AS high, threshold_c,
-           local_date - (row_number() OVER (PARTITION BY zone_id ORDER BY local_date))::INTEGER AS run
+           local_date - (row_number() OVER (PARTITION BY zone_id ORDER BY local_date))::INT AS run
     FROM area_weather JOIN thresholds USING (zone_id) WHERE temp_max_c >= threshold_c
 ), usual AS (
     SELECT zone_id, avg(demand_mwh) AS zone_mean FROM metered_days GROUP BY ALL

@@ -7,7 +7,7 @@ WITH days AS (
     SELECT zone_id, sum(part) AS zone_part, sum(whole) AS zone_whole FROM days GROUP BY ALL
 ), low AS (
     SELECT *,
-           local_date - (row_number() OVER (PARTITION BY zone_id ORDER BY local_date))::INTEGER AS run
+           local_date - (row_number() OVER (PARTITION BY zone_id ORDER BY local_date))::INT AS run
     FROM days JOIN usual USING (zone_id) WHERE 4 * part * zone_whole < 3 * zone_part * whole
 )
 SELECT zone_id, min(local_date) AS start_date, max(local_date) AS end_date, count(*) AS day_count,

@@ -6,7 +6,8 @@ WITH variables AS (
 ), lagged AS (
     SELECT *, unnest([0, 1, 3, 7]) AS lag_days FROM variables WHERE reading IS NOT NULL
 )
-SELECT g.zone_id, technology, weather_variable, lag_days::BIGINT AS lag_days, count(*) AS pair_count,
+SELECT g.zone_id, technology, weather_variable, lag_days::BIGINT AS lag_days,
+       count(*) AS pair_count,
        CASE WHEN count(DISTINCT reading) > 1 AND count(DISTINCT generation_mwh) > 1
             THEN corr(reading, generation_mwh) END AS correlation
 FROM current_generation g

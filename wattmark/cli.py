@@ -1,4 +1,4 @@
-"""Run the warehouse's jobs from a shell or a scheduler. Every folder may be any path Spark reads."""
+"""Run the warehouse's jobs from a shell or a scheduler. A folder may be any path Spark reads."""
 
 import argparse
 import datetime as dt
@@ -41,7 +41,7 @@ FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every function of the packages' `queries` modules that turns an input folder into a result."""
+    """The functions of the packages' `queries` modules that turn an input folder into a result."""
     modules = [importlib.import_module(f"wattmark.{name}.queries") for name in QUERY_PACKAGES]
     return {
         name: function

@@ -11,7 +11,7 @@ from wattmark.functions.numbers import exact_mean, exact_sum, or_zero, safe_perc
 from wattmark.operators.joins import lookup
 from wattmark.operators.loess import loess_trend
 from wattmark.operators.periods import date_span
-from wattmark.operators.ranking import peak_day, stack_offsets, top_k_with_other
+from wattmark.operators.ranking import peak_day, stack_offsets, top_categories, top_k_with_other
 from wattmark.operators.sequences import rolling_mean
 
 TOP_TECHNOLOGIES = 7
@@ -77,6 +77,12 @@ def report_labels(kpis: DataFrame) -> DataFrame:
     )
 
 
+def scatter_points(series: DataFrame) -> DataFrame:
+    """The days of a daily series that have a temperature, for a chart of demand against it."""
+    points = series.dropna(subset=["temp_mean_c"])
+    return points.select(*ZONE_DAY, "day_name", "day_type", "temp_mean_c", "demand_gwh")
+
+
 def temperature_trend(fact: DataFrame) -> DataFrame:
     """The U-shaped curve of demand against temperature, for each zone and type of day."""
     points = fact.withColumns({"day_type": day_type("local_date"), "gwh": to_gwh("demand_mwh")})
@@ -91,6 +97,17 @@ def weekly_generation(generation: DataFrame) -> DataFrame:
     )
 
 
+def top_technologies(generation: DataFrame, k: int = TOP_TECHNOLOGIES) -> DataFrame:
+    """The `k` technologies that generated most in each zone, ranked from 0."""
+    top = top_categories(generation, ["zone_id"], "technology", "generation_mwh", k)
+    return top.select(
+        "zone_id",
+        F.col("rank").alias("technology_rank"),
+        "technology",
+        to_gwh("generation_mwh").alias("generation_gwh"),
+    )
+
+
 def weekly_mix(generation: DataFrame, k: int = TOP_TECHNOLOGIES) -> DataFrame:
     """The bands of each zone's stacked weekly mix: its `k` largest technologies, then the rest."""
     weekly = generation.groupBy("zone_id", _week_start(), "technology").agg(

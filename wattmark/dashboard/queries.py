@@ -1,6 +1,7 @@
 """The dashboard's figures, each computed from the histories of an input folder."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,14 +12,16 @@ from wattmark.operators.periods import filter_period
 from wattmark.plans.entries import read_all_current, read_current
 from wattmark.plans.gold import (
     DIM_CALENDAR,
+    DIM_TECHNOLOGY,
     FACT_DAILY,
+    FACT_GENERATION,
     calendar_dimension,
     read_daily_fact,
     star_schema,
 )
+from wattmark.scratch import held, new_folder
 from wattmark.sources.exports import export_csv, export_tables, query_exports, read_csv
 from wattmark.sources.inputs import read_history, read_table
-from wattmark.sources.scratch import held, new_folder
 
 PERIOD_START, PERIOD_END = dt.date(2023, 3, 15), dt.date(2024, 10, 17)
 
@@ -78,6 +81,26 @@ def requested_period_top_technologies(spark: SparkSession, folder: str) -> DataF
     return requested.request_top_technologies(requests, read_current(spark, folder, GENERATION))
 
 
+def top_technologies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's seven largest technologies over its whole history."""
+    return figures.top_technologies(read_current(spark, folder, GENERATION))
+
+
+def period_weekly_mix(
+    spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END
+) -> DataFrame:
+    """The stacked weekly mix of a period, served from the exported fact and its dimension."""
+    export_folder = _exported(spark, folder, [FACT_GENERATION, DIM_TECHNOLOGY])
+    return Dashboard(spark, export_folder, start, end).weekly_mix()
+
+
+def temperature_scatter(
+    spark: SparkSession, folder: str, start: dt.date = PERIOD_START, end: dt.date = PERIOD_END
+) -> DataFrame:
+    """Every day of a period that has a temperature, as points for the demand chart."""
+    return figures.scatter_points(_series(spark, folder, start, end))
+
+
 def weekly_generation(spark: SparkSession, folder: str) -> DataFrame:
     """Generation per zone, week and technology."""
     return figures.weekly_generation(read_current(spark, folder, GENERATION))
@@ -100,14 +123,19 @@ def temperature_demand_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_over_exports(spark: SparkSession, folder: str, weekend: bool = False) -> DataFrame:
     """Export the star schema, and ask it in SQL for generation by technology and season."""
-    export_folder = new_folder(spark, "export")
-    silver = read_all_current(spark, folder)
-    # Three of the four tables are built from generation.
-    with held(silver.generation.select(*GENERATION.keys, *GENERATION.values)) as generation:
-        export_tables(spark, star_schema(silver._replace(generation=generation)), export_folder)
+    export_folder = _exported(spark, folder)
     return query_exports(spark, export_folder, GENERATION_BY_SEASON, {"weekend": weekend})
 
 
+def _exported(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> str:
+    export_folder, silver = new_folder(spark, "export"), read_all_current(spark, folder)
+    # Several of the tables are built from generation, so its current rows are worked out once.
+    with held(silver.generation.select(*GENERATION.keys, *GENERATION.values)) as generation:
+        tables = star_schema(silver._replace(generation=generation))
+        export_tables(spark, {name: tables[name] for name in only or tables}, export_folder)
+    return export_folder
+
+
 def _calendar(spark: SparkSession, folder: str) -> DataFrame:
     return calendar_dimension(read_history(spark, folder, DEMAND))
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmark.dashboard import figures
-from wattmark.feeds import ZONE_DAY
 from wattmark.operators.periods import filter_period
 from wattmark.plans.gold import DIM_CALENDAR, DIM_TECHNOLOGY, FACT_DAILY, FACT_GENERATION
 from wattmark.sources.exports import export_csv, read_export
@@ -45,8 +44,7 @@ class Dashboard:
 
     def scatter(self) -> DataFrame:
         """The days that have a temperature, as points for a chart of demand against it."""
-        points = self.daily_series().dropna(subset=["temp_mean_c"])
-        return points.select(*ZONE_DAY, "day_name", "day_type", "temp_mean_c", "demand_gwh")
+        return figures.scatter_points(self.daily_series())
 
     def temperature_trend(self) -> DataFrame:
         """The curves through the scatter chart."""

@@ -1,6 +1,6 @@
--- uses: current_generation
+-- uses: generation = current_generation
 WITH days AS (
-    SELECT *, coalesce(generation_mwh, 0)::DECIMAL(18, 6) AS mwh FROM current_generation
+    SELECT *, coalesce(generation_mwh, 0)::DECIMAL(18, 6) AS mwh FROM generation
 ), ranks AS (
     SELECT zone_id, technology,
            least(7, row_number() OVER (PARTITION BY zone_id ORDER BY sum(mwh) DESC, technology) - 1)

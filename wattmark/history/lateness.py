@@ -10,8 +10,8 @@ from wattmark.operators.joins import lookup
 from wattmark.operators.versions import latest_per_key
 from wattmark.plans.bronze import is_readable, open_envelopes
 from wattmark.plans.entries import READING_VERSION, mixed_entries
+from wattmark.scratch import staged
 from wattmark.sources.landing import DOCUMENT_SLOT
-from wattmark.sources.scratch import staged
 
 
 def error_by_age(history: DataFrame, feed: Feed) -> DataFrame:

@@ -10,8 +10,8 @@ from wattmark.functions.dates import time_bucket
 from wattmark.history import lateness, revisions
 from wattmark.operators.joins import union_all
 from wattmark.plans.entries import read_current
+from wattmark.scratch import new_folder
 from wattmark.sources.inputs import read_documents, read_histories, read_history
-from wattmark.sources.scratch import new_folder
 from wattmark.sources.tables import MonthlyTable
 
 AUDIT_MOMENT = dt.datetime(2024, 7, 5, tzinfo=dt.UTC)

@@ -9,5 +9,6 @@ WITH extractions AS (
 )
 SELECT zone_id, count(*) AS city_days, count(*) FILTER (is_late) AS late_days,
        count(lag_days) FILTER (is_late) AS healed_days,
-       avg(lag_days) FILTER (is_late) AS mean_lag_days, max(lag_days) FILTER (is_late) AS max_lag_days
+       avg(lag_days) FILTER (is_late) AS mean_lag_days,
+       max(lag_days) FILTER (is_late) AS max_lag_days
 FROM city_days GROUP BY ALL

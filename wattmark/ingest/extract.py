@@ -11,9 +11,9 @@ from wattmark.ingest import planning
 from wattmark.ingest.fetch import fetch_json, succeeded
 from wattmark.ingest.transports import REQUEST_KEY, RetryPolicy, Transport
 from wattmark.operators.joins import union_all
+from wattmark.scratch import held
 from wattmark.session import concurrently
 from wattmark.sources.landing import LandingArea
-from wattmark.sources.scratch import held
 from wattmark.sources.tables import Table
 
 PIECE = ["run_id", "zone_id", "feed", "chunk_start"]

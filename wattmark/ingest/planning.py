@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmark.feeds import DEMAND, GENERATION, WEATHER
-from wattmark.functions.dates import time_bucket, utc_date
+from wattmark.functions.dates import days_spanned, time_bucket, utc_date
 from wattmark.functions.payloads import WEATHER_VARIABLES
 from wattmark.operators.periods import month_chunks
 
@@ -47,6 +47,28 @@ def backfill_runs(
     return _new_runs(zones, "backfill", started_at, first, last).where(F.lit(start <= end))
 
 
+def months_to_backfill(gaps: DataFrame) -> DataFrame:
+    """The zones' months that have missing days, with the `feeds` that a backfill should ask for.
+
+    Args:
+        gaps: Runs of missing days, each with `zone_id`, `feed`, `gap_start` and `gap_end`.
+    """
+    source = F.when(F.col("feed") == WEATHER.name, WEATHER_SOURCE).otherwise(GRID_SOURCE)
+    feeds = F.when(F.min(source) == F.max(source), F.min(source)).otherwise(ALL_SOURCES)
+    return (
+        month_chunks(gaps, "gap_start", "gap_end")
+        .groupBy(
+            "zone_id",
+            time_bucket("chunk_start", "month").alias("range_start"),
+            F.last_day("chunk_start").alias("range_end"),
+        )
+        .agg(
+            feeds.alias("feeds"),
+            F.sum(days_spanned("chunk_start", "chunk_end")).alias("missing_readings"),
+        )
+    )
+
+
 def restatement_window(runs: DataFrame, lag_days: int = 1, lookback_days: int = 7) -> DataFrame:
     """Add `window_start` and `window_end`, the days that a daily run extracts again.
 

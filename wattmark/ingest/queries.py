@@ -14,9 +14,9 @@ from wattmark.ingest.transports import REQUEST_KEY, RecordedTransport
 from wattmark.operators import periods
 from wattmark.plans.bronze import open_envelopes
 from wattmark.plans.entries import entry_list
+from wattmark.scratch import new_folder
 from wattmark.sources.inputs import read_table
 from wattmark.sources.landing import DOCUMENT_SLOT, LandingArea
-from wattmark.sources.scratch import new_folder
 from wattmark.sources.tables import Table
 
 SECOND_DELIVERY = dt.datetime(2025, 2, 1, tzinfo=dt.UTC)

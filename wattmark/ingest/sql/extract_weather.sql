@@ -1,6 +1,7 @@
 -- uses: bronze = extracted_documents, entries
 WITH listed AS (
-    SELECT *, json_extract_string(payload, '$[*].ciudad') AS names FROM bronze WHERE feed = 'weather'
+    SELECT *, json_extract_string(payload, '$[*].ciudad') AS names
+    FROM bronze WHERE feed = 'weather'
 ), cities AS (
     SELECT doc_id, zone_id, month_label, extracted_at, unnest(names) AS city,
            generate_subscripts(names, 1) AS series_index

@@ -17,7 +17,8 @@ WITH answered AS (
     GROUP BY ALL HAVING bool_and(coalesce(json_type(body) = 'OBJECT', false))
 )
 SELECT row_number() OVER (ORDER BY month_label, zone_id, feed, run_id) AS doc_id, zone_id, feed,
-       month_label, extracted_at, if(feed = 'weather', to_json(bodies), single_body::JSON) AS payload
+       month_label, extracted_at,
+       if(feed = 'weather', to_json(bodies), single_body::JSON) AS payload
 FROM pieces
 QUALIFY row_number() OVER (
     PARTITION BY zone_id, feed, month_label ORDER BY extracted_at DESC, run_id DESC) = 1

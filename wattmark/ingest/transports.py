@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattmark.feeds import WEATHER
+from wattmark.scratch import staged
 from wattmark.sources.inputs import SCHEMAS
-from wattmark.sources.scratch import staged
 
 HTTP_OK = 200
 REQUEST_KEY = ["run_id", "feed", "chunk_start", "site_id"]

@@ -46,10 +46,11 @@ def forecast_demand(fact: DataFrame, held_out_from: dt.date, min_days: int = 365
         # Yesterday's blackout or holiday says nothing about today, so its pull is capped.
         cap = 3 * _spread(surprise[training])
         yesterday = (surprise.shift(fill_value=0.0) - level).clip(-cap, cap)
-        drift = _robust_fit(np.column_stack([level, yesterday]) / cap, surprise.to_numpy(), training)
+        recent = np.column_stack([level, yesterday]) / cap
+        forecasts = expected * np.exp(_robust_fit(recent, surprise.to_numpy(), training))
         week_before = pd.Series(actual, days["day_number"]).reindex(days["day_number"] - 7)
         result = days[["local_date"]].assign(
-            actual_mwh=actual, naive_mwh=week_before.to_numpy(), forecast_mwh=expected * np.exp(drift)
+            actual_mwh=actual, naive_mwh=week_before.to_numpy(), forecast_mwh=forecasts
         )
         return result[~training].dropna(subset=["naive_mwh"])
 

@@ -10,7 +10,7 @@ from wattmark.feeds import DEMAND
 from wattmark.models import prediction, seasonality, sensitivity
 from wattmark.plans.entries import read_current
 from wattmark.plans.gold import read_daily_fact
-from wattmark.sources.scratch import staged
+from wattmark.scratch import staged
 
 logger = logging.getLogger(__name__)
 

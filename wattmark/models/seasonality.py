@@ -60,13 +60,14 @@ def share_trend(monthly_shares: DataFrame) -> DataFrame:
         .orderBy("year")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
+    earlier_shares = F.collect_list(F.struct("year", "renewable_pct")).over(earlier_years)
     change = F.col("renewable_pct") - F.col("earlier.renewable_pct")
     slope = change / (F.col("year") - F.col("earlier.year"))
     return (
         monthly_shares.dropna(subset=["renewable_pct"])
         .repartition("zone_id")
         .withColumn("year", F.year("month_start"))
-        .withColumn("earlier", F.collect_list(F.struct("year", "renewable_pct")).over(earlier_years))
+        .withColumn("earlier", earlier_shares)
         .withColumn("earlier", F.explode("earlier"))
         .groupBy("zone_id")
         .agg(

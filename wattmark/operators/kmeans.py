@@ -3,13 +3,15 @@
 import logging
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wattmark.sources.scratch import staged
+from wattmark.scratch import staged
 
 logger = logging.getLogger(__name__)
 
+Centres = list[list[float]]
+
 SEED_CANDIDATES = 256
 MAX_ITERATIONS = 100
 # The clusters have settled when at most this share of the rows would still move.
@@ -21,40 +23,32 @@ def kmeans(rows: DataFrame, key: str, vector: str, k: int) -> DataFrame:
 
     Adds `cluster_number`, from 0 in order of each cluster's lowest `key`, and `centre_distance`,
     the Euclidean distance to the mean vector of the row's cluster. Every iteration is one
-    aggregation over all rows, of which only the `k` centres come back.
+    aggregation over all rows, of which only `k` summaries come back.
     """
     rows = staged(rows)
-    centres = _seed_centres(rows, vector, k)
-    if not centres:
-        return rows.withColumns({"cluster_number": F.lit(0).cast("long"), "centre_distance": F.lit(0.0)})
+    seeds = _seed_centres(rows, vector, k)
+    if not seeds:
+        return _with_result(rows, F.lit(0), F.lit(0.0))
 
-    previous, clusters = None, []
+    centres, clusters = _assign(rows, key, vector, seeds, seeds)
     for _ in range(MAX_ITERATIONS):
-        proposed = _clusters(rows, key, vector, centres, previous or centres)
-        moved, total = (sum(cluster[count] for cluster in proposed) for count in ("moved", "size"))
-        if previous and moved <= SETTLED_SHARE * total:
+        means = [cluster.mean for cluster in clusters]
+        next_centres, next_clusters = _assign(rows, key, vector, means, centres)
+        moved = sum(cluster.moved for cluster in next_clusters)
+        if moved <= SETTLED_SHARE * sum(cluster.size for cluster in clusters):
             break
-        means = [cluster.mean for cluster in proposed]
-        if len(proposed) == len(centres):
-            previous, clusters, centres = centres, proposed, means
-        else:
-            centres = _refilled(rows, vector, means, len(centres))
+        centres, clusters = next_centres, next_clusters
     else:
         logger.warning("The clusters had not settled after %d iterations", MAX_ITERATIONS)
 
     lowest_keys = [cluster.lowest_key for cluster in clusters]
     numbers = F.lit([sorted(lowest_keys).index(lowest) for lowest in lowest_keys])
-    own = _nearest(vector, previous)
     to_means = _squared_distances(vector, [cluster.mean for cluster in clusters])
-    return rows.withColumns(
-        {
-            "cluster_number": F.get(numbers, own).cast("long"),
-            "centre_distance": F.sqrt(F.get(to_means, own)),
-        }
-    )
+    own = _nearest(vector, centres)
+    return _with_result(rows, F.get(numbers, own), F.sqrt(F.get(to_means, own)))
 
 
-def _seed_centres(rows: DataFrame, vector: str, k: int) -> list[list[float]]:
+def _seed_centres(rows: DataFrame, vector: str, k: int) -> Centres:
     """Choose `k` starting centres among a fixed number of vectors that are drawn by hash.
 
     Each centre in turn moves to the candidate that best serves all candidates, given the other
@@ -73,40 +67,47 @@ def _seed_centres(rows: DataFrame, vector: str, k: int) -> list[list[float]]:
     return candidates[chosen].tolist()
 
 
-def _clusters(rows: DataFrame, key: str, vector: str, centres: list, previous: list) -> list:
-    """Summarise the clusters around `centres`, counting rows that lay nearer another before."""
-    cluster = F.col("cluster")
+def _assign(
+    rows: DataFrame, key: str, vector: str, centres: Centres, previous: Centres
+) -> tuple[Centres, list[Row]]:
+    """Give each row to its nearest centre, and return the centres with a summary of each cluster.
+
+    A centre that gets no rows is replaced by the vector that lies farthest from any centre.
+    """
     # Decimal sums don't depend on the order of their terms.
-    sums = [F.sum(F.col(vector)[i].cast("decimal(28, 15)")) for i in range(len(centres[0]))]
+    sums = [F.sum(F.col(vector)[i].cast("decimal(28, 18)")) for i in range(len(centres[0]))]
     summaries = (
         rows.withColumn("cluster", _nearest(vector, centres))
-        .groupBy(cluster)
+        .groupBy("cluster")
         .agg(
             F.array(*(total.cast("double") / F.count("*") for total in sums)).alias("mean"),
             F.count("*").alias("size"),
-            F.count_if(cluster != _nearest(vector, previous)).alias("moved"),
+            F.count_if(F.col("cluster") != _nearest(vector, previous)).alias("moved"),
             F.min(key).alias("lowest_key"),
         )
     )
-    return sorted(summaries.collect())
+    clusters = sorted(summaries.collect())
+    unused = set(range(len(centres))) - {summary.cluster for summary in clusters}
+    if not unused:
+        return centres, clusters
+    isolation = F.array_min(_squared_distances(vector, centres))
+    refilled = list(centres)
+    refilled[min(unused)] = rows.orderBy(isolation.desc(), vector).first()[vector]
+    return _assign(rows, key, vector, refilled, previous)
 
 
-def _refilled(rows: DataFrame, vector: str, centres: list, k: int) -> list:
-    """Replace the centres of emptied clusters by the vectors farthest from any centre."""
-    while len(centres) < k:
-        isolation = F.array_min(_squared_distances(vector, centres))
-        centres = [*centres, rows.orderBy(isolation.desc(), vector).first()[vector]]
-    return centres
-
-
-def _nearest(vector: str, centres: list) -> Column:
+def _nearest(vector: str, centres: Centres) -> Column:
     distances = _squared_distances(vector, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _squared_distances(vector: str, centres: list) -> Column:
+def _squared_distances(vector: str, centres: Centres) -> Column:
     sums = (
         " + ".join(f"pow(`{vector}`[{i}] - ({value!r}D), 2)" for i, value in enumerate(centre))
         for centre in centres
     )
     return F.expr(f"array({', '.join(sums)})")
+
+
+def _with_result(rows: DataFrame, number: Column, distance: Column) -> DataFrame:
+    return rows.withColumns({"cluster_number": number.cast("long"), "centre_distance": distance})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattmark.functions.dates import time_bucket
 from wattmark.operators.joins import lookup
-from wattmark.sources.scratch import staged
+from wattmark.scratch import staged
 
 
 def filter_period(

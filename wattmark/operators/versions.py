@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattmark.functions import ColumnOrName
 from wattmark.operators.joins import lookup
 from wattmark.operators.ranking import first_per_group
-from wattmark.sources.scratch import staged
+from wattmark.scratch import staged
 
 MICROS_PER_HOUR = 3_600_000_000
 MAX_WINDOW_ROWS = 200_000
@@ -75,7 +75,9 @@ def revisions(
     )
 
 
-def number_runs(rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+def number_runs(
+    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
+) -> DataFrame:
     """Like `revisions`, for keys that are known to have few rows, none of which share a time."""
     in_order = Window.partitionBy(*keys).orderBy(time)
     # Inside a struct, null values differ from having no earlier row.

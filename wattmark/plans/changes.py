@@ -13,8 +13,8 @@ from wattmark.operators.joins import union_all
 from wattmark.operators.versions import upsert
 from wattmark.plans.gold import DAILY_MEASURES, FACT_DAILY, daily_fact
 from wattmark.plans.silver import SilverTable
+from wattmark.scratch import staged
 from wattmark.session import concurrently
-from wattmark.sources.scratch import staged
 from wattmark.sources.warehouse import GOLD, Warehouse
 
 TOLERANCE = 0.000001

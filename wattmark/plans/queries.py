@@ -17,10 +17,10 @@ from wattmark.plans.bronze import is_readable, open_envelopes, publish_bronze, u
 from wattmark.plans.changes import update_daily_fact
 from wattmark.plans.entries import read_all_current, read_current
 from wattmark.plans.silver import SilverTable, read_silver
+from wattmark.scratch import new_folder, staged
 from wattmark.sources.exports import export_parquet, read_export, read_exports
 from wattmark.sources.inputs import read_documents, read_histories, read_history, read_table
 from wattmark.sources.landing import LandingArea
-from wattmark.sources.scratch import new_folder, staged
 from wattmark.sources.warehouse import AUDIT, SILVER, Warehouse
 
 
@@ -151,6 +151,16 @@ def load_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     return stored.join(counts, zone_feed, "full").fillna(0, list(kinds))
 
 
+def area_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's weather per day over its cities, whether or not the day has demand."""
+    return gold.area_weather(read_current(spark, folder, WEATHER))
+
+
+def generation_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's renewable and total generation per day, whether or not the day has demand."""
+    return gold.generation_totals(read_current(spark, folder, GENERATION))
+
+
 def gold_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The stored date dimension, without gaps from the first to the last day with demand."""
     calendar = gold.calendar_dimension(read_history(spark, folder, DEMAND))

@@ -6,13 +6,13 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattmark import files
 from wattmark.feeds import FEEDS, Feed, Readings
 from wattmark.operators.versions import since_watermark
 from wattmark.plans.bronze import open_envelopes
 from wattmark.plans.entries import ENTRY_VERSION, REJECT_KEY, decode
-from wattmark.sources import files
+from wattmark.scratch import held
 from wattmark.sources.landing import LandingArea
-from wattmark.sources.scratch import held
 from wattmark.sources.warehouse import AUDIT, SILVER, Warehouse
 
 # Where a stored row came from. All three are null for a row that was seeded from a history.

@@ -12,5 +12,6 @@ SELECT local_date, year(local_date) AS year_number, quarter(local_date) AS quart
        ['Lunes', 'Martes', 'Miércoles', 'Jueves', 'Viernes', 'Sábado', 'Domingo'][iso_weekday]
            AS day_name,
        dayname(local_date) IN ('Saturday', 'Sunday') AS is_weekend,
-       ['Invierno', 'Primavera', 'Verano', 'Otoño'][quarter(local_date + INTERVAL 1 MONTH)] AS season
+       ['Invierno', 'Primavera', 'Verano', 'Otoño'][quarter(local_date + INTERVAL 1 MONTH)]
+           AS season
 FROM days

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmark.feeds import GENERATION, WEATHER, Feed, Readings
+from wattmark.ingest.planning import months_to_backfill
 from wattmark.operators.joins import union_all
 from wattmark.operators.versions import latest_per_key
 from wattmark.plans.entries import READING_VERSION, current_rows, read_all_current, read_current
@@ -14,9 +15,9 @@ from wattmark.plans.gold import star_schema
 from wattmark.quality import documents, readings, series
 from wattmark.quality.gate import release_gate
 from wattmark.quality.rules import GOLD_RULES, SILVER_RULES, run_rules
+from wattmark.scratch import staged
 from wattmark.session import concurrently
 from wattmark.sources.inputs import read_documents, read_histories, read_history, read_table
-from wattmark.sources.scratch import staged
 from wattmark.sources.warehouse import AUDIT, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -35,7 +36,8 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     latest = read_histories(spark, folder).map(with_undated)
     silver = Readings(*concurrently(spark, [partial(staged, rows) for rows in latest]))
     report = Warehouse.in_scratch(spark).table(AUDIT, "quality_report")
-    for rule in run_rules(silver._asdict() | star_schema(silver), SILVER_RULES + GOLD_RULES, report):
+    tables = silver._asdict() | star_schema(silver)
+    for rule in run_rules(tables, SILVER_RULES + GOLD_RULES, report):
         logger.warning("The data test %s.%s failed", rule.model_name, rule.name)
     return report.read()
 
@@ -93,6 +95,11 @@ def missing_day_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return series.missing_day_ranges(read_all_current(spark, folder))
 
 
+def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The months that each zone should extract again to close its gaps, and from which service."""
+    return months_to_backfill(missing_day_ranges(spark, folder))
+
+
 def city_temperature_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The city temperatures that disagree with the rest of their zone."""
     return series.temperature_outliers(read_current(spark, folder, WEATHER))

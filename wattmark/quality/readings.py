@@ -11,7 +11,7 @@ from wattmark.operators.joins import lookup, union_all
 from wattmark.operators.periods import date_span
 from wattmark.operators.versions import latest_per_key
 from wattmark.plans.entries import READING_VERSION, current_rows
-from wattmark.sources.scratch import staged
+from wattmark.scratch import staged
 
 GRAND_TOTAL_CLASS = "total"
 

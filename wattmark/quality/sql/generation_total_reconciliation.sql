@@ -5,7 +5,8 @@ WITH grand_totals AS (
     FROM generation_history WHERE renewable_class = 'total' AND local_date IS NOT NULL
     ORDER BY extracted_at DESC, reading_id DESC
 ), compared AS (
-    SELECT zone_id, local_date, reported, coalesce(sum(generation_mwh::DECIMAL(18, 6)), 0) AS summed,
+    SELECT zone_id, local_date, reported,
+           coalesce(sum(generation_mwh::DECIMAL(18, 6)), 0) AS summed,
            count(technology) AS technology_count
     FROM grand_totals LEFT JOIN current_generation USING (zone_id, local_date)
     GROUP BY ALL

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmark.sources import files
+from wattmark import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

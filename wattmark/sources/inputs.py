@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattmark import files
 from wattmark.feeds import FEEDS, Feed, Readings
 from wattmark.session import tune
-from wattmark.sources import files
 
 ROW_GROUP_BYTES = 16 * 2**20
 
@@ -36,9 +36,14 @@ SCHEMAS = {
 }
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where an input table lies. It may be one file or a folder of them."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The input table `<folder>/<name>.parquet`, which may be one file or a folder of them."""
-    return tune(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """One input table. The session gets this library's tuning where it has none of its own."""
+    return tune(spark).read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def read_history(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
@@ -59,5 +64,5 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     documents = read_table(spark, folder, "raw_documents")
     cores = spark.sparkContext.defaultParallelism
-    is_small = files.size(spark, f"{folder}/raw_documents.parquet") < cores * ROW_GROUP_BYTES
+    is_small = files.size(spark, table_path(folder, "raw_documents")) < cores * ROW_GROUP_BYTES
     return documents.repartition(cores) if is_small else documents

@@ -12,8 +12,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattmark import files
 from wattmark.operators.versions import latest_per_key
-from wattmark.sources import files
 from wattmark.sources.tables import Table
 
 # A delivered document has a doc_id, and one that was extracted here has the run_id of its run.

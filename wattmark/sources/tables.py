@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattmark import files
 from wattmark.functions.dates import time_bucket
 from wattmark.operators.joins import without_keys
 from wattmark.operators.versions import latest_per_key, upsert
-from wattmark.sources import files
 
 MONTH_PARTITION = "partition_month"
 

@@ -13,8 +13,8 @@ import hashlib
 
 from pyspark.sql import SparkSession
 
-from wattmark.sources import files
-from wattmark.sources.scratch import new_folder
+from wattmark import files
+from wattmark.scratch import new_folder
 from wattmark.sources.tables import MONTH_PARTITION, MonthlyTable, Table
 
 BRONZE, SILVER, GOLD, AUDIT = "bronze", "silver", "gold", "audit"
@@ -76,12 +76,15 @@ class Warehouse:
         partitions = [c for c in schema.names if c == MONTH_PARTITION or c in table.partition_by]
         partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         # Dropping an external table forgets its old columns and partitions, and keeps its files.
-        self.spark.sql(f"DROP TABLE IF EXISTS {full_name}")
+        # Any other table of this name is not ours, and makes the creation below fail.
+        catalog = self.spark.catalog
+        if catalog.tableExists(full_name) and catalog.getTable(full_name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {full_name}")
         self.spark.sql(
             f"CREATE TABLE {full_name} ({schema.toNullable().toDDL()}) USING {table.file_format} "
             f"{partitioning} LOCATION {{folder}}",
             folder=files.absolute(self.spark, table.path),
         )
         if partitions:
-            self.spark.catalog.recoverPartitions(full_name)
+            catalog.recoverPartitions(full_name)
         return full_name

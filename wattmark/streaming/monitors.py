@@ -12,7 +12,7 @@ from wattmark.operators.sequences import with_sessions
 from wattmark.operators.versions import since_watermark
 from wattmark.plans.bronze import is_readable, open_envelopes
 from wattmark.plans.entries import mixed_entries
-from wattmark.sources.scratch import held
+from wattmark.scratch import held
 from wattmark.sources.tables import MonthlyTable, Table
 from wattmark.streaming.runner import StreamJob
 
@@ -71,7 +71,9 @@ def freshness_job(documents: DataFrame, freshness: Table, max_days_behind: int =
     newest = (
         mixed_entries(open_envelopes(documents))
         .groupBy("zone_id", "feed")
-        .agg(F.max("extracted_at").alias("last_extracted_at"), F.max(usable_date).alias("data_until"))
+        .agg(
+            F.max("extracted_at").alias("last_extracted_at"), F.max(usable_date).alias("data_until")
+        )
     )
 
     def apply_batch(batch: DataFrame, _: int) -> None:
@@ -132,7 +134,8 @@ def error_burst_job(
         (first_date,) = stored.agg(utc_date(reopened_from)).first()
         closed = stored.where(is_closed)
         closed_until = closed.groupBy("feed").agg(F.max("last_failure_at").alias("watermark"))
-        rest = since_watermark(ledger.read_since(first_date), closed_until, ["feed"], "responded_at")
+        recent = ledger.read_since(first_date)
+        rest = since_watermark(recent, closed_until, ["feed"], "responded_at")
         return closed.unionByName(error_bursts(rest, gap))
 
     def apply_batch(batch: DataFrame, _: int) -> None:

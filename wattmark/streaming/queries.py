@@ -8,12 +8,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmark.feeds import DEMAND, GENERATION, WEATHER, Feed, Readings
+from wattmark.feeds import DEMAND, FEEDS, GENERATION, WEATHER, Feed, Readings
 from wattmark.plans.entries import read_current
 from wattmark.plans.silver import SilverTable
+from wattmark.scratch import new_folder
 from wattmark.session import concurrently
-from wattmark.sources.inputs import read_histories, read_history, read_table
-from wattmark.sources.scratch import new_folder
 from wattmark.sources.tables import MonthlyTable, Table
 from wattmark.sources.warehouse import Warehouse
 from wattmark.streaming import monitors, tables
@@ -39,7 +38,7 @@ def stream_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The daily fact, built up from three streams of readings."""
     root = new_folder(spark, "stream")
     fact = MonthlyTable(spark, f"{root}/fact_daily")
-    replays = [partial(replay, history) for history in read_histories(spark, folder)]
+    replays = [partial(replay, spark, folder, f"{feed.name}_history") for feed in FEEDS]
     streams = Readings(*concurrently(spark, replays))
     tables.daily_fact_job(streams, fact, f"{root}/state").catch_up(f"{root}/checkpoint")
     return fact.read()
@@ -49,7 +48,7 @@ def stream_monthly_renewable_share(spark: SparkSession, folder: str) -> DataFram
     """Each zone's monthly renewable share, built up from the stream of generation readings."""
     root = new_folder(spark, "stream")
     shares = MonthlyTable(spark, f"{root}/shares", "month_start")
-    readings = replay(read_history(spark, folder, GENERATION))
+    readings = replay(spark, folder, "generation_history")
     tables.monthly_share_job(readings, shares, f"{root}/state").catch_up(f"{root}/checkpoint")
     return shares.read()
 
@@ -75,13 +74,13 @@ def stream_api_error_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """The failed service calls grouped into incidents, to tell outages from isolated retries."""
     root = new_folder(spark, "stream")
     bursts = Table(spark, f"{root}/bursts")
-    calls = replay(read_table(spark, folder, "api_responses").drop("response_body"))
+    calls = replay(spark, folder, "api_responses")
     monitors.error_burst_job(calls, bursts, f"{root}/state").catch_up(f"{root}/checkpoint")
     return bursts.read()
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return replay(read_table(spark, folder, "raw_documents"))
+    return replay(spark, folder, "raw_documents")
 
 
 def _streamed_silver(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:

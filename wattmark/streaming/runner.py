@@ -1,13 +1,16 @@
 """File streams, and running a streaming job from its checkpoint."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wattmark.sources.scratch import new_folder
+from wattmark.scratch import new_folder
+from wattmark.sources.inputs import read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -27,13 +30,9 @@ class StreamJob:
                 once it has applied the files that are there now.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .start()
-        )
+        writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger)
+        with _partitions_for_state(self.stream.sparkSession):
+            return writer.foreachBatch(self.apply_batch).start(checkpointLocation=checkpoint)
 
     def catch_up(self, checkpoint: str) -> None:
         """Apply everything that has arrived since the checkpoint, then return."""
@@ -48,9 +47,33 @@ def read_inbox(
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of several batches, to fill a streaming job's tables from it."""
-    spark = rows.sparkSession
-    inbox, files_per_batch = new_folder(spark, "inbox"), spark.sparkContext.defaultParallelism
-    rows.repartition(batches * files_per_batch).write.parquet(inbox)
-    return read_inbox(spark, inbox, rows.schema, files_per_batch)
+def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:
+    """An input table as a stream of several batches, to fill a streaming job's tables from it.
+
+    A table of many files is streamed where it lies. Only one with too few is cut into pieces first.
+    """
+    rows, inbox = read_table(spark, folder, table), table_path(folder, table)
+    pieces = batches * spark.sparkContext.defaultParallelism
+    if len(rows.inputFiles()) < pieces:
+        inbox = new_folder(spark, "inbox")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(inbox)
+        rows = spark.read.schema(rows.schema).parquet(inbox)
+    return read_inbox(spark, inbox, rows.schema, math.ceil(len(rows.inputFiles()) / batches))
+
+
+@contextmanager
+def _partitions_for_state(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that starts now use one partition per core, unless the session names a number.
+
+    Every partition commits a state store in every batch, which makes Spark's default of 200 slow on
+    a few cores and too small for many.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
