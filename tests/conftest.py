@@ -1,30 +1,26 @@
 """The session and the input folders that the tests share."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.odd_zones import OddZones
 from wattmark.session import build_session
 from wattmark.sources.inputs import SCHEMAS
 
-# The columns that may be null, in the tables whose rows may be repeated.
-NULLABLE = {
-    "api_responses": ["site_id", "http_status", "response_body"],
-    "raw_documents": ["envelope"],
-    "demand_history": ["local_date", "demand_mwh"],
-    "generation_history": ["local_date", "technology", "renewable_class", "generation_mwh"],
-    "weather_history": ["city", "local_date", "temp_max_c", "temp_mean_c", "precip_mm"],
-    "report_requests": ["period_start", "period_end"],
-}
+NEVER_REPEATED = ("zones", "weather_sites", "extract_runs")
+
+
+def as_table(rows: Iterable[tuple], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 @pytest.fixture(scope="session")
@@ -50,8 +46,7 @@ def frame(spark: SparkSession) -> Callable[..., DataFrame]:
 
     def build(ddl: str, *rows: tuple) -> DataFrame:
         schema = StructType.fromDDL(ddl)
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+        return spark.createDataFrame(as_table(rows, to_arrow_schema(schema)), schema)
 
     return build
 
@@ -78,18 +73,13 @@ def small_folder() -> str:
 
 @pytest.fixture(scope="session")
 def rough_folder(small_folder: str, tmp_path_factory: pytest.TempPathFactory) -> str:
-    """The small tables, shuffled, with more repeats, and with more nulls in every third zone."""
-    folder, random = tmp_path_factory.mktemp("rough"), np.random.default_rng(7)
+    """The small tables with some odd zones added, rows repeated, and everything shuffled."""
+    folder = tmp_path_factory.mktemp("rough")
+    odd_zones, random = OddZones(seed=1), np.random.default_rng(7)
     for name in SCHEMAS:
-        table = pq.read_table(f"{small_folder}/{name}.parquet")
-        # Lots are drawn by id, because rows with one id must stay copies of each other.
-        ids, id_of_row = np.unique(table[0], return_inverse=True)
-        for column in NULLABLE.get(name, []):
-            is_drawn = random.random(len(ids))[id_of_row] < 0.03
-            is_blanked = is_drawn & (table["zone_id"].to_numpy() % 3 == 0)
-            blanked = pc.if_else(is_blanked, None, table[column])
-            table = table.set_column(table.column_names.index(column), column, blanked)
-        repeats = random.integers(len(table), size=len(table) // 10 if name in NULLABLE else 0)
+        ordinary = pq.read_table(f"{small_folder}/{name}.parquet")
+        table = pa.concat_tables([ordinary, as_table(getattr(odd_zones, name)(), ordinary.schema)])
+        repeats = random.integers(len(table), size=0 if name in NEVER_REPEATED else len(table) // 8)
         order = random.permutation(np.concatenate([np.arange(len(table)), repeats]))
         pq.write_table(table.take(order), folder / f"{name}.parquet")
     return str(folder)

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.samples import at, day, rows_of
@@ -134,6 +135,16 @@ def test_every_gold_table_and_no_other_is_exported_and_can_be_queried(spark, fra
     assert rows_of(exports.query_exports(spark, folder, sql, {"start": FEB})) == [(FEB, 2)]
 
 
+def test_publishing_never_drops_a_managed_table_of_the_same_name(spark, frame, tmp_path):
+    spark.sql("CREATE DATABASE taken_gold LOCATION {folder}", folder=str(tmp_path / "theirs"))
+    frame(COLUMNS, (JAN, 1)).write.saveAsTable("taken_gold.days")
+    warehouse = Warehouse(spark, str(tmp_path / "ours"), "taken")
+    warehouse.table(GOLD, "days").replace(frame(COLUMNS, (FEB, 2)))
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        warehouse.publish(GOLD)
+    assert rows_of(spark.table("taken_gold.days")) == [(JAN, 1)]
+
+
 def test_csv_is_sorted_and_survives_the_trip_back(spark, frame, tmp_path):
     values = [(JAN, 'Otoño, "sí" ', 1e-7), (FEB, None, None), (MAR, "Sábado", 1234567.1 / 3)]
     rows = frame("local_date date, name string, x double", *reversed(values))

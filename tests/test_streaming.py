@@ -9,6 +9,7 @@ from tests.samples import at, city, day, document, grid_payload, rows_of, series
 from wattmark.feeds import DEMAND, FEEDS, Readings
 from wattmark.plans.silver import SilverTable
 from wattmark.sources.inputs import SCHEMAS
+from wattmark.sources.landing import LandingArea
 from wattmark.sources.tables import MonthlyTable, Table
 from wattmark.sources.warehouse import Warehouse
 from wattmark.streaming import monitors, tables
@@ -78,6 +79,15 @@ def test_late_documents_fill_silver_in_but_never_undo_newer_ones(spark, frame, i
     assert rows_of(silver.rejects.read(), "doc_id", "reason") == [(7, "bad_json")]
 
 
+def test_a_month_that_is_replaced_in_the_landing_area_reaches_the_stream(spark, frame, inboxes):
+    landing = LandingArea(spark, f"{inboxes.root}/raw")
+    silver = SilverTable(Warehouse(spark, inboxes.result), DEMAND)
+    for version in (demand_document(1, OLD, {JAN: 1, FEB: 1}), demand_document(2, NEW, {JAN: 2})):
+        landing.land(frame(SCHEMAS["raw_documents"], version))
+        inboxes.run(tables.silver_job(landing.stream(), silver))
+    assert rows_of(silver.read(), "local_date", "demand_mwh") == [(day(JAN), 2), (day(FEB), 1)]
+
+
 def test_weather_waits_for_its_demand_and_generation_corrects_it_later(spark, inboxes):
     fact = MonthlyTable(spark, inboxes.result)
     streams = Readings(*(inboxes.stream(f"{feed.name}_history") for feed in FEEDS))

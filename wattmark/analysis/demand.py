@@ -138,15 +138,19 @@ def dips(
     demand: DataFrame, below_ratio: float = 0.8, weeks: int = 4, min_neighbours: int = 4
 ) -> DataFrame:
     """The days whose demand lies well below the median of that weekday in the weeks around."""
-    day_number = F.unix_date("local_date")
-    weekday = Window.partitionBy("zone_id", F.weekday("local_date")).orderBy(day_number)
-    neighbours = [
-        F.collect_list("demand_mwh").over(weekday.rangeBetween(*days))
-        for days in ((-7 * weeks, -1), (1, 7 * weeks))
-    ]
+    weekday = Window.partitionBy("zone_id", F.weekday("local_date")).orderBy("local_date")
+
+    def neighbour(rows_back: int) -> Column:
+        distance = F.datediff("local_date", F.lag("local_date", rows_back).over(weekday))
+        return F.when(F.abs(distance) <= 7 * weeks, F.lag("demand_mwh", rows_back).over(weekday))
+
+    neighbours = F.array(*(neighbour(step) for step in range(-weeks, weeks + 1) if step))
     return (
         metered(demand)
-        .withColumn("neighbours", F.sort_array(F.concat(*neighbours)))
+        .withColumn("neighbours", neighbours)
+        # Few days are about that far below their highest neighbour, and only those need a median.
+        .where(F.col("demand_mwh") < 1.001 * below_ratio * F.array_max("neighbours"))
+        .withColumn("neighbours", F.sort_array(F.array_compact("neighbours")))
         .where(F.size("neighbours") >= min_neighbours)
         .select(*ZONE_DAY, "demand_mwh", array_median("neighbours").alias("baseline_mwh"))
         .withColumn("demand_ratio", exact_ratio("demand_mwh", "baseline_mwh"))

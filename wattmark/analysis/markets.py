@@ -10,6 +10,7 @@ from wattmark.functions.energy import to_gwh
 from wattmark.functions.numbers import exact_ratio, exact_sum, safe_percent
 from wattmark.operators.joins import lookup
 from wattmark.operators.ranking import peak_day
+from wattmark.scratch import staged
 
 # By how many of market, year and quarter a row of the rollup is not grouped.
 ROLLUP_LEVELS = ["quarter", "year", "market", "all"]
@@ -71,7 +72,7 @@ def coincident_peaks(demand: DataFrame, zones: DataFrame) -> DataFrame:
 def with_reach(dips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add each dip's `market` and `zones_dipping`: how many of its zones dipped that day."""
     market_day = ["market", "local_date"]
-    placed = with_market(dips, zones)
+    placed = staged(with_market(dips, zones))
     reach = placed.groupBy(*market_day).agg(F.count("*").alias("zones_dipping"))
     measures = [column for column in dips.columns if column not in ZONE_DAY]
     return lookup(placed, reach, market_day, "inner").select(

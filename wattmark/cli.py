@@ -21,10 +21,9 @@ from wattmark.plans.entries import read_all_current
 from wattmark.plans.silver import SilverTable
 from wattmark.session import build_session
 from wattmark.sources.exports import export_parquet, query_exports
-from wattmark.sources.inputs import SCHEMAS, read_table
+from wattmark.sources.inputs import read_table
 from wattmark.sources.landing import LandingArea, read_envelope_files
 from wattmark.sources.warehouse import Warehouse
-from wattmark.streaming.runner import read_inbox
 from wattmark.streaming.tables import silver_job
 
 QUERY_PACKAGES = (
@@ -109,8 +108,8 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge documents into a silver table as their Parquet files appear in a folder."""
-    documents = read_inbox(spark, args.files, SCHEMAS["raw_documents"], args.files_per_batch)
+    """Merge a feed's documents into its silver table as they land."""
+    documents = LandingArea(spark, args.raw).stream(args.files_per_batch)
     silver = SilverTable(_warehouse(spark, args), FEEDS_BY_NAME[args.feed])
     silver_job(documents, silver).start(args.checkpoint, args.every).awaitTermination()
 
@@ -197,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         _historical_load: f"--raw {warehouse}",
         _refresh: f"--raw {warehouse} --export",
         _export: f"{warehouse} --export",
-        _stream: f"--files --feed {warehouse} --checkpoint --every --files-per-batch",
+        _stream: f"--raw --feed {warehouse} --checkpoint --every --files-per-batch",
         _dashboard: "--export --csv --start --end --zones",
         _sql: "statement --export --parameter --output",
         _query: "query --input --output",

@@ -57,7 +57,7 @@ class Feed:
 
     def is_loadable(self) -> Column:
         """Whether a row may enter silver: it has a whole key and is not a subtotal."""
-        return F.col("local_date").isNotNull() & self.in_real_series()
+        return F.isnotnull("zone_id") & F.isnotnull("local_date") & self.in_real_series()
 
 
 DEMAND = Feed(

@@ -37,9 +37,20 @@ def since_watermark(
     return lookup(rows, watermarks.select(*by, "watermark"), by).where(is_newer).drop("watermark")
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the target's rows whose key is in the batch, add the new keys and keep the rest."""
-    return batch.unionByName(target.join(batch, list(keys), "left_anti"))
+def upsert(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+) -> DataFrame:
+    """Merge a batch into a target that has one row per key, keeping the keys that it lacks.
+
+    Without `version`, the batch has one row per key, which always replaces the target's. With it,
+    the highest version of a key wins, from either side. Only the target's rows that have a rival
+    are compared, so a small batch costs no sort of the target.
+    """
+    if not version:
+        return batch.unionByName(target.join(batch, list(keys), "left_anti"))
+    touched = batch.select(*keys).distinct()
+    rivals, untouched = (target.join(touched, list(keys), how) for how in ("semi", "anti"))
+    return latest_per_key(batch.unionByName(rivals), keys, version).unionByName(untouched)
 
 
 def revisions(

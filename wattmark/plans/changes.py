@@ -15,7 +15,7 @@ from wattmark.plans.gold import DAILY_MEASURES, FACT_DAILY, daily_fact
 from wattmark.plans.silver import SilverTable
 from wattmark.scratch import staged
 from wattmark.session import concurrently
-from wattmark.sources.warehouse import GOLD, Warehouse
+from wattmark.sources.warehouse import AUDIT, GOLD, Warehouse
 
 TOLERANCE = 0.000001
 
@@ -42,13 +42,14 @@ def update_daily_fact(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Load new documents into silver and the stored daily fact, and return the changed fact rows.
 
     Only the days of zones that the documents mention are computed again, and no zone is held back.
-    The fact is written before silver's watermarks advance, so a stop cannot leave it stale.
+    The changes are first added to the audit layer's `fact_changes`, then the fact is written, and
+    silver's watermarks advance last. A stop may thus log a change twice, but never loses one.
     """
     spark = warehouse.spark
     fact = warehouse.monthly_table(GOLD, FACT_DAILY)
     tables = [SilverTable(warehouse, feed) for feed in FEEDS]
-    with ExitStack() as held:
-        decodes = [partial(held.enter_context, silver.pending(documents)) for silver in tables]
+    with ExitStack() as stack:
+        decodes = [partial(stack.enter_context, silver.pending(documents)) for silver in tables]
         batches = concurrently(spark, decodes)
         touched = staged(union_all(batch.select(*ZONE_DAY) for batch in batches).distinct())
         months = fact.months_of(touched)
@@ -63,6 +64,8 @@ def update_daily_fact(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
 
         fresh = daily_fact(Readings(*map(after_load, tables, batches)))
         changes = staged(changed_rows(on_touched_days(fact.read_months(months)), fresh))
+        logged = changes.withColumn("changed_at", F.current_timestamp())
+        warehouse.table(AUDIT, "fact_changes").append(logged)
         fact.upsert(changes.drop("change_kind"), ZONE_DAY)
         concurrently(spark, [partial(s.commit, batch) for s, batch in zip(tables, batches)])
     return changes

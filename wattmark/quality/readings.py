@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmark.feeds import DEMAND, SERIES_DAY, WEATHER, ZONE_DAY, Feed, Readings
+from wattmark.functions.dates import time_bucket
 from wattmark.functions.energy import ACCEPTED_CLASSES, PLAUSIBLE_TEMP_C
 from wattmark.functions.numbers import exact_difference, exact_ratio, exact_sum, or_zero
-from wattmark.operators.checks import check_accepted_values, check_relationship, out_of_range
-from wattmark.operators.joins import lookup, union_all
-from wattmark.operators.periods import date_span
+from wattmark.operators.checks import check_accepted_values, out_of_range
+from wattmark.operators.joins import lookup
+from wattmark.operators.periods import date_span, date_spine
 from wattmark.operators.versions import latest_per_key
 from wattmark.plans.entries import READING_VERSION, current_rows
-from wattmark.scratch import staged
 
 GRAND_TOTAL_CLASS = "total"
 
@@ -85,34 +85,45 @@ def orphans(histories: Readings, zones: DataFrame, sites: DataFrame) -> DataFram
     """Count each zone's current rows that lack a parent: a zone, a site or that day's demand.
 
     Only keys matter here, and every loadable key has exactly one current row, so versions are not
-    compared.
+    compared. A series' days of one month are packed into the bits of one number before the first
+    shuffle, which leaves a thirtieth of the rows to join.
     """
-    loadable = histories.map(lambda history, feed: history.where(feed.is_loadable()))
-    known_cities = sites.select(
-        F.lit(WEATHER.name).alias("feed"),
-        "zone_id",
-        F.col("city").alias("series_name"),
-        F.lit(True).alias("is_site"),
-    ).distinct()
-    keys = loadable.stacked().select(*SERIES_DAY).distinct()
-    lacks_site = (F.col("feed") == WEATHER.name) & F.col("is_site").isNull()
-    days = staged(
-        lookup(keys, known_cities, ["feed", "zone_id", "series_name"])
-        .groupBy("feed", *ZONE_DAY)
-        .agg(F.count("*").alias("rows"), F.count_if(lacks_site).alias("rows_without_site"))
+    day_bit = F.expr("shiftleft(1, day(local_date) - 1)")
+    months = (
+        histories.map(lambda history, feed: history.where(feed.is_loadable()))
+        .stacked()
+        .withColumn("month", time_bucket("local_date", "month"))
+        .groupBy("feed", "zone_id", "series_name", "month")
+        .agg(F.bit_or(day_bit).alias("days"))
     )
-    is_demand = F.col("feed") == DEMAND.name
+    demand = months.where(F.col("feed") == DEMAND.name)
+    parents = [
+        demand.select("zone_id", "month", F.col("days").alias("demand_days")),
+        zones.select("zone_id", F.lit(True).alias("is_zone")),
+        sites.select("zone_id", F.col("city").alias("series_name"), F.lit(True).alias("is_site")),
+    ]
+    for parent in parents:
+        months = lookup(months, parent.distinct(), parent.columns[:-1])
+
+    days = F.col("days")
     orphan_days = {
-        "zone_known": check_relationship(days, zones, ["zone_id"]),
-        "city_known": days.withColumn("rows", F.col("rows_without_site")).where("rows > 0"),
-        "date_has_demand": check_relationship(
-            days.where(~is_demand), days.where(is_demand), ZONE_DAY
-        ),
+        "zone_known": F.when(F.isnull("is_zone"), days),
+        "city_known": F.when((F.col("feed") == WEATHER.name) & F.isnull("is_site"), days),
+        "date_has_demand": days.bitwiseAND(F.bitwise_not(or_zero("demand_days"))),
     }
+    by_rule = F.map_from_arrays(F.lit([*orphan_days]), F.array(*orphan_days.values()))
     return (
-        union_all(rows.withColumn("rule_name", F.lit(rule)) for rule, rows in orphan_days.items())
+        months.select("feed", "zone_id", "month", F.explode(by_rule).alias("rule_name", "days"))
+        .where(days != 0)
+        .withColumn("month_end", F.last_day("month"))
+        .transform(date_spine, "month", "month_end")
+        .where(days.bitwiseAND(day_bit) != 0)
         .groupBy("feed", "rule_name", "zone_id")
-        .agg(F.sum("rows").alias("orphan_rows"), F.count("*").alias("orphan_dates"), *date_span())
+        .agg(
+            F.count("*").alias("orphan_rows"),
+            F.count_distinct("local_date").alias("orphan_dates"),
+            *date_span(),
+        )
     )
 
 

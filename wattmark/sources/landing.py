@@ -65,6 +65,15 @@ class LandingArea(Table):
         """The documents in all files, or in those given, each with its `source_file`."""
         return self._scan(self.path, paths).withColumn("source_file", F.col("_metadata.file_path"))
 
+    def stream(self, files_per_batch: int = 1000) -> DataFrame:
+        """The documents as a stream, in which those of a rewritten folder arrive once more.
+
+        A file that is replaced before its turn is skipped, because its successor follows.
+        """
+        reader = self.spark.readStream.schema(self.stored_schema())
+        options = {"maxFilesPerTrigger": files_per_batch, "ignoreMissingFiles": True}
+        return reader.load(self.path, self.file_format, **options)
+
 
 def read_envelope_files(spark: SparkSession, folder: str, zone_id: int, feed: str) -> DataFrame:
     """One zone's documents of one feed, from a folder with one envelope per `<YYYY-MM>.json`.

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from wattmark import files
 from wattmark.functions.dates import time_bucket
 from wattmark.operators.joins import without_keys
-from wattmark.operators.versions import latest_per_key, upsert
+from wattmark.operators.versions import upsert
 
 MONTH_PARTITION = "partition_month"
 
@@ -192,11 +192,8 @@ class MonthlyTable(Table):
         schema_guard(StructType(columns), batch.schema)
         self.recover()
         months = self.months_of(batch)
-        stored = self.read_months(months)
-        if months and version:
-            self.replace_partitions(latest_per_key(stored.unionByName(batch), keys, version))
-        elif months:
-            self.replace_partitions(upsert(stored, batch, keys))
+        if months:
+            self.replace_partitions(upsert(self.read_months(months), batch, keys, version))
         return months
 
     def _near(self, rows: DataFrame) -> DataFrame:
