@@ -124,6 +124,8 @@ def test_the_last_document_to_land_replaces_only_its_own_month(spark, frame, tmp
 def test_every_gold_table_and_no_other_is_exported_and_can_be_queried(spark, frame, tmp_path):
     warehouse, folder = Warehouse(spark, str(tmp_path / "it's here")), str(tmp_path / "export")
     warehouse.table(SILVER, "private").replace(frame(COLUMNS, (JAN, 0)))
+    with pytest.raises(FileNotFoundError, match="no gold tables"):
+        exports.export_parquet(warehouse, folder)
     warehouse.table(GOLD, "nothing").replace(frame(COLUMNS))
     warehouse.monthly_table(GOLD, "novel").replace(frame(COLUMNS, (JAN, 1), (FEB, 2)))
     warehouse.publish(GOLD)

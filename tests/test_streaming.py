@@ -137,7 +137,7 @@ def test_a_replayed_batch_is_not_counted_as_a_redelivery(spark, inboxes):
 
 def test_a_zone_goes_stale_when_another_moves_ahead(spark, inboxes):
     freshness = Table(spark, inboxes.result)
-    job = monitors.freshness_job(inboxes.stream("raw_documents"), freshness)
+    job = monitors.freshness_job(inboxes.stream("raw_documents"), freshness, inboxes.state)
     inboxes.deliver("raw_documents", demand_document(1, OLD, {JAN: 1, FEB: None}))
     inboxes.deliver(
         "raw_documents",

@@ -31,13 +31,14 @@ class SilverTable:
         self.spark = warehouse.spark
         self.feed = feed
         self.table = warehouse.monthly_table(SILVER, feed.name)
-        self.rejects = warehouse.table(AUDIT, f"{feed.name}_rejects")
-        self._watermark_log = warehouse.table(AUDIT, f"{feed.name}_watermarks")
+        self.rejects = warehouse.table(AUDIT, f"{feed.name}_rejects", ["reason"])
+        # Its one partition lets this table be rewritten safely from its own rows.
+        self._watermarks = warehouse.table(AUDIT, f"{feed.name}_watermarks", ["feed"])
         self._loaded_files = warehouse.path(AUDIT, f"_{feed.name}_loaded_files.txt")
 
     def is_started(self) -> bool:
         """Whether a seeding or a load has ever been completed."""
-        return self.table.exists() and self._watermark_log.exists()
+        return self.table.exists() and self._watermarks.exists()
 
     def read(self) -> DataFrame:
         """The stored readings."""
@@ -45,7 +46,8 @@ class SilverTable:
 
     def watermarks(self) -> DataFrame:
         """The `watermark` of each zone that has stored rows."""
-        return _latest(self._watermark_log.read(), "watermark")
+        self._watermarks.recover()
+        return self._watermarks.read().select("zone_id", "watermark")
 
     def seed(self, readings: DataFrame) -> None:
         """Start the table anew from readings that have one row per key."""
@@ -81,14 +83,14 @@ class SilverTable:
     def pending(self, documents: DataFrame) -> AbstractContextManager[DataFrame]:
         """The batch that `load` would upsert, held for a block. Rejects are set aside."""
         bronze = self._opened(documents)
-        if self._watermark_log.exists():
+        if self._watermarks.exists():
             bronze = since_watermark(bronze, self.watermarks(), ["zone_id"], "extracted_at")
         return self._decoded(bronze)
 
     def commit(self, batch: DataFrame) -> None:
         """Upsert a pending batch, and then advance the watermarks past it."""
         self.table.upsert(batch, self.feed.keys)
-        self._watermark_log.append(_latest(batch, "extracted_at"))
+        self._advance_watermarks(batch)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         """A pending batch's keys, with `change_kind` `inserted` or `replaced`."""
@@ -105,7 +107,7 @@ class SilverTable:
         """
         with self._decoded(self._opened(documents)) as batch:
             self.table.upsert(batch, self.feed.keys, ENTRY_VERSION)
-            self._watermark_log.append(_latest(batch, "extracted_at"))
+            self._advance_watermarks(batch)
 
     def _opened(self, documents: DataFrame) -> DataFrame:
         return open_envelopes(documents.where(F.col("feed") == self.feed.name))
@@ -121,16 +123,22 @@ class SilverTable:
     def _replace(self, rows: DataFrame) -> None:
         # Progress is forgotten first: after a stop in between, documents are read again, not lost.
         files.write_text(self.spark, self._loaded_files, "")
-        if self._watermark_log.exists():
-            self._watermark_log.replace(_latest(rows.limit(0), "extracted_at"))
+        if self._watermarks.exists():
+            self._watermarks.replace(self._latest(rows.where(F.lit(False))))
         self.table.replace(rows)
-        self._watermark_log.replace(_latest(self.table.read(), "extracted_at"))
+        self._watermarks.replace(self._latest(self.table.read()))
+
+    def _advance_watermarks(self, batch: DataFrame) -> None:
+        times = batch.select("zone_id", "extracted_at")
+        if self._watermarks.exists():
+            times = times.union(self.watermarks())
+        self._watermarks.replace_partitions(self._latest(times))
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        zones = rows.groupBy("zone_id").agg(F.max("extracted_at").alias("watermark"))
+        return zones.withColumn("feed", F.lit(self.feed.name))
 
 
 def read_silver(warehouse: Warehouse) -> Readings:
     """The stored silver tables of all feeds."""
     return Readings(*(SilverTable(warehouse, feed).read() for feed in FEEDS))
-
-
-def _latest(rows: DataFrame, time: str) -> DataFrame:
-    return rows.groupBy("zone_id").agg(F.max(time).alias("watermark"))

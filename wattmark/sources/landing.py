@@ -34,7 +34,9 @@ class LandingArea(Table):
 
     file_format = "json"
     write_options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    partition_by = ("feed", "month_label")
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, ["feed", "month_label"])
 
     def archive(self, documents: DataFrame) -> None:
         """Add documents beside the stored ones, keeping every version of a month."""

@@ -53,11 +53,11 @@ class Table:
 
     file_format = "parquet"
     write_options: Mapping[str, str] = {}
-    partition_by: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
+        self.partition_by = partition_by
         self._schema_path = f"{path}/_schema.json"
 
     def exists(self) -> bool:
@@ -72,7 +72,7 @@ class Table:
         return StructType.fromJson(json.loads(text))
 
     def read(self) -> DataFrame:
-        """The rows that are stored now, with the columns that they were written with."""
+        """The rows that are stored now."""
         return self._scan(self.path).drop(MONTH_PARTITION)
 
     def replace(self, rows: DataFrame) -> None:
@@ -154,10 +154,8 @@ class MonthlyTable(Table):
     The date must be part of the table's key, or follow from it.
     """
 
-    partition_by = (MONTH_PARTITION,)
-
     def __init__(self, spark: SparkSession, path: str, date: str = "local_date"):
-        super().__init__(spark, path)
+        super().__init__(spark, path, [MONTH_PARTITION])
         self.date = date
 
     def months_of(self, rows: DataFrame) -> list[dt.date]:

@@ -10,6 +10,7 @@ shared metastore. The catalog only makes the tables available to SQL.
 """
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -42,9 +43,9 @@ class Warehouse:
         """Where a table or file of a layer lies."""
         return f"{self.root}/{layer}/{name}"
 
-    def table(self, layer: str, name: str) -> Table:
-        """An unpartitioned table of a layer, which need not exist yet."""
-        return Table(self.spark, self.path(layer, name))
+    def table(self, layer: str, name: str, partition_by: Sequence[str] = ()) -> Table:
+        """A table of a layer, which need not exist yet."""
+        return Table(self.spark, self.path(layer, name), partition_by)
 
     def monthly_table(self, layer: str, name: str, date: str = "local_date") -> MonthlyTable:
         """A table of a layer that is partitioned by the month of `date`."""

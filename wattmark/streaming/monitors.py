@@ -62,11 +62,15 @@ def landing_health_job(
     return StreamJob(documents, apply_batch)
 
 
-def freshness_job(documents: DataFrame, freshness: Table, max_days_behind: int = 2) -> StreamJob:
+def freshness_job(
+    documents: DataFrame, freshness: Table, state_folder: str, max_days_behind: int = 2
+) -> StreamJob:
     """Track the newest usable day of each zone's feeds, and flag those behind the leading zone.
 
     Two maxima per zone and feed are all the state that this needs, so the state store holds it.
     """
+    # Read back from here, a batch is planned adaptively, which a stateful stream's own are not.
+    snapshot = Table(freshness.spark, f"{state_folder}/newest")
     usable_date = F.when(F.col("is_loadable") & F.col("value").isNotNull(), F.col("local_date"))
     newest = (
         mixed_entries(open_envelopes(documents))
@@ -79,13 +83,14 @@ def freshness_job(documents: DataFrame, freshness: Table, max_days_behind: int =
     def apply_batch(batch: DataFrame, _: int) -> None:
         days_behind = F.datediff("leading_date", "data_until").cast("long")
         is_stale = F.coalesce(days_behind > max_days_behind, F.lit(True))
-        with held(batch) as all_series:
-            leaders = all_series.groupBy("feed").agg(F.max("data_until").alias("leading_date"))
-            freshness.replace(
-                lookup(all_series, leaders, ["feed"]).select(
-                    *newest.columns, days_behind.alias("days_behind"), is_stale.alias("is_stale")
-                )
+        snapshot.replace(batch)
+        all_series = snapshot.read()
+        leaders = all_series.groupBy("feed").agg(F.max("data_until").alias("leading_date"))
+        freshness.replace(
+            lookup(all_series, leaders, ["feed"]).select(
+                *newest.columns, days_behind.alias("days_behind"), is_stale.alias("is_stale")
             )
+        )
 
     return StreamJob(newest, apply_batch, output_mode="complete")
 

@@ -66,7 +66,8 @@ def stream_feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """The newest usable day of every zone's feeds, and which of them have fallen behind."""
     root = new_folder(spark, "stream")
     freshness = Table(spark, f"{root}/freshness")
-    monitors.freshness_job(_documents(spark, folder), freshness).catch_up(f"{root}/checkpoint")
+    job = monitors.freshness_job(_documents(spark, folder), freshness, f"{root}/state")
+    job.catch_up(f"{root}/checkpoint")
     return freshness.read()
 
 
