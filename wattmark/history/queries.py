@@ -50,7 +50,7 @@ def history_compaction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookback_adequacy(spark: SparkSession, folder: str) -> DataFrame:
-    """How wrong grid figures of each age still were, to judge the daily run's look-back."""
+    """How wrong grid figures of each age still were, to size the daily run's look-back."""
     return union_all(
         lateness.error_by_age(read_history(spark, folder, feed), feed)
         for feed in (DEMAND, GENERATION)

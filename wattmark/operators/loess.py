@@ -6,6 +6,7 @@ weights that fade to nothing at the farthest of them.
 
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,11 +42,11 @@ def loess_trend(
     def fit(series: pd.DataFrame) -> pd.DataFrame:
         values = series[y].to_numpy()
         xs, slot, counts = np.unique(series[x], return_inverse=True, return_counts=True)
-        reach = _reach(xs, xs, counts, bandwidth)
+        blocks = _neighbourhoods(xs, xs, counts, bandwidth)
         trust = np.ones(len(values))
         for _ in range(refits + 1):
             weights, sums = np.bincount(slot, trust), np.bincount(slot, trust * values)
-            trend = _local_lines(xs, reach, xs, weights, sums / weights)
+            trend = _local_lines(blocks, xs, weights, sums)
             misses = np.abs(values - trend[slot])
             typical = np.median(misses)
             if typical < NEGLIGIBLE:
@@ -68,27 +69,51 @@ def pooled_curve(
 ) -> DataFrame:
     """Fit a curve to groups of any size, where `x` is a rounded measure with few distinct values.
 
-    Spark reduces the points to their count and mean for each `x`, which is all that the local
+    Spark reduces the points to their count and sum for each `x`, which is all that the local
     lines depend on. The result has a row for each whole `position` that at least `min_points`
     points round to, with that `point_count` and the fitted `trend`.
     """
 
-    def fit(histogram: pd.DataFrame) -> pd.DataFrame:
-        xs, counts, means = (histogram[name].to_numpy() for name in (x, "count", "mean"))
+    def fit(histogram: pd.DataFrame) -> pd.DataFrame | None:
+        xs, counts, sums = (histogram[name].to_numpy() for name in (x, "count", "sum"))
         nearby = histogram["count"].groupby(np.floor(xs + 0.5)).sum()
         nearby = nearby[nearby >= min_points]
+        if nearby.empty:
+            return None
         at = nearby.index.to_numpy()
-        trend = _local_lines(at, _reach(at, xs, counts, bandwidth), xs, counts, means)
+        trend = _local_lines(_neighbourhoods(at, xs, counts, bandwidth), xs, counts, sums)
         return pd.DataFrame({"position": at, "point_count": nearby.to_numpy(), "trend": trend})
 
     histograms = (
         points.dropna(subset=[x, y])
         .groupBy(*by, x)
-        .agg(F.count("*").alias("count"), F.avg(y).alias("mean"))
+        .agg(F.count("*").alias("count"), F.sum(y).alias("sum"))
     )
     return per_series(histograms, by, [x], fit, "position long, point_count long, trend double")
 
 
+class _Block(NamedTuple):
+    """Some consecutive positions, the `xs` that are near them, and each one's weights on those."""
+
+    positions: np.ndarray
+    near: np.ndarray
+    kernel: np.ndarray
+
+
+def _neighbourhoods(
+    at: np.ndarray, xs: np.ndarray, counts: np.ndarray, bandwidth: Fraction
+) -> list[_Block]:
+    """Weigh the distinct, sorted `xs` for every position, leaving out those beyond its block."""
+    reach, blocks = _reach(at, xs, counts, bandwidth), []
+    for start in range(0, len(at), POSITIONS_PER_BLOCK):
+        positions, radius = (values[start : start + POSITIONS_PER_BLOCK] for values in (at, reach))
+        low, high = (positions - radius).min(), (positions + radius).max()
+        near = (low - NEGLIGIBLE <= xs) & (xs <= high + NEGLIGIBLE)
+        kernel = _tricube(np.abs(xs[near] - positions[:, None]), radius[:, None])
+        blocks.append(_Block(positions, near, kernel))
+    return blocks
+
+
 def _reach(at: np.ndarray, xs: np.ndarray, counts: np.ndarray, bandwidth: Fraction) -> np.ndarray:
     """The distance from each position to the farthest of its nearest points.
 
@@ -106,28 +131,21 @@ def _reach(at: np.ndarray, xs: np.ndarray, counts: np.ndarray, bandwidth: Fracti
 
 
 def _local_lines(
-    at: np.ndarray, reach: np.ndarray, xs: np.ndarray, weights: np.ndarray, means: np.ndarray
+    blocks: list[_Block], xs: np.ndarray, weights: np.ndarray, sums: np.ndarray
 ) -> np.ndarray:
-    """The height of each position's line, given the total weight and mean `y` at each `x`."""
-    heights = np.empty(len(at))
-    for start in range(0, len(at), POSITIONS_PER_BLOCK):
-        block = slice(start, start + POSITIONS_PER_BLOCK)
-        centre, radius = at[block, None], reach[block, None]
-        near = (xs >= (centre - radius).min() - NEGLIGIBLE) & (
-            xs <= (centre + radius).max() + NEGLIGIBLE
-        )
-        offset = xs[near] - centre
-        share = _tricube(np.abs(offset), radius) * weights[near]
-        share /= share.sum(axis=1, keepdims=True)
-
-        mean_offset, mean_y = (share * offset).sum(axis=1), (share * means[near]).sum(axis=1)
-        offset -= mean_offset[:, None]
-        share *= offset
-        variance = (share * offset).sum(axis=1)
-        covariance = (share * (means[near] - mean_y[:, None])).sum(axis=1)
+    """The height of each position's line, given the total weight and weighted `y` at each `x`."""
+    heights = []
+    for positions, near, kernel in blocks:
+        x, weight, weighted_y = xs[near], weights[near], sums[near]
+        total = kernel @ weight
+        mean_x, mean_y = kernel @ (weight * x) / total, kernel @ weighted_y / total
+        centred = x - mean_x[:, None]
+        leverage = kernel * centred
+        variance = (leverage * centred) @ weight / total
+        covariance = (leverage @ weighted_y - mean_y * (leverage @ weight)) / total
         slope = np.where(variance < NEGLIGIBLE, 0.0, covariance / np.maximum(variance, NEGLIGIBLE))
-        heights[block] = mean_y - slope * mean_offset
-    return heights
+        heights.append(mean_y + slope * (positions - mean_x))
+    return np.concatenate(heights)
 
 
 def _tricube(distance: np.ndarray, radius: np.ndarray) -> np.ndarray:

@@ -11,11 +11,11 @@ from wattmark.feeds import FEEDS, ZONE_DAY, Readings
 from wattmark.functions.numbers import exact_difference
 from wattmark.operators.joins import union_all
 from wattmark.operators.versions import upsert
-from wattmark.plans.gold import DAILY_MEASURES, FACT_DAILY, daily_fact
+from wattmark.plans.gold import DAILY_MEASURES, FACT_DAILY, daily_fact, gold_table
 from wattmark.plans.silver import SilverTable
 from wattmark.scratch import staged
 from wattmark.session import concurrently
-from wattmark.sources.warehouse import AUDIT, GOLD, Warehouse
+from wattmark.sources.warehouse import AUDIT, Warehouse
 
 TOLERANCE = 0.000001
 
@@ -46,7 +46,7 @@ def update_daily_fact(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     silver's watermarks advance last. A stop may thus log a change twice, but never loses one.
     """
     spark = warehouse.spark
-    fact = warehouse.monthly_table(GOLD, FACT_DAILY)
+    fact = gold_table(warehouse, FACT_DAILY)
     tables = [SilverTable(warehouse, feed) for feed in FEEDS]
     with ExitStack() as stack:
         decodes = [partial(stack.enter_context, silver.pending(documents)) for silver in tables]

@@ -115,9 +115,9 @@ def star_schema(silver: Readings) -> dict[str, DataFrame]:
 
 
 def gold_table(warehouse: Warehouse, name: str) -> Table:
-    """A stored gold table. The facts are partitioned by month."""
+    """A stored gold table. Facts are laid out for reading one period or one zone."""
     if name in (FACT_DAILY, FACT_GENERATION):
-        return warehouse.monthly_table(GOLD, name)
+        return warehouse.monthly_table(GOLD, name, sort_by=ZONE_DAY)
     return warehouse.table(GOLD, name)
 
 

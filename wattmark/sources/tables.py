@@ -1,6 +1,7 @@
 """Stored tables: folders of files that can be replaced, appended to and upserted.
 
-A table has one writer at a time. Every write can be repeated after a failure with the same result.
+A table has one writer at a time. Every write but a plain `append` can be repeated after a failure
+with the same result.
 """
 
 import datetime as dt
@@ -151,12 +152,16 @@ class Table:
 class MonthlyTable(Table):
     """A table partitioned by the month of a date column, so a batch rewrites only its own months.
 
-    The date must be part of the table's key, or follow from it.
+    The date must be part of the table's key, or follow from it. Each file is sorted by `sort_by`,
+    which lets a filter on the first of those columns skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date: str = "local_date"):
+    def __init__(
+        self, spark: SparkSession, path: str, date: str = "local_date", sort_by: Sequence[str] = ()
+    ):
         super().__init__(spark, path, [MONTH_PARTITION])
         self.date = date
+        self.sort_by = sort_by
 
     def months_of(self, rows: DataFrame) -> list[dt.date]:
         """The first days of the months that `rows` touch; the calendar bounds their number."""
@@ -165,8 +170,8 @@ class MonthlyTable(Table):
 
     def read_months(self, months: Sequence[dt.date]) -> DataFrame:
         """The stored rows of some months. No other partition is read."""
-        stored = self._scan(self.path)
-        return stored.where(F.col(MONTH_PARTITION).isin(*months)).drop(MONTH_PARTITION)
+        is_wanted = F.col(MONTH_PARTITION).isin([month.isoformat() for month in months])
+        return self._scan(self.path).where(is_wanted).drop(MONTH_PARTITION)
 
     def read_since(self, start: dt.date) -> DataFrame:
         """The stored rows from a date on. No earlier partition is read."""
@@ -180,7 +185,7 @@ class MonthlyTable(Table):
 
         Without `version`, the batch has one row per key, which always replaces the stored row.
         With it, the highest version of a key wins, whether it is stored or new. The batch is read
-        more than once, so cache a costly one.
+        more than once, so stage a costly one.
 
         Raises:
             SchemaChangeError: Before anything is written, if the batch has other columns.
@@ -198,4 +203,5 @@ class MonthlyTable(Table):
         return self.read_months(self.months_of(rows))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return super()._laid_out(rows.withColumn(MONTH_PARTITION, time_bucket(self.date, "month")))
+        rows = super()._laid_out(rows.withColumn(MONTH_PARTITION, time_bucket(self.date, "month")))
+        return rows.sortWithinPartitions(MONTH_PARTITION, *self.sort_by)

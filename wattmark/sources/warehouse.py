@@ -47,9 +47,9 @@ class Warehouse:
         """A table of a layer, which need not exist yet."""
         return Table(self.spark, self.path(layer, name), partition_by)
 
-    def monthly_table(self, layer: str, name: str, date: str = "local_date") -> MonthlyTable:
-        """A table of a layer that is partitioned by the month of `date`."""
-        return MonthlyTable(self.spark, self.path(layer, name), date)
+    def monthly_table(self, layer: str, name: str, sort_by: Sequence[str] = ()) -> MonthlyTable:
+        """A table of a layer that is partitioned by the month of `local_date`."""
+        return MonthlyTable(self.spark, self.path(layer, name), sort_by=sort_by)
 
     def tables(self, layer: str) -> dict[str, Table]:
         """Every table found in a layer, by name, for reading."""
