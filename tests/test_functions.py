@@ -79,6 +79,8 @@ def test_degree_days_are_exact_and_zero_without_a_temperature(frame):
         (18.0, 0.0, 0.0),
         (20.5, 0.0, 2.5),
     ]
+    strict = days.withColumns(energy.degree_days("x", base_c=20, if_unknown=None))
+    assert rows_of(strict)[:2] == [(None, None, None), (17.9, 2.1, 0.0)]
 
 
 def test_subtotals_are_recognised_in_any_case(mapped):

@@ -170,6 +170,17 @@ def test_the_robust_fit_equals_long_reweighting(fact, days):
     assert rows_of(sensitivity.robust_degree_day_model(fact)) == close(*expected)
 
 
+def test_the_robust_fit_reaches_the_minimum_even_if_most_days_are_outliers(fact, days):
+    tripled = F.when(F.dayofmonth("local_date") % 2 == 0, 3).otherwise(1) * F.col("demand_mwh")
+    two_levels = fact.where("zone_id = 1").withColumn("demand_mwh", tripled)
+    ((_, _, *solution, _),) = rows_of(sensitivity.robust_degree_day_model(two_levels))
+
+    zone = days[days.zone_id == 1]
+    demand = zone.demand_mwh * [3 if date.day % 2 == 0 else 1 for date in zone.local_date]
+    pulls = np.clip((demand - predictors(zone) @ solution) / (0.05 * demand.mean()), -1, 1)
+    assert predictors(zone).T @ pulls == pytest.approx(np.zeros(4), abs=1e-8)
+
+
 def test_the_balance_temperature_equals_trying_every_base(fact, days):
     expected = []
     for zone_id, zone in usable(days).groupby("zone_id"):

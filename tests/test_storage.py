@@ -121,6 +121,14 @@ def test_the_last_document_to_land_replaces_only_its_own_month(spark, frame, tmp
     assert rows_of(landing.documents(january), "doc_id") == [(1,)]
 
 
+def test_an_archive_keeps_every_version_once(spark, frame, tmp_path):
+    versions = [(doc_id, 1, "demand", "2025-01", at("2025-02-01"), "{}") for doc_id in (1, 2)]
+    landing = LandingArea(spark, str(tmp_path / "raw"))
+    for delivery in (versions[:1], versions):
+        landing.archive(frame(SCHEMAS["raw_documents"], *delivery))
+    assert rows_of(landing.read(), "doc_id") == [(1,), (2,)]
+
+
 def test_every_gold_table_and_no_other_is_exported_and_can_be_queried(spark, frame, tmp_path):
     warehouse, folder = Warehouse(spark, str(tmp_path / "it's here")), str(tmp_path / "export")
     warehouse.table(SILVER, "private").replace(frame(COLUMNS, (JAN, 0)))

@@ -13,7 +13,7 @@ from wattmark.sources.landing import LandingArea
 from wattmark.sources.tables import MonthlyTable, Table
 from wattmark.sources.warehouse import Warehouse
 from wattmark.streaming import monitors, tables
-from wattmark.streaming.runner import StreamJob, read_inbox
+from wattmark.streaming.runner import StreamJob, read_inbox, replay
 
 JAN, FEB = "2025-01-31", "2025-02-01"
 OLD, NEW = "2025-02-02T00:00:00", "2025-02-03T00:00:00"
@@ -59,6 +59,19 @@ def demand_document(doc_id, extracted_at, values, zone_id=1):
     return document(doc_id, "demand", "2025-01", extracted_at, payload, zone_id)
 
 
+@pytest.mark.parametrize(("file_count", "is_copied"), [(1, True), (30, False)])
+def test_a_replay_gives_every_row_once_in_several_batches(spark, tmp_path, file_count, is_copied):
+    zones = spark.range(90, numPartitions=file_count).toDF("zone_id")
+    zones.write.parquet(f"{tmp_path}/zones.parquet")
+    stream = replay(spark, str(tmp_path), "zones").select("zone_id", "_metadata.file_path")
+    batches = []
+    StreamJob(stream, lambda batch, _: batches.append(batch.collect())).catch_up(f"{tmp_path}/done")
+
+    rows = sorted(row for batch in batches for row in batch)
+    assert len(batches) == 3 and [row.zone_id for row in rows] == list(range(90))
+    assert all(("zones.parquet" not in row.file_path) == is_copied for row in rows)
+
+
 def test_late_documents_fill_silver_in_but_never_undo_newer_ones(spark, frame, inboxes):
     silver = SilverTable(Warehouse(spark, inboxes.result), DEMAND)
     silver.seed(frame(SCHEMAS["demand_history"], (99, 1, day("2025-01-30"), 1.0, at(OLD))))

@@ -26,12 +26,15 @@ def surrogate_key(name: ColumnOrName) -> Column:
     return F.md5(name)
 
 
-def degree_days(temp_c: ColumnOrName, base_c: Column | float = BASE_TEMP_C) -> dict[str, Column]:
-    """How far a day's mean lies below and above the base. Both are 0 without a temperature."""
+def degree_days(
+    temp_c: ColumnOrName, base_c: Column | float = BASE_TEMP_C, if_unknown: float | None = 0.0
+) -> dict[str, Column]:
+    """How far a day's mean lies below and above the base; `if_unknown` without a temperature."""
     excess = exact_difference(temp_c, F.lit(base_c))
+    none = F.when(F.isnull(temp_c), if_unknown).otherwise(0.0)
     return {
-        "heating_degree_days": F.when(excess < 0, -excess).otherwise(0.0),
-        "cooling_degree_days": F.when(excess > 0, excess).otherwise(0.0),
+        "heating_degree_days": F.when(excess < 0, -excess).otherwise(none),
+        "cooling_degree_days": F.when(excess > 0, excess).otherwise(none),
     }
 
 

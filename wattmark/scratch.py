@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmark import files
+from wattmark.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
         if folder:
             return folder
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         own_folder = tempfile.mkdtemp(prefix="wattmark-")
         atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

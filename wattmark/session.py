@@ -46,6 +46,11 @@ def build_session(
     return tune(builder.getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
     """Submit independent steps together, so that one's last tasks don't leave the cluster idle.
 

@@ -27,6 +27,7 @@ DOCUMENT_COLUMNS = {
     "month_label": "string",
 }
 DOCUMENT_SLOT = ["zone_id", "feed", "month_label"]
+ARRIVAL = ["landed_at", "doc_id", "run_id"]
 
 
 class LandingArea(Table):
@@ -39,8 +40,8 @@ class LandingArea(Table):
         super().__init__(spark, root, ["feed", "month_label"])
 
     def archive(self, documents: DataFrame) -> None:
-        """Add documents beside the stored ones, keeping every version of a month."""
-        self.append(_as_landed(documents))
+        """Add the documents that are not stored yet, keeping every version of a month."""
+        self.append_new(_as_landed(documents), [*DOCUMENT_SLOT, *ARRIVAL])
 
     def land(self, documents: DataFrame) -> None:
         """Keep one document per zone, feed and month: the last to land, readable or not.
@@ -53,8 +54,7 @@ class LandingArea(Table):
         folder = F.concat_ws("/", *self.partition_by)
         touched = [name for (name,) in delivery.select(folder).distinct().collect()]
         candidates = self.read().where(folder.isin(*touched)).unionByName(delivery)
-        arrival = ["landed_at", "doc_id", "run_id"]
-        self.replace_partitions(latest_per_key(candidates, DOCUMENT_SLOT, arrival))
+        self.replace_partitions(latest_per_key(candidates, DOCUMENT_SLOT, ARRIVAL))
 
     def files_of(self, feed: str) -> list[str]:
         """The paths of a feed's files. A rewritten file always gets a new name."""

@@ -48,8 +48,8 @@ def schema_guard(stored: StructType, batch: StructType) -> None:
 class Table:
     """A folder of data files with its schema beside them.
 
-    The schema is written last. It marks the table as complete, keeps an empty table readable and
-    spares readers the job that would infer it.
+    The schema keeps an empty table readable and spares readers the job that would infer it. It is
+    missing while the table is being replaced, so a half-written table is never taken for whole.
     """
 
     file_format = "parquet"
@@ -79,23 +79,19 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
         rows = self._laid_out(rows)
-        self._writer(rows).option("partitionOverwriteMode", "static").save(mode="overwrite")
+        self._writer(rows).save(mode="overwrite", partitionOverwriteMode="static")
         files.write_text(self.spark, self._schema_path, rows.schema.json())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
-        rows = self._laid_out(rows)
-        is_new = not self.exists()
-        if not is_new:
-            schema_guard(self.stored_schema(), rows.schema)
-        self._writer(rows).save(mode="append")
-        if is_new:
-            files.write_text(self.spark, self._schema_path, rows.schema.json())
+        self._create_if_missing(rows)
+        self._writer(self._checked(rows)).save(mode="append")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of the rows, one per key, whose key is not stored yet. Null is a key value."""
-        self._create_if_missing(rows)
-        self.append(without_keys(rows, self._near(rows), keys))
+        """Add those of the rows whose key is not stored yet. Null is a key value like any other."""
+        if self.exists():
+            rows = without_keys(rows, self._near(rows), keys)
+        self.append(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for.
@@ -124,9 +120,12 @@ class Table:
                 files.write_text(self.spark, f"{staging}/_RECOVERED", "")
 
     def _overwrite_partitions(self, rows: DataFrame) -> None:
+        self._writer(self._checked(rows)).save(mode="overwrite", partitionOverwriteMode="dynamic")
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
         rows = self._laid_out(rows)
         schema_guard(self.stored_schema(), rows.schema)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(mode="overwrite")
+        return rows
 
     def _create_if_missing(self, like: DataFrame) -> None:
         if not self.exists():

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattmark.scratch import new_folder
+from wattmark.session import is_local
 from wattmark.sources.inputs import read_table, table_path
 
 
@@ -63,13 +64,13 @@ def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> Da
 
 @contextmanager
 def _partitions_for_state(spark: SparkSession) -> Iterator[None]:
-    """Let a stream that starts now use one partition per core, unless the session names a number.
+    """Let a local stream use one partition per core, unless the session names a number.
 
     Every partition commits a state store in every batch, which makes Spark's default of 200 slow on
-    a few cores and too small for many.
+    one machine.
     """
     setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is not None:
+    if not is_local(spark) or spark.conf.get(setting, None) is not None:
         yield
         return
     spark.conf.set(setting, spark.sparkContext.defaultParallelism)
