@@ -244,6 +244,18 @@ def test_a_forecast_never_sees_its_own_day_or_later_ones(fact):
     assert before != after
 
 
+@pytest.mark.parametrize("has_weather", [True, False])
+def test_forecasts_stay_in_range_for_a_meter_that_stood_still_in_training(fact, has_weather):
+    stepped = fact.where("zone_id = 1").withColumns(
+        {
+            "demand_mwh": F.when(F.col("local_date") < HELD_OUT_FROM, 500.0).otherwise(50_000.0),
+            "temp_mean_c": F.when(F.lit(has_weather), F.col("temp_mean_c")),
+        }
+    )
+    forecasts = rows_of(prediction.forecast_demand(stepped, HELD_OUT_FROM), "forecast_mwh")
+    assert len(forecasts) == 75 and all(499 < forecast < 50_001 for (forecast,) in forecasts)
+
+
 def test_peak_probabilities_use_no_held_out_demand_and_no_later_weather(fact, days):
     cut = day("2024-04-01")
     is_held_out = F.col("local_date") >= HELD_OUT_FROM

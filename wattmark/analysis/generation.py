@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmark.analysis.days import metered
 from wattmark.feeds import ZONE_DAY
 from wattmark.functions.numbers import (
+    covariance,
     exact_difference,
     exact_ratio,
     exact_sum,
@@ -75,14 +76,9 @@ def weather_correlation(
         .groupBy("zone_id", F.date_add("local_date", "lag").alias("local_date"))
         .agg(F.array(*earlier).alias("lagged"))
     )
-
-    def varies(column: str) -> Column:
-        return F.min(column) < F.max(column)
-
-    pearson = F.try_divide(
-        F.covar_pop("weather", "generation_mwh"),
-        F.stddev_pop("weather") * F.stddev_pop("generation_mwh"),
-    )
+    sides = ("weather", "generation_mwh")
+    spreads = [F.sqrt(covariance(side, side)) for side in sides]
+    pearson = F.try_divide(covariance(*sides), spreads[0] * spreads[1])
     variables, case_lags = (F.lit(list(part)) for part in zip(*cases))
     return (
         generation.dropna(subset=["generation_mwh"])
@@ -91,10 +87,7 @@ def weather_correlation(
         .select("*", F.posexplode("lagged").alias("case", "weather"))
         .where(F.col("weather").isNotNull())
         .groupBy("zone_id", "technology", "case")
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.when(varies("weather") & varies("generation_mwh"), pearson).alias("correlation"),
-        )
+        .agg(F.count("*").alias("pair_count"), pearson.alias("correlation"))
         .where(F.col("pair_count") >= min_pairs)
         .select(
             "zone_id",

@@ -49,6 +49,12 @@ def safe_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return exact_ratio(part, whole, times=100)
 
 
+def covariance(left: str, right: str) -> Column:
+    """A group's population covariance: exactly 0, not merely tiny, if either side is constant."""
+    both_vary = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
+    return F.when(both_vary, F.covar_pop(left, right)).otherwise(0.0)
+
+
 def interpolate(start: Column, end: Column, step: Column | int, steps: Column | int) -> Column:
     """The value `step` out of `steps` along the straight line from `start` to `end`."""
     weighted = millionths(start) * (steps - step) + millionths(end) * step

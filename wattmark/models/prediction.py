@@ -41,13 +41,7 @@ def forecast_demand(fact: DataFrame, held_out_from: dt.date, min_days: int = 365
         if training.sum() < min_days:
             return None
         actual, expected = days["demand_mwh"].to_numpy(), _expected_demand(days)
-        surprise = pd.Series(np.log(actual / expected))
-        level = surprise.rolling(RECENT_DAYS, min_periods=1).median().shift(fill_value=0.0)
-        # Yesterday's blackout or holiday says nothing about today, so its pull is capped.
-        cap = 3 * _spread(surprise[training])
-        yesterday = (surprise.shift(fill_value=0.0) - level).clip(-cap, cap)
-        recent = np.column_stack([level, yesterday]) / cap
-        forecasts = expected * np.exp(_robust_fit(recent, surprise.to_numpy(), training))
+        forecasts = expected * np.exp(_carried_over(np.log(actual / expected), training))
         week_before = pd.Series(actual, days["day_number"]).reindex(days["day_number"] - 7)
         result = days[["local_date"]].assign(
             actual_mwh=actual, naive_mwh=week_before.to_numpy(), forecast_mwh=forecasts
@@ -146,6 +140,18 @@ def _expected_demand(days: pd.DataFrame) -> np.ndarray:
     return np.where(is_holiday, expected * holidays.median(), expected)
 
 
+def _carried_over(surprises: np.ndarray, training: np.ndarray) -> np.ndarray:
+    """Predict each day's log ratio of actual to expected demand from those of the days before."""
+    earlier = pd.Series(surprises).shift(fill_value=0.0)
+    level = earlier.rolling(RECENT_DAYS, min_periods=1).median()
+    # Yesterday's blackout or holiday says nothing about today, so its pull is capped.
+    cap = 3 * _spread(surprises[training])
+    recent = np.column_stack([level, (earlier - level).clip(-cap, cap)])
+    # A coarse meter may hardly move in training, which must not amplify its first real step.
+    seen = np.abs(recent).sum(axis=1)
+    return np.clip(_robust_fit(recent / cap, surprises, training), -seen, seen)
+
+
 def _robust_fit(design: np.ndarray, values: np.ndarray, training: np.ndarray) -> np.ndarray:
     """Predict all rows by a ridge regression on the training rows that plays outliers down."""
     known, targets = design[training], values[training]
@@ -159,6 +165,6 @@ def _robust_fit(design: np.ndarray, values: np.ndarray, training: np.ndarray) ->
     return design @ solution
 
 
-def _spread(errors: np.ndarray | pd.Series) -> float:
+def _spread(errors: np.ndarray) -> float:
     """A standard deviation of errors around 0 that outliers don't inflate, and that is never 0."""
     return max(1.4826 * float(np.median(np.abs(errors))), 1e-6)
