@@ -56,6 +56,13 @@ def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> lis
 
     Returns their results in order. If a step fails, the others finish before the error is raised.
     """
+
+    def in_session(step: Callable[[], Any]) -> Any:
+        # A new thread has no active session, and Spark would read default settings in its place.
+        spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
+        return step()
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        # Wrapping each step apart gives each its own copy of the job group and other properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), s) for s in steps]
     return [future.result() for future in futures]
