@@ -21,6 +21,8 @@ TUNING = {
     # A reading compresses to about five bytes, so a small input still holds work for many cores.
     "spark.sql.files.openCostInBytes": "128k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason, a file's size alone would pass millions of rows as fit to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # Many plans start with the same stages, which can then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
     # Unlike the INT96 default, this encoding is compact and has statistics that scans can use.
