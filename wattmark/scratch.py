@@ -14,6 +14,7 @@ from wattmark import files
 from wattmark.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _fallback_lock = threading.Lock()
 
@@ -58,6 +59,20 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Within a block, have Spark free each query's shuffle files as soon as the query ends.
+
+    That suits a chain of staged steps, which never read each other's shuffles.
+    """
+    before = spark.conf.get(RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(RELEASE_SHUFFLES_SETTING, before)
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

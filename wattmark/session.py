@@ -30,9 +30,9 @@ TUNING = {
 }
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply those settings of `TUNING` that the session does not set itself."""
-    for key, value in TUNING.items():
+def tune(spark: SparkSession, more: Mapping[str, str] | None = None) -> SparkSession:
+    """Apply those settings of `TUNING` and `more` that the session does not set itself."""
+    for key, value in {**TUNING, **(more or {})}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -49,8 +49,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the whole session runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:
