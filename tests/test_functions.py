@@ -30,8 +30,8 @@ def test_sums_and_rounded_means_equal_those_of_exact_decimals(frame):
     chance = random.Random(1)
     groups = [
         [Decimal(chance.randint(-10**size, 10**size)).scaleb(-places) for _ in range(count)]
-        for size in (2, 4, 9)
-        for places in (1, 2, 3)
+        for size in (2, 4, 9, 12)
+        for places in (1, 2, 3, 7, 11)
         for count in (2, 4, 8, 12)
         for _ in range(30)
     ]
@@ -55,17 +55,39 @@ def test_percentages_on_an_exact_half_go_away_from_zero(frame):
     assert [share for _, share in rows_of(result)] == [to_cents(100 * a / b) for a, b in pairs]
 
 
-def test_a_total_that_cancels_out_gives_no_percentage(frame):
-    parts = frame("x double", (0.1,), (0.2,), (-0.3,))
+@pytest.mark.parametrize(
+    "values",
+    [
+        (0.1, 0.2, -0.3),
+        (1.0000001, 2.0000002, -3.0000003),
+        (0.1234567890123456, 0.2, -0.3234567890123456),
+        (10_000_000_000_000.1, 0.2, -10_000_000_000_000.3),
+    ],
+)
+def test_a_total_that_cancels_out_gives_no_percentage(frame, values):
+    parts = frame("x double", *((value,) for value in values))
     assert rows_of(parts.agg(numbers.safe_percent(F.max("x"), numbers.exact_sum("x")))) == [(None,)]
 
 
-@pytest.mark.parametrize("value", [1.23456789e-9, 7.000000123, 1e25])
+@pytest.mark.parametrize("value", [1.23456789e-9, 7.000000123, 1e25, 1e-30, 1e300])
 def test_very_fine_and_very_large_measures_keep_their_digits(frame, value):
     total = frame("x double", (value,), (value,), (None,)).agg(numbers.exact_sum("x"))
     assert rows_of(total) == [(pytest.approx(2 * value, rel=1e-14, abs=0),)]
 
 
+def test_a_sum_beyond_the_widest_decimal_is_not_lost(frame):
+    total = frame("x double", *[(9e16,)] * 20).agg(numbers.exact_sum("x"))
+    assert rows_of(total) == [(1.8e18,)]
+
+
+def test_fine_measures_have_exact_differences_and_halves(frame):
+    pair = frame("a double, b double", (3.0000003, 1.0000001))
+    assert rows_of(pair.select(numbers.exact_difference("a", "b"))) == [(2.0000002,)]
+    assert rows_of(pair.select(numbers.exact_ratio("a", "b"))) == [(3.0,)]
+    around_a_half = frame("x double", (1.00499997,), (1.00500003,))
+    assert rows_of(around_a_half.agg(numbers.round_scaled(numbers.exact_mean("x")))) == [(1.01,)]
+
+
 def test_array_median(mapped):
     arrays = [[], [4.0], [0.1, 0.2], [1.0, 2.0, 9.0]]
     assert mapped(numbers.array_median("x"), "array<double>", arrays) == [None, 4.0, 0.15, 2.0]

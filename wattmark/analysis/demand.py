@@ -24,7 +24,7 @@ YEAR_IN_WHOLE_WEEKS = 364
 def calendar_profile(demand: DataFrame) -> DataFrame:
     """Each zone's mean and median demand by season and weekday, and their index to its mean."""
     zone = Window.partitionBy("zone_id")
-    zone_mean = exact_ratio(exact_sum("total_mwh", zone), F.sum("day_count").over(zone))
+    of_zone = {"zone_mwh": exact_sum("total_mwh", zone), "zone_days": F.sum("day_count").over(zone)}
     return (
         metered(demand)
         .repartition("zone_id")
@@ -39,8 +39,10 @@ def calendar_profile(demand: DataFrame) -> DataFrame:
             exact_mean("demand_mwh").alias("mean_demand_mwh"),
             F.median("demand_mwh").alias("median_demand_mwh"),
         )
-        .withColumn("demand_index", safe_percent("mean_demand_mwh", zone_mean))
-        .drop("total_mwh")
+        .withColumns(of_zone)
+        .withColumn("zone_mean_mwh", exact_ratio("zone_mwh", "zone_days"))
+        .withColumn("demand_index", safe_percent("mean_demand_mwh", "zone_mean_mwh"))
+        .drop("total_mwh", "zone_mean_mwh", *of_zone)
     )
 
 
@@ -65,9 +67,11 @@ def band_response(fact: DataFrame, band_c: int = 2) -> DataFrame:
 def monthly_degree_days(area_weather: DataFrame) -> DataFrame:
     """Each zone's degree-days by month and for the year so far, over days with a temperature."""
     year_so_far = Window.partitionBy("zone_id", F.year("month_start")).orderBy("month_start")
-    sums = [exact_sum(daily).alias(name) for name, daily in degree_days("temp_mean_c").items()]
+    daily = degree_days("temp_mean_c")
+    sums = [exact_sum(name).alias(name) for name in daily]
     return (
         area_weather.dropna(subset=["temp_mean_c"])
+        .withColumns(daily)
         .groupBy("zone_id", _month_start())
         .agg(F.count("*").alias("day_count"), *sums)
         .withColumns(
@@ -129,9 +133,11 @@ def heat_waves(
         F.max("threshold_c").alias("threshold_c"),
         F.max("temp_max_c").alias("peak_temp_c"),
         exact_mean("demand_mwh").alias("mean_demand_mwh"),
-        safe_percent(exact_mean("demand_mwh"), F.max("zone_mean_mwh")).alias("demand_index"),
+        F.max("zone_mean_mwh").alias("zone_mean_mwh"),
     ]
-    return consecutive_runs(hot_days, ["zone_id"], summary, min_days)
+    waves = consecutive_runs(hot_days, ["zone_id"], summary, min_days)
+    demand_index = safe_percent("mean_demand_mwh", "zone_mean_mwh")
+    return waves.withColumn("demand_index", demand_index).drop("zone_mean_mwh")
 
 
 def dips(

@@ -1,47 +1,48 @@
 """Decimal-exact arithmetic on double columns.
 
 Meters report decimals, and ties, thresholds and rounding must follow those decimals: 0.1 + 0.2
-has to equal 0.3 in whichever order the partitions are summed. Counting in millionths turns such
-measures into whole numbers, which doubles add without error up to 2**53, at a fraction of the cost
-of Spark's wide decimals. Measures with more than six places and sums beyond nine billion fall back
-to ordinary floating-point accuracy; nothing is cut off.
+has to equal 0.3 in whichever order the partitions are summed. A double therefore stands for its
+shortest decimal text. Sums and differences are taken in wide decimals, and what those cannot hold
+is carried beside them as a double, so that no finite value overflows or is lost.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from wattmark.functions import ColumnOrName, as_column
 
+WIDE_DECIMAL = "decimal(37, 20)"
 MILLION = 1e6
-
-
-def millionths(value: ColumnOrName) -> Column:
-    """The value times a million, exactly whole if the value has at most six decimal places."""
-    value = as_column(value)
-    scaled = value * MILLION
-    whole = F.rint(scaled)
-    return F.when(whole / MILLION == value, whole).otherwise(scaled)
+# Whole numbers of this many digits are exact as doubles.
+DOUBLE_DIGITS = 15
 
 
 def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """The sum over a group or a window, skipping nulls, whatever the order of the rows."""
-    total = F.sum(millionths(value))
-    return (total if over is None else total.over(over)) / MILLION
+    decimal, remainder = _split(value)
+    sums = F.try_sum(decimal), F.sum(remainder), F.sum(value)
+    exact, rest, beyond_decimals = (total if over is None else total.over(over) for total in sums)
+    return F.coalesce(exact.cast("double") + rest, beyond_decimals)
 
 
 def exact_mean(value: ColumnOrName) -> Column:
     """The mean of a group, skipping nulls, with the final division as its only inexact step."""
-    return F.try_divide(F.sum(millionths(value)), F.count(value) * MILLION)
+    return exact_ratio(exact_sum(value), F.count(value))
 
 
 def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     """`left` minus `right`, so that 18 - 17.9 is 0.1."""
-    return (millionths(left) - millionths(right)) / MILLION
+    (minuend, left_over), (subtrahend, right_over) = _split(left), _split(right)
+    in_decimals = (minuend - subtrahend).cast("double") + (left_over - right_over)
+    return F.coalesce((_millionths(left) - _millionths(right)) / MILLION, in_decimals)
 
 
 def exact_ratio(part: ColumnOrName, whole: ColumnOrName, times: int = 1) -> Column:
     """`times * part / whole`, null if `whole` is 0. Equal fractions give equal doubles."""
-    return F.try_divide(millionths(part) * times, millionths(whole))
+    scale = _scale_for(F.greatest(F.abs(part), F.abs(whole)))
+    return F.try_divide(_scaled(part, scale) * times, _scaled(whole, scale))
 
 
 def safe_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -57,8 +58,9 @@ def covariance(left: str, right: str) -> Column:
 
 def interpolate(start: Column, end: Column, step: Column | int, steps: Column | int) -> Column:
     """The value `step` out of `steps` along the straight line from `start` to `end`."""
-    weighted = millionths(start) * (steps - step) + millionths(end) * step
-    return F.try_divide(weighted, F.lit(MILLION) * steps)
+    scale = _scale_for(F.greatest(F.abs(start), F.abs(end)) * steps)
+    weighted = _scaled(start, scale) * (steps - step) + _scaled(end, scale) * step
+    return F.try_divide(weighted, scale * steps)
 
 
 def array_median(values: ColumnOrName) -> Column:
@@ -81,3 +83,34 @@ def or_zero(value: ColumnOrName) -> Column:
 def nearest_rank(count: Column, percent: int) -> Column:
     """The position, from 1, of a percentile among `count` ascending values."""
     return F.ceil(count * percent / 100)
+
+
+def _split(value: ColumnOrName) -> tuple[Column, Column]:
+    """A wide decimal and a double that add up to the value. The double is nearly always 0.
+
+    Most measures are whole millionths, and become the same decimal without being printed as text.
+    """
+    value, millionths = as_column(value), _millionths(value)
+    printed = value.try_cast(WIDE_DECIMAL)
+    counted = millionths.cast("long").cast("decimal(15)") * F.lit(Decimal("0.000001"))
+    remainder = F.when(millionths.isNull(), value - or_zero(printed.cast("double"))).otherwise(0.0)
+    return F.coalesce(counted, printed), remainder
+
+
+def _millionths(value: ColumnOrName) -> Column:
+    """The value as a whole number of millionths, or null if it is not exactly one."""
+    whole = F.rint(as_column(value) * MILLION)
+    return F.when((whole / MILLION == as_column(value)) & (F.abs(whole) < 10**DOUBLE_DIGITS), whole)
+
+
+def _scale_for(magnitude: Column) -> Column:
+    """The power of ten that moves all the digits that a double can hold in front of the point."""
+    places = DOUBLE_DIGITS - 1 - F.floor(F.log10(magnitude))
+    return F.pow(10.0, F.greatest(F.least(places, F.lit(20)), F.lit(0)))
+
+
+def _scaled(value: ColumnOrName, scale: Column) -> Column:
+    """The value times a power of ten, exactly whole if its decimal text then is."""
+    value = as_column(value)
+    whole = F.rint(value * scale)
+    return F.when(whole / scale == value, whole).otherwise(value * scale)

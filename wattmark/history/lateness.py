@@ -36,8 +36,9 @@ def error_by_age(history: DataFrame, feed: Feed) -> DataFrame:
         .withColumns({"age_days": age_days, "final_value": F.col("final.value")})
         .select("reading_id", "age_days", value, final)
         .distinct()
+        .withColumn("error", F.abs(exact_difference(value, final)))
     )
-    total_error = exact_sum(F.abs(exact_difference(value, final)))
+    total_error = exact_sum("error")
     total_final = exact_sum(F.when(value.isNotNull(), F.abs(final)))
     return superseded.groupBy(F.lit(feed.name).alias("feed"), "age_days").agg(
         F.count("*").alias("reading_count"),

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 from wattmark.feeds import WEATHER, ZONE_DAY, Readings
 from wattmark.functions.dates import days_spanned
 from wattmark.functions.energy import PLAUSIBLE_TEMP_C
-from wattmark.functions.numbers import (
-    MILLION,
-    exact_difference,
-    interpolate,
-    millionths,
-    round_scaled,
-)
+from wattmark.functions.numbers import array_median, exact_difference, interpolate, round_scaled
 from wattmark.operators.joins import lookup
 from wattmark.operators.periods import date_spine
 
@@ -59,8 +53,8 @@ def temperature_outliers(
         .where((F.col("city_count") >= min_cities) & (F.col("spread") > max_deviation_c))
     )
     suspects = lookup(temperatures, uneven_days, ZONE_DAY, "inner")
-    median = F.median(millionths("temp_mean_c")) / MILLION
-    medians = suspects.groupBy(*ZONE_DAY).agg(median.alias("zone_median_c"))
+    in_order = suspects.groupBy(*ZONE_DAY).agg(F.sort_array(F.collect_list("temp_mean_c")).alias("t"))
+    medians = in_order.select(*ZONE_DAY, array_median("t").alias("zone_median_c"))
     return (
         lookup(suspects, medians, ZONE_DAY, "inner")
         .withColumn("deviation_c", exact_difference("temp_mean_c", "zone_median_c"))
