@@ -16,6 +16,7 @@ from wattmark.dashboard.figures import temperature_trend
 from wattmark.feeds import Readings
 from wattmark.functions.energy import degree_days
 from wattmark.models import prediction, queries, seasonality, sensitivity
+from wattmark.operators import regression
 from wattmark.operators.kmeans import kmeans
 from wattmark.sources.inputs import SCHEMAS
 
@@ -315,6 +316,31 @@ def test_clusters_are_settled_and_the_same_for_any_partitioning(frame, spread):
     assert (distances.min(axis=1) ** 2).mean() <= 1.1 * 4 * spread**2
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_a_rare_shape_among_many_rows_gets_its_own_cluster(frame, seed):
+    weekend = np.repeat([0.9, 0.85, 0.8, 2.0], [7000, 7000, 5980, 20])
+    profiles = np.column_stack([np.ones((len(weekend), 5)), weekend, weekend])
+    profiles += np.random.default_rng(seed).normal(0, 0.002, profiles.shape)
+    profiles /= profiles.mean(axis=1, keepdims=True)
+    rows = frame("id long, point array<double>", *enumerate(profiles.tolist()))
+    left = kmeans(rows, "id", "point", 4).agg(F.sum(F.col("centre_distance") ** 2)).first()[0]
+    assert left <= 0.01 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+
+
+def test_a_fit_that_does_not_converge_raises(frame, monkeypatch):
+    monkeypatch.setattr("wattmark.operators.kmeans.MAX_ITERATIONS", 0)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        kmeans(frame("id long, point array<double>", (1, [1.0]), (2, [2.0])), "id", "point", 2)
+    monkeypatch.setattr(regression, "MAX_HUBER_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        regression._minimise_huber(np.ones((4, 1)), np.array([0, 0, 1, 99.0]), 0.5)
+
+
+def test_the_backtest_scores_beat_their_yardsticks(spark, small_folder):
+    scores = dict(rows_of(queries.backtest_scores(spark, small_folder), "model_name", "score"))
+    assert scores["forecast"] < 0.8 * scores["naive"] and scores["peak_classifier"] > 0.9
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(fact):
     flat, shaped = fact.where("zone_id IN (6, 8)"), fact.where("zone_id = 1")
     twin = flat.withColumns({"zone_id": F.col("zone_id") - 10, "demand_mwh": F.lit(77.7)})

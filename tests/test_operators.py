@@ -30,10 +30,11 @@ def test_a_watermark_is_strict_and_belongs_to_its_own_series(frame):
 
 
 @pytest.mark.parametrize("max_window_rows", [0, 100, 10_000])
-def test_revisions_are_the_same_whichever_keys_count_as_hot(frame, max_window_rows):
+@pytest.mark.parametrize("step", [dt.timedelta(minutes=20), dt.timedelta(milliseconds=20)])
+def test_revisions_are_the_same_whichever_keys_count_as_hot(frame, max_window_rows, step):
     chance = random.Random(3)
     readings = [
-        (key, at("2024-01-01") + dt.timedelta(minutes=20 * chance.randrange(90)), next_id, value)
+        (key, at("2024-01-01") + step * chance.randrange(90), next_id, value)
         for next_id, key in enumerate([1] * 300 + [2] * 40 + [3])
         for value in chance.choices([None, 1, 2], [3, 6, 1])
     ]

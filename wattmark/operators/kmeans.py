@@ -1,19 +1,18 @@
 """K-means whose result depends on the rows alone, not on their order or partitioning."""
 
-import logging
+import json
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wattmark.functions.numbers import exact_sum
 from wattmark.scratch import staged
 
-logger = logging.getLogger(__name__)
-
 Centres = list[list[float]]
 
-SEED_CANDIDATES = 256
-MAX_ITERATIONS = 100
+SEED_ROUNDS, DRAWS_PER_CLUSTER, STARTS = 4, 4, 8
+MAX_ITERATIONS = 1000
 # The clusters have settled when at most this share of the rows would still move.
 SETTLED_SHARE = 0.001
 
@@ -39,7 +38,7 @@ def kmeans(rows: DataFrame, key: str, vector: str, k: int) -> DataFrame:
             break
         centres, clusters = next_centres, next_clusters
     else:
-        logger.warning("The clusters had not settled after %d iterations", MAX_ITERATIONS)
+        raise ArithmeticError(f"The clusters had not settled after {MAX_ITERATIONS} iterations")
 
     lowest_keys = [cluster.lowest_key for cluster in clusters]
     numbers = F.lit([sorted(lowest_keys).index(lowest) for lowest in lowest_keys])
@@ -49,21 +48,43 @@ def kmeans(rows: DataFrame, key: str, vector: str, k: int) -> DataFrame:
 
 
 def _seed_centres(rows: DataFrame, vector: str, k: int) -> Centres:
-    """Choose `k` starting centres among a fixed number of vectors that are drawn by hash.
+    """Choose `k` starting centres: of several sets of candidates, the cheapest over all rows."""
+    candidates = _draw_candidates(rows, vector, DRAWS_PER_CLUSTER * k)
+    if len(candidates) <= k:
+        return candidates
+    served = dict(rows.groupBy(_nearest(vector, candidates)).count().collect())
+    weights = np.array([served.get(index, 0) for index in range(len(candidates))])
+    firsts = range(0, len(candidates), max(1, len(candidates) // STARTS))
+    starts = [_best_of_candidates(np.array(candidates), weights, k, first) for first in firsts]
+    costs = F.posexplode(F.array(*(_isolation(vector, start) for start in starts)))
+    totals = rows.select(costs.alias("start", "cost")).groupBy("start").agg(exact_sum("cost"))
+    return starts[min((cost, start) for start, cost in totals.collect())[1]]
+
 
-    Each centre in turn moves to the candidate that best serves all candidates, given the other
-    centres. Unlike taking the farthest vectors, this wastes no centre on a lone outlier.
+def _draw_candidates(rows: DataFrame, vector: str, per_round: int) -> Centres:
+    """Draw vectors from all rows, each round favouring those far from the ones drawn before.
+
+    A vector's chance grows with its squared distance, so a group is found once it holds a fair
+    share of the remaining cost, however few its rows. Hashes stand in for random numbers.
     """
-    drawn = rows.select(vector).distinct().orderBy(F.xxhash64(vector), vector)
-    candidates = np.array([value for (value,) in drawn.take(SEED_CANDIDATES)])
-    if len(candidates) <= k:
-        return candidates.tolist()
-    distances = np.array([((candidates - candidate) ** 2).sum(axis=1) for candidate in candidates])
-    chosen: list[int] = []
+    vectors = rows.groupBy(vector).agg(F.count("*").alias("_rows"))
+    wait = -F.log((F.pmod(F.xxhash64(vector), F.lit(2**52)) + 1) / (2**52 + 1))
+    drawn: Centres = []
+    for _ in range(SEED_ROUNDS):
+        weight = F.col("_rows") * (_isolation(vector, drawn) if drawn else 1)
+        race = vectors.where(weight > 0).orderBy(wait / weight, vector)
+        drawn += [row[vector] for row in race.take(per_round)]
+    return drawn
+
+
+def _best_of_candidates(candidates: np.ndarray, weights: np.ndarray, k: int, first: int) -> Centres:
+    """Move each centre in turn to the candidate that best serves all of them, given the others."""
+    distances = ((candidates[:, None] - candidates) ** 2).sum(axis=2)
+    chosen = [first]
     for _ in range(4 * k):
         chosen = chosen[1:] if len(chosen) == k else chosen
         to_chosen = distances[chosen].min(axis=0, initial=np.inf)
-        chosen.append(int(np.minimum(distances, to_chosen).sum(axis=1).argmin()))
+        chosen.append(int((np.minimum(distances, to_chosen) @ weights).argmin()))
     return candidates[chosen].tolist()
 
 
@@ -90,9 +111,8 @@ def _assign(
     unused = set(range(len(centres))) - {summary.cluster for summary in clusters}
     if not unused:
         return centres, clusters
-    isolation = F.array_min(_squared_distances(vector, centres))
     refilled = list(centres)
-    refilled[min(unused)] = rows.orderBy(isolation.desc(), vector).first()[vector]
+    refilled[min(unused)] = rows.orderBy(_isolation(vector, centres).desc(), vector).first()[vector]
     return _assign(rows, key, vector, refilled, previous)
 
 
@@ -101,12 +121,16 @@ def _nearest(vector: str, centres: Centres) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
+def _isolation(vector: str, centres: Centres) -> Column:
+    return F.array_min(_squared_distances(vector, centres))
+
+
 def _squared_distances(vector: str, centres: Centres) -> Column:
-    sums = (
-        " + ".join(f"pow(`{vector}`[{i}] - ({value!r}D), 2)" for i, value in enumerate(centre))
-        for centre in centres
-    )
-    return F.expr(f"array({', '.join(sums)})")
+    def distance_to(centre: Column) -> Column:
+        squares = F.zip_with(vector, centre, lambda x, c: (x - c) * (x - c))
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    return F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance_to)
 
 
 def _with_result(rows: DataFrame, number: Column, distance: Column) -> DataFrame:

@@ -10,7 +10,8 @@ from wattmark.operators.joins import lookup
 from wattmark.operators.ranking import first_per_group
 from wattmark.scratch import staged
 
-MICROS_PER_HOUR = 3_600_000_000
+# Cells of 2**17 microseconds, and of 2**17 such cells. That many of the latter span 71 years.
+CELL_BITS, CELL_LEVELS = 17, 2
 MAX_WINDOW_ROWS = 200_000
 
 
@@ -82,7 +83,7 @@ def revisions(
         rows.join(crowded, key_hash == F.col("crowded_hash"), how) for how in ("anti", "semi")
     )
     return number_runs(one_per_time(ordinary.repartition(*keys)), keys, time, values).unionByName(
-        _number_runs_by_hour(one_per_time(hot), keys, time, values)
+        _number_runs_in_cells(one_per_time(hot), keys, time, values)
     )
 
 
@@ -98,29 +99,49 @@ def number_runs(
     ).withColumn("revision_number", F.count_if("starts_revision").over(in_order))
 
 
-def _number_runs_by_hour(
+def _number_runs_in_cells(
     rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
 ) -> DataFrame:
-    """Number each hour alone, then put one summary row per hour in order to join the hours up."""
-    key_hour, state = [*keys, "hour"], F.struct(*values)
-    hourly = rows.withColumn("hour", F.floor(F.unix_micros(time) / MICROS_PER_HOUR))
-    numbered = number_runs(hourly, key_hour, time, values)
-
-    by_hour = Window.partitionBy(*keys).orderBy("hour")
-    new_revisions = F.col("revision_count") - F.col("continues").cast("long")
-    hours = (
-        numbered.groupBy(*key_hour)
-        .agg(
-            F.min_by(state, time).alias("opening"),
-            F.max_by(state, time).alias("closing"),
-            F.max("revision_number").alias("revision_count"),
-        )
-        .withColumn("continues", F.lag("closing").over(by_hour).eqNullSafe(F.col("opening")))
-        .withColumn("offset", F.sum(new_revisions).over(by_hour) - F.col("revision_count"))
+    """Like `number_runs`, with no window over more than 2**17 rows however the times crowd."""
+    state = F.struct(*values)
+    stretches = rows.withColumns(
+        {"cell": F.unix_micros(time), "opening": state, "closing": state, "runs": F.lit(1)}
     )
-    is_carried_over = F.col("continues") & (F.col("revision_number") == 1)
-    return numbered.join(hours, key_hour).select(
+    return _chain_stretches(stretches, keys, CELL_LEVELS).select(
         *rows.columns,
-        (F.col("starts_revision") & ~is_carried_over).alias("starts_revision"),
-        (F.col("revision_number") + F.col("offset")).alias("revision_number"),
+        (~F.coalesce("continues", F.lit(False))).alias("starts_revision"),
+        (F.col("offset") + 1).alias("revision_number"),
+    )
+
+
+def _chain_stretches(stretches: DataFrame, keys: Sequence[str], levels: int) -> DataFrame:
+    """Add whether a stretch `continues` the last run before it, and the `offset` of its numbers.
+
+    Stretches are chained within a wider cell, and the wider cells are chained in the same way.
+    `continues` is null for a key's first stretch.
+    """
+    wider = F.shiftright("cell", CELL_BITS) if levels else F.lit(0)
+    in_order = Window.partitionBy(*keys, "wider").orderBy("cell")
+    previous = F.lag("closing").over(in_order)
+    new_runs = F.col("runs") - F.coalesce(F.col("continues").cast("long"), F.lit(0))
+    chained = (
+        stretches.withColumn("wider", wider)
+        .withColumn("continues", previous == F.col("opening"))
+        .withColumn("offset", F.sum(new_runs).over(in_order) - F.col("runs"))
+    )
+    if not levels:
+        return chained
+    summaries = chained.groupBy(*keys, "wider").agg(
+        F.min_by("opening", "cell").alias("opening"),
+        F.max_by("closing", "cell").alias("closing"),
+        F.max(F.col("offset") + F.col("runs")).alias("runs"),
+    )
+    outer = _chain_stretches(summaries.withColumnRenamed("wider", "cell"), keys, levels - 1).select(
+        *keys, F.col("cell").alias("wider"), F.struct("continues", "offset").alias("outer")
+    )
+    return chained.join(outer, [*keys, "wider"]).withColumns(
+        {
+            "continues": F.coalesce("continues", "outer.continues"),
+            "offset": F.col("offset") + F.col("outer.offset"),
+        }
     )
