@@ -75,6 +75,18 @@ def test_the_extraction_time_is_the_instant_to_the_microsecond(documents):
     assert rows_of(opened, "extracted_at") == [(at("2025-03-04T12:00:00.000001"),)] * 2
 
 
+def test_an_extraction_time_may_lack_seconds_or_have_a_decimal_comma(documents):
+    times = ["2025-03-04T13:00+01:00", "2025-03-04T12:00:00,5Z"]
+    opened = open_envelopes(documents("demand", *(json.dumps({"extracted_at": t}) for t in times)))
+    assert rows_of(opened, "extracted_at") == [(at(NOON),), (at(f"{NOON}.5"),)]
+
+
+def test_an_object_names_no_technology_and_a_subtotal_is_never_a_reject(decoded):
+    subtotal, nameless = series({"soon": 1}, "Total"), series({"2025-03-01": 2}, {"es": "x"})
+    result = decoded(GENERATION, grid_payload(subtotal, nameless))
+    assert rows_of(result, "reason", "technology", "list_index") == [("no_name", None, 1)]
+
+
 def test_a_measure_is_a_number_or_a_quoted_plain_decimal(decoded):
     good = {5: 5.0, "-2.5": -2.5, 1e21: 1e21, 1e-8: 1e-8, 12345678.125: 12345678.125}
     bad = [None, True, "n/d", "12,5", "1e3", " 7", "7\n", "NaN", "", [1], {"value": 1}]
@@ -160,16 +172,23 @@ def test_the_field_inventory_reaches_any_depth(documents):
     ]
 
 
+def test_the_field_inventory_has_no_depth_limit(documents):
+    deep = documents("demand", '{%s, "payload": %s7%s}' % (STAMP, '[{"a": ' * 100, "}]" * 100))
+    assert rows_of(field_inventory(deep), "field_path") == [("$" + "[].a" * 100,)]
+
+
 def test_bronze_views_show_readable_documents_and_the_rest_are_reported(spark, documents, tmp_path):
     landing = LandingArea(spark, str(tmp_path / "raw"))
-    landing.archive(documents("demand", envelope(NOON, {"note": "two\nlines"}), '{"cut'))
+    delivered = documents("demand", envelope(NOON, {"note": "two\nlines"}), '{"cut')
+    landing.archive(delivered.union(delivered))
     publish_bronze(landing, Warehouse(spark, str(tmp_path / "warehouse"), "viewed"))
 
     view = spark.table("viewed_bronze.demand").withColumn("payload", F.to_json("payload"))
     assert rows_of(view, "extracted_at", "payload") == [(at(NOON), '{"note":"two\\nlines"}')]
     assert spark.table("viewed_bronze.weather").isEmpty()
-    ((doc_id, file),) = rows_of(unreadable_documents(landing), "doc_id", "source_file")
-    assert doc_id == 1 and "/raw/feed=demand/month_label=2025-03/" in file
+    unreadable = unreadable_documents(open_envelopes(landing.documents()))
+    ((doc_id, file),) = rows_of(unreadable, "doc_id", "source_file")
+    assert doc_id == 1 and "/feed=demand/month_label=2025-03/" in file
 
 
 def test_payloads_survive_the_trip_through_files(spark, rough_folder):

@@ -86,8 +86,8 @@ def test_calls_are_retried_with_growing_waits_and_made_only_once(zones, sites, t
     assert sorted(line for line in lines if line.isdigit()) == ["1", "1", "2", "2", "4"]
     assert sum(line.endswith("within 30") for line in lines) == 8
     assert {
-        "https://grid.test/data/demanda/evolucion?start_date=2025-03-01T00:00"
-        "&end_date=2025-03-09T23:59&time_trunc=day within 30",
+        "https://grid.test/data/demanda/evolucion?start_date=2025-03-01T00%3A00"
+        "&end_date=2025-03-09T23%3A59&time_trunc=day within 30",
         "https://sky.test/v1/archive?latitude=40.25&longitude=-3.5&start_date=2025-03-01"
         f"&end_date=2025-03-09&{planning.WEATHER_PARAMETERS} within 30",
     } < set(lines)
@@ -126,7 +126,7 @@ def test_a_failed_request_keeps_its_months_earlier_document(spark, frame, sites,
             for number, (feed, site, body) in enumerate(answers)
         ]
         transport = RecordedTransport(frame(SCHEMAS["api_responses"], *log, *log))
-        extract(runs, sites, transport, landing, failures)
+        return extract(runs, sites, transport, landing, failures)
 
     run(
         1,
@@ -135,7 +135,8 @@ def test_a_failed_request_keeps_its_months_earlier_document(spark, frame, sites,
         ("weather", 10, " {} "),
         ("weather", 9, '{"ciudad": "wrong", "daily": null}'),
     )
-    run(2, ("demand", None, '{"run": 2}'), ("generation", None, "[]"), ("weather", 9, "{}"))
+    second = ("demand", None, '{"run": 2}'), ("generation", None, "[]"), ("weather", 9, "{}")
+    assert run(2, *second) == run(2, *second) == 2
 
     texts = dict(rows_of(landing.read(), "feed", "envelope"))
     assert json.loads(texts["demand"])["payload"] == {"run": 2}
@@ -145,12 +146,31 @@ def test_a_failed_request_keeps_its_months_earlier_document(spark, frame, sites,
     )
     cities = [{"daily": None, "ciudad": "ñ"}, {"ciudad": 'l\'"a"'}]
     assert json.loads(texts["weather"])["payload"] == cities
-    assert rows_of(failures.read(), "run_id", "feed", "site_id", "outcome") == [
-        (2, "generation", None, "bad_body"),
-        (2, "weather", 10, "failed"),
+    assert rows_of(failures.read(), "feed", "site_id", "outcome", "last_status", "month_state") == [
+        ("generation", None, "bad_body", 200, "kept"),
+        ("weather", 10, "failed", None, "kept"),
     ]
 
 
+def test_each_zone_lands_its_own_series_or_nothing_is_asked(spark, frame, tmp_path):
+    runs = planning.daily_runs(frame("zone_id long", (1,), (2,)), at("2025-03-10T06:00"))
+    landing, failures = LandingArea(spark, f"{tmp_path}/raw"), Table(spark, f"{tmp_path}/failures")
+
+    def run(template):
+        def get(url, timeout_seconds):
+            return 200, json.dumps({"zone": url.split("/")[3]})
+
+        transport = HttpTransport(template, "https://sky.test", 1, get)
+        return extract(runs, None, transport, landing, failures, planning.GRID_SOURCE)
+
+    for ambiguous in ("https://grid.test/all", "https://grid.test/all#{zone_id}"):
+        with pytest.raises(ValueError, match="Several zones"):
+            run(ambiguous)
+    assert run("https://grid.test/{zone_id}/{endpoint}") == 0
+    landed = rows_of(landing.read(), "zone_id", "envelope")
+    assert {(zone, json.loads(text)["payload"]["zone"]) for zone, text in landed} == {(1, "1"), (2, "2")}
+
+
 def test_a_run_asks_only_for_its_own_feeds(zones, sites):
     runs = planning.daily_runs(zones, at("2025-03-10T06:00"))
     for feeds, expected in {"grid": 2, "weather": 2, None: 4}.items():

@@ -10,12 +10,17 @@ from tests.samples import day
 from wattmark.analysis import queries as analysis
 from wattmark.dashboard import queries as dashboard
 from wattmark.feeds import GENERATION
+from wattmark.ingest.fetch import fetch_json
+from wattmark.ingest.transports import REQUEST_KEY, RecordedTransport
 from wattmark.operators.joins import lookup
+from wattmark.plans import queries as plans
 from wattmark.plans.bronze import open_envelopes
 from wattmark.plans.entries import decode
 from wattmark.plans.gold import read_daily_fact
-from wattmark.quality.documents import offending_documents
-from wattmark.sources.inputs import read_documents
+from wattmark.quality import queries as quality
+from wattmark.quality.documents import field_inventory, offending_documents
+from wattmark.quality.rules import GOLD_RULES, SILVER_RULES, quality_report, tally_rules
+from wattmark.sources.inputs import read_documents, read_table
 from wattmark.sources.tables import MonthlyTable
 
 
@@ -56,6 +61,33 @@ def test_a_document_is_parsed_and_unfolded_once_in_the_jvm(spark, small_folder,
     assert "Python" not in plan
 
 
+def test_the_field_inventory_parses_each_document_once_in_the_jvm(spark, small_folder, plan_of):
+    plan = plan_of(field_inventory(read_documents(spark, small_folder)))
+    assert plan.count("parseJson") == 1 and "Python" not in plan
+
+
+def test_the_bronze_scan_neither_parses_again_nor_shuffles_payloads(spark, small_folder, plan_of):
+    plan = plan_of(plans.bronze_scan(spark, small_folder))
+    assert "parseJson" not in plan and "Exchange" not in plan
+
+
+def test_the_feeds_of_a_fetch_reach_the_scan_of_the_recording(spark, small_folder, plan_of):
+    log = read_table(spark, small_folder, "api_responses")
+    fetched = fetch_json(log.select(REQUEST_KEY), RecordedTransport(log), feeds=["weather"])
+    assert "EqualTo(feed,weather)" in plan_of(fetched)
+
+
+def test_the_data_tests_read_each_table_and_each_parent_once(spark, small_folder, plan_of):
+    rules = SILVER_RULES + GOLD_RULES
+    report = quality_report(tally_rules(quality.tested_tables(spark, small_folder), rules), rules)
+    assert plan_of(report).count("FileScan") == 7 + 2
+
+
+def test_a_dashboard_period_opens_only_its_months(spark, small_folder, plan_of):
+    mix = dashboard.period_weekly_mix(spark, small_folder, day("2024-02-10"), day("2024-03-05"))
+    assert re.search(r"PartitionFilters: \[[^\]]*2024-02-01[^\]]*2024-03-05", plan_of(mix))
+
+
 def test_reading_some_months_prunes_the_other_partitions(spark, frame, tmp_path, plan_of):
     table = MonthlyTable(spark, str(tmp_path / "table"))
     table.replace(frame("local_date date", (day("2024-01-05"),), (day("2024-02-05"),)))

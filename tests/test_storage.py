@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_table
 from tests.samples import at, day, rows_of
 from wattmark import files, scratch
 from wattmark.sources import exports
 from wattmark.sources.inputs import SCHEMAS
+from wattmark.sources.journal import Journal
 from wattmark.sources.landing import LandingArea
-from wattmark.sources.tables import MonthlyTable, SchemaChangeError, Table
+from wattmark.sources.tables import ZONE_BUCKETS_SETTING, MonthlyTable, SchemaChangeError, Table
 from wattmark.sources.warehouse import GOLD, SILVER, Warehouse
 
 JAN, FEB, LATE_FEB, MAR = map(day, ["2025-01-31", "2025-02-01", "2025-02-28", "2025-03-01"])
@@ -38,6 +40,18 @@ def test_an_upsert_replaces_by_key_and_rewrites_only_its_months(table, frame):
     assert untouched.parent.name == "partition_month=2025-01-01"
 
 
+def test_a_correction_rewrites_one_bucket_of_the_stored_number(spark, frame, tmp_path):
+    columns, table = f"zone_id long, {COLUMNS}", MonthlyTable(spark, str(tmp_path), by_zone=True)
+    spark.conf.set(ZONE_BUCKETS_SETTING, "7")
+    table.replace(frame(columns, *((zone, JAN, 0) for zone in range(60))))
+    spark.conf.unset(ZONE_BUCKETS_SETTING)
+
+    before = data_files(table)
+    table.upsert(frame(columns, (5, JAN, 1)), ["zone_id", "local_date"])
+    assert (len(before), len(before & data_files(table)), table.zone_buckets()) == (7, 6, 7)
+    assert rows_of(table.read()) == [(zone, JAN, int(zone == 5)) for zone in range(60)]
+
+
 def test_with_a_version_an_older_row_never_wins(table, frame):
     table.upsert(frame(COLUMNS, (FEB, 1), (LATE_FEB, 5), (LATE_FEB, 4)), ["local_date"], ["x"])
     assert rows_of(table.read()) == [(JAN, 1), (FEB, 2), (LATE_FEB, 5)]
@@ -113,20 +127,38 @@ def test_the_last_document_to_land_replaces_only_its_own_month(spark, frame, tmp
             (3, 2, "2025-02", "2025-02-02T00:00:00.000001", "newest"),
         )
     )
-    january = landing.files_of("demand")[:1]
+    before = data_files(landing.current)
     landing.land(
         delivery((4, 1, "2025-02", "2025-02-03", None), (5, 2, "2025-02", "2025-02-02", "older"))
     )
     assert rows_of(landing.read(), "doc_id", "envelope") == [(1, awkward), (3, "newest"), (4, "")]
-    assert rows_of(landing.documents(january), "doc_id") == [(1,)]
+    (untouched,) = before & data_files(landing.current)
+    assert "month_label=2025-01" in untouched.parts
+    assert rows_of(landing.documents([2]), "doc_id") == [(4,), (5,)]
+
+
+def test_a_delivery_that_stopped_halfway_is_never_read(spark, frame, tmp_path):
+    delivery = frame(SCHEMAS["raw_documents"], (1, 1, "demand", "2025-01", at("2025-02-01"), "{}"))
+    landing = LandingArea(spark, str(tmp_path / "raw"))
+    delivery.write.json(landing.deliveries.batch(1).path)
+    assert landing.land(delivery) == 2
+    assert rows_of(landing.documents(), "batch_number", "doc_id") == [(2, 1)]
+
+
+def test_a_bookmark_holds_only_for_its_own_journal(spark, tmp_path):
+    own, other = (Journal(spark, str(tmp_path / name)) for name in ("own", "other"))
+    for journal in (own, own, other):
+        journal.add(spark.range(1))
+    own.mark_read(f"{tmp_path}/bookmark", 1)
+    assert [journal.unread(f"{tmp_path}/bookmark") for journal in (own, other)] == [[2], [1]]
 
 
 def test_an_archive_keeps_every_version_once(spark, frame, tmp_path):
     versions = [(doc_id, 1, "demand", "2025-01", at("2025-02-01"), "{}") for doc_id in (1, 2)]
     landing = LandingArea(spark, str(tmp_path / "raw"))
-    for delivery in (versions[:1], versions):
+    for delivery in (versions[:1], versions * 2):
         landing.archive(frame(SCHEMAS["raw_documents"], *delivery))
-    assert rows_of(landing.read(), "doc_id") == [(1,), (2,)]
+    assert rows_of(landing.documents(), "doc_id") == [(1,), (2,)]
 
 
 def test_every_gold_table_and_no_other_is_exported_and_can_be_queried(spark, frame, tmp_path):
@@ -135,7 +167,7 @@ def test_every_gold_table_and_no_other_is_exported_and_can_be_queried(spark, fra
     with pytest.raises(FileNotFoundError, match="no gold tables"):
         exports.export_parquet(warehouse, folder)
     warehouse.table(GOLD, "nothing").replace(frame(COLUMNS))
-    warehouse.monthly_table(GOLD, "novel").replace(frame(COLUMNS, (JAN, 1), (FEB, 2)))
+    MonthlyTable(spark, warehouse.path(GOLD, "novel")).replace(frame(COLUMNS, (JAN, 1), (FEB, 2)))
     warehouse.publish(GOLD)
     assert spark.table(f"{warehouse.namespace(GOLD)}.novel").count() == 2
 
@@ -145,6 +177,32 @@ def test_every_gold_table_and_no_other_is_exported_and_can_be_queried(spark, fra
     assert rows_of(exports.query_exports(spark, folder, sql, {"start": FEB})) == [(FEB, 2)]
 
 
+def test_a_table_made_by_sql_survives_and_is_exported_as_published(spark, frame, tmp_path):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "store")), str(tmp_path / "export")
+    columns, namespace = "zone_id long, local_date date, x double", warehouse.namespace(GOLD)
+    warehouse.monthly_table(GOLD, "days").replace(frame(columns, (1, JAN, 2.5), (1, FEB, None)))
+    warehouse.monthly_table(GOLD, "none").replace(frame(columns))
+    spark.sql(f"CREATE TABLE {namespace}.extra USING parquet AS SELECT 1 AS x")
+    warehouse.publish(GOLD)
+
+    assert exports.export_parquet(warehouse, folder) == ["days", "extra", "none"]
+    for name, exported in exports.read_exports(spark, folder).items():
+        assert_same_table(exported, spark.table(f"{namespace}.{name}"))
+    assert rows_of(exports.describe_exports(spark, folder).where("column_name = 'x'")) == [
+        ("days", "x", "double", 2, 1, None, 2.5, 2.5),
+        ("extra", "x", "int", 1, 0, 1, None, None),
+        ("none", "x", "double", 0, 0, None, None, None),
+    ]
+    without_catalog = Warehouse(spark, warehouse.root, "unknown")
+    assert exports.export_parquet(without_catalog, folder) == ["days", "extra", "none"]
+
+
+def test_a_half_written_table_is_not_exported(spark, tmp_path):
+    (tmp_path / "store/gold/days/_temporary").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="no complete table"):
+        exports.export_parquet(Warehouse(spark, f"{tmp_path}/store"), f"{tmp_path}/export")
+
+
 def test_publishing_never_drops_a_managed_table_of_the_same_name(spark, frame, tmp_path):
     spark.sql("CREATE DATABASE taken_gold LOCATION {folder}", folder=str(tmp_path / "theirs"))
     frame(COLUMNS, (JAN, 1)).write.saveAsTable("taken_gold.days")
@@ -172,6 +230,15 @@ def test_held_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not files.exists(spark, file)
 
 
+def test_a_workspace_removes_only_what_was_made_within_it(spark):
+    earlier = scratch.staged(spark.range(1))
+    with scratch.workspace(spark):
+        (file,) = scratch.staged(spark.range(1, numPartitions=1)).inputFiles()
+        namespace = Warehouse.in_scratch(spark).namespace(GOLD)
+    assert not files.exists(spark, file) and not spark.catalog.databaseExists(namespace)
+    assert earlier.count() == 1
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

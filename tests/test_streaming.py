@@ -10,7 +10,7 @@ from wattmark.feeds import DEMAND, FEEDS, Readings
 from wattmark.plans.silver import SilverTable
 from wattmark.sources.inputs import SCHEMAS
 from wattmark.sources.landing import LandingArea
-from wattmark.sources.tables import MonthlyTable, Table
+from wattmark.sources.tables import ZONE_BUCKET, MonthlyTable, Table
 from wattmark.sources.warehouse import Warehouse
 from wattmark.streaming import monitors, tables
 from wattmark.streaming.runner import StreamJob, read_inbox, replay
@@ -59,7 +59,7 @@ def demand_document(doc_id, extracted_at, values, zone_id=1):
     return document(doc_id, "demand", "2025-01", extracted_at, payload, zone_id)
 
 
-@pytest.mark.parametrize(("file_count", "is_copied"), [(1, True), (30, False)])
+@pytest.mark.parametrize(("file_count", "is_copied"), [(1, True), (3, False), (30, False)])
 def test_a_replay_gives_every_row_once_in_several_batches(spark, tmp_path, file_count, is_copied):
     zones = spark.range(90, numPartitions=file_count).toDF("zone_id")
     zones.write.parquet(f"{tmp_path}/zones.parquet")
@@ -101,6 +101,21 @@ def test_a_month_that_is_replaced_in_the_landing_area_reaches_the_stream(spark,
     assert rows_of(silver.read(), "local_date", "demand_mwh") == [(day(JAN), 2), (day(FEB), 1)]
 
 
+def test_a_replacement_during_a_batch_loses_no_day(spark, frame, inboxes):
+    landing = LandingArea(spark, f"{inboxes.root}/raw")
+    silver = SilverTable(Warehouse(spark, inboxes.result), DEMAND)
+    landing.land(frame(SCHEMAS["raw_documents"], demand_document(1, OLD, {JAN: 1, FEB: 1})))
+    job = tables.silver_job(landing.stream(), silver)
+
+    def replace_and_apply(batch, batch_id):
+        landing.land(frame(SCHEMAS["raw_documents"], demand_document(2, NEW, {FEB: 2})))
+        job.apply_batch(batch, batch_id)
+
+    inboxes.run(replace(job, apply_batch=replace_and_apply))
+    inboxes.run(job)
+    assert rows_of(silver.read(), "local_date", "demand_mwh") == [(day(JAN), 1), (day(FEB), 2)]
+
+
 def test_weather_waits_for_its_demand_and_generation_corrects_it_later(spark, inboxes):
     fact = MonthlyTable(spark, inboxes.result)
     streams = Readings(*(inboxes.stream(f"{feed.name}_history") for feed in FEEDS))
@@ -149,8 +164,8 @@ def test_a_replayed_batch_is_not_counted_as_a_redelivery(spark, inboxes):
 
 
 def test_a_zone_goes_stale_when_another_moves_ahead(spark, inboxes):
-    freshness = Table(spark, inboxes.result)
-    job = monitors.freshness_job(inboxes.stream("raw_documents"), freshness, inboxes.state)
+    newest = Table(spark, inboxes.result, [ZONE_BUCKET])
+    job = monitors.freshness_job(inboxes.stream("raw_documents"), newest)
     inboxes.deliver("raw_documents", demand_document(1, OLD, {JAN: 1, FEB: None}))
     inboxes.deliver(
         "raw_documents",
@@ -158,7 +173,7 @@ def test_a_zone_goes_stale_when_another_moves_ahead(spark, inboxes):
         document(3, "weather", "2025-01", NEW, [city(None, [JAN], [5])]),
     )
     inboxes.run_with_a_stop(job)
-    assert rows_of(freshness.read()) == [
+    assert rows_of(monitors.with_staleness(newest.read())) == [
         (1, "demand", at(OLD), day(JAN), 3, True),
         (1, "weather", at(NEW), None, None, True),
         (2, "demand", at(NEW), day("2025-02-03"), 0, False),

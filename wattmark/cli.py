@@ -16,9 +16,10 @@ from wattmark.feeds import FEEDS
 from wattmark.ingest import planning
 from wattmark.ingest.extract import extract
 from wattmark.ingest.transports import HttpTransport
-from wattmark.plans import refresh
+from wattmark.plans import load_log, refresh
 from wattmark.plans.entries import read_all_current
-from wattmark.plans.silver import SilverTable
+from wattmark.plans.silver import SilverTable, report_rejects
+from wattmark.scratch import workspace
 from wattmark.session import build_session
 from wattmark.sources.exports import export_parquet, query_exports
 from wattmark.sources.inputs import read_table
@@ -54,20 +55,23 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _daily_run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract every zone's latest days, refresh the warehouse and export gold."""
-    refresh.extract_and_refresh(
+    failed = refresh.extract_and_refresh(
         runs=planning.daily_runs(read_table(spark, args.input, "zones"), args.at),
         sites=read_table(spark, args.input, "weather_sites"),
         transport=HttpTransport(args.grid_url, args.weather_url, args.connections),
         landing=LandingArea(spark, args.raw),
         warehouse=_warehouse(spark, args),
         export_folder=args.export,
+        incremental=args.incremental,
     )
+    report_rejects(_warehouse(spark, args))
+    _fail_if_unanswered(failed)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract the months of a date range for every zone, without loading them."""
     zones = read_table(spark, args.input, "zones")
-    extract(
+    failed = extract(
         runs=planning.backfill_runs(zones, args.at, args.first_day, args.last_day),
         sites=read_table(spark, args.input, "weather_sites"),
         transport=HttpTransport(args.grid_url, args.weather_url, args.connections),
@@ -75,6 +79,7 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
         failures=refresh.failed_requests(_warehouse(spark, args)),
         source=args.source,
     )
+    _fail_if_unanswered(failed)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +104,15 @@ def _historical_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the newly landed documents, rebuild gold and export it."""
-    refresh.refresh(LandingArea(spark, args.raw), _warehouse(spark, args), args.export)
+    warehouse = _warehouse(spark, args)
+    refresh.refresh(LandingArea(spark, args.raw), warehouse, args.export, args.incremental)
+    report_rejects(warehouse)
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load each new delivery into silver by itself, and log what it took and changed."""
+    load_log.load_deliveries(LandingArea(spark, args.raw), _warehouse(spark, args))
+    report_rejects(_warehouse(spark, args))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -133,6 +146,12 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.name)
 
 
+def _fail_if_unanswered(requests: int) -> None:
+    """End with an error status, after all other work is done, so that a scheduler notices."""
+    if requests:
+        raise SystemExit(f"{requests} requests failed; the audit layer's failed_requests lists them")
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -161,10 +180,11 @@ def _options() -> dict[str, dict[str, Any]]:
         "--warehouse": dict(required=True, help="folder of the warehouse"),
         "--name": dict(help="start of the warehouse's namespace names in the catalog"),
         "--export": dict(required=True, help="folder of the exported gold tables"),
-        "--grid-url": dict(required=True, help="address of the grid service"),
+        "--grid-url": dict(required=True, help="grid address, with {zone_id} and {endpoint}"),
         "--weather-url": dict(required=True, help="address of the weather service"),
         "--connections": dict(type=int, default=8, help="most calls under way at once"),
         "--at": dict(type=_instant, default=dt.datetime.now(dt.UTC), help="time of the run"),
+        "--incremental": dict(action="store_true", help="rebuild only the touched parts of gold"),
         "--first-day": dict(required=True, type=day, help="first day to extract"),
         "--last-day": dict(required=True, type=day, help="last day to extract"),
         "--source": dict(choices=planning.SOURCES, default=planning.ALL_SOURCES),
@@ -188,13 +208,14 @@ def _options() -> dict[str, dict[str, Any]]:
 def _parser() -> argparse.ArgumentParser:
     warehouse, services = "--warehouse --name", "--grid-url --weather-url --connections --at"
     commands = {
-        _daily_run: f"--input --raw {warehouse} --export {services}",
+        _daily_run: f"--input --raw {warehouse} --export --incremental {services}",
         _backfill: f"--input --raw {warehouse} --first-day --last-day --source {services}",
         _land: "--input --raw",
         _import_files: "--files --zone --feed --raw",
         _seed: f"--input {warehouse}",
         _historical_load: f"--raw {warehouse}",
-        _refresh: f"--raw {warehouse} --export",
+        _load: f"--raw {warehouse}",
+        _refresh: f"--raw {warehouse} --export --incremental",
         _export: f"{warehouse} --export",
         _stream: f"--raw --feed {warehouse} --checkpoint --every --files-per-batch",
         _dashboard: "--export --csv --start --end --zones",
@@ -218,4 +239,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("wattmark").setLevel(logging.INFO)
-    args.run(build_session(args.master), args)
+    spark = build_session(args.master)
+    with workspace(spark):
+        args.run(spark, args)

@@ -20,7 +20,7 @@ from wattmark.plans.gold import (
     star_schema,
 )
 from wattmark.scratch import held, new_folder
-from wattmark.sources.exports import export_csv, export_tables, query_exports, read_csv
+from wattmark.sources.exports import by_month, export_csv, export_tables, query_exports, read_csv
 from wattmark.sources.inputs import read_history, read_table
 
 PERIOD_START, PERIOD_END = dt.date(2023, 3, 15), dt.date(2024, 10, 17)
@@ -41,12 +41,21 @@ GENERATION_BY_SEASON = """
 
 def dashboard_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's headline figures, served from exported gold files."""
-    export_folder = new_folder(spark, "export")
-    tables = {FACT_DAILY: read_daily_fact(spark, folder), DIM_CALENDAR: _calendar(spark, folder)}
-    export_tables(spark, tables, export_folder)
+    export_folder, fact = new_folder(spark, "export"), by_month(read_daily_fact(spark, folder))
+    export_tables(spark, {FACT_DAILY: fact, DIM_CALENDAR: _calendar(spark, folder)}, export_folder)
     return Dashboard(spark, export_folder).kpis()
 
 
+def period_dashboard(
+    spark: SparkSession,
+    folder: str,
+    start: dt.date | None = PERIOD_START,
+    end: dt.date | None = PERIOD_END,
+) -> DataFrame:
+    """The points of a period's line charts, served from the exported star schema."""
+    return Dashboard(spark, _exported(spark, folder), start, end).lines()
+
+
 def kpi_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's headline figures as report labels."""
     kpis = figures.period_kpis(read_daily_fact(spark, folder), _calendar(spark, folder))
@@ -132,6 +141,7 @@ def _exported(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> str
     # Several of the tables are built from generation, so its current rows are worked out once.
     with held(silver.generation.select(*GENERATION.keys, *GENERATION.values)) as generation:
         tables = star_schema(silver._replace(generation=generation))
+        tables |= {name: by_month(tables[name]) for name in (FACT_DAILY, FACT_GENERATION)}
         export_tables(spark, {name: tables[name] for name in only or tables}, export_folder)
     return export_folder
 

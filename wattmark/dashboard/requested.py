@@ -45,11 +45,16 @@ def request_top_technologies(
     requests: DataFrame, generation: DataFrame, k: int = TOP_TECHNOLOGIES
 ) -> DataFrame:
     """The `k` technologies that generated most in each request's period, ranked from 0."""
-    totals = aggregate_periods(
-        _periods(requests), generation, ["zone_id"], {"generation_mwh": exact_sum}, ["technology"]
-    ).withColumn("generation_mwh", or_zero("generation_mwh"))
-    order = [F.desc("generation_mwh"), "technology"]
-    return first_per_group(totals, ["request_id"], order, k, "technology_rank").select(
+
+    def leaders(totals: DataFrame, period: list[str]) -> DataFrame:
+        counted = totals.withColumn("generation_mwh", or_zero("generation_mwh"))
+        order = [F.desc("generation_mwh"), "technology"]
+        return first_per_group(counted, period, order, k, "technology_rank")
+
+    sums = {"generation_mwh": exact_sum}
+    return aggregate_periods(
+        _periods(requests), generation, ["zone_id"], sums, ["technology"], leaders
+    ).select(
         "request_id",
         "technology_rank",
         "technology",

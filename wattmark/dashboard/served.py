@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmark.dashboard import figures
-from wattmark.operators.periods import filter_period
+from wattmark.operators.joins import union_all
 from wattmark.plans.gold import DIM_CALENDAR, DIM_TECHNOLOGY, FACT_DAILY, FACT_GENERATION
 from wattmark.sources.exports import export_csv, read_export
 
@@ -59,6 +59,33 @@ class Dashboard:
         """The renewable share of each month."""
         return figures.monthly_renewable_share(self._fact(FACT_DAILY))
 
+    def lines(self) -> DataFrame:
+        """The points of the three line charts: moving mean, monthly share and temperature trend.
+
+        The first two lie at a `point_date`, and the trend at a `day_type` and `temp_mean_c`.
+        """
+
+        def line(name: str, points: DataFrame, value: str, **place: str) -> DataFrame:
+            axes = {"point_date": "date", "day_type": "string", "temp_mean_c": "double"}
+            return points.select(
+                "zone_id",
+                F.lit(name).alias("line_name"),
+                *(
+                    (F.col(place[axis]) if axis in place else F.lit(None)).cast(kind).alias(axis)
+                    for axis, kind in axes.items()
+                ),
+                F.col(value).alias("line_value"),
+            )
+
+        shares, trend = self.monthly_renewable_share(), self.temperature_trend()
+        return union_all(
+            [
+                line("demand_mean", self.daily_series(), "mean_7d_gwh", point_date="local_date"),
+                line("renewable_share", shares, "renewable_pct", point_date="month_start"),
+                line("temperature_trend", trend, "trend_gwh", day_type="day_type", temp_mean_c="temp_mean_c"),
+            ]
+        )
+
     def write_csv(self, folder: str) -> list[str]:
         """Write every figure to the folder as sorted CSV, and return the paths."""
         sheets = {
@@ -79,5 +106,5 @@ class Dashboard:
         return read_export(self.spark, self.export_folder, name)
 
     def _fact(self, name: str) -> DataFrame:
-        fact = filter_period(self._table(name), self.start, self.end)
+        fact = read_export(self.spark, self.export_folder, name, self.start, self.end)
         return fact.where(F.col("zone_id").isin(*self.zones)) if self.zones else fact

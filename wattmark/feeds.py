@@ -50,10 +50,13 @@ class Feed:
         """The technology or city, or an empty string for a feed with one series per zone."""
         return F.col(self.series) if self.series else F.lit("")
 
+    def in_subtotal(self) -> Column:
+        """Whether a row is a sum of other series."""
+        return is_subtotal(self.series_name()).eqNullSafe(True) if self.has_subtotals else F.lit(False)
+
     def in_real_series(self) -> Column:
         """Whether a row belongs to a named series that is not a subtotal."""
-        named = self.series_name().isNotNull()
-        return named & ~is_subtotal(self.series_name()) if self.has_subtotals else named
+        return self.series_name().isNotNull() & ~self.in_subtotal()
 
     def is_loadable(self) -> Column:
         """Whether a row may enter silver: it has a whole key and is not a subtotal."""
@@ -88,6 +91,7 @@ WEATHER = Feed(
 FEEDS = (DEMAND, GENERATION, WEATHER)
 
 ZONE_DAY = ["zone_id", "local_date"]
+ZONE_MONTH = ["zone_id", "month_start"]
 # The business key in tables that hold all feeds together.
 SERIES_DAY = ["feed", "zone_id", "series_name", "local_date"]
 

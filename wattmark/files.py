@@ -10,12 +10,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
-    file_system, location = resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
-
-
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its scheme and from the root, as the catalog needs it."""
     file_system, location = resolve(spark, path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattmark.functions.dates import ISO_DATE
 
-ISO_INSTANT = ISO_DATE + "T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
+ISO_INSTANT = ISO_DATE + "T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.,][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)"
 PLAIN_DECIMAL = r"^-?[0-9]+([.][0-9]+)?\z"
 
 
@@ -33,7 +33,9 @@ def json_object_sql(text: str, shape: str) -> str:
 
 def to_instant_sql(text: str) -> str:
     """SQL for the instant that an ISO-8601 time with an offset names, or null for other text."""
-    return f"if({text} RLIKE r'^{ISO_INSTANT}\\z', try_cast({text} AS timestamp_ltz), NULL)"
+    # Spark's cast wants seconds before an offset, and a point before their fraction.
+    usual = f"regexp_replace(replace({text}, ',', '.'), '(?<=T..:..)(?=[Z+-])', ':00')"
+    return f"if({text} RLIKE r'^{ISO_INSTANT}\\z', try_cast({usual} AS timestamp_ltz), NULL)"
 
 
 def json_path(value: Column, path: str, shape: str = "variant") -> Column:
@@ -48,6 +50,11 @@ def json_measure(value: Column) -> Column:
     return F.when(needs_no_check | is_plain, value.try_cast("double"))
 
 
+def json_name(value: Column) -> Column:
+    """A JSON scalar as text. An object or a list names nothing, and gives null."""
+    return F.when(~F.schema_of_variant(value).contains("<"), value.try_cast("string"))
+
+
 def is_present(value: Column) -> Column:
     """Whether a variant is neither missing nor the JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)

@@ -3,6 +3,8 @@
 Each function maps a variant payload to an array of entries in document order. All feeds share one
 entry type, so a mixed set of documents is decoded in a single pass:
 
+    list_index    the place of the entry's series or city in the payload, from 0
+    entry_index   its own place within that
     series_name   the technology or city; an empty string for demand
     series_class  the technology's renewable class
     day           the date or time as the service wrote it
@@ -16,13 +18,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattmark.functions.json_values import json_path
+from wattmark.functions.json_values import json_name, json_path
 
 # The field names of the grid and weather services.
 DEMAND_POINTS = "array<struct<value: variant, datetime: string>>"
 GENERATION_SERIES = """
     array<struct<attributes: struct<
-        title: string,
+        title: variant,
         type: string,
         values: array<struct<value: variant, percentage: variant, datetime: string>>>>>
 """
@@ -34,7 +36,7 @@ WEATHER_VARIABLES = (
     "precipitation_sum",
 )
 WEATHER_CITIES = f"""
-    array<struct<{CITY_FIELD}: string, daily: struct<
+    array<struct<{CITY_FIELD}: variant, daily: struct<
         time: array<string>,
         {", ".join(f"{name}: array<variant>" for name in WEATHER_VARIABLES)}>>>
 """
@@ -44,18 +46,19 @@ def flatten_series(payload: Column) -> Column:
     """Demand: one entry per point of the first series. Later series are not demand."""
     points = json_path(payload, "$.included[0].attributes.values", DEMAND_POINTS)
     return F.transform(
-        _or_empty(points), lambda point: _entry(F.lit(""), point["datetime"], [point["value"]])
+        _or_empty(points),
+        lambda point, index: _entry((F.lit(0), index), F.lit(""), point["datetime"], [point["value"]]),
     )
 
 
 def flatten_nested_series(payload: Column) -> Column:
     """Generation: one entry per point of every series, under that series' name and class."""
 
-    def series_entries(series: Column) -> Column:
-        attributes = series["attributes"]
+    def series_entries(attributes: Column, list_index: Column) -> Column:
         return F.transform(
             _or_empty(attributes["values"]),
-            lambda point: _entry(
+            lambda point, index: _entry(
+                (list_index, index),
                 attributes["title"],
                 point["datetime"],
                 [point["value"], point["percentage"]],
@@ -63,8 +66,8 @@ def flatten_nested_series(payload: Column) -> Column:
             ),
         )
 
-    all_series = json_path(payload, "$.included", GENERATION_SERIES)
-    return F.flatten(F.transform(_or_empty(all_series), series_entries))
+    all_series = json_path(payload, "$.included", GENERATION_SERIES)["attributes"]
+    return F.flatten(F.transform(_named(all_series, "title"), series_entries))
 
 
 def flatten_parallel_arrays(payload: Column) -> Column:
@@ -74,25 +77,36 @@ def flatten_parallel_arrays(payload: Column) -> Column:
 
 def weather_cities(payload: Column) -> Column:
     """The elements of a weather payload, one for each city."""
-    return _or_empty(json_path(payload, "$", WEATHER_CITIES))
+    return _named(json_path(payload, "$", WEATHER_CITIES), CITY_FIELD)
 
 
-def city_entries(city: Column) -> Column:
+def city_entries(city: Column, list_index: Column) -> Column:
     """One entry per position of a city's parallel lists. Short lists are filled up with nulls."""
     lists = [_or_empty(city["daily"][name]) for name in ("time", *WEATHER_VARIABLES)]
     # Zipping unnamed lists numbers the fields from "0".
     return F.transform(
         F.arrays_zip(*lists),
-        lambda day: _entry(
-            city[CITY_FIELD], day["0"], [day[str(index)] for index in range(1, len(lists))]
+        lambda day, index: _entry(
+            (list_index, index), city[CITY_FIELD], day["0"], [day[str(n)] for n in range(1, len(lists))]
         ),
     )
 
 
+def _named(elements: Column, field: str) -> Column:
+    """A list of structs, with the variant that names each turned into text."""
+    return F.transform(_or_empty(elements), lambda e: e.withField(field, json_name(e[field])))
+
+
 def _entry(
-    name: Column, day: Column, measures: Iterable[Column], series_class: Column | None = None
+    place: tuple[Column, Column],
+    name: Column,
+    day: Column,
+    measures: Iterable[Column],
+    series_class: Column | None = None,
 ) -> Column:
     return F.struct(
+        place[0].cast("long").alias("list_index"),
+        place[1].cast("long").alias("entry_index"),
         name.alias("series_name"),
         F.lit(series_class).cast("string").alias("series_class"),
         day.alias("day"),

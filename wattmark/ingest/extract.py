@@ -1,5 +1,7 @@
 """The extraction job: fetch what the runs ask for, and land it as monthly raw documents."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,12 +12,15 @@ from wattmark.functions.payloads import CITY_FIELD
 from wattmark.ingest import planning
 from wattmark.ingest.fetch import fetch_json, succeeded
 from wattmark.ingest.transports import REQUEST_KEY, RetryPolicy, Transport
-from wattmark.operators.joins import union_all
+from wattmark.operators.joins import lookup, union_all
+from wattmark.operators.versions import latest_per_key
 from wattmark.scratch import held
 from wattmark.session import concurrently
-from wattmark.sources.landing import LandingArea
+from wattmark.sources.landing import DOCUMENT_SLOT, LandingArea
 from wattmark.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 PIECE = ["run_id", "zone_id", "feed", "chunk_start"]
 GRID_REQUEST_KEY = ["run_id", "feed", "chunk_start"]
 ENVELOPE = '{"extracted_at": "%s", "source": "%s", "payload": %s}'
@@ -29,32 +34,52 @@ def extract(
     failures: Table,
     source: str = planning.ALL_SOURCES,
     policy: RetryPolicy = RetryPolicy(),
-) -> None:
+) -> int:
     """Fetch the runs' date ranges and replace the documents of the months that were answered.
 
+    Returns the number of requests that brought no usable answer, and warns if there are any.
+
     Args:
         runs: Rows like those of `extract_runs`; `planning` makes them from zones and a date range.
         sites: The zones' weather sites, which the `grid` source doesn't need.
-        failures: Gains a row for each request that failed. Its month keeps the earlier document.
+        failures: Gains a row for each such request. Its `month_state` is `renewed` if another run
+            brought that document, `kept` if an earlier one stays in place, or else `missing`.
         source: `all`, `grid` or `weather`.
     """
     if source not in planning.SOURCES:
         raise ValueError(f"The source must be one of {planning.SOURCES}, not {source!r}")
     parts = []
     if source != planning.WEATHER_SOURCE:
-        parts.append(fetch_json(planning.grid_requests(runs), transport, policy, GRID_REQUEST_KEY))
+        requests, feeds = planning.grid_requests(runs), list(planning.GRID_ENDPOINTS)
+        parts.append(fetch_json(requests, transport, policy, GRID_REQUEST_KEY, feeds))
     if source != planning.GRID_SOURCE:
-        parts.append(fetch_json(planning.weather_requests(runs, sites), transport, policy))
+        requests = planning.weather_requests(runs, sites)
+        parts.append(fetch_json(requests, transport, policy, feeds=[WEATHER.name]))
 
     with held(union_all(parts)) as fetched:
-        documents = to_documents(fetched)
-        failed = fetched.where(~succeeded()).select(
-            *REQUEST_KEY, "zone_id", "chunk_end", "outcome", "attempts_used"
-        )
-        concurrently(
-            runs.sparkSession,
-            [lambda: failures.append_new(failed, REQUEST_KEY), lambda: landing.land(documents)],
-        )
+        documents, failed = to_documents(fetched), fetched.where(~succeeded())
+        latest = latest_per_key(documents, DOCUMENT_SLOT, ["landed_at", "run_id"])
+        _, count = concurrently(runs.sparkSession, [lambda: landing.land(latest), failed.count])
+        failures.append_new(_failure_report(failed, documents, landing.current), REQUEST_KEY)
+    if count:
+        logger.warning("%d requests brought no usable answer; see %s", count, failures.path)
+    return count
+
+
+def _failure_report(failed: DataFrame, documents: DataFrame, current: Table) -> DataFrame:
+    failed = failed.withColumn("month_label", month_label("chunk_start"))
+    stored = current.read_partitions(current.partitions_of(failed))
+    for state, slots in {"renewed": documents, "kept": stored}.items():
+        marked = slots.select(*DOCUMENT_SLOT, F.lit(state).alias(state)).distinct()
+        failed = lookup(failed, marked, DOCUMENT_SLOT)
+    return failed.select(
+        *REQUEST_KEY,
+        "zone_id",
+        "month_label",
+        "outcome",
+        "last_status",
+        F.coalesce("renewed", "kept", F.lit("missing")).alias("month_state"),
+    )
 
 
 def to_documents(fetched: DataFrame) -> DataFrame:

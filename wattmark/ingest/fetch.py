@@ -18,27 +18,37 @@ def fetch_json(
     transport: Transport,
     policy: RetryPolicy = RetryPolicy(),
     key: Sequence[str] = tuple(REQUEST_KEY),
+    feeds: Sequence[str] = (),
 ) -> DataFrame:
     """Add each request's answer, which is its first attempt with status 200.
 
     The added columns are the answer's `response_id`, `responded_at` and `response_body`, then
-    `attempts_used`, `wait_seconds` and `outcome`. That is `ok` if the body is one complete JSON
-    object, `bad_body` if it is not, and `failed` if the policy's attempts brought no answer. A
-    failure is a row like any other, so it never stops the other requests.
+    `last_status`, `attempts_used`, `wait_seconds` and `outcome`. That is `ok` if the body is one
+    complete JSON object, `bad_body` if it is not, and `failed` if the policy's attempts brought no
+    answer. A failure is a row like any other, so it never stops the other requests.
 
     Args:
         key: The columns by which attempts are matched to requests, null being a value.
+        feeds: The requests' feeds, if known. Attempts for others are then dropped unshuffled.
     """
     accept_repeated_fields(requests.sparkSession)
     request_key = F.struct(*key).alias("request_key")
-    successes = (
+    is_answer = F.col("http_status").eqNullSafe(HTTP_OK)
+    answer = ["attempt", "response_id", "responded_at", "response_body"]
+    deciding = (
         transport.attempts(requests, policy)
-        .where((F.col("http_status") == HTTP_OK) & F.col("attempt").between(1, policy.attempts))
-        .select(request_key, "attempt", "response_id", "responded_at", "response_body")
+        .where(F.col("feed").isin(*feeds) if feeds else F.lit(True))
+        .where(F.col("attempt").between(F.when(is_answer, 1).otherwise(policy.attempts), policy.attempts))
+        .select(
+            request_key,
+            F.struct(~is_answer, "attempt", "response_id").alias("precedence"),
+            F.col("http_status").cast("long").alias("last_status"),
+            *(F.when(is_answer, F.col(name)).alias(name) for name in answer),
+        )
     )
     is_object = F.expr(json_object_sql("response_body", "struct<>")).isNotNull()
-    answers = first_per_group(successes, ["request_key"], ["attempt", "response_id"]).withColumn(
-        "outcome", F.when(is_object, OK).otherwise(BAD_BODY)
+    answers = first_per_group(deciding, ["request_key"], ["precedence"]).withColumn(
+        "outcome", F.when(is_object, OK).when(F.isnotnull("attempt"), BAD_BODY)
     )
     failed_attempts = F.coalesce(F.col("attempt") - 1, F.lit(policy.attempts))
     total_waits = F.lit(list(accumulate(policy.waits, initial=0)))
@@ -52,7 +62,7 @@ def fetch_json(
                 "wait_seconds": F.get(total_waits, failed_attempts).cast("long"),
             }
         )
-        .drop("request_key", "attempt")
+        .drop("request_key", "precedence", "attempt")
     )
 
 

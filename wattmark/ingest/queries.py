@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattmark.functions import payloads
 from wattmark.functions.dates import days_spanned, month_label, time_bucket
-from wattmark.ingest import planning
+from wattmark.ingest import addresses, planning
 from wattmark.ingest.extract import extract
 from wattmark.ingest.fetch import fetch_json
 from wattmark.ingest.transports import REQUEST_KEY, RecordedTransport
@@ -20,6 +20,7 @@ from wattmark.sources.landing import DOCUMENT_SLOT, LandingArea
 from wattmark.sources.tables import Table
 
 SECOND_DELIVERY = dt.datetime(2025, 2, 1, tzinfo=dt.UTC)
+GRID_TEMPLATE = "https://grid.example/{zone_id}/{endpoint}"
 
 
 def month_chunks(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +57,16 @@ def request_plan(spark: SparkSession, folder: str) -> DataFrame:
     return requests.select(*REQUEST_KEY, "endpoint", *parameters)
 
 
+def grid_request_addresses(
+    spark: SparkSession, folder: str, template: str = GRID_TEMPLATE
+) -> DataFrame:
+    """The addresses that a live extraction would call for the grid, and how often each."""
+    requests = planning.grid_requests(read_table(spark, folder, "extract_runs"))
+    addresses.require_own_addresses(requests, template)
+    address = addresses.request_address(template).alias("address")
+    return requests.groupBy(address, "zone_id", "feed").agg(F.count("*").alias("request_count"))
+
+
 def fetch_with_retries(spark: SparkSession, folder: str) -> DataFrame:
     """How each recorded request ended, after how many attempts and how much waiting."""
     log = read_table(spark, folder, "api_responses")
@@ -80,6 +91,7 @@ def extract_weather(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the weather for all runs; returns the cities in each landed document."""
     sites = read_table(spark, folder, "weather_sites")
     cities = F.posexplode(payloads.weather_cities(F.col("payload"))).alias("list_index", "element")
+    entries = payloads.city_entries(F.col("element"), F.col("list_index"))
     return (
         _extracted(spark, folder, planning.WEATHER_SOURCE, sites)
         .select("*", cities)
@@ -89,7 +101,7 @@ def extract_weather(spark: SparkSession, folder: str) -> DataFrame:
             F.col("list_index").cast("long"),
             F.col("element")[payloads.CITY_FIELD].alias("city"),
             "extracted_at",
-            F.size(payloads.city_entries(F.col("element"))).cast("long").alias("entry_count"),
+            F.size(entries).cast("long").alias("entry_count"),
         )
     )
 
@@ -107,15 +119,30 @@ def raw_month_replace(
     return kept.join(documents.groupBy(*DOCUMENT_SLOT).agg(version_count), DOCUMENT_SLOT)
 
 
+def failed_request_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract all runs into the landed raw documents; returns the requests without a usable answer."""
+    landing = LandingArea(spark, new_folder(spark, "raw"))
+    landing.land(read_table(spark, folder, "raw_documents"))
+    sites = read_table(spark, folder, "weather_sites")
+    return _extract_into(landing, folder, planning.ALL_SOURCES, sites).read()
+
+
 def _extracted(spark: SparkSession, folder: str, source: str, sites: DataFrame | None) -> DataFrame:
-    root = new_folder(spark, "extraction")
-    landing = LandingArea(spark, f"{root}/raw")
+    landing = LandingArea(spark, new_folder(spark, "raw"))
+    _extract_into(landing, folder, source, sites)
+    return open_envelopes(landing.read())
+
+
+def _extract_into(landing: LandingArea, folder: str, source: str, sites: DataFrame | None) -> Table:
+    """Replay all logged runs, and return the table of their failed requests."""
+    spark = landing.spark
+    failures = Table(spark, new_folder(spark, "failed-requests"))
     extract(
         runs=read_table(spark, folder, "extract_runs"),
         sites=sites,
         transport=RecordedTransport(read_table(spark, folder, "api_responses")),
         landing=landing,
-        failures=Table(spark, f"{root}/failed_requests"),
+        failures=failures,
         source=source,
     )
-    return open_envelopes(landing.documents())
+    return failures

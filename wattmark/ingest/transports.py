@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wattmark.feeds import WEATHER
+from wattmark.ingest.addresses import request_address, require_own_addresses
 from wattmark.scratch import staged
 from wattmark.sources.inputs import SCHEMAS
 
@@ -75,7 +76,7 @@ class HttpTransport:
     """Calls the services from the executors.
 
     Attributes:
-        grid_url: The address under which the grid service's endpoints lie.
+        grid_url: The template of the grid service's addresses, as `addresses` describes it.
         weather_url: The same for the weather service.
         connections: How many calls may be under way at once, to respect the services' limits.
         get: Makes one call.
@@ -90,6 +91,7 @@ class HttpTransport:
 
     def attempts(self, requests: DataFrame, policy: RetryPolicy) -> DataFrame:
         """Make the calls now and store their log, so that no later step repeats them."""
+        require_own_addresses(requests.where(F.col("feed") != WEATHER.name), self.grid_url)
         schema = StructType.fromDDL(SCHEMAS["api_responses"])
         call = partial(_call_with_retries, policy=policy, get=self.get, sleep=self.sleep)
         calls = requests.withColumn("url", self.url()).repartition(self.connections, *REQUEST_KEY)
@@ -98,16 +100,8 @@ class HttpTransport:
 
     def url(self) -> Column:
         """A request's full address."""
-        service = F.when(F.col("feed") == WEATHER.name, self.weather_url).otherwise(self.grid_url)
-        named = {
-            "latitude": "latitude",
-            "longitude": "longitude",
-            "start_date": "start_param",
-            "end_date": "end_param",
-        }
-        pairs = [F.concat(F.lit(f"{name}="), column) for name, column in named.items()]
-        query = F.concat_ws("&", *pairs, "other_params")
-        return F.concat(F.rtrim(service, F.lit("/")), F.lit("/"), "endpoint", F.lit("?"), query)
+        weather, grid = map(request_address, (self.weather_url, self.grid_url))
+        return F.when(F.col("feed") == WEATHER.name, weather).otherwise(grid)
 
 
 def _call_all(

@@ -12,9 +12,19 @@ from wattmark.scratch import staged
 
 
 def filter_period(
-    rows: DataFrame, start: dt.date | None, end: dt.date | None, date: str = "local_date"
+    rows: DataFrame,
+    start: dt.date | None,
+    end: dt.date | None,
+    date: str = "local_date",
+    month: str | None = None,
 ) -> DataFrame:
-    """Keep the rows from `start` to `end`. A bound of None is open."""
+    """Keep the rows from `start` to `end`. A bound of None is open.
+
+    If the rows are partitioned by a column `month` that holds each month's first day, name it:
+    Spark cannot tell from the dates which partitions to skip.
+    """
+    if month:
+        rows = filter_period(rows, start and start.replace(day=1), end, month)
     if start is not None:
         rows = rows.where(F.col(date) >= start)
     if end is not None:
@@ -22,6 +32,11 @@ def filter_period(
     return rows
 
 
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add `month_start`, the first day of the month of `local_date`."""
+    return rows.withColumn("month_start", time_bucket("local_date", "month"))
+
+
 def date_span(date: str = "local_date") -> list[Column]:
     """Aggregates: a group's `first_date` and `last_date`."""
     return [F.min(date).alias("first_date"), F.max(date).alias("last_date")]
@@ -64,6 +79,7 @@ def aggregate_periods(
     by: Sequence[str],
     merges: Mapping[str, Callable[[str], Column]],
     split_by: Sequence[str] = (),
+    per_period: Callable[[DataFrame, list[str]], DataFrame] = lambda totals, _: totals,
     start: str = "period_start",
     end: str = "period_end",
     date: str = "local_date",
@@ -81,6 +97,8 @@ def aggregate_periods(
         merges: For each measure of `daily`, an aggregate that can be applied again to its own
             results, such as a sum or a maximum.
         split_by: Columns of `daily` whose values are aggregated apart.
+        per_period: A further step on the totals, given the columns that tell periods apart. It too
+            is done once for periods that cover the same days.
 
     Returns:
         The columns of `periods`, `split_by` and the measures, for the periods that have days.
@@ -114,7 +132,9 @@ def aggregate_periods(
         .groupBy(*span, *split_by)
         .agg(*merged)
     )
-    return lookup(clipped, totals, span, "inner").select(*periods.columns, *split_by, *merges)
+    totals = per_period(totals, span)
+    results = [column for column in totals.columns if column not in span]
+    return lookup(clipped, totals, span, "inner").select(*periods.columns, *results)
 
 
 def _steps(first: Column, last: Column, unit: str) -> Column:

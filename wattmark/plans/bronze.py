@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wattmark.feeds import FEEDS
 from wattmark.functions.json_values import accept_repeated_fields, json_object_sql, to_instant_sql
-from wattmark.sources.landing import LandingArea
+from wattmark.sources.journal import BATCH_NUMBER
+from wattmark.sources.landing import FOLDERS, LandingArea
 from wattmark.sources.warehouse import BRONZE, Warehouse
 
 _ENVELOPE = json_object_sql("envelope", "struct<extracted_at: string, payload: variant>")
@@ -16,18 +17,19 @@ _PAYLOAD = "if(is_variant_null(opened.payload), NULL, opened.payload)"
 
 
 def open_envelopes(documents: DataFrame) -> DataFrame:
-    """Parse each document's `envelope` once, and add three columns.
+    """Parse each document's `envelope` once, and add four columns.
 
     `extracted_at` is the instant of the extraction, and `payload` a variant, null if it is missing
-    or the JSON null. `defect` is null for a readable document. It is `bad_json` if the envelope is
-    not one complete JSON object, and `bad_extracted_at` if it lacks a time with an offset.
+    or the JSON null; `names_payload` tells those two apart. `defect` is null for a readable
+    document. It is `bad_json` if the envelope is not one complete JSON object, and
+    `bad_extracted_at` if it lacks a time with an offset.
     """
     accept_repeated_fields(documents.sparkSession)
     defect = F.when(F.col("opened").isNull(), "bad_json").when(~is_readable(), "bad_extracted_at")
     return (
         documents.withColumn("opened", F.expr(_OPEN_ONCE))
         .withColumns({"extracted_at": F.expr(_EXTRACTED_AT), "payload": F.expr(_PAYLOAD)})
-        .withColumn("defect", defect)
+        .withColumns({"names_payload": F.isnotnull("opened.payload"), "defect": defect})
         .drop("opened")
     )
 
@@ -37,20 +39,21 @@ def is_readable() -> Column:
     return F.col("extracted_at").isNotNull()
 
 
-def unreadable_documents(landing: LandingArea) -> DataFrame:
-    """The landed documents that cannot be loaded, each with its defect and its file."""
-    return (
-        open_envelopes(landing.documents())
-        .where(~is_readable())
-        .select("doc_id", "run_id", "zone_id", "feed", "month_label", "defect", "source_file")
-        .distinct()
+def unreadable_documents(opened: DataFrame) -> DataFrame:
+    """Those of a landing area's opened documents that cannot be loaded, with defect and file."""
+    return opened.where(~is_readable()).select(
+        "doc_id", "run_id", "zone_id", "feed", "month_label", "defect", "source_file"
     )
 
 
 def publish_bronze(landing: LandingArea, warehouse: Warehouse) -> None:
-    """Define one view per feed in the bronze namespace, over the readable landed documents."""
+    """Define one view per feed in the bronze namespace, with each readable document once."""
     accept_repeated_fields(warehouse.spark)
-    landed = warehouse.register(BRONZE, "landed", landing)
+    deliveries, complete = landing.deliveries, landing.deliveries.numbers()
+    schema = deliveries.scan(complete[-1:]).schema
+    storage = f"json PARTITIONED BY ({', '.join([BATCH_NUMBER, *FOLDERS])})"
+    landed = warehouse.register(BRONZE, "landed", deliveries.path, schema, storage)
+    warehouse.spark.catalog.recoverPartitions(landed)
     namespace = warehouse.namespace(BRONZE)
     for feed in FEEDS:
         warehouse.spark.sql(
@@ -61,5 +64,6 @@ def publish_bronze(landing: LandingArea, warehouse: Warehouse) -> None:
             FROM (SELECT *, _metadata.file_path AS source_file FROM {landed})
             LATERAL VIEW {_OPEN_ONCE} AS opened
             WHERE feed = '{feed.name}' AND {_EXTRACTED_AT} IS NOT NULL
+              AND {BATCH_NUMBER} IN ({", ".join(map(str, complete))})
             """
         )

@@ -15,6 +15,7 @@ from wattmark.plans.gold import DAILY_MEASURES, FACT_DAILY, daily_fact, gold_tab
 from wattmark.plans.silver import SilverTable
 from wattmark.scratch import staged
 from wattmark.session import concurrently
+from wattmark.sources.tables import Table
 from wattmark.sources.warehouse import AUDIT, Warehouse
 
 TOLERANCE = 0.000001
@@ -52,18 +53,17 @@ def update_daily_fact(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
         decodes = [partial(stack.enter_context, silver.pending(documents)) for silver in tables]
         batches = concurrently(spark, decodes)
         touched = staged(union_all(batch.select(*ZONE_DAY) for batch in batches).distinct())
-        months = fact.months_of(touched)
 
-        def on_touched_days(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, ZONE_DAY, "left_semi")
+        def on_touched_days(table: Table) -> DataFrame:
+            table.recover()
+            nearby = table.read_partitions(table.partitions_of(touched))
+            return nearby.join(touched, ZONE_DAY, "left_semi")
 
         def after_load(silver: SilverTable, batch: DataFrame) -> DataFrame:
-            silver.table.recover()
-            stored = on_touched_days(silver.table.read_months(months))
-            return upsert(stored, batch, silver.feed.keys)
+            return upsert(on_touched_days(silver.table), batch, silver.feed.keys)
 
         fresh = daily_fact(Readings(*map(after_load, tables, batches)))
-        changes = staged(changed_rows(on_touched_days(fact.read_months(months)), fresh))
+        changes = staged(changed_rows(on_touched_days(fact), fresh))
         logged = changes.withColumn("changed_at", F.current_timestamp())
         warehouse.table(AUDIT, "fact_changes").append(logged)
         fact.upsert(changes.drop("change_kind"), ZONE_DAY)

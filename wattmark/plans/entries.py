@@ -18,6 +18,7 @@ READING_VERSION = ["extracted_at", "reading_id"]
 ENTRY_VERSION = ["extracted_at", "doc_id", "month_label", "position"]
 # What tells one rejected document or entry of a feed from another.
 REJECT_KEY = ["zone_id", "month_label", "doc_id", "landed_at", "position"]
+ENTRY_PLACE = ["list_index", "entry_index"]
 
 
 def current_rows(history: DataFrame, feed: Feed) -> DataFrame:
@@ -67,7 +68,8 @@ def decode(bronze: DataFrame, feed: Feed) -> DataFrame:
     """One feed's current entries, and beside them what cannot be loaded, from a single pass.
 
     A current entry has a null `reason`. Unreadable documents and entries without a date or name
-    appear once each, with a `reason` and their text as `content`. Subtotals are dropped.
+    appear once each, with a `reason`, their text as `content` and their place in the document.
+    Subtotals are dropped, whatever is wrong with them.
     """
     entry_fault = F.when(F.isnull("local_date"), "bad_date").when(
         feed.series_name().isNull(), "no_name"
@@ -75,11 +77,12 @@ def decode(bronze: DataFrame, feed: Feed) -> DataFrame:
     reason = F.coalesce("defect", F.when(F.col("position").isNotNull(), entry_fault))
     is_reject = F.col("reason").isNotNull()
     content = F.when(is_reject, F.coalesce(F.to_json("entry"), "envelope")).alias("content")
+    place = [F.when(is_reject, F.col("entry")[name]).alias(name) for name in ENTRY_PLACE]
     rows = (
         feed_entries(bronze, feed)
         .withColumn("reason", reason)
-        .where(is_reject | feed.is_loadable())
-        .select(*feed.keys, *feed.values, *ENTRY_VERSION, "landed_at", "reason", content)
+        .where(is_reject & ~feed.in_subtotal() | feed.is_loadable())
+        .select(*feed.keys, *feed.values, *ENTRY_VERSION, "landed_at", "reason", content, *place)
     )
     own_key_if_rejected = F.when(is_reject, F.struct(*REJECT_KEY))
     return latest_per_key(rows, [*feed.keys, own_key_if_rejected], ENTRY_VERSION)

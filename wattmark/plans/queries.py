@@ -4,25 +4,35 @@ Each returns what it has stored. Unless it is given locations, it works in new f
 session's shared working folder.
 """
 
+import datetime as dt
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmark.feeds import DEMAND, GENERATION, WEATHER, Feed
+from wattmark.feeds import DEMAND, FEEDS, GENERATION, WEATHER, ZONE_MONTH, Feed
+from wattmark.functions.numbers import exact_sum
 from wattmark.ingest.planning import is_backfill
 from wattmark.ingest.transports import RecordedTransport
-from wattmark.operators.joins import lookup, union_all
-from wattmark.operators.periods import date_span
-from wattmark.plans import gold, refresh
+from wattmark.operators.joins import union_all
+from wattmark.operators.periods import date_span, with_month
+from wattmark.plans import gold, load_log, refresh, release
 from wattmark.plans.bronze import is_readable, open_envelopes, publish_bronze, unreadable_documents
 from wattmark.plans.changes import update_daily_fact
-from wattmark.plans.entries import read_all_current, read_current
-from wattmark.plans.silver import SilverTable, read_silver
+from wattmark.plans.entries import ENTRY_PLACE, read_all_current, read_current
+from wattmark.plans.silver import SilverTable, read_rejects, read_silver, report_rejects
 from wattmark.scratch import new_folder, staged
+from wattmark.session import concurrently
 from wattmark.sources.exports import export_parquet, read_export, read_exports
 from wattmark.sources.inputs import read_documents, read_histories, read_history, read_table
-from wattmark.sources.landing import LandingArea
+from wattmark.sources.landing import DOCUMENT_SLOT, LandingArea
 from wattmark.sources.warehouse import AUDIT, SILVER, Warehouse
 
+LATER_DELIVERIES = tuple(
+    dt.datetime(2025, month, day, tzinfo=dt.UTC) for month, day in ((1, 15), (2, 1), (2, 8))
+)
+
 
 def daily_run(
     spark: SparkSession,
@@ -68,30 +78,79 @@ def warehouse_refresh(
     A warehouse without silver starts from the histories.
     """
     export = export or new_folder(spark, "export")
-    landing = archived_documents(spark, folder, raw)
-    refresh.refresh(landing, seeded_warehouse(spark, folder, warehouse), export)
+    steps = partial(archived_documents, root=raw), partial(seeded_warehouse, root=warehouse)
+    refresh.refresh(*concurrently(spark, [partial(step, spark, folder) for step in steps]), export)
     return read_export(spark, export, gold.FACT_DAILY)
 
 
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the documents into a warehouse built from the histories, and update gold in place.
+
+    Returns each zone and month that gold held before or holds now, with what the update did to it
+    (`kept` if nothing), and its rows and totals in the stored facts.
+    """
+    warehouse = seeded_warehouse(spark, folder)
+    release.build_gold(warehouse)
+    refresh.load_silver(archived_documents(spark, folder), warehouse)
+    changes = release.update_gold(warehouse)
+
+    def totals(fact: str, count: str, measures: Sequence[str]) -> DataFrame:
+        months = with_month(gold.gold_table(warehouse, fact).read())
+        sums = [exact_sum(name).alias(name) for name in measures]
+        return months.groupBy(ZONE_MONTH).agg(F.count("*").alias(count), *sums)
+
+    daily = ["demand_mwh", "heating_degree_days", "cooling_degree_days", "renewable_mwh"]
+    defaults = {"refresh_kind": "kept", "daily_rows": 0, "generation_rows": 0}
+    generation = totals(gold.FACT_GENERATION, "generation_rows", ["generation_mwh"])
+    return (
+        totals(gold.FACT_DAILY, "daily_rows", daily)
+        .join(generation, ZONE_MONTH, "full")
+        .join(changes, ZONE_MONTH, "full")
+        .fillna(defaults)
+        .where(f"daily_rows + generation_rows > 0 OR refresh_kind = '{release.WITHDRAWN}'")
+        .select(*ZONE_MONTH, *defaults, *daily, "generation_mwh")
+    )
+
+
+def delivery_load_log(
+    spark: SparkSession, folder: str, later_deliveries: Sequence[dt.datetime] = LATER_DELIVERIES
+) -> DataFrame:
+    """Land and load the documents in deliveries that begin at the given times; returns the log."""
+    warehouse = seeded_warehouse(spark, folder)
+    landing, documents = LandingArea(spark, new_folder(spark, "raw")), read_documents(spark, folder)
+    begun = sum(((F.col("landed_at") >= start).cast("int") for start in later_deliveries), F.lit(0))
+    for delivery in range(len(later_deliveries) + 1):
+        landing.archive(documents.where(begun == delivery))
+        load_log.load_deliveries(landing, warehouse)
+    return load_log.read_load_log(warehouse)
+
+
+def rejected_input(spark: SparkSession, folder: str, loads: int = 2) -> DataFrame:
+    """The unreadable documents and keyless entries that are set aside, once after any `loads`."""
+    warehouse, documents = Warehouse.in_scratch(spark), read_documents(spark, folder)
+    tables = [SilverTable(warehouse, feed) for feed in FEEDS]
+    for _ in range(loads):
+        concurrently(spark, [partial(silver.load, documents) for silver in tables])
+    report_rejects(warehouse)
+    return read_rejects(warehouse).select(
+        "doc_id", *DOCUMENT_SLOT, "reason", *ENTRY_PLACE, "series_name", "local_date"
+    )
+
+
 def bronze_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each readable document as read from its file, with its extraction time and payload text."""
     landing, warehouse = archived_documents(spark, folder), Warehouse.in_scratch(spark)
-    publish_bronze(landing, warehouse)
-    warehouse.table(AUDIT, "unreadable_documents").replace(unreadable_documents(landing))
-    return (
-        open_envelopes(landing.documents())
-        .where(is_readable())
-        .select(
-            "doc_id",
-            "zone_id",
-            "feed",
-            "month_label",
-            "extracted_at",
-            F.col("payload").isNotNull().alias("has_payload"),
-            F.to_json("payload").alias("payload"),
-            "source_file",
-        )
-        .dropDuplicates(["doc_id"])
+    opened = open_envelopes(landing.documents()).withColumn("payload", F.to_json("payload"))
+    steps = [partial(staged, opened.drop("envelope")), partial(publish_bronze, landing, warehouse)]
+    opened, _ = concurrently(spark, steps)
+    warehouse.table(AUDIT, "unreadable_documents").replace(unreadable_documents(opened))
+    return opened.where(is_readable()).select(
+        "doc_id",
+        *DOCUMENT_SLOT,
+        "extracted_at",
+        F.col("payload").isNotNull().alias("has_payload"),
+        "payload",
+        "source_file",
     )
 
 
@@ -138,17 +197,9 @@ def load_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     )
     bronze = open_envelopes(read_documents(spark, folder))
     documents = bronze.select("doc_id", *zone_feed, "extracted_at").distinct()
-    is_skipped = F.coalesce(F.col("extracted_at") <= F.col("watermark"), F.lit(False))
-    kinds = {
-        "new_documents": is_readable() & ~is_skipped,
-        "skipped_documents": is_skipped,
-        "unreadable_documents": ~is_readable(),
-    }
     stored = staged(stored)
-    counts = lookup(documents, stored, zone_feed).groupBy(*zone_feed).agg(
-        *(F.count_if(condition).alias(name) for name, condition in kinds.items())
-    )
-    return stored.join(counts, zone_feed, "full").fillna(0, list(kinds))
+    counts = load_log.count_documents(documents, stored, zone_feed)
+    return stored.join(counts, zone_feed, "full").fillna(0, load_log.DOCUMENT_COUNTS)
 
 
 def area_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,7 +273,7 @@ def seeded_warehouse(spark: SparkSession, folder: str, root: str | None = None)
 def archived_documents(spark: SparkSession, folder: str, root: str | None = None) -> LandingArea:
     """A landing area to which every version of the raw documents has been added."""
     landing = LandingArea(spark, root or new_folder(spark, "raw"))
-    landing.archive(read_table(spark, folder, "raw_documents"))
+    landing.archive(read_documents(spark, folder))
     return landing
 
 

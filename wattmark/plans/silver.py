@@ -1,20 +1,31 @@
 """Silver: one stored, typed row per business key, kept up to date from raw documents."""
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wattmark import files
 from wattmark.feeds import FEEDS, Feed, Readings
+from wattmark.functions.dates import time_bucket
+from wattmark.operators.joins import union_all
 from wattmark.operators.versions import since_watermark
 from wattmark.plans.bronze import open_envelopes
-from wattmark.plans.entries import ENTRY_VERSION, REJECT_KEY, decode
+from wattmark.plans.entries import ENTRY_PLACE, ENTRY_VERSION, REJECT_KEY, decode
 from wattmark.scratch import held
+from wattmark.session import concurrently
+from wattmark.sources.inputs import SCHEMAS
+from wattmark.sources.journal import Journal
 from wattmark.sources.landing import LandingArea
+from wattmark.sources.tables import schema_guard
 from wattmark.sources.warehouse import AUDIT, SILVER, Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Where a stored row came from. All three are null for a row that was seeded from a history.
 ORIGIN_COLUMNS = {"doc_id": "long", "month_label": "string", "position": "int"}
 
@@ -25,6 +36,9 @@ class SilverTable:
     A zone's watermark is the latest extraction that is stored for it. Watermarks are kept apart
     from the rows and advance only once an upsert is complete. Were they read off the rows, a load
     that had stopped between two months would skip its own remaining documents when run again.
+
+    `touched` lists the zones and months of every upsert, and `gold_bookmark` says how far gold has
+    followed that list. The bookmark is empty whenever gold has to be built anew.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
@@ -34,18 +48,31 @@ class SilverTable:
         self.rejects = warehouse.table(AUDIT, f"{feed.name}_rejects", ["reason"])
         # Its one partition lets this table be rewritten safely from its own rows.
         self._watermarks = warehouse.table(AUDIT, f"{feed.name}_watermarks", ["feed"])
-        self._loaded_files = warehouse.path(AUDIT, f"_{feed.name}_loaded_files.txt")
+        progress = warehouse.path(AUDIT, f"_progress/{feed.name}")
+        self.touched = Journal(self.spark, f"{progress}/touched")
+        self.delivery_bookmark = f"{progress}/deliveries_loaded"
+        self.gold_bookmark = f"{progress}/touched_in_gold"
 
     def is_started(self) -> bool:
         """Whether a seeding or a load has ever been completed."""
         return self.table.exists() and self._watermarks.exists()
 
+    def check_columns(self) -> None:
+        """Raise `SchemaChangeError` if the stored table has other columns than a load would bring."""
+        if self.table.exists():
+            history = StructType.fromDDL(SCHEMAS[f"{self.feed.name}_history"])
+            origin = StructType.fromDDL(", ".join(map(" ".join, ORIGIN_COLUMNS.items())))
+            loaded = StructType([*(history[name] for name in self.feed.columns), *origin])
+            schema_guard(self.table.schema(), loaded)
+
     def read(self) -> DataFrame:
         """The stored readings."""
         return self.table.read().select(*self.feed.columns)
 
     def watermarks(self) -> DataFrame:
         """The `watermark` of each zone that has stored rows."""
+        if not self._watermarks.exists():
+            return self.spark.createDataFrame([], "zone_id long, watermark timestamp").limit(0)
         self._watermarks.recover()
         return self._watermarks.read().select("zone_id", "watermark")
 
@@ -67,35 +94,46 @@ class SilverTable:
     def load_landed(self, landing: LandingArea, rebuild: bool = False) -> None:
         """Load or rebuild from a landing area.
 
-        Watermarks never go back, so a file that an earlier load has read holds nothing new, and a
-        load doesn't open it again. A day's work thus follows that day's files, not the archive.
+        Watermarks never go back, so a delivery that an earlier load has read holds nothing new, and
+        a load doesn't open it again. A day's work thus follows that day's documents.
         """
-        present = landing.files_of(self.feed.name)
-        loaded = set(files.read_text(self.spark, self._loaded_files).splitlines())
+        deliveries = landing.deliveries
         if rebuild or not self.table.exists():
-            self.rebuild(landing.documents())
-        elif not loaded:
-            self.load(landing.documents())
-        elif new_files := [path for path in present if path not in loaded]:
-            self.load(landing.documents(new_files))
-        files.write_text(self.spark, self._loaded_files, "\n".join(present))
+            numbers = deliveries.numbers()
+            self.rebuild(landing.documents(numbers))
+        elif numbers := deliveries.unread(self.delivery_bookmark):
+            self.load(landing.documents(numbers))
+        if numbers:
+            deliveries.mark_read(self.delivery_bookmark, numbers[-1])
 
     def pending(self, documents: DataFrame) -> AbstractContextManager[DataFrame]:
-        """The batch that `load` would upsert, held for a block. Rejects are set aside."""
+        """The batch that `load` would upsert, held for a block. Rejects are set aside.
+
+        The documents may have been opened already.
+        """
+        self.check_columns()
         bronze = self._opened(documents)
         if self._watermarks.exists():
             bronze = since_watermark(bronze, self.watermarks(), ["zone_id"], "extracted_at")
         return self._decoded(bronze)
 
-    def commit(self, batch: DataFrame) -> None:
-        """Upsert a pending batch, and then advance the watermarks past it."""
-        self.table.upsert(batch, self.feed.keys)
+    def commit(self, batch: DataFrame, version: Sequence[str] = ()) -> None:
+        """Upsert a pending batch and note what it touched, and then advance the watermarks."""
+        month_start = time_bucket("local_date", "month").alias("month_start")
+        concurrently(
+            self.spark,
+            [
+                partial(self.table.upsert, batch, self.feed.keys, version),
+                partial(self.touched.add, batch.select("zone_id", month_start).distinct()),
+            ],
+        )
         self._advance_watermarks(batch)
 
     def changes(self, batch: DataFrame) -> DataFrame:
         """A pending batch's keys, with `change_kind` `inserted` or `replaced`."""
         keys = list(self.feed.keys)
-        stored = self.table.read_months(self.table.months_of(batch))
+        self.table.create_if_missing(batch)
+        stored = self.table.read_partitions(self.table.partitions_of(batch))
         replaced = stored.join(batch, keys, "left_semi").select(*keys, F.lit(True).alias("known"))
         change_kind = F.when(F.col("known"), "replaced").otherwise("inserted")
         return batch.join(replaced, keys, "left").select(*keys, change_kind.alias("change_kind"))
@@ -105,24 +143,29 @@ class SilverTable:
 
         The outcome is the same for any order, grouping or repetition of the documents.
         """
+        self.check_columns()
         with self._decoded(self._opened(documents)) as batch:
-            self.table.upsert(batch, self.feed.keys, ENTRY_VERSION)
-            self._advance_watermarks(batch)
+            self.commit(batch, ENTRY_VERSION)
 
     def _opened(self, documents: DataFrame) -> DataFrame:
-        return open_envelopes(documents.where(F.col("feed") == self.feed.name))
+        own = documents.where(F.col("feed") == self.feed.name)
+        return own if "defect" in own.columns else open_envelopes(own)
 
     @contextmanager
     def _decoded(self, bronze: DataFrame) -> Iterator[DataFrame]:
         """Decode once, store what cannot be loaded, and give the current entries of the rest."""
         with held(decode(bronze, self.feed)) as rows:
-            rejected = rows.dropna(subset=["reason"]).select(*REJECT_KEY, "reason", "content")
+            name = F.when(F.isnotnull("position"), self.feed.series_name()).alias("series_name")
+            rejected = rows.dropna(subset=["reason"]).select(
+                *REJECT_KEY, "reason", *ENTRY_PLACE, name, "local_date", "content"
+            )
             self.rejects.append_new(rejected, REJECT_KEY)
             yield rows.where(F.isnull("reason")).select(*self.feed.columns, *ORIGIN_COLUMNS)
 
     def _replace(self, rows: DataFrame) -> None:
         # Progress is forgotten first: after a stop in between, documents are read again, not lost.
-        files.write_text(self.spark, self._loaded_files, "")
+        for bookmark in (self.delivery_bookmark, self.gold_bookmark):
+            files.write_text(self.spark, bookmark, "")
         if self._watermarks.exists():
             self._watermarks.replace(self._latest(rows.where(F.lit(False))))
         self.table.replace(rows)
@@ -142,3 +185,20 @@ class SilverTable:
 def read_silver(warehouse: Warehouse) -> Readings:
     """The stored silver tables of all feeds."""
     return Readings(*(SilverTable(warehouse, feed).read() for feed in FEEDS))
+
+
+def read_rejects(warehouse: Warehouse) -> DataFrame:
+    """The documents and entries that loads have set aside, once each, with `feed` and `reason`."""
+    return union_all(
+        SilverTable(warehouse, feed).rejects.read().withColumn("feed", F.lit(feed.name))
+        for feed in FEEDS
+    )
+
+
+def report_rejects(warehouse: Warehouse) -> tuple[int, int]:
+    """Warn if any input has been set aside, and return the numbers of documents and of entries."""
+    counts = read_rejects(warehouse).agg(F.count_if(F.isnull("position")), F.count("position"))
+    documents, entries = counts.first()
+    if documents or entries:
+        logger.warning("%d documents and %d entries have been set aside", documents, entries)
+    return documents, entries

@@ -11,12 +11,16 @@ WITH listed AS (
     FROM listed
 ), grid_series AS MATERIALIZED (
     SELECT * EXCLUDE (body),
-           if(feed = 'demand', '', json_extract_string(body, '$.attributes.title')) AS series_name,
+           CASE WHEN feed = 'demand' THEN ''
+                WHEN json_type(body, '$.attributes.title') NOT IN ('OBJECT', 'ARRAY')
+                THEN json_extract_string(body, '$.attributes.title') END AS series_name,
            json_extract_string(body, '$.attributes.type') AS series_class,
            json_extract(body, '$.attributes.values[*]') AS points
     FROM series WHERE feed = 'generation' OR (feed = 'demand' AND series_index = 1)
 ), cities AS MATERIALIZED (
-    SELECT * EXCLUDE (body), json_extract_string(body, '$.ciudad') AS series_name,
+    SELECT * EXCLUDE (body),
+           CASE WHEN json_type(body, '$.ciudad') NOT IN ('OBJECT', 'ARRAY')
+                THEN json_extract_string(body, '$.ciudad') END AS series_name,
            json_extract_string(body, '$.daily.time[*]') AS times,
            json_extract(body, '$.daily.temperature_2m_max[*]') AS highs,
            json_extract(body, '$.daily.temperature_2m_min[*]') AS lows,

@@ -1,14 +1,11 @@
 """Audits of raw documents: what cannot be loaded, and how the services' payloads change."""
 
-import json
-from collections import Counter
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattmark.functions.dates import local_date
 from wattmark.functions.json_values import is_present, json_measure
+from wattmark.operators.joins import lookup
 from wattmark.plans.bronze import is_readable, open_envelopes
 from wattmark.plans.entries import entry_list
 
@@ -45,16 +42,22 @@ def offending_documents(documents: DataFrame) -> DataFrame:
 def field_inventory(documents: DataFrame) -> DataFrame:
     """Which paths and JSON types occur in each feed's payloads, how often, and from when to when.
 
-    Paths nest to any depth, which no built-in function can walk, so a small Python helper tallies
-    each document. Only those tallies are shuffled.
+    Each row is parsed and walked where it is read, and only its tallies are shuffled. Those of a
+    repeated document are then divided by its number of copies.
     """
-    tally_type = "array<struct<field_path: string, json_type: string, value_count: long>>"
-    tally = F.arrow_udf(_tally_scalars, tally_type)
-    return (
+    payload = F.coalesce("payload", F.parse_json(F.lit("null")))
+    most_levels = F.regexp_count("envelope", F.lit(r"[\[{]"))
+    tallies = (
         open_envelopes(documents)
-        .where(is_readable())
-        .select("doc_id", "feed", "extracted_at", F.inline(tally("envelope")))
-        .distinct()
+        .where(is_readable() & F.col("names_payload"))
+        .select("doc_id", "feed", "extracted_at", F.inline(_scalars(payload, most_levels)))
+        .groupBy("doc_id", "feed", "extracted_at", "field_path", "json_type")
+        .count()
+    )
+    copies = documents.groupBy("doc_id").agg(F.count("*").alias("copies"))
+    return (
+        lookup(tallies, copies, ["doc_id"], "inner")
+        .withColumn("value_count", F.expr("count DIV copies"))
         .groupBy("feed", "field_path", "json_type")
         .agg(
             F.sum("value_count").alias("value_count"),
@@ -65,27 +68,39 @@ def field_inventory(documents: DataFrame) -> DataFrame:
     )
 
 
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
-_TALLY = pa.struct({"field_path": pa.string(), "json_type": pa.string(), "value_count": pa.int64()})
+def _scalars(payload: Column, most_levels: Column) -> Column:
+    """The `field_path` and `json_type` of every scalar in a variant, unfolded level by level."""
 
+    def node(path: Column, value: Column) -> Column:
+        return F.struct(
+            path.alias("path"),
+            value.alias("value"),
+            value.try_cast("map<string, variant>").alias("fields"),
+            value.try_cast("array<variant>").alias("items"),
+        )
 
-def _tally_scalars(envelopes: pa.Array) -> pa.Array:
-    return pa.array([_scalars(envelope.as_py()) for envelope in envelopes], pa.list_(_TALLY))
-
+    def is_scalar(parent: Column) -> Column:
+        return parent["fields"].isNull() & parent["items"].isNull()
 
-def _scalars(envelope: str) -> list[tuple[str, str, int]]:
-    content = json.loads(envelope, parse_int=float)
-    to_visit = [("$", content["payload"])] if "payload" in content else []
-    seen = Counter()
-    while to_visit:
-        path, value = to_visit.pop()
-        if isinstance(value, dict):
-            to_visit += [(f"{path}.{name}", field) for name, field in value.items()]
-        elif isinstance(value, list):
-            to_visit += [(f"{path}[]", element) for element in value]
-        else:
-            seen[path, type(value)] += 1
-    return [
-        (path.encode(errors="replace").decode(), _JSON_TYPES[kind], count)
-        for (path, kind), count in seen.items()
-    ]
+    def children(parent: Column) -> Column:
+        fields = F.transform(
+            F.map_entries(parent["fields"]),
+            lambda field: node(F.concat_ws(".", parent["path"], field["key"]), field["value"]),
+        )
+        items = F.transform(parent["items"], lambda item: node(F.concat(parent["path"], F.lit("[]")), item))
+        return F.coalesce(fields, items, F.array())
+
+    def described(scalar: Column) -> Column:
+        kinds = F.str_to_map(F.lit("STRING:string,BOOLEAN:boolean,VOID:null"))
+        kind = F.coalesce(kinds[F.schema_of_variant(scalar["value"])], F.lit("number"))
+        return F.struct(scalar["path"].alias("field_path"), kind.alias("json_type"))
+
+    def descend(walk: Column, _: Column) -> Column:
+        found = F.concat(walk["found"], F.transform(F.filter(walk["level"], is_scalar), described))
+        level = F.flatten(F.transform(walk["level"], children))
+        deeper = F.struct(found.alias("found"), level.alias("level"))
+        return F.when(F.size(walk["level"]) > 0, deeper).otherwise(walk)
+
+    nothing = F.array().cast("array<struct<field_path: string, json_type: string>>")
+    start = F.struct(nothing.alias("found"), F.array(node(F.lit("$"), payload)).alias("level"))
+    return F.aggregate(F.sequence(F.lit(0), most_levels), start, descend)["found"]

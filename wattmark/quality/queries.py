@@ -11,10 +11,10 @@ from wattmark.ingest.planning import months_to_backfill
 from wattmark.operators.joins import union_all
 from wattmark.operators.versions import latest_per_key
 from wattmark.plans.entries import READING_VERSION, current_rows, read_all_current, read_current
-from wattmark.plans.gold import star_schema
-from wattmark.quality import documents, readings, series
+from wattmark.plans.gold import DIM_CALENDAR, DIM_TECHNOLOGY, star_schema
+from wattmark.quality import documents, readings, rules, series
 from wattmark.quality.gate import release_gate
-from wattmark.quality.rules import GOLD_RULES, SILVER_RULES, run_rules
+from wattmark.quality.rules import GOLD_RULES, SILVER_RULES, run_rules, tally_rules
 from wattmark.scratch import staged
 from wattmark.session import concurrently
 from wattmark.sources.inputs import read_documents, read_histories, read_history, read_table
@@ -28,6 +28,20 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
     Undated readings are let into silver here, so that the tests can report them.
     """
+    report = Warehouse.in_scratch(spark).table(AUDIT, "quality_report")
+    tallies = tally_rules(tested_tables(spark, folder), SILVER_RULES + GOLD_RULES)
+    for rule in run_rules(tallies, SILVER_RULES + GOLD_RULES, report):
+        logger.warning("The data test %s.%s failed", rule.model_name, rule.name)
+    return report.read()
+
+
+def data_test_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows, keys and values behind the failures that `quality_report` counts."""
+    return rules.list_violations(tested_tables(spark, folder), SILVER_RULES + GOLD_RULES)
+
+
+def tested_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Silver, with its undated readings, and the gold that it gives. Shared tables are staged."""
 
     def with_undated(history: DataFrame, feed: Feed) -> DataFrame:
         latest = latest_per_key(history.where(feed.in_real_series()), feed.keys, READING_VERSION)
@@ -35,16 +49,14 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
     latest = read_histories(spark, folder).map(with_undated)
     silver = Readings(*concurrently(spark, [partial(staged, rows) for rows in latest]))
-    report = Warehouse.in_scratch(spark).table(AUDIT, "quality_report")
-    tables = silver._asdict() | star_schema(silver)
-    for rule in run_rules(tables, SILVER_RULES + GOLD_RULES, report):
-        logger.warning("The data test %s.%s failed", rule.model_name, rule.name)
-    return report.read()
+    gold, dimensions = star_schema(silver), (DIM_CALENDAR, DIM_TECHNOLOGY)
+    gold |= zip(dimensions, concurrently(spark, [partial(staged, gold[name]) for name in dimensions]))
+    return silver._asdict() | gold
 
 
 def zone_release_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's errors and warnings, and whether its data may be published."""
-    return release_gate(read_all_current(spark, folder))
+    return release_gate(tally_rules(read_all_current(spark, folder)._asdict(), SILVER_RULES))
 
 
 def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:

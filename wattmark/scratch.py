@@ -17,6 +17,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _fallback_lock = threading.Lock()
+# For each `workspace` block that is open, the folders that have been named within it.
+_workspaces: list[list[str]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,7 +42,30 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if _workspaces:
+        _workspaces[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """At the end of a block, remove the working folders that this process made within it.
+
+    The catalog also forgets the namespaces that lay in them. Write out any result inside the block.
+    """
+    own_folders: list[str] = []
+    _workspaces.append(own_folders)
+    try:
+        yield
+    finally:
+        _workspaces.pop()
+        names = {folder.rpartition("/")[2] for folder in own_folders}
+        for namespace in spark.catalog.listDatabases("wattmark_*"):
+            if names.intersection(namespace.locationUri.split("/")):
+                spark.sql(f"DROP DATABASE `{namespace.name}` CASCADE")
+        for folder in own_folders:
+            _remove_own(spark, folder)
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -55,8 +80,7 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield _written(rows, own_folder)
     finally:
-        file_system, location = files.resolve(rows.sparkSession, own_folder)
-        file_system.delete(location, True)
+        _remove_own(rows.sparkSession, own_folder)
 
 
 @contextmanager
@@ -76,3 +100,9 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _remove_own(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that `new_folder` named in this process."""
+    file_system, location = files.resolve(spark, own_folder)
+    file_system.delete(location, True)

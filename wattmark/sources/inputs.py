@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattmark import files
 from wattmark.feeds import FEEDS, Feed, Readings
 from wattmark.session import tune
 
-ROW_GROUP_BYTES = 16 * 2**20
-
 SCHEMAS = {
     "zones": "zone_id long, zone_name string, market string",
     "weather_sites": "site_id long, zone_id long, city string, latitude double, longitude double",
@@ -57,12 +54,5 @@ def read_histories(spark: SparkSession, folder: str) -> Readings:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every version of the monthly raw documents, as it was delivered.
-
-    Decoding a document costs far more than moving it, so a table that is too small to give each
-    core a row group is spread over all cores first. A large one is not shuffled.
-    """
-    documents = read_table(spark, folder, "raw_documents")
-    cores = spark.sparkContext.defaultParallelism
-    is_small = files.size(spark, table_path(folder, "raw_documents")) < cores * ROW_GROUP_BYTES
-    return documents.repartition(cores) if is_small else documents
+    """Every version of the monthly raw documents, as it was delivered."""
+    return read_table(spark, folder, "raw_documents")

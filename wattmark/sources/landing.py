@@ -1,20 +1,24 @@
 """The raw landing area, where documents lie as JSON text until they are loaded.
 
 A document is one zone's envelope `{"extracted_at", "source", "payload"}` for one feed and month.
-A file for each would mean billions of tiny files, so documents are bundled as JSON lines in
-`<root>/feed=<feed>/month_label=<YYYY-MM>/`. Each line holds the document's identity and its
-envelope as text, unchanged even if it is broken.
+A file for each would mean billions of tiny files, so documents are bundled as JSON lines, in folders
+by feed and month. Each line holds the document's identity and its envelope as text, unchanged even
+if it is broken. The area has three parts:
+
+    deliveries  every document once, in the delivery that brought it; loads and streams read these
+    manifests   the identities in each delivery, by which a repeated document is recognised
+    current     the last document to land for each zone, feed and month, split by zone bucket
 """
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmark import files
+from wattmark.operators.joins import without_keys
 from wattmark.operators.versions import latest_per_key
-from wattmark.sources.tables import Table
+from wattmark.sources.journal import BATCH_NUMBER, Journal
+from wattmark.sources.tables import ZONE_BUCKET, Table
 
 # A delivered document has a doc_id, and one that was extracted here has the run_id of its run.
 DOCUMENT_COLUMNS = {
@@ -28,53 +32,78 @@ DOCUMENT_COLUMNS = {
 }
 DOCUMENT_SLOT = ["zone_id", "feed", "month_label"]
 ARRIVAL = ["landed_at", "doc_id", "run_id"]
+IDENTITY = [*DOCUMENT_SLOT, *ARRIVAL]
+FOLDERS = ["feed", "month_label"]
 
 
-class LandingArea(Table):
-    """Raw documents in folders by feed and month."""
-
+class _JsonTable(Table):
     file_format = "json"
     write_options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, ["feed", "month_label"])
 
-    def archive(self, documents: DataFrame) -> None:
-        """Add the documents that are not stored yet, keeping every version of a month."""
-        self.append_new(_as_landed(documents), [*DOCUMENT_SLOT, *ARRIVAL])
+class _Delivery(_JsonTable):
+    """Its rows come from the shuffle that dropped their repeats, and need no second one."""
 
-    def land(self, documents: DataFrame) -> None:
-        """Keep one document per zone, feed and month: the last to land, readable or not.
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, FOLDERS)
 
-        Only the folders that the delivery has documents for are rewritten.
-        """
-        delivery = _as_landed(documents)
-        self._create_if_missing(delivery)
-        self.recover()
-        folder = F.concat_ws("/", *self.partition_by)
-        touched = [name for (name,) in delivery.select(folder).distinct().collect()]
-        candidates = self.read().where(folder.isin(*touched)).unionByName(delivery)
-        self.replace_partitions(latest_per_key(candidates, DOCUMENT_SLOT, ARRIVAL))
-
-    def files_of(self, feed: str) -> list[str]:
-        """The paths of a feed's files. A rewritten file always gets a new name."""
-        folder = f"{self.path}/feed={feed}"
-        if not files.exists(self.spark, folder):
-            return []
-        return sorted(unquote(uri) for uri in self._scan(self.path, [folder]).inputFiles())
-
-    def documents(self, paths: Sequence[str] | None = None) -> DataFrame:
-        """The documents in all files, or in those given, each with its `source_file`."""
-        return self._scan(self.path, paths).withColumn("source_file", F.col("_metadata.file_path"))
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows
 
-    def stream(self, files_per_batch: int = 1000) -> DataFrame:
-        """The documents as a stream, in which those of a rewritten folder arrive once more.
 
-        A file that is replaced before its turn is skipped, because its successor follows.
+class LandingArea:
+    """Raw documents under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.path = root
+        self.deliveries = Journal(spark, f"{root}/deliveries", _Delivery)
+        self.current = _JsonTable(spark, f"{root}/current", [*FOLDERS, ZONE_BUCKET])
+        self._manifests = Table(spark, f"{root}/manifests", ["month_label"])
+
+    def archive(self, documents: DataFrame) -> int:
+        """Add a delivery of the documents that no earlier one holds, and return its number."""
+        new = _as_landed(documents)
+        if self.deliveries.numbers():
+            new = without_keys(new, self._delivered_beside(new), IDENTITY)
+        return self.deliveries.add(new.dropDuplicates(IDENTITY))
+
+    def land(self, documents: DataFrame) -> int:
+        """Archive a delivery, and let each document replace its month's current one if it is later.
+
+        Whether it is readable doesn't matter. Only the buckets of its months are rewritten.
         """
-        reader = self.spark.readStream.schema(self.stored_schema())
-        options = {"maxFilesPerTrigger": files_per_batch, "ignoreMissingFiles": True}
-        return reader.load(self.path, self.file_format, **options)
+        number, bookmark = self.archive(documents), f"{self.path}/_current_until"
+        arrived = self.deliveries.scan(self.deliveries.unread(bookmark)).drop(BATCH_NUMBER)
+        if self.current.exists():
+            self.current.recover()
+            rivals = self.current.read_partitions(self.current.partitions_of(arrived))
+            arrived = arrived.unionByName(rivals)
+        self.current.replace_partitions(latest_per_key(arrived, DOCUMENT_SLOT, ARRIVAL))
+        self.deliveries.mark_read(bookmark, number)
+        return number
+
+    def read(self) -> DataFrame:
+        """The current document of each zone, feed and month."""
+        return self.current.read()
+
+    def documents(self, deliveries: Sequence[int] | None = None) -> DataFrame:
+        """The documents of all deliveries, or of those given, each with its `source_file`."""
+        delivered = self.deliveries.scan(deliveries)
+        return delivered.withColumn("source_file", F.col("_metadata.file_path"))
+
+    def stream(self, files_per_batch: int = 1000) -> DataFrame:
+        """The delivered documents as a stream. No file changes under it, so it misses none."""
+        reader = self.spark.readStream.schema(self.deliveries.scan().schema)
+        return reader.option("maxFilesPerTrigger", files_per_batch).json(self.deliveries.path)
+
+    def _delivered_beside(self, documents: DataFrame) -> DataFrame:
+        """The identities that were delivered for the same months, by manifests made up to date."""
+        bookmark = f"{self.path}/_manifests_until"
+        if numbers := self.deliveries.unread(bookmark):
+            self._manifests.append(self.deliveries.scan(numbers).select(IDENTITY))
+            self.deliveries.mark_read(bookmark, numbers[-1])
+        return self._manifests.read_partitions(self._manifests.partitions_of(documents))
 
 
 def read_envelope_files(spark: SparkSession, folder: str, zone_id: int, feed: str) -> DataFrame:

@@ -2,22 +2,31 @@
 
 A table has one writer at a time. Every write but a plain `append` can be repeated after a failure
 with the same result.
+
+Large tables are partitioned by month and by zone bucket, so that a batch reads and rewrites only the
+partitions that it touches. The number of buckets is fixed when a table is created, from the session
+setting `spark.wattmark.zoneBuckets`, and is stored with the table.
 """
 
 import datetime as dt
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattmark import files
 from wattmark.functions.dates import time_bucket
 from wattmark.operators.joins import without_keys
+from wattmark.operators.periods import filter_period
 from wattmark.operators.versions import upsert
+from wattmark.session import concurrently
 
-MONTH_PARTITION = "partition_month"
+# Columns that only organise storage. Readers never see them.
+MONTH_PARTITION, ZONE_BUCKET = LAYOUT_COLUMNS = ("partition_month", "zone_bucket")
+ZONE_BUCKETS_SETTING, DEFAULT_ZONE_BUCKETS = "spark.wattmark.zoneBuckets", 4
 
 
 class SchemaChangeError(ValueError):
@@ -72,9 +81,40 @@ class Table:
             raise FileNotFoundError(f"There is no complete table at {self.path}")
         return StructType.fromJson(json.loads(text))
 
+    def schema(self) -> StructType:
+        """The columns that readers see."""
+        return StructType([f for f in self.stored_schema() if f.name not in LAYOUT_COLUMNS])
+
+    def zone_buckets(self) -> int:
+        """The table's number of zone buckets, or the session's if it has none yet."""
+        if self.exists() and ZONE_BUCKET in (stored := self.stored_schema()).names:
+            return stored[ZONE_BUCKET].metadata["buckets"]
+        return int(self.spark.conf.get(ZONE_BUCKETS_SETTING, str(DEFAULT_ZONE_BUCKETS)))
+
     def read(self) -> DataFrame:
         """The rows that are stored now."""
-        return self._scan(self.path).drop(MONTH_PARTITION)
+        return self.scan().drop(*LAYOUT_COLUMNS)
+
+    def scan(self, paths: Sequence[str] = (), root: str | None = None) -> DataFrame:
+        """The rows of the table or of some folders under `root`, with all partition columns."""
+        reader = self.spark.read.format(self.file_format).schema(self.stored_schema())
+        return reader.option("basePath", root or self.path).load(list(paths) or self.path)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions that `rows` belong in. The calendar and the buckets bound their number."""
+        names = self._with_layout(rows).select(self._partition_name()).distinct()
+        return sorted(name for (name,) in names.collect())
+
+    def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        """The stored rows of some partitions. No other is read."""
+        stored = self.scan(self._folders_holding(partitions))
+        return stored.where(self._partition_name().isin(*partitions)).drop(*LAYOUT_COLUMNS)
+
+    def read_zones(self, zones: DataFrame) -> DataFrame:
+        """The stored rows of some zones. No bucket but theirs is read."""
+        buckets = [bucket for (bucket,) in zones.select(self._zone_bucket()).distinct().collect()]
+        stored = self.scan().where(F.col(ZONE_BUCKET).isin(*buckets)).drop(*LAYOUT_COLUMNS)
+        return stored.join(zones, "zone_id", "left_semi")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, its whole content."""
@@ -84,7 +124,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it is missing."""
-        self._create_if_missing(rows)
+        self.create_if_missing(rows)
         self._writer(self._checked(rows)).save(mode="append")
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -98,10 +138,26 @@ class Table:
 
         The rows may be read from this very table, provided that `recover` ran before the read.
         """
-        self._create_if_missing(rows)
+        self.create_if_missing(rows)
         self.recover()
         self._overwrite_partitions(rows)
 
+    def upsert(self, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()) -> None:
+        """Merge a batch into the table by key, from which a row's partition must follow.
+
+        Without `version`, the batch has one row per key, which always replaces the stored row.
+        With it, the highest version of a key wins, whether it is stored or new. The batch is read
+        more than once, so stage a costly one.
+
+        Raises:
+            SchemaChangeError: Before anything is written, if the batch has other columns.
+        """
+        self.create_if_missing(batch)
+        schema_guard(self.schema(), batch.schema)
+        self.recover()
+        if touched := self.partitions_of(batch):
+            self.replace_partitions(upsert(self.read_partitions(touched), batch, keys, version))
+
     def recover(self) -> None:
         """Finish a `replace_partitions` whose application died while it committed.
 
@@ -116,9 +172,14 @@ class Table:
             left_over = files.children(self.spark, staging)
             partitions = [f"{staging}/{child}" for child in left_over if "=" in child]
             if partitions and "_SUCCESS" in left_over and "_RECOVERED" not in left_over:
-                self._overwrite_partitions(self._scan(staging, partitions))
+                self._overwrite_partitions(self.scan(partitions, staging))
                 files.write_text(self.spark, f"{staging}/_RECOVERED", "")
 
+    def create_if_missing(self, like: DataFrame) -> None:
+        """Start an empty table with the columns of `like`."""
+        if not self.exists():
+            files.write_text(self.spark, self._schema_path, self._with_layout(like).schema.json())
+
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         self._writer(self._checked(rows)).save(mode="overwrite", partitionOverwriteMode="dynamic")
 
@@ -127,38 +188,52 @@ class Table:
         schema_guard(self.stored_schema(), rows.schema)
         return rows
 
-    def _create_if_missing(self, like: DataFrame) -> None:
-        if not self.exists():
-            files.write_text(self.spark, self._schema_path, self._laid_out(like).schema.json())
-
     def _near(self, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with `rows`."""
         return self.read()
 
+    def _folders_holding(self, partitions: Sequence[str]) -> list[str]:
+        """The folders to list in search of some partitions; none for the whole table."""
+        return []
+
+    def _partition_name(self) -> Column:
+        parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by)
+        return F.concat_ws("/", *parts)
+
+    def _zone_bucket(self) -> Column:
+        buckets = self.zone_buckets()
+        bucket = F.pmod(F.xxhash64(F.col("zone_id").cast("long")), F.lit(buckets)).cast("int")
+        return bucket.alias(ZONE_BUCKET, metadata={"buckets": buckets})
+
+    def _with_layout(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", self._zone_bucket()) if ZONE_BUCKET in self.partition_by else rows
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
+        rows = self._with_layout(rows)
         # Rebalancing gives a small partition one file and splits a large one among many tasks.
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
-    def _scan(self, root: str, paths: Sequence[str] | None = None) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(self.stored_schema())
-        return reader.option("basePath", root).load(list(paths or [root]))
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.file_format).partitionBy(*self.partition_by)
         return writer.options(path=self.path, **self.write_options)
 
 
 class MonthlyTable(Table):
-    """A table partitioned by the month of a date column, so a batch rewrites only its own months.
+    """A table partitioned by the month of a date column and, if `by_zone`, by zone bucket.
 
     The date must be part of the table's key, or follow from it. Each file is sorted by `sort_by`,
     which lets a filter on the first of those columns skip most of it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, date: str = "local_date", sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        date: str = "local_date",
+        sort_by: Sequence[str] = (),
+        by_zone: bool = False,
     ):
-        super().__init__(spark, path, [MONTH_PARTITION])
+        super().__init__(spark, path, LAYOUT_COLUMNS if by_zone else [MONTH_PARTITION])
         self.date = date
         self.sort_by = sort_by
 
@@ -170,37 +245,41 @@ class MonthlyTable(Table):
     def read_months(self, months: Sequence[dt.date]) -> DataFrame:
         """The stored rows of some months. No other partition is read."""
         is_wanted = F.col(MONTH_PARTITION).isin([month.isoformat() for month in months])
-        return self._scan(self.path).where(is_wanted).drop(MONTH_PARTITION)
+        return self.scan().where(is_wanted).drop(*LAYOUT_COLUMNS)
 
     def read_since(self, start: dt.date) -> DataFrame:
         """The stored rows from a date on. No earlier partition is read."""
-        stored = self._scan(self.path).where(F.col(MONTH_PARTITION) >= start.replace(day=1))
-        return stored.where(F.col(self.date) >= start).drop(MONTH_PARTITION)
-
-    def upsert(
-        self, batch: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
-    ) -> list[dt.date]:
-        """Merge a batch into the table by key, and return the months that were rewritten.
+        return filter_period(self.scan(), start, None, self.date, MONTH_PARTITION).drop(*LAYOUT_COLUMNS)
 
-        Without `version`, the batch has one row per key, which always replaces the stored row.
-        With it, the highest version of a key wins, whether it is stored or new. The batch is read
-        more than once, so stage a costly one.
-
-        Raises:
-            SchemaChangeError: Before anything is written, if the batch has other columns.
-        """
-        self._create_if_missing(batch)
-        columns = [field for field in self.stored_schema() if field.name != MONTH_PARTITION]
-        schema_guard(StructType(columns), batch.schema)
+    def replace_zone_months(self, zone_months: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` the whole content of some (zone_id, month_start), which may end up empty."""
         self.recover()
-        months = self.months_of(batch)
-        if months:
-            self.replace_partitions(upsert(self.read_months(months), batch, keys, version))
-        return months
+        scope = zone_months.select("zone_id", "month_start")
+        touched = self.partitions_of(scope.withColumnRenamed("month_start", self.date))
+        if not touched:
+            return
+        stored = self.read_partitions(touched)
+        others = stored.withColumn("month_start", time_bucket(self.date, "month"))
+        others = others.join(scope, scope.columns, "left_anti").select(stored.columns)
+        content = others.unionByName(rows)
+        emptied = set(touched) - set(self.partitions_of(content))
+        self.replace_partitions(content)
+        # A dynamic overwrite leaves alone the partitions for which it has no rows.
+        nothing = self.spark.createDataFrame([], self.schema()).limit(0)
+        concurrently(
+            self.spark,
+            [partial(nothing.write.parquet, f"{self.path}/{name}", "overwrite") for name in emptied],
+        )
 
     def _near(self, rows: DataFrame) -> DataFrame:
-        return self.read_months(self.months_of(rows))
+        return self.read_partitions(self.partitions_of(rows))
+
+    def _folders_holding(self, partitions: Sequence[str]) -> list[str]:
+        months = {name.partition("/")[0] for name in partitions}
+        return [f"{self.path}/{name}" for name in files.children(self.spark, self.path) if name in months]
+
+    def _with_layout(self, rows: DataFrame) -> DataFrame:
+        return super()._with_layout(rows.withColumn(MONTH_PARTITION, time_bucket(self.date, "month")))
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = super()._laid_out(rows.withColumn(MONTH_PARTITION, time_bucket(self.date, "month")))
-        return rows.sortWithinPartitions(MONTH_PARTITION, *self.sort_by)
+        return super()._laid_out(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -12,13 +12,15 @@ shared metastore. The catalog only makes the tables available to SQL.
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wattmark import files
 from wattmark.scratch import new_folder
-from wattmark.sources.tables import MONTH_PARTITION, MonthlyTable, Table
+from wattmark.sources.tables import MonthlyTable, Table
 
 BRONZE, SILVER, GOLD, AUDIT = "bronze", "silver", "gold", "audit"
+OWN_TABLE_COMMENT = "Published by wattmark"
 
 
 class Warehouse:
@@ -48,13 +50,35 @@ class Warehouse:
         return Table(self.spark, self.path(layer, name), partition_by)
 
     def monthly_table(self, layer: str, name: str, sort_by: Sequence[str] = ()) -> MonthlyTable:
-        """A table of a layer that is partitioned by the month of `local_date`."""
-        return MonthlyTable(self.spark, self.path(layer, name), sort_by=sort_by)
+        """A table of a layer that is partitioned by the month of `local_date` and by zone."""
+        return MonthlyTable(self.spark, self.path(layer, name), sort_by=sort_by, by_zone=True)
 
     def tables(self, layer: str) -> dict[str, Table]:
-        """Every table found in a layer, by name, for reading."""
-        names = files.children(self.spark, f"{self.root}/{layer}")
-        return {name: self.table(layer, name) for name in names if name[0] not in "._"}
+        """The complete tables that this library has stored in a layer, by name, for reading."""
+        found = {name: self.table(layer, name) for name in self._folders(layer)}
+        return {name: table for name, table in found.items() if table.exists()}
+
+    def added_tables(self, layer: str) -> dict[str, DataFrame]:
+        """The tables and views that others have put in a layer's namespace or folder, by name.
+
+        Raises:
+            FileNotFoundError: If a table there is only half written.
+        """
+        own, namespace, catalog = self.tables(layer), f"`{self.name}_{layer}`", self.spark.catalog
+        added = {}
+        if catalog.databaseExists(namespace):
+            for _, name, is_temporary in self.spark.sql(f"SHOW TABLES IN {namespace}").collect():
+                full_name = f"{namespace}.`{name}`"
+                if is_temporary or name in own:
+                    continue
+                if catalog.getTable(full_name).description != OWN_TABLE_COMMENT:
+                    added[name] = self.spark.table(full_name)
+        # A session without a shared metastore knows an earlier session's tables only as folders.
+        for name in set(self._folders(layer)) - {*own, *added}:
+            if not files.exists(self.spark, f"{self.path(layer, name)}/_SUCCESS"):
+                raise FileNotFoundError(f"There is no complete table at {self.path(layer, name)}")
+            added[name] = self.spark.read.parquet(self.path(layer, name))
+        return added
 
     def namespace(self, layer: str) -> str:
         """The name of a layer's namespace, which is created if it is missing."""
@@ -68,24 +92,25 @@ class Warehouse:
     def publish(self, layer: str) -> None:
         """Make the layer's tables, as they are stored now, available in its namespace."""
         for name, table in self.tables(layer).items():
-            self.register(layer, name, table)
+            # Its folders are not declared as partitions, which would show as extra columns.
+            storage = "parquet OPTIONS (recursiveFileLookup true)"
+            self.register(layer, name, table.path, table.schema(), storage)
 
-    def register(self, layer: str, name: str, table: Table) -> str:
-        """Enter a stored table in a layer's namespace as an external table, and return its name."""
+    def register(self, layer: str, name: str, path: str, schema: StructType, storage: str) -> str:
+        """Enter a folder in a layer's namespace as an external table, and return its full name."""
         full_name = f"`{self.namespace(layer)}`.`{name}`"
-        schema = table.stored_schema()
-        partitions = [c for c in schema.names if c == MONTH_PARTITION or c in table.partition_by]
-        partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
         # Dropping an external table forgets its old columns and partitions, and keeps its files.
         # Any other table of this name is not ours, and makes the creation below fail.
         catalog = self.spark.catalog
         if catalog.tableExists(full_name) and catalog.getTable(full_name).tableType == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {full_name}")
         self.spark.sql(
-            f"CREATE TABLE {full_name} ({schema.toNullable().toDDL()}) USING {table.file_format} "
-            f"{partitioning} LOCATION {{folder}}",
-            folder=files.absolute(self.spark, table.path),
+            f"CREATE TABLE {full_name} ({schema.toNullable().toDDL()}) USING {storage} "
+            f"COMMENT '{OWN_TABLE_COMMENT}' LOCATION {{folder}}",
+            folder=files.absolute(self.spark, path),
         )
-        if partitions:
-            catalog.recoverPartitions(full_name)
         return full_name
+
+    def _folders(self, layer: str) -> list[str]:
+        names = files.children(self.spark, f"{self.root}/{layer}")
+        return [name for name in names if name[0] not in "._"]

@@ -62,17 +62,14 @@ def landing_health_job(
     return StreamJob(documents, apply_batch)
 
 
-def freshness_job(
-    documents: DataFrame, freshness: Table, state_folder: str, max_days_behind: int = 2
-) -> StreamJob:
-    """Track the newest usable day of each zone's feeds, and flag those behind the leading zone.
+def freshness_job(documents: DataFrame, newest: Table) -> StreamJob:
+    """Track the latest extraction and the newest usable day of each zone's feeds.
 
-    Two maxima per zone and feed are all the state that this needs, so the state store holds it.
+    Two maxima per zone and feed are all the state that this needs, so the state store holds it. A
+    batch writes only the series that it mentions, to a table that is partitioned by zone bucket.
     """
-    # Read back from here, a batch is planned adaptively, which a stateful stream's own are not.
-    snapshot = Table(freshness.spark, f"{state_folder}/newest")
     usable_date = F.when(F.col("is_loadable") & F.col("value").isNotNull(), F.col("local_date"))
-    newest = (
+    maxima = (
         mixed_entries(open_envelopes(documents))
         .groupBy("zone_id", "feed")
         .agg(
@@ -81,18 +78,20 @@ def freshness_job(
     )
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        days_behind = F.datediff("leading_date", "data_until").cast("long")
-        is_stale = F.coalesce(days_behind > max_days_behind, F.lit(True))
-        snapshot.replace(batch)
-        all_series = snapshot.read()
-        leaders = all_series.groupBy("feed").agg(F.max("data_until").alias("leading_date"))
-        freshness.replace(
-            lookup(all_series, leaders, ["feed"]).select(
-                *newest.columns, days_behind.alias("days_behind"), is_stale.alias("is_stale")
-            )
-        )
+        with held(batch) as updated:
+            newest.upsert(updated, ["zone_id", "feed"])
 
-    return StreamJob(newest, apply_batch, output_mode="complete")
+    return StreamJob(maxima, apply_batch, output_mode="update")
+
+
+def with_staleness(newest: DataFrame, max_days_behind: int = 2) -> DataFrame:
+    """Add how many days each series is behind its feed's leading zone, and whether it `is_stale`."""
+    days_behind = F.datediff("leading_date", "data_until").cast("long")
+    is_stale = F.coalesce(days_behind > max_days_behind, F.lit(True))
+    leaders = newest.groupBy("feed").agg(F.max("data_until").alias("leading_date"))
+    return lookup(newest, leaders, ["feed"]).select(
+        *newest.columns, days_behind.alias("days_behind"), is_stale.alias("is_stale")
+    )
 
 
 def error_bursts(failures: DataFrame, gap: dt.timedelta) -> DataFrame:

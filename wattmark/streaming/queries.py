@@ -13,7 +13,7 @@ from wattmark.plans.entries import read_current
 from wattmark.plans.silver import SilverTable
 from wattmark.scratch import new_folder
 from wattmark.session import concurrently
-from wattmark.sources.tables import MonthlyTable, Table
+from wattmark.sources.tables import ZONE_BUCKET, MonthlyTable, Table
 from wattmark.sources.warehouse import Warehouse
 from wattmark.streaming import monitors, tables
 from wattmark.streaming.runner import replay
@@ -37,7 +37,7 @@ def stream_silver_weather(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The daily fact, built up from three streams of readings."""
     root = new_folder(spark, "stream")
-    fact = MonthlyTable(spark, f"{root}/fact_daily")
+    fact = MonthlyTable(spark, f"{root}/fact_daily", by_zone=True)
     replays = [partial(replay, spark, folder, f"{feed.name}_history") for feed in FEEDS]
     streams = Readings(*concurrently(spark, replays))
     tables.daily_fact_job(streams, fact, f"{root}/state").catch_up(f"{root}/checkpoint")
@@ -47,7 +47,7 @@ def stream_daily_fact(spark: SparkSession, folder: str) -> DataFrame:
 def stream_monthly_renewable_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's monthly renewable share, built up from the stream of generation readings."""
     root = new_folder(spark, "stream")
-    shares = MonthlyTable(spark, f"{root}/shares", "month_start")
+    shares = MonthlyTable(spark, f"{root}/shares", "month_start", by_zone=True)
     readings = replay(spark, folder, "generation_history")
     tables.monthly_share_job(readings, shares, f"{root}/state").catch_up(f"{root}/checkpoint")
     return shares.read()
@@ -65,10 +65,9 @@ def stream_landing_health(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """The newest usable day of every zone's feeds, and which of them have fallen behind."""
     root = new_folder(spark, "stream")
-    freshness = Table(spark, f"{root}/freshness")
-    job = monitors.freshness_job(_documents(spark, folder), freshness, f"{root}/state")
-    job.catch_up(f"{root}/checkpoint")
-    return freshness.read()
+    newest = Table(spark, f"{root}/newest", [ZONE_BUCKET])
+    monitors.freshness_job(_documents(spark, folder), newest).catch_up(f"{root}/checkpoint")
+    return monitors.with_staleness(newest.read())
 
 
 def stream_api_error_bursts(spark: SparkSession, folder: str) -> DataFrame:

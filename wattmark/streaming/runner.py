@@ -13,6 +13,8 @@ from wattmark.scratch import new_folder
 from wattmark.session import is_local
 from wattmark.sources.inputs import read_table, table_path
 
+MIN_BATCHES, PIECES_PER_BATCH = 3, 4
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,18 +50,18 @@ def read_inbox(
     return reader.parquet(folder)
 
 
-def replay(spark: SparkSession, folder: str, table: str, batches: int = 3) -> DataFrame:
+def replay(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """An input table as a stream of several batches, to fill a streaming job's tables from it.
 
-    A table of many files is streamed where it lies. Only one with too few is cut into pieces first.
+    The files are streamed where they lie, at most `files_per_batch` at a time. A stream cannot take
+    less than a file, so a table that is one single file is first cut into pieces.
     """
     rows, inbox = read_table(spark, folder, table), table_path(folder, table)
-    pieces = batches * spark.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) < pieces:
-        inbox = new_folder(spark, "inbox")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(inbox)
-        rows = spark.read.schema(rows.schema).parquet(inbox)
-    return read_inbox(spark, inbox, rows.schema, math.ceil(len(rows.inputFiles()) / batches))
+    file_count = len(rows.inputFiles())
+    if file_count < 2:
+        inbox, file_count = new_folder(spark, "inbox"), MIN_BATCHES * PIECES_PER_BATCH
+        rows.repartitionByRange(file_count, rows.columns[0]).write.parquet(inbox)
+    return read_inbox(spark, inbox, rows.schema, min(files_per_batch, math.ceil(file_count / MIN_BATCHES)))
 
 
 @contextmanager

@@ -1,17 +1,17 @@
 """Streaming counterparts of the silver load, the daily fact and the monthly renewable share."""
 
-import datetime as dt
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattmark.feeds import FEEDS, GENERATION, Feed, Readings
-from wattmark.functions.dates import time_bucket
+from wattmark.feeds import FEEDS, GENERATION, ZONE_DAY, ZONE_MONTH, Feed, Readings
 from wattmark.functions.numbers import safe_percent
-from wattmark.plans.entries import READING_VERSION
+from wattmark.operators.periods import with_month
+from wattmark.plans.entries import current_rows
 from wattmark.plans.gold import daily_fact, generation_sums
 from wattmark.plans.silver import SilverTable
+from wattmark.scratch import held
 from wattmark.session import concurrently
 from wattmark.sources.tables import MonthlyTable
 from wattmark.streaming.runner import StreamJob
@@ -25,21 +25,23 @@ def silver_job(documents: DataFrame, silver: SilverTable) -> StreamJob:
 def daily_fact_job(readings: Readings, fact: MonthlyTable, state_folder: str) -> StreamJob:
     """Keep the daily fact up to date from a stream of readings for each feed.
 
-    Each feed's current rows are kept under `state_folder`, so weather and generation wait there for
-    their demand. The streams advance independently but share one job, which makes it the fact's
-    only writer.
+    Each feed's readings are appended to a table under `state_folder`, so weather and generation wait
+    there for their demand. A batch computes only the days of the zones that it mentions. The streams
+    advance independently but share one job, which makes it the fact's only writer.
     """
-    spark = fact.spark
-    current = {feed: MonthlyTable(spark, f"{state_folder}/{feed.name}") for feed in FEEDS}
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        merges = [
-            partial(_keep_current, batch.where(F.col("feed") == feed.name), feed, current[feed])
-            for feed in FEEDS
-        ]
-        months = sorted(set().union(*concurrently(spark, merges)))
-        touched = Readings(*(current[feed].read_months(months) for feed in FEEDS))
-        fact.replace_partitions(daily_fact(touched))
+        with held(batch.select(ZONE_DAY).dropna().distinct()) as days:
+
+            def on_those_days(feed: Feed) -> DataFrame:
+                own = batch.where(F.col("feed") == feed.name)
+                versions = _add_versions(own, feed, state_folder)
+                nearby = versions.read_partitions(versions.partitions_of(days))
+                return current_rows(nearby.join(days, ZONE_DAY, "left_semi"), feed)
+
+            touched = concurrently(fact.spark, [partial(on_those_days, feed) for feed in FEEDS])
+            with held(daily_fact(Readings(*touched))) as fresh:
+                fact.upsert(fresh, ZONE_DAY)
 
     tagged = readings.map(lambda stream, feed: stream.withColumn("feed", F.lit(feed.name)))
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
@@ -49,23 +51,28 @@ def daily_fact_job(readings: Readings, fact: MonthlyTable, state_folder: str) ->
 def monthly_share_job(generation: DataFrame, shares: MonthlyTable, state_folder: str) -> StreamJob:
     """Keep each zone's monthly renewable share up to date from a stream of generation readings.
 
-    The months that a batch touches are summed again from their current rows, so a correction
+    The zones' months that a batch touches are summed again from their current rows, so a correction
     withdraws the value and the class that it replaces.
     """
-    current = MonthlyTable(shares.spark, f"{state_folder}/{GENERATION.name}")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        months = _keep_current(batch, GENERATION, current)
-        shares.replace_partitions(
-            current.read_months(months)
-            .groupBy("zone_id", time_bucket("local_date", "month").alias("month_start"))
+        versions = _add_versions(batch, GENERATION, state_folder)
+        nearby = with_month(versions.read_partitions(versions.partitions_of(batch)))
+        months = with_month(batch).select(ZONE_MONTH).distinct()
+        sums = (
+            current_rows(nearby.join(months, ZONE_MONTH, "left_semi"), GENERATION)
+            .groupBy(ZONE_MONTH)
             .agg(F.count("*").alias("key_count"), *generation_sums())
             .withColumn("renewable_pct", safe_percent("renewable_mwh", "total_mwh"))
         )
+        with held(sums) as fresh:
+            shares.upsert(fresh, ZONE_MONTH)
 
     return StreamJob(generation, apply_batch)
 
 
-def _keep_current(readings: DataFrame, feed: Feed, table: MonthlyTable) -> list[dt.date]:
-    loadable = readings.where(feed.is_loadable()).select(*feed.columns, "reading_id")
-    return table.upsert(loadable, feed.keys, READING_VERSION)
+def _add_versions(readings: DataFrame, feed: Feed, state_folder: str) -> MonthlyTable:
+    """Append a batch to a feed's readings. A repeated batch adds copies, which change nothing."""
+    versions = MonthlyTable(readings.sparkSession, f"{state_folder}/{feed.name}", by_zone=True)
+    versions.append(readings.where(feed.is_loadable()).select(*feed.columns, "reading_id"))
+    return versions
