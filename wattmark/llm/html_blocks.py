@@ -23,9 +23,12 @@ INLINE = set(
     span strike strong sub sup time tt u var wbr""".split()
 )
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dd dt td th pre figcaption".split())
+# Elements that only arrange the paragraphs of the one around them.
+GROUPINGS = set("blockquote dl figure ol table tbody thead tr ul".split())
+_WITHIN_CONTAINER = INLINE | PARAGRAPHS | GROUPINGS
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
-FURNITURE_ELEMENTS = set("aside button dialog footer form menu nav select svg".split())
+FURNITURE_ELEMENTS = set("aside button dialog footer menu nav select svg".split())
 FURNITURE_WORDS = set(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar
@@ -44,6 +47,7 @@ class Scope(NamedTuple):
     main: int | None = None
     article: int | None = None
     is_furniture: bool = False
+    is_form: bool = False
     is_link: bool = False
 
 
@@ -108,24 +112,31 @@ def split_into_blocks(page: str) -> list[Block]:
 
 
 def _opened(parent: Scope, name: str, attribute_text: str, offset: int) -> Scope:
-    words, role, is_hidden = set(), name, False
-    if attribute_text and name not in ("html", "body"):
-        values = {k: v.strip("\"'") for k, v in _ATTRIBUTE.findall(attribute_text.lower())}
-        # An id on a heading or an anchor is usually made from the article's own words.
-        naming = ("class", "role") if name in PARAGRAPHS or name in INLINE else ("class", "role", "id")
-        if labels := " ".join(values[key] for key in naming if key in values):
-            words = set(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", labels)))
-        role = values.get("role", name)
-        is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-
-    in_article = parent.article is not None
-    is_page_header = (name == "header" or "header" in words) and not in_article and parent.main is None
+    """A new element's scope. Some sites wrap all in a form, so an article is never part of one."""
+    words, role, is_hidden = _hints(name, attribute_text) if attribute_text else (set(), name, False)
+    is_main = role == "main"
+    is_article = "article" in (name, role) and parent.article is None
+    is_page_header = "header" in (name, *words) and parent.article is None and parent.main is None
     is_furniture = name in FURNITURE_ELEMENTS or bool(words & FURNITURE_WORDS) or is_page_header
     return Scope(
         name,
-        parent.container if name in INLINE or name in PARAGRAPHS else offset,
-        offset if role == "main" else parent.main,
-        offset if "article" in (name, role) and not in_article else parent.article,
-        is_hidden or role != "main" and (parent.is_furniture or is_furniture),
-        parent.is_link or name == "a",
+        container=parent.container if name in _WITHIN_CONTAINER else offset,
+        main=offset if is_main else parent.main,
+        article=offset if is_article else parent.article,
+        is_furniture=is_hidden or (not is_main and (parent.is_furniture or is_furniture)),
+        is_form=name == "form" or (parent.is_form and not is_main and not is_article),
+        is_link=parent.is_link or name == "a",
     )
+
+
+def _hints(name: str, attribute_text: str) -> tuple[set[str], str, bool]:
+    """The words that label an element, its role, and whether it is hidden."""
+    if name in ("html", "body"):
+        return set(), name, False
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
+    # An id on a heading or an anchor is usually made from the article's own words.
+    naming = ["class", "role"] + ["id"] * (name not in PARAGRAPHS and name not in INLINE)
+    labels = _LAYOUT_CLASS.sub("", " ".join(values[key] for key in naming if key in values))
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", labels)}
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return words, values.get("role", name), is_hidden

@@ -9,7 +9,7 @@ articles quote and copy each other. So blocks that the markup declares as furnit
 inside the article only what most of the host's pages repeat counts as boilerplate.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -98,7 +98,7 @@ def main_texts(pages: list[str], repetition: Repetition) -> list[str]:
     distinct = list(dict.fromkeys(filter(None, streams)))
     covered = dict(zip(distinct, _coverage(distinct, repetition))) if distinct else {}
     return [
-        " ".join(_main_blocks(blocks, *covered[stream])) if blocks else ""
+        " ".join(blocks[i].text for i in _main_blocks(blocks, *covered[stream])) if blocks else ""
         for blocks, stream in zip(parsed, streams)
     ]
 
@@ -126,40 +126,40 @@ def _coverage(streams: list[tuple[str, ...]], repetition: Repetition) -> list[np
     return np.split(np.array(shares)[:, 1::2] >= COVERED_SHARE, first_parts[1:-1] // 2, axis=1)
 
 
-def _main_blocks(blocks: list[Block], repeated: np.ndarray, template: np.ndarray) -> list[str]:
-    """The texts in the element with the most words of its own, and in the unique run around it.
+def _main_blocks(blocks: list[Block], repeated: np.ndarray, template: np.ndarray) -> list[int]:
+    """Which blocks are main text: those of the element with the most words of its own.
 
-    An element that the page declares as its article or main part has no run around it. If all of
-    such an element is template, the host has one article many times, and it is kept whole.
+    That is an article or the main part if the page declares one. Otherwise it is any element, and
+    the runs of unique blocks on both sides of it are kept too.
     """
-    content = [i for i, block in enumerate(blocks) if not block.scope.is_furniture]
-    for level in ("article", "main", "container"):
-        weights = Counter()
-        for i in content:
-            element = getattr(blocks[i].scope, level)
-            if element is not None:
-                weight = 0 if template[i] or blocks[i].is_links else REPEATED_WEIGHT ** repeated[i]
-                weights[element] += weight * len(blocks[i].text)
-        if weights:
-            break
-    else:
-        return []
-    [(element, weight)] = weights.most_common(1)
-    inside = [i for i in content if getattr(blocks[i].scope, level) == element]
-    if level != "container":
-        return [blocks[i].text for i in [i for i in inside if not template[i]] or inside]
-    if not weight:
+    content = [i for i, b in enumerate(blocks) if not (b.scope.is_furniture or b.scope.is_form)]
+    prose = [i for i in content if not template[i] and not blocks[i].is_links]
+    weight = {i: len(blocks[i].text) * (REPEATED_WEIGHT if repeated[i] else 1) for i in prose}
+
+    def heaviest(level: str, candidates: list[int]) -> list[int]:
+        elements = defaultdict(list)
+        for i in candidates:
+            elements[getattr(blocks[i].scope, level)].append(i)
+        elements.pop(None, None)
+        return max(elements.values(), key=lambda own: sum(weight.get(i, 0) for i in own), default=[])
+
+    if declared := heaviest("article", content) or heaviest("main", content):
+        own = [i for i in declared if not template[i]]
+        return declared if _is_a_copy(blocks, declared, own) else own
+    if not (core := heaviest("container", prose)):
         return []
 
-    unique = {i for i in content if not repeated[i] and not blocks[i].is_links}
-    prose = [i for i in inside if not blocks[i].is_links and not template[i]]
-    first, last = prose[0], prose[-1]
+    unique = {i for i in prose if not repeated[i]}
+    first, last, container = core[0], core[-1], blocks[core[0]].scope.container
     while first - 1 in unique:
         first -= 1
     while last + 1 in unique:
         last += 1
-    return [
-        blocks[i].text
-        for i in content
-        if first <= i <= last and not template[i] and (i in unique or blocks[i].scope.container == element)
-    ]
+    quoted = {i for i in content if blocks[i].scope.container == container and not template[i]}
+    return sorted(i for i in unique | quoted if first <= i <= last)
+
+
+def _is_a_copy(blocks: list[Block], article: list[int], own: list[int]) -> bool:
+    """Whether most of an article is template, headline included, as on a host full of its copies."""
+    own_size, size = (sum(len(blocks[i].text) for i in part) for part in (own, article))
+    return 2 * own_size < size and not any(blocks[i].scope.name in ("h1", "h2") for i in own)

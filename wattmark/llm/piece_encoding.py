@@ -54,7 +54,7 @@ def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
     return with_computed(rows, decode, "decoded string", F.coalesce("ids", F.lit(b"")))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, repr=False)
 class PieceModel:
     """A vocabulary with plain spaces for the space mark. Each task builds its own look-up tables."""
 
@@ -73,13 +73,15 @@ class PieceModel:
 
     def decode(self, encoded: bytes) -> str:
         """The text of some ids. Each byte that is not part of a character becomes U+FFFD."""
-        surfaces = self._surfaces[np.frombuffer(encoded, "<u4")].tolist()
+        ids = np.frombuffer(encoded, "<u4")
+        surfaces = self._surfaces[ids].tolist()
         first = next((place for place, surface in enumerate(surfaces) if surface), None)
-        if first is not None:
-            (first_id,) = struct.unpack_from("<I", encoded, 4 * first)
-            if first_id not in (self.unknown[0], self.byte_ids[ord(" ")]):
-                surfaces[first] = surfaces[first].removeprefix(b" ")
-        return _STRAY_BYTE.sub("�", b"".join(surfaces).decode(errors="surrogateescape"))
+        if first is not None and ids[first] not in (self.unknown[0], self.byte_ids[ord(" ")]):
+            surfaces[first] = surfaces[first].removeprefix(b" ")
+        bounds = np.flatnonzero((ids == self.begin_id) | (ids == self.end_id))
+        runs = (b"".join(surfaces[start:end]) for start, end in pairwise([0, *bounds, None]))
+        text = "".join(run.decode(errors="surrogateescape") for run in runs)
+        return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", text)
 
     def last_pieces(self, word: str) -> list[str]:
         """The last piece of each prefix by its length; empty after a character without a piece."""
