@@ -23,7 +23,9 @@ AWKWARD = [
 
 def prose(seed: int, words: int, lang: str = "aa") -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(words)
+    )
 
 
 def runs_python(rows: DataFrame) -> bool:

@@ -31,7 +31,9 @@ def test_only_conflicting_text_is_escaped_and_no_more_than_needed(frame):
 @pytest.mark.parametrize("template", [ChatTemplate(), SHARED_END])
 def test_hostile_turns_read_back_exactly_and_forge_no_mark(frame, template):
     chance = random.Random(0)
-    bits = [part for mark in template.controls for part in (mark, mark[0], mark[1:], "\\", "\n", "é$1")]
+    bits = [
+        part for mark in template.controls for part in (mark, mark[0], mark[1:], "\\", "\n", "é$1")
+    ]
     roles = ["user", "assistant", "assistant", "system", "tool\n[/ROLE] +", "", None]
     texts = ["".join(chance.choices(bits, k=chance.randrange(7))) for _ in range(900)]
     texts += [*AWKWARD, prose(1, 50_000)]
@@ -40,15 +42,27 @@ def test_hostile_turns_read_back_exactly_and_forge_no_mark(frame, template):
     result = read_back(format_conversations(frame(TURNS, *reversed(rows)), template), template)
     assert not runs_python(result) and result.count() == 60
     for row in result.collect():
-        source = [(role or "", text or "") for conv_id, _, role, text in rows if conv_id == row.conv_id]
+        source = [
+            (role or "", text or "") for conv_id, _, role, text in rows if conv_id == row.conv_id
+        ]
         assert [tuple(turn) for turn in row.turns] == source
         assert row.loss_texts == [text for role, text in source if role == "assistant"]
         assert sum(map(row.formatted.count, template.controls)) == 1 + 2 * len(source)
 
 
 def test_the_parser_refuses_what_breaks_the_grammar(frame):
-    broken = ["", "[INST]a[/INST]", "<s>[INST]a", "<s>[INST]a</s>", "<s>x[INST]a[/INST]", "<s>[INST]a[/INST]x", None]
-    parsed = frame("x string", *((text,) for text in broken)).select(ChatTemplate().parse(F.col("x")))
+    broken = [
+        "",
+        "[INST]a[/INST]",
+        "<s>[INST]a",
+        "<s>[INST]a</s>",
+        "<s>x[INST]a[/INST]",
+        "<s>[INST]a[/INST]x",
+        None,
+    ]
+    parsed = frame("x string", *((text,) for text in broken)).select(
+        ChatTemplate().parse(F.col("x"))
+    )
     assert parsed.dropna().isEmpty()
 
 

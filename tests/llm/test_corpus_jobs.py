@@ -39,21 +39,30 @@ def test_each_page_gives_its_article(spark, small_folder):
 
 def test_fingerprints_are_sixteen_hexadecimal_digits(spark, small_folder, texts):
     found = rows_of(queries.near_duplicate_components(spark, small_folder), "doc_id", "fingerprint")
-    assert found == [(doc_id, f"{brute_force.simhash(text):016x}") for doc_id, text in texts.items()]
+    assert found == [
+        (doc_id, f"{brute_force.simhash(text):016x}") for doc_id, text in texts.items()
+    ]
 
 
 def test_the_digests_of_pieces_are_those_of_the_library(spark, small_folder, texts):
     library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path(queries.PIECE_MODEL))
     encoded = zip(texts, library.encode(list(texts.values()), add_bos=True, add_eos=True))
     assert rows_of(queries.piece_round_trips(spark, small_folder)) == [
-        (doc_id, len(ids), sha256(np.array(ids, "<u4").tobytes()), sha256(library.decode(ids).encode()))
+        (
+            doc_id,
+            len(ids),
+            sha256(np.array(ids, "<u4").tobytes()),
+            sha256(library.decode(ids).encode()),
+        )
         for doc_id, ids in encoded
     ]
 
 
 def test_the_removals_are_those_of_brute_force(spark, small_folder, texts):
     expected = []
-    for (doc_id, text), spans in zip(texts.items(), brute_force.repeated_spans([*texts.values()], 200)):
+    for (doc_id, text), spans in zip(
+        texts.items(), brute_force.repeated_spans([*texts.values()], 200)
+    ):
         size, kept = len(text.encode()), brute_force.without(text, spans)
         expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept)))
     assert rows_of(queries.repeated_substring_removals(spark, small_folder)) == expected
@@ -68,7 +77,9 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, small_folder, tm
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.97
 
 
-def test_each_stage_catches_its_own_case_and_leaves_clean_documents_alone(spark, documents, tmp_path):
+def test_each_stage_catches_its_own_case_and_leaves_clean_documents_alone(
+    spark, documents, tmp_path
+):
     clean, passage = {n: prose(n, 300) for n in range(20)}, prose(50, 60)
     # The address is made up for the test.
     planted = {20: "1 + 1", 21: clean[0].upper(), 22: f"ta-{passage}-ne", 23: f"so {passage} lu ma"}
@@ -98,5 +109,7 @@ def test_a_stage_takes_odd_and_empty_tables(spark, documents, name, rows_left):
     stage, texts = dict(corpus_pipeline.STAGES)[name], [*AWKWARD, prose(1, 200)] * 2
     odd = documents(*texts, ids=[None] * len(texts), source=None)
     clashing = ["score", "key", "kept_text", "n_replaced", "length", "ids"]
-    assert stage(spark, odd.withColumns(dict.fromkeys(clashing, F.lit("x"))), "").count() == rows_left
+    assert stage(
+        spark, odd.withColumns(dict.fromkeys(clashing, F.lit("x"))), ""
+    ).count() == rows_left
     assert stage(spark, documents(), "").isEmpty()

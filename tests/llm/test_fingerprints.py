@@ -66,11 +66,17 @@ def test_likeness_follows_the_share_of_common_text(documents, frame, ranks):
     }
     texts = {side for pair in pairs for side in pair}
     prints = dict(rows_of(with_fingerprint(documents(*texts), ranks), "text", "fingerprint"))
-    assert len(base64.b64decode(prints[long])) > 20 * len(base64.b64decode(prints[text])) == 20 * 256
+    assert len(base64.b64decode(prints[long])) > 20 * len(
+        base64.b64decode(prints[text])
+    ) == 20 * 256
 
-    rows = frame("a string, b string", *((prints[a], prints[b]) for a, b in pairs), (None, prints[""]))
+    rows = frame(
+        "a string, b string", *((prints[a], prints[b]) for a, b in pairs), (None, prints[""])
+    )
     *found, unknown = rows.select(likeness(rows.a, rows.b), likeness(rows.b, rows.a)).collect()
-    assert all(low <= one == other <= high for (one, other), (low, high) in zip(found, pairs.values()))
+    assert all(
+        low <= one == other <= high for (one, other), (low, high) in zip(found, pairs.values())
+    )
     assert tuple(unknown) == (None, None)
 
 

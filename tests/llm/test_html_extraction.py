@@ -22,8 +22,9 @@ def unmarked_page(number: int) -> str:
     """Nothing but repetition tells the slogan, the advert, the appeal and the small print."""
     title, *body, last = article(number)
     return (
-        f"<div>{prose(1001, 12)}</div><div>{prose(1002 + number % 2, 90)}</div><div><h1>{title}</h1></div>"
-        f"<div>{paragraphs(*body, prose(1005, 15), last)}</div><div>{prose(1006, 120)}</div>"
+        f"<div>{prose(1001, 12)}</div><div>{prose(1002 + number % 2, 90)}</div>"
+        f"<div><h1>{title}</h1></div><div>{paragraphs(*body, prose(1005, 15), last)}</div>"
+        f"<div>{prose(1006, 120)}</div>"
     )
 
 
@@ -38,7 +39,9 @@ def test_repetition_alone_removes_a_hosts_template_in_any_shard(frame, shard_pag
 
 def test_an_article_loses_what_most_pages_repeat_but_not_its_copies():
     appeal = prose(1005, 15)
-    pages = [f"<nav>{n}</nav><article>{paragraphs(*article(n // 3), appeal)}</article>" for n in range(9)]
+    pages = [
+        f"<nav>{n}</nav><article>{paragraphs(*article(n // 3), appeal)}</article>" for n in range(9)
+    ]
     assert main_texts(pages, Repetition()) == [" ".join(article(n // 3)) for n in range(9)]
 
 
@@ -51,15 +54,35 @@ def test_a_host_of_near_copies_keeps_each_whole():
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p>a &amp;amp; b&#233;&nbsp;\n &lt;i&gt;<b>c</b>d<br>e 1 < 2", "a &amp; bé <i>cd e 1 < 2"),
-        ("<title>t</title><SCRIPT>x='<a/></p>'</script><!-- <p>c --><style>p{}</style><p title='>'>a", "a"),
-        ("<header>h</header><article><header><h1>T</h1></header><p>a<footer>f</footer></article>", "T a"),
+        (
+            "<p>a &amp;amp; b&#233;&nbsp;\n &lt;i&gt;<b>c</b>d<br>e 1 < 2",
+            "a &amp; bé <i>cd e 1 < 2",
+        ),
+        (
+            "<title>t</title><SCRIPT>x='<a/></p>'</script>"
+            "<!-- <p>c --><style>p{}</style><p title='>'>a",
+            "a",
+        ),
+        (
+            "<header>h</header>"
+            "<article><header><h1>T</h1></header><p>a<footer>f</footer></article>",
+            "T a",
+        ),
         ("<main><p>a<aside>s</aside><div class='ad-slot'>x</div><form>f</form><p>b</main>", "a b"),
-        ("<article><p>a</p><section id=comments><article>long remark</article></section></article>", "a"),
-        ("<div class='page has-sidebar'><p>a <span hidden>x</span>b</p><p class=cookieNotice>c</div>", "a b"),
+        (
+            "<article><p>a</p><section id=comments><article>remark</article></section></article>",
+            "a",
+        ),
+        (
+            "<div class=has-sidebar><p>a <span hidden>x</span>b</p><p class=cookieNotice>c</div>",
+            "a b",
+        ),
         ("<form id=page><nav>n</nav><article><ul><li>a<li>b</ul></article></form>", "a b"),
         ("<div><a href=/x/>one link</a> | <a href=y>another</a></div><div><p>words</div>", "words"),
-        ("<article><h2 id=related-work>a</h2><table><tr><td>b<td>c</table></div><script>cut", "a b c"),
+        (
+            "<article><h2 id=related-work>a</h2><table><tr><td>b<td>c</table></div><script>cut",
+            "a b c",
+        ),
         ("<div>" * 5000 + "deep" + "<b><p>" * 5000, "deep"),
         ("no markup", "no markup"),
         ("<nav>only a menu</nav>", ""),
@@ -72,7 +95,14 @@ def test_a_lone_page_is_read_by_its_markup(page, text):
 
 def test_null_empty_long_and_repeated_rows(frame):
     long = prose(1, 100_000)
-    rows = [(None, None, None), (1, "", ""), (2, "not a url", long), *[(3, "//a.test", "<p>x y z")] * 600]
+    rows = [
+        (None, None, None),
+        (1, "", ""),
+        (2, "not a url", long),
+        *[(3, "//a.test", "<p>x y z")] * 600,
+    ]
     pages = frame(SCHEMAS["pages"], *rows).withColumns(dict.fromkeys(["host", "text"], F.lit(1)))
-    assert rows_of(extract_main_text(pages)) == [(None, None, ""), *rows[1:3], *[(3, "//a.test", "x y z")] * 600]
+    assert rows_of(extract_main_text(pages)) == [
+        (None, None, ""), *rows[1:3], *[(3, "//a.test", "x y z")] * 600
+    ]
     assert extract_main_text(frame(SCHEMAS["pages"])).isEmpty()

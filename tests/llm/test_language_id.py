@@ -41,7 +41,9 @@ def test_the_gradients_are_those_of_the_log_likelihood():
     direction = [1e-6 * random.normal(size=values.shape) for values in parameters]
 
     def likelihood(emissions, transitions):
-        return path_score(emissions, transitions, labels) - np.log(all_paths(emissions, transitions)[1].sum())
+        return path_score(emissions, transitions, labels) - np.log(
+            all_paths(emissions, transitions)[1].sum()
+        )
 
     slopes = crf.gradients(parameters[0], np.arange(4) == 0, parameters[1], labels)
     change = likelihood(*map(np.add, parameters, direction)) - likelihood(*parameters)
@@ -70,12 +72,16 @@ def test_held_out_texts_of_any_length_get_their_language(model, documents):
 def test_a_switch_of_language_is_found_at_its_word(model, documents):
     text = f"{prose(200, 30)} 42 -- {prose(201, 8, 'cc')} schung ta ri berkeit"
     (row,) = identify_languages(documents(text), model).collect()
-    assert [tuple(span) for span in row.lang_spans] == [(0, 29, "aa"), (32, 39, "cc"), (40, 43, "bb")]
+    assert [tuple(span) for span in row.lang_spans] == [
+        (0, 29, "aa"), (32, 39, "cc"), (40, 43, "bb")
+    ]
     assert (row.lang_pred, row.score) == ("aa", pytest.approx(30 / 42, abs=0.02))
 
 
 def test_texts_without_letters_are_undetermined(model, documents):
-    docs = documents(None, "", "12 + 3 😀", "жано", "жано", ids=[1, 2, None, 4, 4]).withColumn("score", F.lit("x"))
+    docs = documents(
+        None, "", "12 + 3 😀", "жано", "жано", ids=[1, 2, None, 4, 4]
+    ).withColumn("score", F.lit("x"))
     result = rows_of(identify_languages(docs, model), "lang_pred", "score")
     assert result == [("cc", pytest.approx(1, abs=0.1))] * 2 + [("und", 0)] * 3
     assert identify_languages(documents(), model).isEmpty()
@@ -87,4 +93,6 @@ def test_a_model_that_learned_nothing_determines_nothing(documents):
 
 
 def test_training_does_not_depend_on_partitioning(model, labelled):
-    np.testing.assert_array_equal(train_language_model(labelled.repartition(5)).weights, model.weights)
+    np.testing.assert_array_equal(
+        train_language_model(labelled.repartition(5)).weights, model.weights
+    )

@@ -44,7 +44,9 @@ def test_every_document_can_be_read_back_from_the_sequences(documents, name):
         ids = np.frombuffer(sequences[row.sequence_id], "<u4")
         recovered[row.doc_id] += ids[row.offset : row.offset + row.length].tolist()
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
-    assert recovered == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts]
+    assert recovered == [
+        [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for t in texts
+    ]
 
 
 def test_a_child_holds_every_item_once_within_capacity():
@@ -61,7 +63,9 @@ def test_the_islands_beat_best_fit_decreasing_and_repeat_their_result(frame):
     pieces = frame("doc_id long, length long", *enumerate(lengths)).withColumn("piece", F.lit(0))
     packed = pack_pieces(pieces, 100).checkpoint()
     unevolved = pack_pieces(pieces, 100, Search(epochs=1, generations=3))
-    assert assert_gapless(packed, 100) < assert_gapless(unevolved, 100) <= best_fit_decreasing(lengths, 100)
+    assert assert_gapless(packed, 100) < assert_gapless(
+        unevolved, 100
+    ) <= best_fit_decreasing(lengths, 100)
     assert rows_of(pack_pieces(pieces.repartition(3), 100)) == rows_of(packed)
 
 

@@ -42,7 +42,11 @@ def test_words_glued_from_any_pieces_are_encoded_as_by_merging(model, library):
 
 
 @many_examples
-@given(st.lists(st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([1, 35, 172, 198, 28705])))
+@given(
+    st.lists(
+        st.integers(0, 300) | st.integers(0, 31_999) | st.sampled_from([1, 35, 172, 198, 28705])
+    )
+)
 def test_any_ids_are_decoded_as_by_the_library(model, library, ids):
     assert model.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids)
 

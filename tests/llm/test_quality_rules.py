@@ -19,7 +19,9 @@ def test_the_counts_agree_with_sql(spark, documents, small_folder, tmp_path):
     half_repeated = f"{prose(1, 20)} {prose(2, 40)} {prose(1, 20)}"
     odd = [*AWKWARD, "a a a", "a a a a", "x\n\nx\n \n \nx\r\n<#>", half_repeated, prose(3, 60_000)]
     odd += [prose(4, 49), prose(4, 50)]
-    docs = documents(*odd, ids=range(-len(odd), 0)).union(read_corpus(spark, small_folder, "documents"))
+    docs = documents(*odd, ids=range(-len(odd), 0)).union(
+        read_corpus(spark, small_folder, "documents")
+    )
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     with duckdb.connect() as connection:
         connection.register("documents", docs.toArrow())
@@ -31,7 +33,9 @@ def test_the_counts_agree_with_sql(spark, documents, small_folder, tmp_path):
 
 def test_merged_sketches_give_the_quantiles_of_all_values(frame):
     values = np.random.default_rng(0).lognormal(0, 2, 3000)
-    rows = frame("batch int, x double", *((n % 3, x) for n, x in enumerate(values.tolist())), (0, None))
+    rows = frame(
+        "batch int, x double", *((n % 3, x) for n, x in enumerate(values.tolist())), (0, None)
+    )
     sketches = quantile_sketch.sketch(rows, ["batch"], F.col("x")).withColumn("all", F.lit(1))
     merged = quantile_sketch.quantiles(sketches, ["all"], {"low": 0.05, "mid": 0.5, "top": 1})
     exact = np.quantile(values, [0.05, 0.5, 1], method="inverted_cdf")
@@ -42,7 +46,9 @@ def test_what_is_usual_in_one_source_fails_in_another(documents):
     def table(seed):
         return prose(seed, 100).replace(" ", "| ")
 
-    junk = {100: table(100), 101: prose(101, 100).upper(), 102: prose(102, 500).replace(" ", "", 440)}
+    junk = {
+        100: table(100), 101: prose(101, 100).upper(), 102: prose(102, 500).replace(" ", "", 440)
+    }
     web = documents(*(prose(n, 100) for n in range(40)), *junk.values(), ids=[*range(40), *junk])
     sheets = documents(*map(table, range(30)), ids=range(200, 230), source="sheets", lang=None)
     tiny = documents(table(300), prose(301, 100), ids=[300, 301], source=None)
@@ -53,7 +59,9 @@ def test_what_is_usual_in_one_source_fails_in_another(documents):
 
 def test_filtering_keeps_rows_whole_whatever_their_ids_and_columns(documents):
     docs = documents(prose(1, 80), prose(1, 80), prose(2, 80), None, ids=[1, 1, None, 2])
-    docs = docs.withColumns(dict.fromkeys(["kept", "row", "limits", "n_words", "signal"], F.lit("own")))
+    docs = docs.withColumns(
+        dict.fromkeys(["kept", "row", "limits", "n_words", "signal"], F.lit("own"))
+    )
     assert rows_of(filter_by_quality(docs)) == rows_of(docs.where("text IS NOT NULL"))
     assert rows_of(assess_quality(docs), "kept") == [(False,), (True,), (True,), (True,)]
     assert assess_quality(documents()).isEmpty()

@@ -26,7 +26,9 @@ def test_the_home_of_a_word_is_near_every_word_one_bit_away():
 @pytest.mark.parametrize(("distance", "tile_size"), [(3, 8), (1, 256)])
 def test_every_close_pair_of_a_dense_cluster_is_found_once(frame, distance, tile_size):
     chance, bits = random.Random(0), [0, 5, 21, 22, 30, 42, 43, 50, 62, 63]
-    flips = [sum(1 << bit for bit in some) for size in range(4) for some in combinations(bits, size)]
+    flips = [
+        sum(1 << bit for bit in some) for size in range(4) for some in combinations(bits, size)
+    ]
     centres = [0, *(chance.getrandbits(64) for _ in range(4))]
     values = {(centre ^ flip) - 2**63 for centre in centres for flip in flips}
     prints = frame("fingerprint long", *((value,) for value in [*values, *values, None]))

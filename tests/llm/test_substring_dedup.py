@@ -34,7 +34,9 @@ def test_passages_copies_and_periodic_or_long_texts(documents):
     passage, edge = prose(0, 80), prose(1, 90)
     texts = [f"{prose(n, 60)} {passage} {prose(n + 50, n)}" for n in range(2, 12)]
     texts += [f"<{edge[:200]}>", f"[{edge[:200]}]", f"<{edge[-199:]}>", f"[{edge[-199:]}]"]
-    texts += ["a" * 200, "b" * 201, "xyz" * 60_000, f"{prose(99, 50_000)} {passage}", *[prose(98, 70)] * 3]
+    texts += [
+        "a" * 200, "b" * 201, "xyz" * 60_000, f"{prose(99, 50_000)} {passage}", *[prose(98, 70)] * 3
+    ]
     assert_like_brute_force(documents(*texts, *AWKWARD), 200)
 
 
@@ -46,8 +48,12 @@ def test_crowded_anchors_change_nothing(documents, window, crowd_pieces):
 
 
 def test_null_and_repeated_ids_and_clashing_columns(documents):
-    docs = documents(*(prose(seed, 60) for seed in (1, 1, 2, 3, 4, 3)), ids=[7, 7, 7, None, None, 8])
-    clashing = dict.fromkeys(["key", "data", "runs", "joined", "fields", "N_BYTES", "a.b"], F.lit("x"))
+    docs = documents(
+        *(prose(seed, 60) for seed in (1, 1, 2, 3, 4, 3)), ids=[7, 7, 7, None, None, 8]
+    )
+    clashing = dict.fromkeys(
+        ["key", "data", "runs", "joined", "fields", "N_BYTES", "a.b"], F.lit("x")
+    )
     assert_like_brute_force(docs.withColumns(clashing), 200)
     assert remove_repeated_substrings(documents()).isEmpty()
 

@@ -1,4 +1,4 @@
-"""Operators that turn raw pages, documents and conversations into training data for language models.
+"""From raw pages, documents and conversations to training data for language models.
 
 Nothing else in the library depends on this package. Unless an operator says otherwise, it returns
 one row for each input row with all of its columns. An input column named like one of the operator's

@@ -42,7 +42,8 @@ def with_computed(
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    return with_fields(rows, computed(F.make_valid_utf8(whole_text()) if source is None else source))
+    source = F.make_valid_utf8(whole_text()) if source is None else source
+    return with_fields(rows, computed(source))
 
 
 def _chunks(texts: pa.Array) -> Iterator[pa.Array]:

@@ -1,12 +1,12 @@
-"""Rendering conversations in a chat template that provably reads back, with built-in functions only.
+"""Rendering conversations in a chat template that reads back, with built-in functions only.
 
-The grammar is `begin (open body close)*`, where a body holds no control string. Each turn is rendered
-as it is, parsed again and compared with its source. If they differ, it is rendered with more and more
-of its content escaped until they are identical. Ordinary text is therefore never touched, and no
-text can end its turn or pose as another.
+The grammar is `begin (open body close)*`, where a body holds no control string. Each turn is
+rendered as it is, parsed again and compared with its source. If they differ, it is rendered with
+more and more of its content escaped until they are identical. Ordinary text is therefore never
+touched, and no text can end its turn or pose as another.
 
-To escape a control string, a backslash is put after its first character. That also keeps a tokenizer
-from seeing the special token in it.
+To escape a control string, a backslash is put after its first character. That also keeps a
+tokenizer from seeing the special token in it.
 """
 
 import re
@@ -78,7 +78,10 @@ class ChatTemplate:
             name, rest = F.substring_index(body, "\n", 1), F.substr(body, F.instr(body, "\n") + 1)
             return F.coalesce(
                 *(F.when(is_between(*pair), turn(F.lit(role), body)) for role, *pair in self.roles),
-                F.when(is_between(*self.other) & body.contains("\n"), turn(F.try_url_decode(name), rest)),
+                F.when(
+                    is_between(*self.other) & body.contains("\n"),
+                    turn(F.try_url_decode(name), rest),
+                ),
             )
 
         def read(marks: Column, gaps: Column) -> Column:
@@ -87,7 +90,8 @@ class ChatTemplate:
                 lambda i: read_turn(marks[2 * i + 1], gaps[2 * i + 2], marks[2 * i + 2]),
             )
             outside = F.filter(gaps, lambda gap, i: ((i == 0) | (i % 2 == 1)) & (gap != ""))
-            is_framed = (F.get(marks, 0) == self.begin) & (F.size(marks) % 2 == 1) & (F.size(outside) == 0)
+            has_begun = F.get(marks, 0) == self.begin
+            is_framed = has_begun & (F.size(marks) % 2 == 1) & (F.size(outside) == 0)
             return let(turns, lambda t: F.when(is_framed & F.forall(t, lambda x: x.isNotNull()), t))
 
         def lex(text: Column) -> Column:
@@ -111,7 +115,9 @@ def render_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         return F.when(template.parse(rendered) == source, turn)
 
     def attempt(accepted: Column, level: Column) -> Column:
-        escaped = (F.when(level == n, template.escape(text, e)) for n, e in enumerate(ESCAPE_LEVELS, 1))
+        escaped = (
+            F.when(level == n, template.escape(text, e)) for n, e in enumerate(ESCAPE_LEVELS, 1)
+        )
         turn = template.frame(role).withField("body", F.coalesce(*escaped, text))
         return F.coalesce(accepted, let(turn.withField("escape_level", level), verified))
 
@@ -135,26 +141,33 @@ def format_conversations(
     - `n_escaped`: how many turns needed escaping.
 
     Turns go by number, null last, and then by role and text. Repeated rows are repeated turns, rows
-    with a null `conv_id` form one conversation, and other columns are ignored. A conversation is one
-    text and must fit in a row. Where some do not, `part_turns` cuts them into parts of that many
-    turn numbers, which are formatted independently.
+    with a null `conv_id` form one conversation, and other columns are ignored. A conversation is
+    one text and must fit in a row. Where some do not, `part_turns` cuts them into parts of that
+    many turn numbers, which are formatted independently.
     """
     part = F.floor(F.col("turn") / part_turns) if part_turns else F.lit(0).cast("long")
-    rendered = render_turns(turns.select("conv_id", part.alias("part"), "turn", "role", "text"), template)
-    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "role", "body")
+    rendered = render_turns(
+        turns.select("conv_id", part.alias("part"), "turn", "role", "text"), template
+    )
+    in_order = Window.partitionBy("conv_id", "part").orderBy(
+        F.asc_nulls_last("turn"), "role", "body"
+    )
     whole = F.concat("head", "body", "foot")
     end = len(template.begin.encode()) + F.sum(F.octet_length(whole)).over(
         in_order.rowsBetween(Window.unboundedPreceding, 0)
     )
     length = F.octet_length("body")
-    span = F.struct((F.col("end") - F.octet_length("foot") - length).alias("start"), length.alias("length"))
+    span = F.struct(
+        (F.col("end") - F.octet_length("foot") - length).alias("start"), length.alias("length")
+    )
+    learned_span = F.when(F.col("role") == template.learned_role, span)
     texts = F.sort_array(F.collect_list(F.struct("end", whole.alias("whole")))).whole
     return (
         rendered.withColumn("end", end)
         .groupBy("conv_id", "part")
         .agg(
             F.concat_ws("", F.lit(template.begin), texts).alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == template.learned_role, span))).alias("loss_spans"),
+            F.sort_array(F.collect_list(learned_span)).alias("loss_spans"),
             F.count_if(F.col("escape_level") > 0).alias("n_escaped"),
         )
     )

@@ -50,5 +50,7 @@ def with_joined_fields(
 ) -> DataFrame:
     """Add `fields(row)`, given the row of `per_text` whose `key` is the document's, or null."""
     name = unused_name(docs, "joined")
-    joined = docs.join(per_text.select(F.struct("*").alias(name)), text_key() == F.col(name).key, "left")
+    joined = docs.join(
+        per_text.select(F.struct("*").alias(name)), text_key() == F.col(name).key, "left"
+    )
     return with_fields(joined, fields(F.col(name))).drop(name)

@@ -1,9 +1,10 @@
 """Similarity digests made of a text's improbable features (after Roussev, 2010).
 
-Every window of 32 bytes has an entropy score, and is ranked by how rare that score is in the corpus.
-Each neighbourhood of 32 windows votes for its rarest, and windows with enough votes are the text's
-features. The choice depends only on the bytes nearby, so it survives edits elsewhere. The features
-go, in order, into a chain of small Bloom filters, and two chains are compared by their common bits.
+Every window of 32 bytes has an entropy score, and is ranked by how rare that score is in the
+corpus. Each neighbourhood of 32 windows votes for its rarest, and windows with enough votes are the
+text's features. The choice depends only on the bytes nearby, so it survives edits elsewhere. The
+features go, in order, into a chain of small Bloom filters, and two chains are compared by their
+common bits.
 """
 
 import base64

@@ -27,7 +27,9 @@ def syndromes(words: np.ndarray) -> np.ndarray:
 def error_patterns() -> pa.ListArray:
     """For each syndrome, the patterns of up to four bits that have it, the lightest first."""
     bits = [1 << bit for bit in range(WORD_BITS)]
-    patterns = np.array([sum(chosen) for weight in range(5) for chosen in combinations(bits, weight)])
+    patterns = np.array(
+        [sum(chosen) for weight in range(5) for chosen in combinations(bits, weight)]
+    )
     of_pattern = syndromes(patterns)
     bounds = pa.array(offsets(np.bincount(of_pattern)), pa.int32())
     return pa.ListArray.from_arrays(bounds, patterns[np.argsort(of_pattern, kind="stable")])

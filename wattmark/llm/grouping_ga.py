@@ -27,7 +27,9 @@ class Island:
         The search ends early once no packing could have fewer bins.
         """
         unplaced = np.full(len(self.lengths), UNPLACED)
-        fewest = max(-(-self.lengths.sum() // self.capacity), (2 * self.lengths > self.capacity).sum())
+        fewest = max(
+            -(-self.lengths.sum() // self.capacity), (2 * self.lengths > self.capacity).sum()
+        )
         ranked = {self.cost(packing): packing for packing in packings or [self.best_fit(unplaced)]}
         for _ in range(generations):
             costs = sorted(ranked)[:size]
@@ -59,7 +61,9 @@ class Island:
         injected = self._draw(gain * (donor_fills >= np.median(donor_fills)), INJECTED_BINS)[donor]
         dissolved = self._draw(self.capacity - host_fills, MUTATED_BINS)
         dissolved[host[injected]] = True
-        child = np.where(injected, len(host_fills) + donor, np.where(dissolved[host], UNPLACED, host))
+        child = np.where(
+            injected, len(host_fills) + donor, np.where(dissolved[host], UNPLACED, host)
+        )
         return self.best_fit(child, disorder=self.random.uniform(0, 0.5))
 
     def best_fit(self, packing: np.ndarray, disorder: float = 0) -> np.ndarray:

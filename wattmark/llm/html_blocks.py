@@ -113,7 +113,7 @@ def split_into_blocks(page: str) -> list[Block]:
 
 def _opened(parent: Scope, name: str, attribute_text: str, offset: int) -> Scope:
     """A new element's scope. Some sites wrap all in a form, so an article is never part of one."""
-    words, role, is_hidden = _hints(name, attribute_text) if attribute_text else (set(), name, False)
+    words, role, is_hidden = _hints(name, attribute_text)
     is_main = role == "main"
     is_article = "article" in (name, role) and parent.article is None
     is_page_header = "header" in (name, *words) and parent.article is None and parent.main is None
@@ -131,7 +131,7 @@ def _opened(parent: Scope, name: str, attribute_text: str, offset: int) -> Scope
 
 def _hints(name: str, attribute_text: str) -> tuple[set[str], str, bool]:
     """The words that label an element, its role, and whether it is hidden."""
-    if name in ("html", "body"):
+    if not attribute_text or name in ("html", "body"):
         return set(), name, False
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
     # An id on a heading or an anchor is usually made from the article's own words.

@@ -1,8 +1,8 @@
 """Extracting the main text of web pages, by what the pages of a host do not have in common.
 
-The token streams of a host's pages, tags and words alike, are concatenated, and a suffix array finds
-the long substrings that occur on several distinct pages. What they cover is boilerplate, and the
-main text is the run of blocks that is left around the page's own words.
+The token streams of a host's pages, tags and words alike, are concatenated, and a suffix array
+finds the long substrings that occur on several distinct pages. What they cover is boilerplate, and
+the main text is the run of blocks that is left around the page's own words.
 
 Repetition alone cannot tell everything. Adverts and reader comments differ from page to page, and
 articles quote and copy each other. So blocks that the markup declares as furniture go as well, and
@@ -54,8 +54,9 @@ def extract_main_text(
 
     A large host is dealt by hash into even shards of up to about `shard_pages` pages and
     `shard_bytes` bytes. Each has its own suffix array, in which a template shows as it does in the
-    whole host. Null or empty html gives the empty text. Pages whose url is null or has no host count
-    as one host. Repeated rows stay repeated but count as one page, and other columns are ignored.
+    whole host. Null or empty html gives the empty text. Pages whose url is null or has no host
+    count as one host. Repeated rows stay repeated but count as one page, and other columns are
+    ignored.
     """
     tune(pages.sparkSession, batches.TUNING)
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
@@ -82,7 +83,9 @@ def extract_main_text(
         pages.join(large, "host", "left")
         .select("page_id", "url", "html", "host", shard.alias("shard"))
         .groupBy("host", "shard")
-        .applyInArrow(extract, pages.select("page_id", "url").schema.toNullable().add("text", "string"))
+        .applyInArrow(
+            extract, pages.select("page_id", "url").schema.toNullable().add("text", "string")
+        )
     )
 
 
@@ -141,7 +144,9 @@ def _main_blocks(blocks: list[Block], repeated: np.ndarray, template: np.ndarray
         for i in candidates:
             elements[getattr(blocks[i].scope, level)].append(i)
         elements.pop(None, None)
-        return max(elements.values(), key=lambda own: sum(weight.get(i, 0) for i in own), default=[])
+        return max(
+            elements.values(), key=lambda own: sum(weight.get(i, 0) for i in own), default=[]
+        )
 
     if declared := heaviest("article", content) or heaviest("main", content):
         own = [i for i in declared if not template[i]]
@@ -160,6 +165,6 @@ def _main_blocks(blocks: list[Block], repeated: np.ndarray, template: np.ndarray
 
 
 def _is_a_copy(blocks: list[Block], article: list[int], own: list[int]) -> bool:
-    """Whether most of an article is template, headline included, as on a host full of its copies."""
+    """Whether most of an article is template, headline included, as on a host of its copies."""
     own_size, size = (sum(len(blocks[i].text) for i in part) for part in (own, article))
     return 2 * own_size < size and not any(blocks[i].scope.name in ("h1", "h2") for i in own)

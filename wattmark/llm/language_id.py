@@ -27,7 +27,8 @@ HASH_BITS = 16
 LONGEST_NGRAM, LONGEST_AFFIX = 3, 4
 PURITY_LEVELS = 5
 SPAN_WORDS, SPANS_PER_CHAIN, SPANS_PER_STEP = 16, 4, 192
-LEARNING_RATE, TRANSITION_RATE = 0.05, 0.5
+# For the features' weights and for the transitions.
+LEARNING_RATES = 0.05, 0.5
 
 
 @dataclass(frozen=True)
@@ -157,7 +158,9 @@ class _Words:
         return cls(kinds, kind[kept], text, kept - tokens.offsets.to_numpy()[text])
 
 
-def _lexicon(labelled: DataFrame, languages: list[str], share: float) -> tuple[pa.Array, np.ndarray]:
+def _lexicon(
+    labelled: DataFrame, languages: list[str], share: float
+) -> tuple[pa.Array, np.ndarray]:
     """The frequent words, and for each a feature that tells which language owns it, and how fully.
 
     One more feature follows, which stands for every other word.
@@ -213,8 +216,10 @@ def _fit(model: LanguageModel, words: pa.Array, labels: np.ndarray, steps: int)
         by_emission, by_transition = crf.gradients(
             model.emissions(owners, features), starts, model.transitions, labels[chosen]
         )
-        by_weight = [np.bincount(features, row[owners], model.weights.shape[1]) for row in by_emission]
+        by_weight = [
+            np.bincount(features, row[owners], model.weights.shape[1]) for row in by_emission
+        ]
         slopes = np.array(by_weight, np.float32), by_transition
-        for values, square, slope, rate in zip(parameters, squares, slopes, (LEARNING_RATE, TRANSITION_RATE)):
+        for values, square, slope, rate in zip(parameters, squares, slopes, LEARNING_RATES):
             square += slope**2
             values += rate * slope / np.sqrt(square)

@@ -32,19 +32,22 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Tokenize each `text`, append the separator, and cut it into pieces of `capacity` tokens.
 
-    Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, which are little-endian unsigned
-    32-bit integers. Only a document's last piece can be shorter. A null or empty text is one piece
-    that holds the separator. Every row gives its own pieces, whatever its id, and other columns
-    are ignored.
+    Returns `doc_id`, `piece` (from 0), `start`, `length` and `ids`, which are little-endian
+    unsigned 32-bit integers. Only a document's last piece can be shorter. A null or empty text is
+    one piece that holds the separator. Every row gives its own pieces, whatever its id, and other
+    columns are ignored.
     """
     encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    encoded = with_computed(docs.select("doc_id", "text"), lambda t: [encoder.encode(t)], "ids binary")
+    encoded = with_computed(
+        docs.select("doc_id", "text"), lambda t: [encoder.encode(t)], "ids binary"
+    )
     ids = F.concat("ids", F.lit(separator_id.to_bytes(ID_BYTES, "little")))
     step = capacity * ID_BYTES
     parts = let(
         ids,
         lambda whole: F.transform(
-            indices(F.ceil(F.length(whole) / step)), lambda i: F.substring(whole, i * step + 1, step)
+            indices(F.ceil(F.length(whole) / step)),
+            lambda i: F.substring(whole, i * step + 1, step),
         ),
     )
     return encoded.select("doc_id", F.posexplode(parts).alias("piece", "ids")).select(
@@ -179,7 +182,7 @@ class _Encoder:
         return pc.binary_join(pa.ListArray.from_arrays(tokens.offsets, ids), b"")
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. New ones are encoded as lines, and kept while there is room."""
+        """The ids of distinct words. New ones are encoded as lines, and kept if there is room."""
         wanted = pc.index_in(self.words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
@@ -187,12 +190,17 @@ class _Encoder:
         places[places < 0] = len(self.words) + np.arange(len(new))
 
         listed = new.to_numpy(zero_copy_only=False)
-        lines = ["\n".join([*listed[i : i + WORDS_PER_CALL], ""]) for i in range(0, len(new) + 1, WORDS_PER_CALL)]
+        lines = [
+            "\n".join([*listed[i : i + WORDS_PER_CALL], ""])
+            for i in range(0, len(new) + 1, WORDS_PER_CALL)
+        ]
         ids = np.concatenate(list(_ids(self._line_tokenizer, lines)))
         is_break = ids == self._line_tokenizer.token_to_id("\n")
         bounds = np.append(0, np.flatnonzero(is_break) - np.arange(len(new))) * ID_BYTES
         buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(ids[~is_break])]
-        known = pa.concat_arrays([self.word_ids, pa.Array.from_buffers(pa.binary(), len(new), buffers)])
+        known = pa.concat_arrays(
+            [self.word_ids, pa.Array.from_buffers(pa.binary(), len(new), buffers)]
+        )
         if len(known) <= KNOWN_WORDS and known.nbytes <= 32 * KNOWN_WORDS:
             self.words, self.word_ids = pa.concat_arrays([self.words, new]), known
         return known.take(places)

@@ -56,7 +56,7 @@ def decode_ids(rows: DataFrame, model_path: str) -> DataFrame:
 
 @dataclass(frozen=True, repr=False)
 class PieceModel:
-    """A vocabulary with plain spaces for the space mark. Each task builds its own look-up tables."""
+    """A vocabulary with plain spaces for the space mark. Each task builds its own tables."""
 
     ids: dict[str, int]
     scores: dict[str, float]
@@ -114,7 +114,8 @@ class PieceModel:
             return False
         done_left = done_right = 0
         while pair[0]:
-            (_, inner_left, next_left), (inner_right, _, next_right) = left[done_left], right[done_right]
+            _, inner_left, next_left = left[done_left]
+            inner_right, _, next_right = right[done_right]
             across = self.scores.get(inner_left + inner_right, -inf)
             if across > next_left and across >= next_right:
                 return False

@@ -13,7 +13,7 @@ from wattmark.llm.columns import let
 
 
 class Shape(NamedTuple):
-    """Patterns for a mention: the `value` that identifies, between parts that only tell its kind."""
+    """Patterns for a mention: the `value` that identifies, between parts that tell its kind."""
 
     kind: str
     lead: str
@@ -32,7 +32,11 @@ SHAPES = (
     Shape("email", "", rf"[\w{_LETTER}.%+-]{{1,64}}+@(?:[\w-]{{1,63}}\.){{1,8}}", "[A-Za-z]{2,24}"),
     Shape("secret", "(?:AKIA|ASIA)", "[A-Z0-9]{16}"),
     Shape("secret", "(?:gh[oprsu]_|xox[abps]-|sk-|[ps]k_live_|AIza)", r"[\w-]{20,4096}+"),
-    Shape("secret", _SECRET_NAME + r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))""", r"""[^\s"']{6,4096}+"""),
+    Shape(
+        "secret",
+        _SECRET_NAME + r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))""",
+        r"""[^\s"']{6,4096}+""",
+    ),
     Shape("iban", "", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?"),
     Shape("card", "", r"[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15})"),
     Shape("national_id", "", r"\d{3}-\d{2}-\d{4}"),
@@ -44,14 +48,14 @@ SHAPES = (
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
-    ("latin", "female"): """Alice Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily Emma
-        Isabel Jane Jennifer Julia Laura Linda Lucía Maria María Marie Mary Monika Olivia Patricia
-        Sabine Sarah Sofía Sophie Susan""".split(),
-    ("latin", "male"): """Andreas Antonio Carlos Daniel David François Hans Jacques James Javier John
-        José Joseph Juan Jürgen Klaus Louis Luis Michael Miguel Nicolas Pablo Paul Peter Pierre
+    ("latin", "female"): """Alice Anna Barbara Camille Carmen Claire Claudia Elena Elizabeth Emily
+        Emma Isabel Jane Jennifer Julia Laura Linda Lucía Maria María Marie Mary Monika Olivia
+        Patricia Sabine Sarah Sofía Sophie Susan""".split(),
+    ("latin", "male"): """Andreas Antonio Carlos Daniel David François Hans Jacques James Javier
+        John José Joseph Juan Jürgen Klaus Louis Luis Michael Miguel Nicolas Pablo Paul Peter Pierre
         Richard Robert Stefan Thomas William""".split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей".split(),
+    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
+    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
     ("greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
@@ -61,8 +65,9 @@ GENDERED_ENDINGS = "ski ska ová ов ова ев ева ин ина ский с
 
 _NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,40}+(?!\p{L})"
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
+_TITLES = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+"
 _PERSON = (
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+|(?=(?:{_GIVEN_NAME})[ -]{_NAME_WORD}))"
+    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_TITLES}|(?=(?:{_GIVEN_NAME})[ -]{_NAME_WORD}))"
     rf"({_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}})"
 )
 NAME_SHAPES = (
@@ -72,7 +77,7 @@ NAME_SHAPES = (
 
 
 def _name_words(text: Column) -> Column:
-    """The distinct words of the names in a text, which follow a title or start with a given name."""
+    """The words of the names in a text, which follow a title or start with a given name."""
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
     return F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0))
 
@@ -120,4 +125,5 @@ def characters(text: Column) -> Column:
 def luhn_remainder(digits: Column) -> Column:
     """Zero if a number's last digit is its Luhn check digit."""
     weighted = F.transform(characters(F.reverse(digits)), lambda d, i: d.cast("int") * (1 + i % 2))
-    return F.aggregate(weighted, F.lit(0), lambda total, d: total + F.when(d > 9, d - 9).otherwise(d)) % 10
+    digit_sums = F.transform(weighted, lambda d: F.when(d > 9, d - 9).otherwise(d))
+    return F.aggregate(digit_sums, F.lit(0), lambda total, d: total + d) % 10

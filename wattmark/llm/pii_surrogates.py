@@ -5,8 +5,8 @@ Each keeps its mention's kind, script, case and punctuation. Cards and IBANs get
 given names stay within their gender, and family names keep their gendered ending.
 
 One table for the whole corpus gives each entity one surrogate, so that mentions which refer to the
-same thing still do. A draw that equals any real entity or another surrogate is rejected and repeated,
-so that different things stay different and no real value comes back.
+same thing still do. A draw that equals any real entity or another surrogate is rejected and
+repeated, so that different things stay different and no real value comes back.
 """
 
 import hashlib
@@ -24,7 +24,7 @@ from wattmark.llm.pii_entities import characters, mention_pattern
 from wattmark.operators.joins import lookup, union_all
 from wattmark.scratch import held, staged
 
-# A character that matches a pattern is replaced from the alphabet beside it. The first match decides.
+# A character is replaced from the alphabet beside the first pattern that it matches.
 ALPHABETS = (
     (r"\p{N}", "0123456789"),
     ("[aeiouà-æè-ïò-öø-ü]", "aeiou"),
@@ -121,7 +121,9 @@ def _other_given_name(key: str) -> Column:
 def _draw(key: str, attempt: int) -> Column:
     """A candidate surrogate for the row's entity, in the same plain form."""
     kind, entity = F.col("kind"), F.col("entity")
-    inner, outer = (hashlib.sha256(f"{use}:{key}".encode()).hexdigest() for use in ("inner", "outer"))
+    inner, outer = (
+        hashlib.sha256(f"{use}:{key}".encode()).hexdigest() for use in ("inner", "outer")
+    )
     message = F.concat_ws(":", F.lit(inner), kind, entity, F.lit(str(attempt)))
     seed = F.sha2(F.concat(F.lit(outer), F.sha2(message, 256)), 256)
 
@@ -130,7 +132,9 @@ def _draw(key: str, attempt: int) -> Column:
         return (F.conv(F.substring(digest, 1, 12), 16, 10).cast("long") % below).cast("int")
 
     def address(seed: Column) -> Column:
-        octets = (number(seed, F.lit(place), size) + 1 for place, size in enumerate((223, 254, 254, 254)))
+        octets = (
+            number(seed, F.lit(place), size) + 1 for place, size in enumerate((223, 254, 254, 254))
+        )
         return F.concat_ws(".", *(octet.cast("string") for octet in octets))
 
     def lookalike(seed: Column, is_hex: Column) -> Column:
@@ -167,7 +171,10 @@ def _with_check_digits(plain: Column) -> Column:
     )
     return (
         F.when(F.col("kind") == "card", F.concat(body, luhn_digit.cast("string")))
-        .when(F.col("kind") == "iban", F.concat(country, F.format_string("%02d", 98 - remainder), account))
+        .when(
+            F.col("kind") == "iban",
+            F.concat(country, F.format_string("%02d", 98 - remainder), account),
+        )
         .otherwise(plain)
     )
 

@@ -96,13 +96,14 @@ def _words_in_repeated_windows(words: Column) -> Column:
         return F.struct(joined.alias("words"), at.alias("at"))
 
     def repeated(windows: Column) -> Column:
-        return F.filter(
-            windows,
-            lambda w, i: (w.words == F.get(windows, i - 1).words) | (w.words == F.get(windows, i + 1).words),
-        )
+        def equals_next(i: Column) -> Column:
+            return F.get(windows, i).words == F.get(windows, i + 1).words
+
+        return F.filter(windows, lambda _, i: equals_next(i - 1) | equals_next(i))
 
     found = let(F.sort_array(F.transform(indices(F.size(words) - 2), window)), repeated)
-    return F.size(F.array_distinct(F.flatten(F.transform(found, lambda w: F.sequence(w.at, w.at + 2)))))
+    covered = F.flatten(F.transform(found, lambda w: F.sequence(w.at, w.at + 2)))
+    return F.size(F.array_distinct(covered))
 
 
 def sketch_signals(counted: DataFrame, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
@@ -117,7 +118,10 @@ def sketch_signals(counted: DataFrame, signals: Sequence[Signal] = SIGNALS) -> D
 
 
 def adaptive_limits(
-    sketches: DataFrame, spreads: float = 6, min_group: int = 30, signals: Sequence[Signal] = SIGNALS
+    sketches: DataFrame,
+    spreads: float = 6,
+    min_group: int = 30,
+    signals: Sequence[Signal] = SIGNALS,
 ) -> DataFrame:
     """The `lowest` and `highest` acceptable value per `lang`, `source` and `signal`.
 
@@ -160,7 +164,9 @@ def with_verdict(
     name = unused_name(counted, "limits")
     group = F.struct("lang", "source")
     rules = F.sort_array(F.collect_list(F.struct("signal", "lowest", "highest"))).alias("rules")
-    per_group = staged(limits.groupBy(group.alias("group")).agg(rules).select(F.struct("*").alias(name)))
+    per_group = staged(
+        limits.groupBy(group.alias("group")).agg(rules).select(F.struct("*").alias(name))
+    )
 
     def failed(values: Column) -> Column:
         return F.filter(
@@ -177,4 +183,6 @@ def with_verdict(
 
 
 def _values(signals: Sequence[Signal]) -> Column:
-    return F.create_map(*(c for s in signals for c in (F.lit(s.name), F.try_divide(s.part, s.whole))))
+    return F.create_map(
+        *(c for s in signals for c in (F.lit(s.name), F.try_divide(s.part, s.whole)))
+    )

@@ -49,7 +49,9 @@ def with_simhash(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         return np.packbits(2 * votes > len(hashes)).tobytes()
 
     def fingerprints(texts: pa.Array) -> list[np.ndarray]:
-        return [np.frombuffer(b"".join(map(fingerprint, texts.to_pylist())), ">i8").astype(np.int64)]
+        return [
+            np.frombuffer(b"".join(map(fingerprint, texts.to_pylist())), ">i8").astype(np.int64)
+        ]
 
     return with_computed(docs, fingerprints, "fingerprint long")
 
@@ -151,7 +153,9 @@ def _keys(lists: str) -> Column:
 
     def extended(keys: Column, part: tuple[Column, int]) -> Column:
         values, radix = part
-        return F.flatten(F.transform(keys, lambda key: F.transform(values, lambda v: key * radix + v)))
+        return F.flatten(
+            F.transform(keys, lambda key: F.transform(values, lambda v: key * radix + v))
+        )
 
     def table_keys(number: int, roles: tuple[str, ...]) -> Column:
         parts = []

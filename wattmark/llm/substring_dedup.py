@@ -84,7 +84,7 @@ class _Search:
     crowd_pieces: int
 
     def repeated_runs(self, texts: DataFrame) -> DataFrame:
-        """From (key, data, copies), the sorted byte ranges `runs` of each key's repeated windows."""
+        """From (key, data, copies), the sorted byte `runs` of each key's repeated windows."""
         with held(self._cut(texts)) as pieces:
             sightings = F.sum(F.col("copies") * F.col("sightings")).alias("n")
             met_again = pieces.groupBy("anchor").agg(sightings).where("n > 1").select("anchor")
@@ -96,7 +96,9 @@ class _Search:
                     "key", F.col("start").alias("shift"), F.inline("runs")
                 )
                 run = F.struct(*((F.col(e) + F.col("shift")).alias(e) for e in ("start", "end")))
-                return staged(placed.groupBy("key").agg(F.sort_array(F.collect_set(run)).alias("runs")))
+                return staged(
+                    placed.groupBy("key").agg(F.sort_array(F.collect_set(run)).alias("runs"))
+                )
 
     def _cut(self, texts: DataFrame) -> DataFrame:
         cut = partial(_pieces_of_texts, window=self.window, anchor=self.anchor)
@@ -111,7 +113,9 @@ class _Search:
             return self._sort_shards(pieces)
         finer = replace(self, anchor=self.window - (self.window - self.anchor) // 8)
         crowds = pieces.join(crowded, "anchor", "left_semi")
-        in_crowds = finer.repeated_runs(crowds.select(F.struct(*PIECE_ID).alias("key"), "data", "copies"))
+        in_crowds = finer.repeated_runs(
+            crowds.select(F.struct(*PIECE_ID).alias("key"), "data", "copies")
+        )
         elsewhere = self._sort_shards(pieces.join(crowded, "anchor", "left_anti"))
         return elsewhere.unionByName(in_crowds.select("key.*", "runs"))
 
@@ -183,7 +187,9 @@ def _distinct_with_data(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
     def fill(data: Column) -> Column:
-        return F.transform("wanted", lambda p: p.withField("data", F.substring(data, p.start + 1, p.length)))
+        return F.transform(
+            "wanted", lambda p: p.withField("data", F.substring(data, p.start + 1, p.length))
+        )
 
     filled = lookup(texts, wanted, ["key"], "inner").select(F.inline(let(F.col("data"), fill)))
     return filled.select(*PIECE_ID, "copies", "data").distinct()
@@ -192,8 +198,12 @@ def _distinct_with_data(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 def _merged(runs: Column) -> Column:
     """Join ranges that touch. Their ends ascend with their starts, so neighbours decide."""
     opening = F.filter(runs, lambda run, i: (i == 0) | (run.start > F.get(runs, i - 1).end))
-    closing = F.filter(runs, lambda run, i: (i == F.size(runs) - 1) | (F.get(runs, i + 1).start > run.end))
-    return F.zip_with(opening, closing, lambda a, b: F.struct(a.start.alias("start"), b.end.alias("end")))
+    closing = F.filter(
+        runs, lambda run, i: (i == F.size(runs) - 1) | (F.get(runs, i + 1).start > run.end)
+    )
+    return F.zip_with(
+        opening, closing, lambda a, b: F.struct(a.start.alias("start"), b.end.alias("end"))
+    )
 
 
 def _widened(data: Column, span: Column) -> Column:
