@@ -45,7 +45,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     is_cut = F.size("removed_spans") > 0
     cut = remove_repeated_substrings(docs.select(DOCUMENT_COLUMNS))
     kept = cut.where(~is_cut | F.col("kept_text").rlike(r"\S"))
-    return _recounted(kept.withColumn("text", F.when(F.col("text").isNotNull(), F.col("kept_text"))))
+    text = F.when(F.col("text").isNotNull(), F.col("kept_text"))
+    return _recounted(kept.withColumn("text", text))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
