@@ -168,7 +168,9 @@ def test_each_zone_lands_its_own_series_or_nothing_is_asked(spark, frame, tmp_pa
             run(ambiguous)
     assert run("https://grid.test/{zone_id}/{endpoint}") == 0
     landed = rows_of(landing.read(), "zone_id", "envelope")
-    assert {(zone, json.loads(text)["payload"]["zone"]) for zone, text in landed} == {(1, "1"), (2, "2")}
+    assert {
+        (zone, json.loads(text)["payload"]["zone"]) for zone, text in landed
+    } == {(1, "1"), (2, "2")}
 
 
 def test_a_run_asks_only_for_its_own_feeds(zones, sites):

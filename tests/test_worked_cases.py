@@ -53,7 +53,8 @@ def ask(spark, tmp_path):
 
 def test_repeated_keys_ignore_null_dates_only_in_demand(ask):
     readings = [demand(1, 5), demand(1, 6, SECOND), demand(None, 1), demand(None, 1), demand(2, 1)]
-    assert ask("check_repeated_keys", demand=readings, generation=[generation(None, "a", 1)] * 2) == [
+    undated = [generation(None, "a", 1)] * 2
+    assert ask("check_repeated_keys", demand=readings, generation=undated) == [
         ("demand", 1, "", d(1), 2, 2, 2, False),
         ("generation", 1, "a", None, 2, 2, 1, True),
     ]
@@ -71,7 +72,9 @@ def test_row_rules_pass_the_temperature_bounds_but_not_zero_demand(ask):
 def test_a_class_in_another_case_offends_and_null_does_not(ask):
     readings = [generation(1, "a", 5, "renovable"), generation(3, "b", -2, "renovable")]
     readings += [generation(1, "c", 1, None), generation(1, "Total", 9, "total")]
-    assert ask("check_accepted_classes", generation=readings) == [(1, "renovable", 2, 2, d(1), d(3), 3)]
+    assert ask("check_accepted_classes", generation=readings) == [
+        (1, "renovable", 2, 2, d(1), d(3), 3)
+    ]
 
 
 def test_a_demand_row_without_a_value_is_still_a_parent(ask):
@@ -107,7 +110,9 @@ def test_missing_days_do_not_end_a_class_period(ask):
 
 def test_a_reading_extracted_at_the_very_moment_was_known(ask):
     moment, after = "2024-07-05T00:00", "2024-07-05T00:00:00.000001"
-    known = ask("daily_fact_as_of", demand=[demand(1, 5, moment), demand(1, 6, after), demand(2, 7, after)])
+    known = ask(
+        "daily_fact_as_of", demand=[demand(1, 5, moment), demand(1, 6, after), demand(2, 7, after)]
+    )
     assert [(row[1], row[2], row[-1]) for row in known] == [(d(1), 5, True)]
 
 
@@ -173,7 +178,9 @@ def test_degree_days_to_date_start_again_in_january(ask):
 
 def test_a_day_is_paired_with_the_one_364_days_before(ask):
     readings = [demand(5, 110), demand(5 - 364, 100), demand(9, 1), demand(9 - 365, 1)]
-    assert ask("year_over_year_demand", demand=readings) == [(1, d(1), 1, 110, 100, 110, None, None)]
+    assert ask("year_over_year_demand", demand=readings) == [
+        (1, d(1), 1, 110, 100, 110, None, None)
+    ]
 
 
 def test_three_days_on_the_threshold_are_a_heat_wave_and_two_are_not(ask):
@@ -234,7 +241,9 @@ def test_a_day_at_exactly_three_quarters_of_the_usual_share_is_not_low(ask):
 
 def test_a_correlation_needs_thirty_pairs_and_some_variation(ask):
     days = range(1, 31)
-    outputs = [generation(n, name, mwh) for n in days for name, mwh in (("a", 90 - 2 * n), ("b", 0.1))]
+    outputs = [
+        generation(n, name, mwh) for n in days for name, mwh in (("a", 90 - 2 * n), ("b", 0.1))
+    ]
     assert ask(
         "weather_generation_correlation", generation=outputs, weather=[weather(n, n) for n in days]
     ) == [(1, "a", "temperature", 0, 30, approx(-1)), (1, "b", "temperature", 0, 30, None)]
@@ -251,7 +260,9 @@ def test_the_sample_keeps_the_lowest_hashes_and_weighs_them_up(ask):
     assert [(row[0], row[-1]) for row in sample] == [(zone, 1.2) for zone in sorted(by_hash[:500])]
 
 
-REQUESTS = [(1, 1, at(FIRST), d(31), d(32)), (2, 1, at(FIRST), d(32), d(31)), (3, 1, at(FIRST), d(33), None)]
+REQUESTS = [
+    (1, 1, at(FIRST), d(31), d(32)), (2, 1, at(FIRST), d(32), d(31)), (3, 1, at(FIRST), d(33), None)
+]
 
 
 def test_a_requested_period_includes_both_ends_and_may_be_empty(ask):
@@ -264,7 +275,11 @@ def test_a_requested_period_includes_both_ends_and_may_be_empty(ask):
 
 
 def test_equal_sums_of_fine_measures_rank_by_name(ask):
-    fine = [generation(31, "a", 3.0000003), generation(31, "b", 1.0000001), generation(32, "b", 2.0000002)]
+    fine = [
+        generation(31, "a", 3.0000003),
+        generation(31, "b", 1.0000001),
+        generation(32, "b", 2.0000002),
+    ]
     top = ask("requested_period_top_technologies", report_requests=REQUESTS, generation=fine)
     assert [row[:3] for row in top] == [(1, 0, "a"), (1, 1, "b")]
     assert [row[2:4] for row in ask("weekly_mix_stack", generation=fine)] == [(0, "a"), (1, "b")]
@@ -272,7 +287,11 @@ def test_equal_sums_of_fine_measures_rank_by_name(ask):
 
 def test_fine_measures_that_cancel_out_give_no_renewable_share(ask):
     fine = [generation(1, "a", 1.0000001), generation(1, "b", 2.0000002, None)]
-    (fact,) = ask("gold_daily_fact", demand=[demand(1, 5)], generation=[*fine, generation(1, "c", -3.0000003, None)])
+    (fact,) = ask(
+        "gold_daily_fact",
+        demand=[demand(1, 5)],
+        generation=[*fine, generation(1, "c", -3.0000003, None)],
+    )
     assert fact[-3:] == (1.0000001, 0, None)
 
 
@@ -281,9 +300,13 @@ def test_a_gap_must_exceed_both_tolerances(ask):
     readings = [
         reading
         for number, (reported, summed) in totals.items()
-        for reading in (generation(number, "Total", reported, "total"), generation(number, "a", summed))
+        for reading in (
+            generation(number, "Total", reported, "total"), generation(number, "a", summed)
+        )
+    ]
+    assert ask("generation_total_reconciliation", generation=readings) == [
+        (1, d(3), 1000, 1001.1, 1.1, 1)
     ]
-    assert ask("generation_total_reconciliation", generation=readings) == [(1, d(3), 1000, 1001.1, 1.1, 1)]
 
 
 def test_a_gap_lies_between_values_and_is_backfilled_by_whole_months(ask):
@@ -297,12 +320,17 @@ def test_a_gap_lies_between_values_and_is_backfilled_by_whole_months(ask):
 
 def test_a_deviation_of_exactly_eight_degrees_is_no_outlier(ask):
     means = {"a": 16.1, "b": 8.1, "c": 16.1, "d": 24.11, "e": 16.1}
-    outliers = ask("city_temperature_outliers", weather=[weather(1, t, name) for name, t in means.items()])
+    outliers = ask(
+        "city_temperature_outliers", weather=[weather(1, t, name) for name, t in means.items()]
+    )
     assert outliers == [(1, "d", d(1), 24.11, 16.1, 8.01, 5)]
 
 
 def test_a_gap_of_seven_days_is_filled_and_one_of_eight_is_not(ask):
-    filled = ask("weather_gap_fill", weather=[weather(1, 0), weather(5, -99.9), weather(9, 1), weather(18, 1)])
+    filled = ask(
+        "weather_gap_fill",
+        weather=[weather(1, 0), weather(5, -99.9), weather(9, 1), weather(18, 1)],
+    )
     line = [(value, "interpolated") for value in (0.13, 0.25, 0.38, 0.5, 0.63, 0.75, 0.88)]
     expected = [(0, "observed"), *line, (1, "observed"), *[(None, "missing")] * 8, (1, "observed")]
     assert [row[3:] for row in filled] == expected
@@ -347,4 +375,6 @@ def test_the_trend_of_a_period_is_fitted_to_its_own_days(ask):
 
 def test_violations_are_listed_under_their_rules(ask):
     listed = ask("data_test_violations", demand=[demand(1, 0), demand(2, 5)])
-    assert listed == [("demand", "mwh_positive", '{"zone_id":1,"local_date":"2024-01-01","demand_mwh":0.0}')]
+    assert listed == [
+        ("demand", "mwh_positive", '{"zone_id":1,"local_date":"2024-01-01","demand_mwh":0.0}')
+    ]

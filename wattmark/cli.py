@@ -149,7 +149,9 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 def _fail_if_unanswered(requests: int) -> None:
     """End with an error status, after all other work is done, so that a scheduler notices."""
     if requests:
-        raise SystemExit(f"{requests} requests failed; the audit layer's failed_requests lists them")
+        raise SystemExit(
+            f"{requests} requests failed; the audit layer's failed_requests lists them"
+        )
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:

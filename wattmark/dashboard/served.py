@@ -82,7 +82,13 @@ class Dashboard:
             [
                 line("demand_mean", self.daily_series(), "mean_7d_gwh", point_date="local_date"),
                 line("renewable_share", shares, "renewable_pct", point_date="month_start"),
-                line("temperature_trend", trend, "trend_gwh", day_type="day_type", temp_mean_c="temp_mean_c"),
+                line(
+                    "temperature_trend",
+                    trend,
+                    "trend_gwh",
+                    day_type="day_type",
+                    temp_mean_c="temp_mean_c",
+                ),
             ]
         )
 

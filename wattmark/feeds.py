@@ -52,7 +52,7 @@ class Feed:
 
     def in_subtotal(self) -> Column:
         """Whether a row is a sum of other series."""
-        return is_subtotal(self.series_name()).eqNullSafe(True) if self.has_subtotals else F.lit(False)
+        return F.lit(self.has_subtotals) & is_subtotal(self.series_name()).eqNullSafe(True)
 
     def in_real_series(self) -> Column:
         """Whether a row belongs to a named series that is not a subtotal."""

@@ -47,7 +47,9 @@ def flatten_series(payload: Column) -> Column:
     points = json_path(payload, "$.included[0].attributes.values", DEMAND_POINTS)
     return F.transform(
         _or_empty(points),
-        lambda point, index: _entry((F.lit(0), index), F.lit(""), point["datetime"], [point["value"]]),
+        lambda point, index: _entry(
+            (F.lit(0), index), F.lit(""), point["datetime"], [point["value"]]
+        ),
     )
 
 
@@ -87,7 +89,10 @@ def city_entries(city: Column, list_index: Column) -> Column:
     return F.transform(
         F.arrays_zip(*lists),
         lambda day, index: _entry(
-            (list_index, index), city[CITY_FIELD], day["0"], [day[str(n)] for n in range(1, len(lists))]
+            (list_index, index),
+            city[CITY_FIELD],
+            day["0"],
+            [day[str(n)] for n in range(1, len(lists))],
         ),
     )
 

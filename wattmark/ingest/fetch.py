@@ -38,7 +38,8 @@ def fetch_json(
     deciding = (
         transport.attempts(requests, policy)
         .where(F.col("feed").isin(*feeds) if feeds else F.lit(True))
-        .where(F.col("attempt").between(F.when(is_answer, 1).otherwise(policy.attempts), policy.attempts))
+        .where(F.col("attempt").between(1, policy.attempts))
+        .where(is_answer | (F.col("attempt") == policy.attempts))
         .select(
             request_key,
             F.struct(~is_answer, "attempt", "response_id").alias("precedence"),

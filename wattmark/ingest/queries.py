@@ -120,7 +120,7 @@ def raw_month_replace(
 
 
 def failed_request_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Extract all runs into the landed raw documents; returns the requests without a usable answer."""
+    """Extract all runs into the landed raw documents; returns the requests that failed."""
     landing = LandingArea(spark, new_folder(spark, "raw"))
     landing.land(read_table(spark, folder, "raw_documents"))
     sites = read_table(spark, folder, "weather_sites")

@@ -76,7 +76,9 @@ def backtest_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the forecast, its naive yardstick and the peak classifier do on held-out days."""
     fact = staged(read_daily_fact(spark, folder))
     errors = prediction.forecast_errors(prediction.forecast_demand(fact, FORECASTS_FROM))
-    area = prediction.area_under_roc(staged(prediction.classify_peak_days(fact, PEAK_WARNINGS_FROM)))
+    area = prediction.area_under_roc(
+        staged(prediction.classify_peak_days(fact, PEAK_WARNINGS_FROM))
+    )
     scores = [(model, "mean_absolute_error_pct", error) for model, error in errors.items()]
     scores.append(("peak_classifier", "area_under_roc", area))
     return spark.createDataFrame(scores, "model_name string, metric string, score double")

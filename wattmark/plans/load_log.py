@@ -51,7 +51,7 @@ def _log(warehouse: Warehouse, feed: str) -> Table:
 
 
 def _load(documents: DataFrame, number: int, silver: SilverTable, log: Table) -> None:
-    """The log is written before silver, so a load that is repeated after a stop keeps its counts."""
+    """The log is written before silver, so a load repeated after a stop keeps its counts."""
     own = open_envelopes(documents.where(F.col("feed") == silver.feed.name))
     own = own.withColumn("envelope", F.when(~is_readable(), F.col("envelope")))
     with held(own) as opened, silver.pending(opened) as batch:

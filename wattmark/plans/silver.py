@@ -58,7 +58,7 @@ class SilverTable:
         return self.table.exists() and self._watermarks.exists()
 
     def check_columns(self) -> None:
-        """Raise `SchemaChangeError` if the stored table has other columns than a load would bring."""
+        """Raise `SchemaChangeError` if the stored table has other columns than a load brings."""
         if self.table.exists():
             history = StructType.fromDDL(SCHEMAS[f"{self.feed.name}_history"])
             origin = StructType.fromDDL(", ".join(map(" ".join, ORIGIN_COLUMNS.items())))

@@ -87,7 +87,9 @@ def _scalars(payload: Column, most_levels: Column) -> Column:
             F.map_entries(parent["fields"]),
             lambda field: node(F.concat_ws(".", parent["path"], field["key"]), field["value"]),
         )
-        items = F.transform(parent["items"], lambda item: node(F.concat(parent["path"], F.lit("[]")), item))
+        items = F.transform(
+            parent["items"], lambda item: node(F.concat(parent["path"], F.lit("[]")), item)
+        )
         return F.coalesce(fields, items, F.array())
 
     def described(scalar: Column) -> Column:

@@ -50,7 +50,9 @@ def tested_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     latest = read_histories(spark, folder).map(with_undated)
     silver = Readings(*concurrently(spark, [partial(staged, rows) for rows in latest]))
     gold, dimensions = star_schema(silver), (DIM_CALENDAR, DIM_TECHNOLOGY)
-    gold |= zip(dimensions, concurrently(spark, [partial(staged, gold[name]) for name in dimensions]))
+    gold |= zip(
+        dimensions, concurrently(spark, [partial(staged, gold[name]) for name in dimensions])
+    )
     return silver._asdict() | gold
 
 

@@ -53,7 +53,9 @@ def temperature_outliers(
         .where((F.col("city_count") >= min_cities) & (F.col("spread") > max_deviation_c))
     )
     suspects = lookup(temperatures, uneven_days, ZONE_DAY, "inner")
-    in_order = suspects.groupBy(*ZONE_DAY).agg(F.sort_array(F.collect_list("temp_mean_c")).alias("t"))
+    in_order = suspects.groupBy(*ZONE_DAY).agg(
+        F.sort_array(F.collect_list("temp_mean_c")).alias("t")
+    )
     medians = in_order.select(*ZONE_DAY, array_median("t").alias("zone_median_c"))
     return (
         lookup(suspects, medians, ZONE_DAY, "inner")

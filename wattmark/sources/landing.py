@@ -1,7 +1,7 @@
 """The raw landing area, where documents lie as JSON text until they are loaded.
 
-A document is one zone's envelope `{"extracted_at", "source", "payload"}` for one feed and month.
-A file for each would mean billions of tiny files, so documents are bundled as JSON lines, in folders
+A document is one zone's envelope `{"extracted_at", "source", "payload"}` for one feed and month. A
+file for each would mean billions of tiny files, so documents are bundled as JSON lines, in folders
 by feed and month. Each line holds the document's identity and its envelope as text, unchanged even
 if it is broken. The area has three parts:
 

@@ -3,9 +3,9 @@
 A table has one writer at a time. Every write but a plain `append` can be repeated after a failure
 with the same result.
 
-Large tables are partitioned by month and by zone bucket, so that a batch reads and rewrites only the
-partitions that it touches. The number of buckets is fixed when a table is created, from the session
-setting `spark.wattmark.zoneBuckets`, and is stored with the table.
+Large tables are partitioned by month and by zone bucket, so that a batch reads and rewrites only
+the partitions that it touches. The number of buckets is fixed when a table is created, from the
+session setting `spark.wattmark.zoneBuckets`, and is stored with the table.
 """
 
 import datetime as dt
@@ -197,7 +197,9 @@ class Table:
         return []
 
     def _partition_name(self) -> Column:
-        parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by)
+        parts = (
+            F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by
+        )
         return F.concat_ws("/", *parts)
 
     def _zone_bucket(self) -> Column:
@@ -249,7 +251,8 @@ class MonthlyTable(Table):
 
     def read_since(self, start: dt.date) -> DataFrame:
         """The stored rows from a date on. No earlier partition is read."""
-        return filter_period(self.scan(), start, None, self.date, MONTH_PARTITION).drop(*LAYOUT_COLUMNS)
+        recent = filter_period(self.scan(), start, None, self.date, MONTH_PARTITION)
+        return recent.drop(*LAYOUT_COLUMNS)
 
     def replace_zone_months(self, zone_months: DataFrame, rows: DataFrame) -> None:
         """Make `rows` the whole content of some (zone_id, month_start), which may end up empty."""
@@ -268,7 +271,10 @@ class MonthlyTable(Table):
         nothing = self.spark.createDataFrame([], self.schema()).limit(0)
         concurrently(
             self.spark,
-            [partial(nothing.write.parquet, f"{self.path}/{name}", "overwrite") for name in emptied],
+            [
+                partial(nothing.write.parquet, f"{self.path}/{name}", "overwrite")
+                for name in emptied
+            ],
         )
 
     def _near(self, rows: DataFrame) -> DataFrame:
@@ -276,10 +282,16 @@ class MonthlyTable(Table):
 
     def _folders_holding(self, partitions: Sequence[str]) -> list[str]:
         months = {name.partition("/")[0] for name in partitions}
-        return [f"{self.path}/{name}" for name in files.children(self.spark, self.path) if name in months]
+        return [
+            f"{self.path}/{name}"
+            for name in files.children(self.spark, self.path)
+            if name in months
+        ]
 
     def _with_layout(self, rows: DataFrame) -> DataFrame:
-        return super()._with_layout(rows.withColumn(MONTH_PARTITION, time_bucket(self.date, "month")))
+        return super()._with_layout(
+            rows.withColumn(MONTH_PARTITION, time_bucket(self.date, "month"))
+        )
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return super()._laid_out(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)

@@ -85,7 +85,7 @@ def freshness_job(documents: DataFrame, newest: Table) -> StreamJob:
 
 
 def with_staleness(newest: DataFrame, max_days_behind: int = 2) -> DataFrame:
-    """Add how many days each series is behind its feed's leading zone, and whether it `is_stale`."""
+    """Add how many days each series is behind its feed's leader, and whether it `is_stale`."""
     days_behind = F.datediff("leading_date", "data_until").cast("long")
     is_stale = F.coalesce(days_behind > max_days_behind, F.lit(True))
     leaders = newest.groupBy("feed").agg(F.max("data_until").alias("leading_date"))

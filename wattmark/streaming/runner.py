@@ -61,7 +61,9 @@ def replay(spark: SparkSession, folder: str, table: str, files_per_batch: int =
     if file_count < 2:
         inbox, file_count = new_folder(spark, "inbox"), MIN_BATCHES * PIECES_PER_BATCH
         rows.repartitionByRange(file_count, rows.columns[0]).write.parquet(inbox)
-    return read_inbox(spark, inbox, rows.schema, min(files_per_batch, math.ceil(file_count / MIN_BATCHES)))
+    return read_inbox(
+        spark, inbox, rows.schema, min(files_per_batch, math.ceil(file_count / MIN_BATCHES))
+    )
 
 
 @contextmanager

@@ -25,9 +25,9 @@ def silver_job(documents: DataFrame, silver: SilverTable) -> StreamJob:
 def daily_fact_job(readings: Readings, fact: MonthlyTable, state_folder: str) -> StreamJob:
     """Keep the daily fact up to date from a stream of readings for each feed.
 
-    Each feed's readings are appended to a table under `state_folder`, so weather and generation wait
-    there for their demand. A batch computes only the days of the zones that it mentions. The streams
-    advance independently but share one job, which makes it the fact's only writer.
+    Each feed's readings are appended to a table under `state_folder`, so weather and generation
+    wait there for their demand. A batch computes only the days of the zones that it mentions. The
+    streams advance independently but share one job, which makes it the fact's only writer.
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
