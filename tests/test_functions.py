@@ -76,7 +76,7 @@ def test_very_fine_and_very_large_measures_keep_their_digits(frame, value):
 
 
 def test_a_sum_beyond_the_widest_decimal_is_not_lost(frame):
-    total = frame("x double", *[(9e16,)] * 20).agg(numbers.exact_sum("x"))
+    total = frame("x double", *[(9e15,)] * 200).agg(numbers.exact_sum("x"))
     assert rows_of(total) == [(1.8e18,)]
 
 

@@ -94,7 +94,7 @@ def year_over_year(fact: DataFrame) -> DataFrame:
         for name in ("local_date", "demand_mwh", "temp_mean_c")
     }
     have_temperatures = F.col("temp_mean_c").isNotNull() & F.col("prior_temp_mean_c").isNotNull()
-    demand, prior_demand = exact_sum("demand_mwh"), exact_sum("prior_demand_mwh")
+    demands, temperatures = ["demand_mwh", "prior_demand_mwh"], ["mean_temp_c", "prior_mean_temp_c"]
     return (
         metered(fact)
         .repartition("zone_id")
@@ -103,14 +103,14 @@ def year_over_year(fact: DataFrame) -> DataFrame:
         .groupBy("zone_id", _month_start())
         .agg(
             F.count("*").alias("pair_count"),
-            demand.alias("demand_mwh"),
-            prior_demand.alias("prior_demand_mwh"),
-            safe_percent(demand, prior_demand).alias("demand_index"),
-            exact_mean(F.when(have_temperatures, F.col("temp_mean_c"))).alias("mean_temp_c"),
-            exact_mean(F.when(have_temperatures, F.col("prior_temp_mean_c"))).alias(
-                "prior_mean_temp_c"
+            *(exact_sum(name).alias(name) for name in demands),
+            *(
+                exact_mean(F.when(have_temperatures, F.col(daily))).alias(name)
+                for name, daily in zip(temperatures, ["temp_mean_c", "prior_temp_mean_c"])
             ),
         )
+        .withColumn("demand_index", safe_percent(*demands))
+        .select("zone_id", "month_start", "pair_count", *demands, "demand_index", *temperatures)
     )
 
 

@@ -49,10 +49,15 @@ def low_renewable_spells(totals: DataFrame, below_pct: int = 75, min_days: int =
         .where(safe_percent("renewable_mwh", "total_mwh") < limit_pct)
     )
     summary = [
-        safe_percent(exact_sum("renewable_mwh"), exact_sum("total_mwh")).alias("spell_pct"),
-        F.max(safe_percent("zone_renewable_mwh", "zone_total_mwh")).alias("usual_pct"),
+        *(exact_sum(name).alias(name) for name in ("renewable_mwh", "total_mwh")),
+        *(F.max(name).alias(name) for name in zone_sums),
     ]
-    return consecutive_runs(low_days, ["zone_id"], summary, min_days)
+    shares = {
+        "spell_pct": safe_percent("renewable_mwh", "total_mwh"),
+        "usual_pct": safe_percent(*zone_sums),
+    }
+    spells = consecutive_runs(low_days, ["zone_id"], summary, min_days)
+    return spells.withColumns(shares).drop("renewable_mwh", "total_mwh", *zone_sums)
 
 
 def weather_correlation(

@@ -32,7 +32,8 @@ def rollup(fact: DataFrame, zones: DataFrame) -> DataFrame:
         "zone_count": F.count_distinct("zone_id"),
         "day_count": F.sum("day_count"),
         "demand_gwh": to_gwh(exact_sum("demand_mwh")),
-        "renewable_pct": safe_percent(exact_sum("renewable_mwh"), exact_sum("total_mwh")),
+        "renewable_mwh": exact_sum("renewable_mwh"),
+        "total_mwh": exact_sum("total_mwh"),
     }
     level = F.get(F.lit(ROLLUP_LEVELS), F.bit_count(F.grouping_id()))
     return (
@@ -40,6 +41,8 @@ def rollup(fact: DataFrame, zones: DataFrame) -> DataFrame:
         .rollup(*groups)
         .agg(level.alias("rollup_level"), *(total.alias(name) for name, total in totals.items()))
         .select("rollup_level", *groups, *totals)
+        .withColumn("renewable_pct", safe_percent("renewable_mwh", "total_mwh"))
+        .drop("renewable_mwh", "total_mwh")
     )
 
 

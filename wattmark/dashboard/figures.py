@@ -50,16 +50,27 @@ def with_moving_mean(series: DataFrame) -> DataFrame:
 
 def period_kpis(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each zone's mean demand, renewable share, mean temperature and peak over its fact rows."""
-    renewable_pct = safe_percent(or_zero(exact_sum("renewable_mwh")), exact_sum("total_mwh"))
-    kpis = fact.groupBy("zone_id").agg(
+    totals = fact.groupBy("zone_id").agg(
         *date_span(),
         F.count("*").alias("day_count"),
         to_gwh(exact_mean("demand_mwh")).alias("mean_demand_gwh"),
-        renewable_pct.alias("renewable_pct"),
+        or_zero(exact_sum("renewable_mwh")).alias("renewable_mwh"),
+        exact_sum("total_mwh").alias("total_mwh"),
         exact_mean("temp_mean_c").alias("mean_temp_c"),
         to_gwh(F.max("demand_mwh")).alias("peak_demand_gwh"),
         peak_day("demand_mwh", "local_date").alias("peak_date"),
     )
+    kpis = totals.select(
+        "zone_id",
+        "first_date",
+        "last_date",
+        "day_count",
+        "mean_demand_gwh",
+        safe_percent("renewable_mwh", "total_mwh").alias("renewable_pct"),
+        "mean_temp_c",
+        "peak_demand_gwh",
+        "peak_date",
+    )
     day_names = calendar.select("local_date", "day_name").toDF("peak_date", "peak_day_name")
     return lookup(kpis, day_names, ["peak_date"]).select(*kpis.columns, "peak_day_name")
 

@@ -31,10 +31,10 @@ def degree_days(
 ) -> dict[str, Column]:
     """How far a day's mean lies below and above the base; `if_unknown` without a temperature."""
     excess = exact_difference(temp_c, F.lit(base_c))
-    none = F.when(F.isnull(temp_c), if_unknown).otherwise(0.0)
+    least = F.when(F.isnull(temp_c), if_unknown).otherwise(0.0)
     return {
-        "heating_degree_days": F.when(excess < 0, -excess).otherwise(none),
-        "cooling_degree_days": F.when(excess > 0, excess).otherwise(none),
+        "heating_degree_days": F.greatest(least, -excess),
+        "cooling_degree_days": F.greatest(least, excess),
     }
 
 

@@ -2,8 +2,10 @@
 
 Meters report decimals, and ties, thresholds and rounding must follow those decimals: 0.1 + 0.2
 has to equal 0.3 in whichever order the partitions are summed. A double therefore stands for its
-shortest decimal text. Sums and differences are taken in wide decimals, and what those cannot hold
-is carried beside them as a double, so that no finite value overflows or is lost.
+shortest decimal text. Sums and differences are taken in decimals of twenty places. Values too large
+or too small for those are carried beside them as doubles, so no finite value overflows or is lost.
+
+These expressions repeat their arguments, so give them columns rather than one another's results.
 """
 
 from decimal import Decimal
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from wattmark.functions import ColumnOrName, as_column
 
 WIDE_DECIMAL = "decimal(37, 20)"
+DECIMAL_MAGNITUDES = 1e-12, 1e16
 MILLION = 1e6
 # Whole numbers of this many digits are exact as doubles.
 DOUBLE_DIGITS = 15
@@ -29,14 +32,18 @@ def exact_sum(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
 
 def exact_mean(value: ColumnOrName) -> Column:
     """The mean of a group, skipping nulls, with the final division as its only inexact step."""
-    return exact_ratio(exact_sum(value), F.count(value))
+    decimal, remainder = _split(value)
+    return F.coalesce(F.try_avg(decimal).cast("double") + F.avg(remainder), F.avg(value))
 
 
 def exact_difference(left: ColumnOrName, right: ColumnOrName) -> Column:
     """`left` minus `right`, so that 18 - 17.9 is 0.1."""
-    (minuend, left_over), (subtrahend, right_over) = _split(left), _split(right)
-    in_decimals = (minuend - subtrahend).cast("double") + (left_over - right_over)
-    return F.coalesce((_millionths(left) - _millionths(right)) / MILLION, in_decimals)
+    left, right = as_column(left), as_column(right)
+    return F.coalesce(
+        (_millionths(left) - _millionths(right)) / MILLION,
+        (_printed(left) - _printed(right)).cast("double"),
+        left - right,
+    )
 
 
 def exact_ratio(part: ColumnOrName, whole: ColumnOrName, times: int = 1) -> Column:
@@ -86,21 +93,28 @@ def nearest_rank(count: Column, percent: int) -> Column:
 
 
 def _split(value: ColumnOrName) -> tuple[Column, Column]:
-    """A wide decimal and a double that add up to the value. The double is nearly always 0.
+    """A wide decimal and a double, of which one is the value and the other 0.
 
     Most measures are whole millionths, and become the same decimal without being printed as text.
     """
-    value, millionths = as_column(value), _millionths(value)
-    printed = value.try_cast(WIDE_DECIMAL)
-    counted = millionths.cast("long").cast("decimal(15)") * F.lit(Decimal("0.000001"))
-    remainder = F.when(millionths.isNull(), value - or_zero(printed.cast("double"))).otherwise(0.0)
-    return F.coalesce(counted, printed), remainder
+    value = as_column(value)
+    counted = _millionths(value).cast("long").cast("decimal(15)") * F.lit(Decimal("0.000001"))
+    decimal = F.coalesce(counted, _printed(value), F.when(value.isNotNull(), 0))
+    return decimal, F.when(_fits_decimal(value), 0.0).otherwise(value)
+
+
+def _fits_decimal(value: Column) -> Column:
+    return F.abs(value).between(*DECIMAL_MAGNITUDES)
+
+
+def _printed(value: Column) -> Column:
+    return F.when(_fits_decimal(value), value.cast(WIDE_DECIMAL))
 
 
-def _millionths(value: ColumnOrName) -> Column:
+def _millionths(value: Column) -> Column:
     """The value as a whole number of millionths, or null if it is not exactly one."""
-    whole = F.rint(as_column(value) * MILLION)
-    return F.when((whole / MILLION == as_column(value)) & (F.abs(whole) < 10**DOUBLE_DIGITS), whole)
+    whole = F.rint(value * MILLION)
+    return F.when((whole / MILLION == value) & (F.abs(value) < 10**DOUBLE_DIGITS / MILLION), whole)
 
 
 def _scale_for(magnitude: Column) -> Column:

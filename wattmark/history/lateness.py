@@ -38,13 +38,13 @@ def error_by_age(history: DataFrame, feed: Feed) -> DataFrame:
         .distinct()
         .withColumn("error", F.abs(exact_difference(value, final)))
     )
-    total_error = exact_sum("error")
-    total_final = exact_sum(F.when(value.isNotNull(), F.abs(final)))
-    return superseded.groupBy(F.lit(feed.name).alias("feed"), "age_days").agg(
+    by_age = superseded.groupBy(F.lit(feed.name).alias("feed"), "age_days").agg(
         F.count("*").alias("reading_count"),
         F.count_if(~value.eqNullSafe(final)).alias("revised_count"),
-        safe_percent(total_error, total_final).alias("error_pct"),
+        exact_sum("error").alias("error"),
+        exact_sum(F.when(value.isNotNull(), F.abs(final))).alias("size"),
     )
+    return by_age.withColumn("error_pct", safe_percent("error", "size")).drop("error", "size")
 
 
 def publication_lag(history: DataFrame) -> DataFrame:
