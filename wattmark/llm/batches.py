@@ -1,12 +1,13 @@
 """Running NumPy and Arrow code over batches of texts, within bounded memory."""
 
 from collections.abc import Callable, Hashable, Iterator, Sequence
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from wattmark.llm.columns import whole_text, with_fields
 from wattmark.session import tune
 
+T = TypeVar("T")
+
 CHUNK_BYTES = 4 * 2**20
 # Without this, a batch is 10,000 texts of any length.
 TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES)}
@@ -52,6 +55,18 @@ def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts.slice(first, count) for first, count in zip(firsts, counts))
 
 
+def per_worker(spark: SparkSession, model: T) -> Callable[[], T]:
+    """Broadcast a model of bounded size. A worker keeps its copy and its caches between tasks."""
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(model)})
+
+    def own_copy() -> T:
+        if "copy" not in shared.value:
+            shared.value["copy"] = cloudpickle.loads(shared.value["pickled"])
+        return shared.value["copy"]
+
+    return own_copy
+
+
 def offsets(lengths: Sequence[int]) -> np.ndarray:
     """Where each of some consecutive items starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

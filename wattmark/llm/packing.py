@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattmark.llm.batches import with_computed
+from wattmark.llm.batches import per_worker, with_computed
 from wattmark.llm.columns import indices, let, unused_name, with_fields
 from wattmark.llm.grouping_ga import Island
 from wattmark.operators.joins import lookup
@@ -37,10 +37,9 @@ def cut_into_pieces(
     one piece that holds the separator. Every row gives its own pieces, whatever its id, and other
     columns are ignored.
     """
-    encoder = _Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
-    encoded = with_computed(
-        docs.select("doc_id", "text"), lambda t: [encoder.encode(t)], "ids binary"
-    )
+    encoder = per_worker(docs.sparkSession, _Encoder(Path(tokenizer_file).read_text("utf-8")))
+    texts = docs.select("doc_id", "text")
+    encoded = with_computed(texts, lambda chunk: [encoder().encode(chunk)], "ids binary")
     ids = F.concat("ids", F.lit(separator_id.to_bytes(ID_BYTES, "little")))
     step = capacity * ID_BYTES
     parts = let(
@@ -167,7 +166,7 @@ def _best_packings(shards: DataFrame, n_shards: int, capacity: int, search: Sear
 
 @dataclass
 class _Encoder:
-    """A task's tokenizer. If it drops white space, each distinct word is encoded only once."""
+    """A worker's tokenizer. If it drops white space, each distinct word is encoded only once."""
 
     definition: str
     words: pa.Array = field(default_factory=lambda: pa.array([], pa.string()))
