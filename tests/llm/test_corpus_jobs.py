@@ -97,8 +97,9 @@ def test_each_stage_catches_its_own_case_and_leaves_clean_documents_alone(
     assert after["substring_dedup"] == clean | cut
     assert [n for n, text in after["pii"].items() if text != after["substring_dedup"][n]] == [24]
 
+    packed = corpus_pipeline.pack(spark, docs, str(tmp_path))
     source.write.parquet(f"{tmp_path}/documents.parquet")
-    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(queries.packing_plan(docs))
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(packed)
 
 
 @pytest.mark.parametrize(
@@ -109,7 +110,11 @@ def test_a_stage_takes_odd_and_empty_tables(spark, documents, name, rows_left):
     stage, texts = dict(corpus_pipeline.STAGES)[name], [*AWKWARD, prose(1, 200)] * 2
     odd = documents(*texts, ids=[None] * len(texts), source=None)
     clashing = ["score", "key", "kept_text", "n_replaced", "length", "ids"]
-    assert stage(
-        spark, odd.withColumns(dict.fromkeys(clashing, F.lit("x"))), ""
-    ).count() == rows_left
+    odd = odd.withColumns(dict.fromkeys(clashing, F.lit("x")))
+    assert stage(spark, odd, "").count() == rows_left
     assert stage(spark, documents(), "").isEmpty()
+
+
+def test_without_labels_only_texts_without_letters_are_rejected(spark, documents):
+    docs = documents("words", "1 + 1", None, lang=None)
+    assert rows_of(corpus_pipeline.keep_identified_languages(spark, docs, ""), "doc_id") == [(0,)]

@@ -37,6 +37,31 @@ def test_repetition_alone_removes_a_hosts_template_in_any_shard(frame, shard_pag
     assert rows_of(texts, "page_id", "text") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize(
+    ("layout", "paragraph"),
+    [
+        ("<div class=k1>{ad}</div><div class=k2><h1>{title}</h1>{body}</div>{remarks}", "<p>{}"),
+        ("<div class=k1>{ad}</div><h2>{title}</h2><div class=k2>{body}</div>{remarks}", "{}<br>"),
+        ("<div>{ad}</div><h1>{title}</h1>{body}{remarks}", "<div class=k3>{}</div>"),
+        ("<h1>{title}</h1><div>{body}</div><div class=k4><p>{ad}</div>{remarks}", "<p>{}"),
+        ("<table><tr><td>{ad}<td><h1>{title}</h1>{body}<td>{ad}</table>{remarks}", "<p>{}</p>"),
+    ],
+)
+def test_unique_adverts_and_remarks_go_even_under_meaningless_classes(layout, paragraph):
+    def page(number):
+        title, *body = article(number)
+        remarks = (f"<div class=k9><p>{prose(9000 + 9 * number + n, 40)}</div>" for n in range(5))
+        return layout.format(
+            ad=prose(2000 + number, 15),
+            title=title,
+            body="".join(map(paragraph.format, body)),
+            remarks="".join(remarks),
+        )
+
+    texts = main_texts([page(number) for number in range(12)], Repetition())
+    assert texts == [" ".join(article(number)) for number in range(12)]
+
+
 def test_an_article_loses_what_most_pages_repeat_but_not_its_copies():
     appeal = prose(1005, 15)
     pages = [

@@ -79,9 +79,8 @@ def test_a_switch_of_language_is_found_at_its_word(model, documents):
 
 
 def test_texts_without_letters_are_undetermined(model, documents):
-    docs = documents(
-        None, "", "12 + 3 😀", "жано", "жано", ids=[1, 2, None, 4, 4]
-    ).withColumn("score", F.lit("x"))
+    docs = documents(None, "", "12 + 3 😀", "жано", "жано", ids=[1, 2, None, 4, 4])
+    docs = docs.withColumn("score", F.lit("x"))
     result = rows_of(identify_languages(docs, model), "lang_pred", "score")
     assert result == [("cc", pytest.approx(1, abs=0.1))] * 2 + [("und", 0)] * 3
     assert identify_languages(documents(), model).isEmpty()

@@ -25,7 +25,8 @@ INLINE = set(
 PARAGRAPHS = set("p h1 h2 h3 h4 h5 h6 li dd dt td th pre figcaption".split())
 # Elements that only arrange the paragraphs of the one around them.
 GROUPINGS = set("blockquote dl figure ol table tbody thead tr ul".split())
-_WITHIN_CONTAINER = INLINE | PARAGRAPHS | GROUPINGS
+# A cell is a container of its own, because old sites lay out their columns as a table.
+_WITHIN_CONTAINER = (INLINE | PARAGRAPHS | GROUPINGS) - {"td"}
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 FURNITURE_ELEMENTS = set("aside button dialog footer menu nav select svg".split())
@@ -37,13 +38,21 @@ FURNITURE_WORDS = set(
 )
 # A class like "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
+_LABEL_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
+KNOWN_CONTAINERS = 32
 
 
 class Scope(NamedTuple):
-    """An open element. `container`, `main` and `article` are the page offsets of enclosing ones."""
+    """An open element, with the `main` part and the `article` around it by their page offsets.
+
+    `containers` names the nearest elements around it that hold paragraphs, the innermost last. One
+    with a class goes by that, so that like siblings count as one. So does a section, and any other
+    goes by its offset.
+    """
 
     name: str = ""
-    container: int = 0
+    containers: tuple[str | int, ...] = (0,)
     main: int | None = None
     article: int | None = None
     is_furniture: bool = False
@@ -113,14 +122,21 @@ def split_into_blocks(page: str) -> list[Block]:
 
 def _opened(parent: Scope, name: str, attribute_text: str, offset: int) -> Scope:
     """A new element's scope. Some sites wrap all in a form, so an article is never part of one."""
-    words, role, is_hidden = _hints(name, attribute_text)
+    attributes = _attributes(attribute_text) if name not in ("html", "body") else {}
+    words, role = _label_words(name, attributes), attributes.get("role", name)
+    is_hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
+    containers = parent.containers
+    if name not in _WITHIN_CONTAINER:
+        own = attributes.get("class") or (name if name == "section" else offset)
+        containers = (*containers[-KNOWN_CONTAINERS:], own)
+
     is_main = role == "main"
     is_article = "article" in (name, role) and parent.article is None
     is_page_header = "header" in (name, *words) and parent.article is None and parent.main is None
     is_furniture = name in FURNITURE_ELEMENTS or bool(words & FURNITURE_WORDS) or is_page_header
     return Scope(
         name,
-        container=parent.container if name in _WITHIN_CONTAINER else offset,
+        containers,
         main=offset if is_main else parent.main,
         article=offset if is_article else parent.article,
         is_furniture=is_hidden or (not is_main and (parent.is_furniture or is_furniture)),
@@ -129,14 +145,12 @@ def _opened(parent: Scope, name: str, attribute_text: str, offset: int) -> Scope
     )
 
 
-def _hints(name: str, attribute_text: str) -> tuple[set[str], str, bool]:
-    """The words that label an element, its role, and whether it is hidden."""
-    if not attribute_text or name in ("html", "body"):
-        return set(), name, False
-    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-    # An id on a heading or an anchor is usually made from the article's own words.
+def _attributes(text: str) -> dict[str, str]:
+    return {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(text)}
+
+
+def _label_words(name: str, attributes: dict[str, str]) -> set[str]:
+    """An id on a heading or an anchor is left out, being made from the article's own words."""
     naming = ["class", "role"] + ["id"] * (name not in PARAGRAPHS and name not in INLINE)
-    labels = _LAYOUT_CLASS.sub("", " ".join(values[key] for key in naming if key in values))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", labels)}
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return words, values.get("role", name), is_hidden
+    labels = _LAYOUT_CLASS.sub("", " ".join(attributes[key] for key in naming if key in attributes))
+    return {word.lower() for word in _LABEL_WORD.findall(labels)}

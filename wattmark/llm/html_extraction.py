@@ -28,6 +28,9 @@ from wattmark.session import tune
 
 COVERED_SHARE = 0.8
 REPEATED_WEIGHT = 0.1
+# Remarks come after an article and may outweigh it, so this share of the top weight is enough.
+ARTICLE_SHARE = 0.2
+HEADLINES = ("h1", "h2")
 ROWS_AT_ONCE = 256
 
 
@@ -101,7 +104,7 @@ def main_texts(pages: list[str], repetition: Repetition) -> list[str]:
     distinct = list(dict.fromkeys(filter(None, streams)))
     covered = dict(zip(distinct, _coverage(distinct, repetition))) if distinct else {}
     return [
-        " ".join(blocks[i].text for i in _main_blocks(blocks, *covered[stream])) if blocks else ""
+        _Page(blocks, *covered[stream]).main_text() if blocks else ""
         for blocks, stream in zip(parsed, streams)
     ]
 
@@ -129,42 +132,76 @@ def _coverage(streams: list[tuple[str, ...]], repetition: Repetition) -> list[np
     return np.split(np.array(shares)[:, 1::2] >= COVERED_SHARE, first_parts[1:-1] // 2, axis=1)
 
 
-def _main_blocks(blocks: list[Block], repeated: np.ndarray, template: np.ndarray) -> list[int]:
-    """Which blocks are main text: those of the element with the most words of its own.
-
-    That is an article or the main part if the page declares one. Otherwise it is any element, and
-    the runs of unique blocks on both sides of it are kept too.
-    """
-    content = [i for i, b in enumerate(blocks) if not (b.scope.is_furniture or b.scope.is_form)]
-    prose = [i for i in content if not template[i] and not blocks[i].is_links]
-    weight = {i: len(blocks[i].text) * (REPEATED_WEIGHT if repeated[i] else 1) for i in prose}
-
-    def heaviest(level: str, candidates: list[int]) -> list[int]:
+@dataclass(frozen=True)
+class _Page:
+    """A page's blocks, and for each whether other pages repeat it and whether most of them do."""
+
+    blocks: list[Block]
+    repeated: np.ndarray
+    template: np.ndarray
+
+    def main_text(self) -> str:
+        """The article or main part that the page declares, or else the run of its own prose."""
+        scopes = enumerate(block.scope for block in self.blocks)
+        content = [i for i, scope in scopes if not scope.is_furniture and not scope.is_form]
+        if declared := self._elements("article", content) or self._elements("main", content):
+            kept = self._without_template(max(declared, key=self._weight))
+        else:
+            kept = self._unique_run([i for i in content if not self.template[i]])
+        return " ".join(self.blocks[i].text for i in kept)
+
+    def _without_template(self, article: list[int]) -> list[int]:
+        """If most of it is template, headline included, the host is full of its copies."""
+        own = [i for i in article if not self.template[i]]
+        own_size, size = (sum(len(self.blocks[i].text) for i in part) for part in (own, article))
+        return own if 2 * own_size >= size or any(map(self._is_headline, own)) else article
+
+    def _unique_run(self, candidates: list[int]) -> list[int]:
+        """The first weighty container from the page's title on, with its headline and sequel."""
+        prose = [i for i in candidates if not self.blocks[i].is_links]
+        title = next((i for i in prose if self.blocks[i].scope.name == "h1"), None)
+        containers = self._elements("containers", [i for i in prose if i >= (title or 0)])
+        if not containers:
+            return []
+        enough = ARTICLE_SHARE * max(map(self._weight, containers))
+        core = next(container for container in containers if self._weight(container) >= enough)
+        path = self.blocks[core[0]].scope.containers
+        unique = {i for i in prose if not self.repeated[i]}
+
+        def continues(i: int) -> bool:
+            if i not in unique:
+                return False
+            scope = self.blocks[i].scope
+            are_bare_divisions = scope.name == self.blocks[core[0]].scope.name == "div"
+            are_siblings = scope.containers[:-1] == path[:-1] and isinstance(path[-1], int)
+            return scope.containers[: len(path)] == path or (are_bare_divisions and are_siblings)
+
+        first, last = core[0], core[-1]
+        if title is not None:
+            first = title
+            unique.add(title)
+        while not self._is_headline(first) and first - 1 in unique:
+            if not continues(first - 1) and not self._is_headline(first - 1):
+                break
+            first -= 1
+        while continues(last + 1):
+            last += 1
+        run = (i for i in candidates if first <= i <= last)
+        return [i for i in run if i in unique or self.blocks[i].scope.containers == path]
+
+    def _elements(self, level: str, candidates: list[int]) -> list[list[int]]:
+        """The blocks grouped by one of the fields of their scope, in page order."""
         elements = defaultdict(list)
         for i in candidates:
-            elements[getattr(blocks[i].scope, level)].append(i)
-        elements.pop(None, None)
-        return max(
-            elements.values(), key=lambda own: sum(weight.get(i, 0) for i in own), default=[]
+            elements[getattr(self.blocks[i].scope, level)].append(i)
+        return [blocks for element, blocks in elements.items() if element is not None]
+
+    def _weight(self, element: list[int]) -> float:
+        return sum(
+            len(self.blocks[i].text) * (REPEATED_WEIGHT if self.repeated[i] else 1)
+            for i in element
+            if not self.template[i] and not self.blocks[i].is_links
         )
 
-    if declared := heaviest("article", content) or heaviest("main", content):
-        own = [i for i in declared if not template[i]]
-        return declared if _is_a_copy(blocks, declared, own) else own
-    if not (core := heaviest("container", prose)):
-        return []
-
-    unique = {i for i in prose if not repeated[i]}
-    first, last, container = core[0], core[-1], blocks[core[0]].scope.container
-    while first - 1 in unique:
-        first -= 1
-    while last + 1 in unique:
-        last += 1
-    quoted = {i for i in content if blocks[i].scope.container == container and not template[i]}
-    return sorted(i for i in unique | quoted if first <= i <= last)
-
-
-def _is_a_copy(blocks: list[Block], article: list[int], own: list[int]) -> bool:
-    """Whether most of an article is template, headline included, as on a host of its copies."""
-    own_size, size = (sum(len(blocks[i].text) for i in part) for part in (own, article))
-    return 2 * own_size < size and not any(blocks[i].scope.name in ("h1", "h2") for i in own)
+    def _is_headline(self, i: int) -> bool:
+        return self.blocks[i].scope.name in HEADLINES

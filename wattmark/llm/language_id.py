@@ -23,7 +23,8 @@ UNDETERMINED = "und"
 RESULT = """
     lang_pred string, score double,
     lang_spans array<struct<first_word long, last_word long, lang string>>"""
-HASH_BITS = 16
+# Each language has 2**16 weights, so no model that tasks receive is much over 250 MB.
+HASH_BITS, MAX_LANGUAGES = 16, 1000
 LONGEST_NGRAM, LONGEST_AFFIX = 3, 4
 PURITY_LEVELS = 5
 SPAN_WORDS, SPANS_PER_CHAIN, SPANS_PER_STEP = 16, 4, 192
@@ -118,7 +119,9 @@ def train_language_model(
     """
     tune(labelled.sparkSession, batches.TUNING)
     labelled = labelled.select(F.make_valid_utf8("text").alias("text"), "lang").dropna()
-    sizes = dict(labelled.groupBy("lang").count().collect())
+    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"The column lang has over {MAX_LANGUAGES} distinct labels")
     languages = sorted(sizes)
     model = LanguageModel(
         languages,

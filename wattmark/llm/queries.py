@@ -55,9 +55,10 @@ def piece_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, and whether it was held out of the training."""
-    return with_predicted_language(read_corpus(spark, folder, "documents")).select(
-        "doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "lang_spans"
-    )
+    docs = read_corpus(spark, folder, "documents")
+    labelled = language_id.identify_languages(docs, language_model(docs))
+    held_out = is_held_out().alias("held_out")
+    return labelled.select("doc_id", held_out, "lang_pred", "score", "lang_spans")
 
 
 def repeated_substring_removals(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,13 +76,13 @@ def repeated_substring_removals(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 2048 tokens."""
-    return packing_plan(read_corpus(spark, folder, "documents"))
+    return packing.pack_pieces(checked_pieces(read_corpus(spark, folder, "documents")).drop("ids"))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The placed pieces of some documents, with a checksum in place of their ids."""
+def checked_pieces(docs: DataFrame) -> DataFrame:
+    """The pieces of some documents, each with its `ids` and their checksum `ids_crc32`."""
     pieces = packing.cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def is_held_out() -> Column:
@@ -89,10 +90,9 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
 
 
-def with_predicted_language(docs: DataFrame) -> DataFrame:
-    """Learn from the documents that are not held out, and label all of them."""
-    model = language_id.train_language_model(docs.where(~is_held_out()))
-    return language_id.identify_languages(docs, model)
+def language_model(docs: DataFrame) -> language_id.LanguageModel:
+    """The model that the documents outside the held-out fold teach."""
+    return language_id.train_language_model(docs.where(~is_held_out()))
 
 
 def surrogate_key(spark: SparkSession) -> str:
