@@ -5,15 +5,20 @@ kept. All but the last return the columns of `documents`; other input columns ar
 table passes through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattmark.llm import queries
 from wattmark.llm.corpus import read_corpus
+from wattmark.llm.language_id import identify_languages
+from wattmark.llm.packing import assemble_sequences, pack_pieces
 from wattmark.llm.pii_surrogates import replace_personal_data
 from wattmark.llm.simhash import drop_near_duplicates
 from wattmark.llm.substring_dedup import remove_repeated_substrings
-from wattmark.scratch import staged
+from wattmark.scratch import staged, workspace
+from wattmark.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 # Below a half, so that a document in two languages stays.
@@ -24,10 +29,13 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, folder: str)
     """Drop documents without a main language, such as null texts and those without a letter.
 
     The others stay as they are, repeated rows included, except that a null `lang` is filled in. If
-    no document has a label to learn from, no language is identified and none stays.
+    no document has a label to learn from, only those without a letter can be rejected.
     """
-    labelled = queries.with_predicted_language(docs.select(DOCUMENT_COLUMNS))
-    kept = labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    docs = docs.select(DOCUMENT_COLUMNS)
+    model = queries.language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    kept = identify_languages(docs, model).where(F.col("score") >= MIN_LANGUAGE_SCORE)
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
 
 
@@ -56,8 +64,11 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048. A null text is the separator alone."""
-    return queries.packing_plan(docs)
+    """Every row's pieces with their token ids, placed in sequences of 2048.
+
+    A null or empty text is the separator alone.
+    """
+    return pack_pieces(queries.checked_pieces(docs))
 
 
 STAGES = [
@@ -79,3 +90,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
+
+
+def main() -> None:
+    """Write the training sequences of an input folder as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args, spark = parser.parse_args(), build_session()
+    with workspace(spark):
+        assemble_sequences(run(spark, args.input)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
