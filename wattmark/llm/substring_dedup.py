@@ -9,7 +9,7 @@ Three steps keep the shards small, and none of them loses a repeat:
 
 - A piece whose anchor occurs once in the corpus has nothing to meet, and is not sent.
 - Pieces that agree in anchor and 64-bit digest are sent once, with their number of copies.
-- The pieces of an anchor that is still crowded are cut again by longer anchors.
+- The pieces of an anchor that is still crowded are cut again, each window being its own anchor.
 """
 
 from collections.abc import Iterator
@@ -35,7 +35,7 @@ WINDOWS_AT_ONCE = 2**17
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, window: int = 200, shard_pieces: int = 512, crowd_pieces: int = 4096
+    docs: DataFrame, window: int = 200, shard_pieces: int = 512, crowd_pieces: int = 512
 ) -> DataFrame:
     """Remove each byte of `text` covered by a `window`-byte string that also starts elsewhere.
 
@@ -66,8 +66,7 @@ def remove_repeated_substrings(
         )
 
     def outcome(found: Column) -> Column:
-        spans = let(F.coalesce(found.runs, F.array()), _merged)
-        return let(data, lambda bound: let(spans, lambda merged: cut(bound, merged)))
+        return let(data, lambda bound: cut(bound, F.coalesce(found.runs, F.array())))
 
     with shuffles_released(docs.sparkSession):
         runs = search.repeated_runs(texts)
@@ -84,7 +83,7 @@ class _Search:
     crowd_pieces: int
 
     def repeated_runs(self, texts: DataFrame) -> DataFrame:
-        """From (key, data, copies), the sorted byte `runs` of each key's repeated windows."""
+        """From (key, data, copies), the maximal byte `runs` of each key's repeated windows."""
         with held(self._cut(texts)) as pieces:
             sightings = F.sum(F.col("copies") * F.col("sightings")).alias("n")
             met_again = pieces.groupBy("anchor").agg(sightings).where("n > 1").select("anchor")
@@ -96,9 +95,8 @@ class _Search:
                     "key", F.col("start").alias("shift"), F.inline("runs")
                 )
                 run = F.struct(*((F.col(e) + F.col("shift")).alias(e) for e in ("start", "end")))
-                return staged(
-                    placed.groupBy("key").agg(F.sort_array(F.collect_set(run)).alias("runs"))
-                )
+                runs = placed.groupBy("key").agg(F.sort_array(F.collect_set(run)).alias("runs"))
+                return staged(runs.withColumn("runs", let(F.col("runs"), _merged)))
 
     def _cut(self, texts: DataFrame) -> DataFrame:
         cut = partial(_pieces_of_texts, window=self.window, anchor=self.anchor)
@@ -111,7 +109,7 @@ class _Search:
         crowded = staged(sizes.where(F.col("count") > self.crowd_pieces).select("anchor"))
         if self.anchor == self.window or crowded.isEmpty():
             return self._sort_shards(pieces)
-        finer = replace(self, anchor=self.window - (self.window - self.anchor) // 8)
+        finer = replace(self, anchor=self.window)
         crowds = pieces.join(crowded, "anchor", "left_semi")
         in_crowds = finer.repeated_runs(
             crowds.select(F.struct(*PIECE_ID).alias("key"), "data", "copies")
