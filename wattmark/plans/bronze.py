@@ -49,8 +49,9 @@ def unreadable_documents(opened: DataFrame) -> DataFrame:
 def publish_bronze(landing: LandingArea, warehouse: Warehouse) -> None:
     """Define one view per feed in the bronze namespace, with each readable document once."""
     accept_repeated_fields(warehouse.spark)
-    deliveries, complete = landing.deliveries, landing.deliveries.numbers()
-    schema = deliveries.scan(complete[-1:]).schema
+    deliveries = landing.deliveries
+    is_complete = "".join(f" AND {BATCH_NUMBER} != {number}" for number in deliveries.incomplete())
+    schema = deliveries.scan([deliveries.last()]).schema
     storage = f"json PARTITIONED BY ({', '.join([BATCH_NUMBER, *FOLDERS])})"
     landed = warehouse.register(BRONZE, "landed", deliveries.path, schema, storage)
     warehouse.spark.catalog.recoverPartitions(landed)
@@ -63,7 +64,6 @@ def publish_bronze(landing: LandingArea, warehouse: Warehouse) -> None:
                    {_EXTRACTED_AT} AS extracted_at, {_PAYLOAD} AS payload
             FROM (SELECT *, _metadata.file_path AS source_file FROM {landed})
             LATERAL VIEW {_OPEN_ONCE} AS opened
-            WHERE feed = '{feed.name}' AND {_EXTRACTED_AT} IS NOT NULL
-              AND {BATCH_NUMBER} IN ({", ".join(map(str, complete))})
+            WHERE feed = '{feed.name}' AND {_EXTRACTED_AT} IS NOT NULL {is_complete}
             """
         )

@@ -32,6 +32,14 @@ class Journal:
         """The complete batches after some number, in order."""
         return [n for n in self._begun() if n > after and self.batch(n).exists()]
 
+    def last(self) -> int:
+        """The number of the last complete batch, or 0 if there is none."""
+        return next((n for n in reversed(self._begun()) if self.batch(n).exists()), 0)
+
+    def incomplete(self) -> list[int]:
+        """The batches that were begun but never finished."""
+        return [n for n in self._begun() if not self.batch(n).exists()]
+
     def add(self, rows: DataFrame) -> int:
         """Store the next batch, which may be empty, and return its number."""
         if not self._identity():

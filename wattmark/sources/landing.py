@@ -64,7 +64,7 @@ class LandingArea:
     def archive(self, documents: DataFrame) -> int:
         """Add a delivery of the documents that no earlier one holds, and return its number."""
         new = _as_landed(documents)
-        if self.deliveries.numbers():
+        if self.deliveries.last():
             new = without_keys(new, self._delivered_beside(new), IDENTITY)
         return self.deliveries.add(new.dropDuplicates(IDENTITY))
 
