@@ -27,7 +27,7 @@ _HEXTET = r"[0-9A-Fa-f]{1,4}"
 _COUNTRY_CODE = r"\+(?:[17]|\d{2,3})[ .-]?"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}"""
 
-# The first shape that fits decides.
+# The first shape that fits decides. A run of over 4096 characters is taken for data, not a secret.
 SHAPES = (
     Shape("email", "", rf"[\w{_LETTER}.%+-]{{1,64}}+@(?:[\w-]{{1,63}}\.){{1,8}}", "[A-Za-z]{2,24}"),
     Shape("secret", "(?:AKIA|ASIA)", "[A-Z0-9]{16}"),
