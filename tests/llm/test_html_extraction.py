@@ -109,6 +109,12 @@ def test_a_host_of_near_copies_keeps_each_whole():
             "a b c",
         ),
         ("<div>" * 5000 + "deep" + "<b><p>" * 5000, "deep"),
+        ("<div class=content-sidebar><h1>T</h1><p>a<div class=sidebar>x</div></div>", "T a"),
+        (
+            "<div id=header>x</div><div class=post-header><h1>T</h1></div><p>some words",
+            "T some words",
+        ),
+        ("<p>a <span class=ad>x</span></p><pre><span class=comment>b</span></pre>", "a b"),
         ("no markup", "no markup"),
         ("<nav>only a menu</nav>", ""),
     ],

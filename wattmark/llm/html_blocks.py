@@ -36,6 +36,8 @@ FURNITURE_WORDS = set(
     navigation newsletter notice pagination popup promo related share sidebar sponsor sponsored
     subscribe toolbar""".split()
 )
+# Words that make a header the article's own rather than the page's.
+ARTICLE_WORDS = set("article entry post story".split())
 # A class like "has-sidebar" describes the layout around an element, not the element.
 _LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _LABEL_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
@@ -46,15 +48,16 @@ KNOWN_CONTAINERS = 32
 class Scope(NamedTuple):
     """An open element, with the `main` part and the `article` around it by their page offsets.
 
-    `containers` names the nearest elements around it that hold paragraphs, the innermost last. One
-    with a class goes by that, so that like siblings count as one. So does a section, and any other
-    goes by its offset.
+    `containers` names the nearest elements around it that hold paragraphs, the innermost last. They
+    go by their class, so that like siblings count as one, or failing that by their offset. `hints`
+    counts the elements around it whose labels suggest furniture.
     """
 
     name: str = ""
     containers: tuple[str | int, ...] = (0,)
     main: int | None = None
     article: int | None = None
+    hints: int = 0
     is_furniture: bool = False
     is_form: bool = False
     is_link: bool = False
@@ -132,13 +135,17 @@ def _opened(parent: Scope, name: str, attribute_text: str, offset: int) -> Scope
 
     is_main = role == "main"
     is_article = "article" in (name, role) and parent.article is None
-    is_page_header = "header" in (name, *words) and parent.article is None and parent.main is None
-    is_furniture = name in FURNITURE_ELEMENTS or bool(words & FURNITURE_WORDS) or is_page_header
+    is_in_page = parent.article is None and parent.main is None and not words & ARTICLE_WORDS
+    is_hinted = bool(words & FURNITURE_WORDS) or ("header" in words and is_in_page)
+    # Within a line a label is believed, except in code, where it only names a colour.
+    is_inset = is_hinted and name in INLINE and parent.name not in ("code", "pre")
+    is_furniture = name in FURNITURE_ELEMENTS or (name == "header" and is_in_page) or is_inset
     return Scope(
         name,
         containers,
         main=offset if is_main else parent.main,
         article=offset if is_article else parent.article,
+        hints=0 if is_main else parent.hints + is_hinted,
         is_furniture=is_hidden or (not is_main and (parent.is_furniture or is_furniture)),
         is_form=name == "form" or (parent.is_form and not is_main and not is_article),
         is_link=parent.is_link or name == "a",

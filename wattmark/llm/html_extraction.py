@@ -141,14 +141,23 @@ class _Page:
     template: np.ndarray
 
     def main_text(self) -> str:
+        """The text outside all furniture, or if there is none, that at the level of the title.
+
+        The second attempt is for pages whose wrapper has a label such as "content-sidebar".
+        """
+        scopes = {i: block.scope for i, block in enumerate(self.blocks)}
+        usable = [i for i, scope in scopes.items() if not scope.is_furniture and not scope.is_form]
+        titles = [i for i in usable if scopes[i].name == "h1" and not self.template[i]]
+        for hints in [0, *(scopes[i].hints for i in titles[-1:])]:
+            if kept := self._main_blocks([i for i in usable if scopes[i].hints == hints]):
+                return " ".join(self.blocks[i].text for i in kept)
+        return ""
+
+    def _main_blocks(self, content: list[int]) -> list[int]:
         """The article or main part that the page declares, or else the run of its own prose."""
-        scopes = enumerate(block.scope for block in self.blocks)
-        content = [i for i, scope in scopes if not scope.is_furniture and not scope.is_form]
         if declared := self._elements("article", content) or self._elements("main", content):
-            kept = self._without_template(max(declared, key=self._weight))
-        else:
-            kept = self._unique_run([i for i in content if not self.template[i]])
-        return " ".join(self.blocks[i].text for i in kept)
+            return self._without_template(max(declared, key=self._weight))
+        return self._unique_run([i for i in content if not self.template[i]])
 
     def _without_template(self, article: list[int]) -> list[int]:
         """If most of it is template, headline included, the host is full of its copies."""

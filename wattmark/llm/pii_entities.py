@@ -37,13 +37,17 @@ SHAPES = (
         _SECRET_NAME + r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))""",
         r"""[^\s"']{6,4096}+""",
     ),
+    Shape("secret", "(?:Bearer |eyJ)", r"[\w.+/=-]{24,4096}+"),
+    Shape("secret", "PRIVATE KEY-----", r"[A-Za-z0-9+/=\s]{40,4096}+", "-----END"),
     Shape("iban", "", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?"),
     Shape("card", "", r"[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15})"),
     Shape("national_id", "", r"\d{3}-\d{2}-\d{4}"),
     Shape("ipv4", "", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Shape("ipv6", "", rf"(?:{_HEXTET}:){{7}}{_HEXTET}|(?:{_HEXTET}:){{2,6}}(?::{_HEXTET}){{1,5}}"),
+    Shape("device", "", r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"),
     Shape("phone", f"(?:{_COUNTRY_CODE})?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Shape("phone", _COUNTRY_CODE, r"\(?\d(?:[ .()-]{0,2}\d){6,11}"),
+    Shape("phone", r"(?<!\d[ .,])0", r"(?=(?:[ /]?\d){9})[1-9]\d{0,3}[ /]\d{2,8}(?: \d{2,4}){0,3}"),
 )
 
 # Common given names by script and gender.

@@ -36,7 +36,7 @@ ALPHABETS = (
 )
 # Short values can run out of free surrogates, so every few attempts a draw grows by one character.
 ATTEMPTS_PER_LENGTH, MAX_ATTEMPTS = 4, 64
-FIXED_LENGTH = ("card", "iban", "ipv4", "ipv6", "national_id")
+FIXED_LENGTH = ("card", "device", "iban", "ipv4", "ipv6", "national_id")
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -153,7 +153,7 @@ def _draw(key: str, attempt: int) -> Column:
         return F.array_join(F.transform(characters(model), replaced), "")
 
     def drawn(seed: Column) -> Column:
-        is_hex = kind.isin("secret", "ipv6") & entity.rlike("^[0-9a-f]+$")
+        is_hex = kind.isin("secret", "ipv6", "device") & entity.rlike("^[0-9a-f]+$")
         plain = let(is_hex, lambda bound: lookalike(seed, bound))
         return F.when(kind == "ipv4", address(seed)).otherwise(let(plain, _with_check_digits))
 
