@@ -1,6 +1,7 @@
 """The extraction job: fetch what the runs ask for, and land it as monthly raw documents."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from wattmark.ingest.fetch import fetch_json, succeeded
 from wattmark.ingest.transports import REQUEST_KEY, RetryPolicy, Transport
 from wattmark.operators.joins import lookup, union_all
 from wattmark.operators.versions import latest_per_key
-from wattmark.scratch import held
+from wattmark.scratch import held, staged
 from wattmark.session import concurrently
 from wattmark.sources.landing import DOCUMENT_SLOT, LandingArea
 from wattmark.sources.tables import Table
@@ -59,17 +60,23 @@ def extract(
     with held(union_all(parts)) as fetched:
         documents, failed = to_documents(fetched), fetched.where(~succeeded())
         latest = latest_per_key(documents, DOCUMENT_SLOT, ["landed_at", "run_id"])
-        _, count = concurrently(runs.sparkSession, [lambda: landing.land(latest), failed.count])
-        failures.append_new(_failure_report(failed, documents, landing.current), REQUEST_KEY)
+        report = _failure_report(failed, documents, landing.current)
+        steps = [partial(landing.land, latest), partial(failures.append_new, report, REQUEST_KEY)]
+        count, *_ = concurrently(runs.sparkSession, [failed.count, *steps])
     if count:
         logger.warning("%d requests brought no usable answer; see %s", count, failures.path)
     return count
 
 
 def _failure_report(failed: DataFrame, documents: DataFrame, current: Table) -> DataFrame:
+    """The failed requests with the state of their month. `current` is read at once, not later."""
     failed = failed.withColumn("month_label", month_label("chunk_start"))
-    stored = current.read_partitions(current.partitions_of(failed))
-    for state, slots in {"renewed": documents, "kept": stored}.items():
+    states = {"renewed": documents}
+    if current.exists():
+        current.recover()
+        nearby = current.read_partitions(current.partitions_of(failed))
+        states["kept"] = staged(nearby.select(DOCUMENT_SLOT))
+    for state, slots in states.items():
         marked = slots.select(*DOCUMENT_SLOT, F.lit(state).alias(state)).distinct()
         failed = lookup(failed, marked, DOCUMENT_SLOT)
     return failed.select(
@@ -78,7 +85,7 @@ def _failure_report(failed: DataFrame, documents: DataFrame, current: Table) ->
         "month_label",
         "outcome",
         "last_status",
-        F.coalesce("renewed", "kept", F.lit("missing")).alias("month_state"),
+        F.coalesce(*states, F.lit("missing")).alias("month_state"),
     )
 
 

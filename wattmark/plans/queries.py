@@ -51,8 +51,9 @@ def daily_run(
         sites=read_table(spark, folder, "weather_sites"),
         transport=RecordedTransport(read_table(spark, folder, "api_responses")),
         landing=LandingArea(spark, raw or new_folder(spark, "raw")),
-        warehouse=seeded_warehouse(spark, folder, warehouse),
+        warehouse=Warehouse(spark, warehouse or new_folder(spark, "warehouse")),
         export_folder=export,
+        seed=read_all_current(spark, folder),
     )
     return read_export(spark, export, gold.FACT_DAILY)
 

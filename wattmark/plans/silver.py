@@ -1,7 +1,7 @@
 """Silver: one stored, typed row per business key, kept up to date from raw documents."""
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
@@ -83,8 +83,8 @@ class SilverTable:
 
     def rebuild(self, documents: DataFrame) -> None:
         """Start the table anew from documents."""
-        with self._decoded(self._opened(documents)) as batch:
-            self._replace(batch)
+        with held(decode(self._opened(documents), self.feed)) as rows:
+            self._replace(self._usable(rows), partial(self._set_aside, rows))
 
     def load(self, documents: DataFrame) -> None:
         """Upsert the documents that were extracted after their zone's watermark."""
@@ -155,20 +155,26 @@ class SilverTable:
     def _decoded(self, bronze: DataFrame) -> Iterator[DataFrame]:
         """Decode once, store what cannot be loaded, and give the current entries of the rest."""
         with held(decode(bronze, self.feed)) as rows:
-            name = F.when(F.isnotnull("position"), self.feed.series_name()).alias("series_name")
-            rejected = rows.dropna(subset=["reason"]).select(
-                *REJECT_KEY, "reason", *ENTRY_PLACE, name, "local_date", "content"
-            )
-            self.rejects.append_new(rejected, REJECT_KEY)
-            yield rows.where(F.isnull("reason")).select(*self.feed.columns, *ORIGIN_COLUMNS)
-
-    def _replace(self, rows: DataFrame) -> None:
+            self._set_aside(rows)
+            yield self._usable(rows)
+
+    def _set_aside(self, decoded: DataFrame) -> None:
+        name = F.when(F.isnotnull("position"), self.feed.series_name()).alias("series_name")
+        rejected = decoded.dropna(subset=["reason"]).select(
+            *REJECT_KEY, "reason", *ENTRY_PLACE, name, "local_date", "content"
+        )
+        self.rejects.append_new(rejected, REJECT_KEY)
+
+    def _usable(self, decoded: DataFrame) -> DataFrame:
+        return decoded.where(F.isnull("reason")).select(*self.feed.columns, *ORIGIN_COLUMNS)
+
+    def _replace(self, rows: DataFrame, *alongside: Callable[[], None]) -> None:
         # Progress is forgotten first: after a stop in between, documents are read again, not lost.
         for bookmark in (self.delivery_bookmark, self.gold_bookmark):
             files.write_text(self.spark, bookmark, "")
         if self._watermarks.exists():
             self._watermarks.replace(self._latest(rows.where(F.lit(False))))
-        self.table.replace(rows)
+        concurrently(self.spark, [partial(self.table.replace, rows), *alongside])
         self._watermarks.replace(self._latest(self.table.read()))
 
     def _advance_watermarks(self, batch: DataFrame) -> None:
