@@ -27,6 +27,7 @@ def with_computed(
     compute: Callable[[pa.Array], Sequence[Any]],
     schema: str,
     source: Column | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of `schema`, which `compute` returns for a chunk of whole texts.
 
@@ -40,7 +41,7 @@ def with_computed(
     @F.arrow_udf(result_type)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in _chunks(batch):
+            for texts in _chunks(batch, chunk_bytes):
                 columns = zip(compute(texts), fields, strict=True)
                 arrays = [pa.array(values, field.type) for values, field in columns]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
@@ -49,8 +50,8 @@ def with_computed(
     return with_fields(rows, computed(source))
 
 
-def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    chunk_of = offsets(pc.binary_length(texts).to_numpy())[:-1] // CHUNK_BYTES
+def _chunks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    chunk_of = offsets(pc.binary_length(texts).to_numpy())[:-1] // size
     _, firsts, counts = np.unique(chunk_of, return_index=True, return_counts=True)
     return (texts.slice(first, count) for first, count in zip(firsts, counts))
 

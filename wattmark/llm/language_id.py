@@ -25,6 +25,8 @@ RESULT = """
     lang_spans array<struct<first_word long, last_word long, lang string>>"""
 # Each language has 2**16 weights, so no model that tasks receive is much over 250 MB.
 HASH_BITS, MAX_LANGUAGES = 16, 1000
+# Features take about fifty times the memory of their text.
+CHUNK_BYTES = 3 * 2**19
 LONGEST_NGRAM, LONGEST_AFFIX = 3, 4
 PURITY_LEVELS = 5
 SPAN_WORDS, SPANS_PER_CHAIN, SPANS_PER_STEP = 16, 4, 192
@@ -100,7 +102,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with a score of 0 and no spans. So is every text
     if the model had nothing to learn from.
     """
-    return with_computed(docs, model.label, RESULT)
+    return with_computed(docs, model.label, RESULT, chunk_bytes=CHUNK_BYTES)
 
 
 def train_language_model(
