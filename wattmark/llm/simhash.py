@@ -81,9 +81,9 @@ def drop_near_duplicates(
     """
     _, leaders = _grouped(docs, shingle_words, max_distance)
     name = unused_name(docs, "leader")
-    leading = docs.withColumn(name, text_key()).join(
-        leaders.select(F.col("leader").alias(name)), name, "left_semi"
-    )
+    # With keys of the very same type, the join's shuffle also serves to drop the repeated rows.
+    key = text_key().cast(leaders.schema["leader"].dataType)
+    leading = docs.withColumn(name, key).join(leaders.select("leader").toDF(name), name)
     return leading.dropDuplicates([name]).drop(name)
 
 
