@@ -26,6 +26,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
 _COUNTRY_CODE = r"\+(?:[17]|\d{2,3})[ .-]?"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}"""
+_STREET_TYPE = " (?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St)"
 
 # The first shape that fits decides. A run of over 4096 characters is taken for data, not a secret.
 SHAPES = (
@@ -48,6 +49,7 @@ SHAPES = (
     Shape("phone", f"(?:{_COUNTRY_CODE})?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Shape("phone", _COUNTRY_CODE, r"\(?\d(?:[ .()-]{0,2}\d){6,11}"),
     Shape("phone", r"(?<!\d[ .,])0", r"(?=(?:[ /]?\d){9})[1-9]\d{0,3}[ /]\d{2,8}(?: \d{2,4}){0,3}"),
+    Shape("street", "", r"[1-9]\d{0,4}[A-Z]?(?: \p{Lu}\p{Ll}{1,40}+){1,3}", _STREET_TYPE),
 )
 
 # Common given names by script and gender.
@@ -63,16 +65,35 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αγγελική Βασιλική Δήμητρα Ελένη Κατερίνα Μαρία Σοφία".split(),
     ("greek", "male"): "Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
-# Forms of address, and the endings by which family names show their bearer's gender.
+# Forms of address, the small words within names, and the endings by which names show gender.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
-GENDERED_ENDINGS = "ski ska ová ов ова ев ева ин ина ский ская ος ου ης η ας α".split()
+PARTICLES = "da de del den der di du la le van von".split()
+GENDERED_ENDINGS = """o a ski ska ová а я ов ова ев ева ин ина ский ская ович овна евич евна
+    ος ου ης η ας α""".split()
+# A stem that ends in one of these letters could be read as a shorter stem with another ending.
+AMBIGUOUS_FINALS = "".join(
+    ending.removesuffix(shorter)[-1]
+    for ending in GENDERED_ENDINGS
+    for shorter in ("", *GENDERED_ENDINGS)
+    if ending != shorter and ending.endswith(shorter)
+)
+# The stems that spell a listed given name, by themselves or with an ending.
+GIVEN_STEMS = {
+    name.lower().removesuffix(ending)
+    for names in GIVEN_NAMES.values()
+    for name in names
+    for ending in ("", *GENDERED_ENDINGS)
+}
 
 _NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,40}+(?!\p{L})"
 _GIVEN_NAME = "|".join(name for names in GIVEN_NAMES.values() for name in names)
 _TITLES = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+"
+_INITIALS_AND_PARTICLES = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+_NEXT_WORD = rf"(?:-| {_INITIALS_AND_PARTICLES}){_NAME_WORD}"
 _PERSON = (
-    rf"(?=\p{{Lu}})(?<!\p{{L}})(?:{_TITLES}|(?=(?:{_GIVEN_NAME})[ -]{_NAME_WORD}))"
-    rf"({_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,3}})"
+    rf"(?=\p{{Lu}})(?<!\p{{L}})"
+    rf"(?:{_TITLES}{_INITIALS_AND_PARTICLES}|(?=(?:{_GIVEN_NAME}){_NEXT_WORD}))"
+    rf"({_NAME_WORD}(?:{_NEXT_WORD}){{0,3}})"
 )
 NAME_SHAPES = (
     Shape("given_name", "", _GIVEN_NAME),
@@ -81,7 +102,10 @@ NAME_SHAPES = (
 
 
 def _name_words(text: Column) -> Column:
-    """The words of the names in a text, which follow a title or start with a given name."""
+    """The words of the names in a text, which follow a title or start with a given name.
+
+    Initials and particles may stand between them, and are not among them.
+    """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
     return F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0))
 

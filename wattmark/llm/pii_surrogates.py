@@ -2,7 +2,7 @@
 
 Surrogates are drawn from a keyed hash, so they can be reproduced with the key and not without it.
 Each keeps its mention's kind, script, case and punctuation. Cards and IBANs get valid check digits,
-given names stay within their gender, and family names keep their gendered ending.
+listed given names stay within their gender, and all other names keep their gendered ending.
 
 One table for the whole corpus gives each entity one surrogate, so that mentions which refer to the
 same thing still do. A draw that equals any real entity or another surrogate is rejected and
@@ -84,7 +84,8 @@ def surrogate_table(mentions: DataFrame, key: str) -> Iterator[DataFrame]:
     """For the length of a block, one row (`kind`, `entity`, `surrogate`) per distinct entity.
 
     Given names come from a closed list, so they are permuted within it and may be real elsewhere.
-    Of other entities that draw the same surrogate, the least keeps it.
+    No other name may turn into one of them. Of entities that draw the same surrogate, the least
+    keeps it.
     """
     if not key:
         raise ValueError("Surrogates need a key")
@@ -94,11 +95,12 @@ def surrogate_table(mentions: DataFrame, key: str) -> Iterator[DataFrame]:
     waiting = entities.where(~is_given)
     taken = waiting.select("kind", F.col("entity").alias("surrogate"))
     rivals = Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("entity"))
+    is_listed = F.col("surrogate").isin(*sorted(pii_entities.GIVEN_STEMS))
+    won = (F.row_number().over(rivals) == 1) & ~((F.col("kind") == "family_name") & is_listed)
     with ExitStack() as stored:
         for attempt in range(MAX_ATTEMPTS):
             claims = waiting.withColumn("surrogate", _draw(key, attempt))
-            claims = claims.unionByName(taken, allowMissingColumns=True)
-            claims = claims.withColumn("won", F.row_number().over(rivals) == 1)
+            claims = claims.unionByName(taken, allowMissingColumns=True).withColumn("won", won)
             outcome = stored.enter_context(held(claims.where(F.col("entity").isNotNull())))
             settled.append(outcome.where("won").drop("won"))
             taken = taken.unionByName(settled[-1].drop("entity"))
@@ -138,19 +140,24 @@ def _draw(key: str, attempt: int) -> Column:
         return F.concat_ws(".", *(octet.cast("string") for octet in octets))
 
     def lookalike(seed: Column, is_hex: Column) -> Column:
+        growth = F.when(kind.isin(*FIXED_LENGTH), 0).otherwise(attempt // ATTEMPTS_PER_LENGTH)
+        length = F.length(entity) + growth
+
         def replaced(character: Column, place: Column) -> Column:
             alphabet = (
                 F.when((kind == "card") & (place == 0) | (kind == "iban") & (place < 2), character)
                 .when((kind == "phone") & place.isin(0, 3), "23456789")
+                .when((kind == "street") & (place == 0), "123456789")
                 .when(is_hex & character.between("a", "f"), "abcdef")
             )
+            ends_stem = (kind == "family_name") & (place == length - 1)
             for pattern, letters in ALPHABETS:
-                alphabet = alphabet.when(character.rlike(pattern), letters)
+                finals = "".join(c for c in letters if c not in pii_entities.AMBIGUOUS_FINALS)
+                allowed = F.when(ends_stem, finals).otherwise(letters)
+                alphabet = alphabet.when(character.rlike(pattern), allowed)
             return let(alphabet, lambda a: F.substring(a, number(seed, place, F.length(a)) + 1, 1))
 
-        growth = F.when(kind.isin(*FIXED_LENGTH), 0).otherwise(attempt // ATTEMPTS_PER_LENGTH)
-        model = F.rpad(entity, F.length(entity) + growth, entity)
-        return F.array_join(F.transform(characters(model), replaced), "")
+        return F.array_join(F.transform(characters(F.rpad(entity, length, entity)), replaced), "")
 
     def drawn(seed: Column) -> Column:
         is_hex = kind.isin("secret", "ipv6", "device") & entity.rlike("^[0-9a-f]+$")
