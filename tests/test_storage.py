@@ -197,6 +197,35 @@ def test_a_table_made_by_sql_survives_and_is_exported_as_published(spark, frame,
     assert exports.export_parquet(without_catalog, folder) == ["days", "extra", "none"]
 
 
+def test_an_incremental_export_writes_only_the_changed_months(spark, frame, tmp_path):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "store")), tmp_path / "export"
+    columns, days = f"zone_id long, {COLUMNS}", warehouse.monthly_table(GOLD, "days")
+
+    def months_written() -> set[str]:
+        before = set(folder.rglob("part-*"))
+        exports.export_parquet(warehouse, str(folder), incremental=True)
+        assert rows_of(exports.read_export(spark, str(folder), "days")) == rows_of(days.read())
+        return {path.parent.name[-5:-3] for path in set(folder.glob("*/*/part-*")) - before}
+
+    days.replace(frame(columns))
+    assert months_written() == set()
+    days.replace(frame(columns, (1, JAN, 1), (1, FEB, 2), (2, FEB, 3)))
+    assert months_written() == {"01", "02"}
+    assert months_written() == set()
+
+    record = folder / "days.parquet" / "_month_versions"
+    before_the_stop = record.read_text()
+    for row in [(1, FEB, 4), (1, MAR, 5)]:
+        days.upsert(frame(columns, row), ["zone_id", "local_date"])
+    assert months_written() == {"02", "03"}
+    files.write_text(spark, str(record), before_the_stop)
+    assert months_written() == {"02", "03"}
+
+    days.replace_zone_months(frame("zone_id long, month_start date", (1, MAR)), frame(columns))
+    assert months_written() == {"01", "02"}
+    assert months_written() == set()
+
+
 def test_a_half_written_table_is_not_exported(spark, tmp_path):
     (tmp_path / "store/gold/days/_temporary").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="no complete table"):

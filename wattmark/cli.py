@@ -117,7 +117,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export every gold table to Parquet."""
-    export_parquet(_warehouse(spark, args), args.export)
+    export_parquet(_warehouse(spark, args), args.export, incremental=args.incremental)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -186,7 +186,7 @@ def _options() -> dict[str, dict[str, Any]]:
         "--weather-url": dict(required=True, help="address of the weather service"),
         "--connections": dict(type=int, default=8, help="most calls under way at once"),
         "--at": dict(type=_instant, default=dt.datetime.now(dt.UTC), help="time of the run"),
-        "--incremental": dict(action="store_true", help="rebuild only the touched parts of gold"),
+        "--incremental": dict(action="store_true", help="write only the months that have changed"),
         "--first-day": dict(required=True, type=day, help="first day to extract"),
         "--last-day": dict(required=True, type=day, help="last day to extract"),
         "--source": dict(choices=planning.SOURCES, default=planning.ALL_SOURCES),
@@ -218,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         _historical_load: f"--raw {warehouse}",
         _load: f"--raw {warehouse}",
         _refresh: f"--raw {warehouse} --export --incremental",
-        _export: f"{warehouse} --export",
+        _export: f"{warehouse} --export --incremental",
         _stream: f"--raw --feed {warehouse} --checkpoint --every --files-per-batch",
         _dashboard: "--export --csv --start --end --zones",
         _sql: "statement --export --parameter --output",

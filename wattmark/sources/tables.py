@@ -105,6 +105,14 @@ class Table:
         names = self._with_layout(rows).select(self._partition_name()).distinct()
         return sorted(name for (name,) in names.collect())
 
+    def month_versions(self) -> dict[str, str]:
+        """For each stored month, a text that changes with every write to it. No file is opened."""
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        month = F.regexp_extract("path", f".*/{MONTH_PARTITION}=([^/]+)/", 1)
+        # Spark names its files after the write that made them.
+        version = F.hex(F.bit_xor(F.xxhash64("path")))
+        return dict(listing.groupBy(month).agg(version).collect())
+
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
         """The stored rows of some partitions. No other is read."""
         stored = self.scan(self._folders_holding(partitions))
