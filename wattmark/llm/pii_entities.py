@@ -26,7 +26,14 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
 _COUNTRY_CODE = r"\+(?:[17]|\d{2,3})[ .-]?"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}"""
-_STREET_TYPE = " (?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St)"
+_STREET_NAME = r"\p{Lu}\p{Ll}{1,40}+(?: \p{Lu}\p{Ll}{1,40}+){0,2}"
+_HOUSE_NUMBER = r"[1-9]\d{0,3}[a-z]?(?![.-]\d|[.\w]{0,64}@| \d{3,4}\b)"
+_OF_THE = "(?:de la |de l'|del |des |du |de )?"
+# Kinds of street in English, French, German and Spanish.
+_ENGLISH_STREET = " (?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St)"
+_FRENCH_STREET = " (?:[Rr]ue|avenue|boulevard|chemin|impasse|quai) "
+_GERMAN_STREET = "(?:allee|gasse|platz|strasse|straße|weg) "
+_SPANISH_STREET = "(?:[Aa]venida|[Cc]alle|Paseo|Plaza) "
 
 # The first shape that fits decides. A run of over 4096 characters is taken for data, not a secret.
 SHAPES = (
@@ -49,7 +56,10 @@ SHAPES = (
     Shape("phone", f"(?:{_COUNTRY_CODE})?", r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"),
     Shape("phone", _COUNTRY_CODE, r"\(?\d(?:[ .()-]{0,2}\d){6,11}"),
     Shape("phone", r"(?<!\d[ .,])0", r"(?=(?:[ /]?\d){9})[1-9]\d{0,3}[ /]\d{2,8}(?: \d{2,4}){0,3}"),
-    Shape("street", "", r"[1-9]\d{0,4}[A-Z]?(?: \p{Lu}\p{Ll}{1,40}+){1,3}", _STREET_TYPE),
+    Shape("street", "", rf"[1-9]\d{{0,4}}[A-Z]? {_STREET_NAME}", _ENGLISH_STREET),
+    Shape("street", f"{_HOUSE_NUMBER},?{_FRENCH_STREET}{_OF_THE}", _STREET_NAME),
+    Shape("street", "", r"\p{Lu}\p{Ll}{2,30}?", _GERMAN_STREET + _HOUSE_NUMBER),
+    Shape("street", _SPANISH_STREET + _OF_THE, _STREET_NAME, f",? {_HOUSE_NUMBER}"),
 )
 
 # Common given names by script and gender.
@@ -95,19 +105,37 @@ _PERSON = (
     rf"(?:{_TITLES}{_INITIALS_AND_PARTICLES}|(?=(?:{_GIVEN_NAME}){_NEXT_WORD}))"
     rf"({_NAME_WORD}(?:{_NEXT_WORD}){{0,3}})"
 )
+_ENDING = "|".join(GENDERED_ENDINGS)
 NAME_SHAPES = (
-    Shape("given_name", "", _GIVEN_NAME),
-    Shape("family_name", "", r"[\p{L}']{2,}?", f"(?:{'|'.join(GENDERED_ENDINGS)})?"),
+    Shape("given_name", "", f"{_GIVEN_NAME}|{_GIVEN_NAME.upper()}"),
+    Shape("family_name", "", r"[\p{L}']{2,}?", f"(?:{_ENDING}|{_ENDING.upper()})?"),
 )
 
 
 def _name_words(text: Column) -> Column:
     """The words of the names in a text, which follow a title or start with a given name.
 
-    Initials and particles may stand between them, and are not among them.
+    They come sorted, each also in capitals. Initials and particles are not among them.
     """
     people = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 1), " ")
-    return F.array_distinct(F.regexp_extract_all(people, F.lit(_NAME_WORD), 0))
+    words = F.regexp_extract_all(people, F.lit(_NAME_WORD), 0)
+    spellings = F.flatten(F.transform(words, lambda word: F.array(word, F.upper(word))))
+    return F.sort_array(F.array_distinct(spellings))
+
+
+def _any_of(words: Column) -> Column:
+    """A pattern for some sorted words, in which those with the same first letters share a branch.
+
+    A register of thousands of names is then not searched for each of them at every capital.
+    """
+
+    def branch(word: Column, i: Column) -> Column:
+        start, rest = F.substring(word, 1, 2), F.substr(word, F.lit(3))
+        opening = F.concat(F.lit(")|"), start, F.lit("(?:"))
+        return F.concat(F.when(F.get(words, i - 1).startswith(start), "|").otherwise(opening), rest)
+
+    # The first branch closes `(?!)`, which matches nothing.
+    return F.concat(F.lit("(?!"), F.array_join(F.transform(words, branch), ""), F.lit(")"))
 
 
 def mention_pattern(text: Column) -> Column:
@@ -116,7 +144,7 @@ def mention_pattern(text: Column) -> Column:
     structured = F.lit(rf"(?<!\p{{Alnum}})(?:{shapes})(?!\p{{Alnum}})")
 
     def with_names(names: Column) -> Column:
-        words = F.format_string(r"|(?=\p{Lu})(?<!\p{L})(?:%s)(?!\p{L})", F.array_join(names, "|"))
+        words = F.format_string(r"|(?=\p{Lu})(?<!\p{L})(?:%s)(?!\p{L})", _any_of(names))
         return F.when(F.size(names) > 0, F.concat(structured, words)).otherwise(structured)
 
     return let(_name_words(text), with_names)

@@ -32,6 +32,14 @@ ALPHABETS = (
     (r"\p{IsCyrillic}", "бвгдзклмнпрстфх"),
     ("[αάεέηήιίοόυύωώ]", "αεηιου"),
     (r"\p{IsGreek}", "βγδθκλμνπρστφχ"),
+    (r"\p{IsArmenian}", "աբգդեզիլկմնոստր"),
+    (r"\p{IsHebrew}", "אבגדהוזחטילמנסקרשת"),
+    (r"\p{IsArabic}", "ابتجحدرزسشعفقكلمنهوي"),
+    (r"\p{IsDevanagari}", "कगचजतदनपबमयरलवसह"),
+    (r"\p{IsHangul}", "가나다라마바사아자차카타파하"),
+    (r"\p{IsHiragana}", "あいうえおかきくけこさしすせそ"),
+    (r"\p{IsKatakana}", "アイウエオカキクケコサシスセソ"),
+    (r"\p{IsHan}", "山川田林森石木水金土日月天文明安平和"),
     (".", "bcdfghjklmnprstvwz"),
 )
 # Short values can run out of free surrogates, so every few attempts a draw grows by one character.
@@ -85,7 +93,7 @@ def surrogate_table(mentions: DataFrame, key: str) -> Iterator[DataFrame]:
 
     Given names come from a closed list, so they are permuted within it and may be real elsewhere.
     No other name may turn into one of them. Of entities that draw the same surrogate, the least
-    keeps it.
+    keeps it. Only the first attempt shuffles all values; later ones look up just those they claim.
     """
     if not key:
         raise ValueError("Surrogates need a key")
@@ -97,17 +105,25 @@ def surrogate_table(mentions: DataFrame, key: str) -> Iterator[DataFrame]:
     rivals = Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("entity"))
     is_listed = F.col("surrogate").isin(*sorted(pii_entities.GIVEN_STEMS))
     won = (F.row_number().over(rivals) == 1) & ~((F.col("kind") == "family_name") & is_listed)
+    draw = _draw(key).alias("surrogate")
+
+    def claims_of(claimants: DataFrame, attempt: int) -> DataFrame:
+        return claimants.withColumn("attempt", F.lit(attempt)).select("kind", "entity", draw)
+
+    claims, contested = claims_of(waiting, 0), taken
     with ExitStack() as stored:
         for attempt in range(MAX_ATTEMPTS):
-            claims = waiting.withColumn("surrogate", _draw(key, attempt))
-            claims = claims.unionByName(taken, allowMissingColumns=True).withColumn("won", won)
-            outcome = stored.enter_context(held(claims.where(F.col("entity").isNotNull())))
+            judged = claims.unionByName(contested, allowMissingColumns=True).withColumn("won", won)
+            outcome = stored.enter_context(held(judged.where(F.col("entity").isNotNull())))
             settled.append(outcome.where("won").drop("won"))
-            taken = taken.unionByName(settled[-1].drop("entity"))
-            waiting = outcome.where("NOT won").select("kind", "entity")
-            if waiting.isEmpty():
+            losers = outcome.where("NOT won")
+            if losers.isEmpty():
                 yield union_all(settled)
                 return
+            taken = taken.unionByName(settled[-1].drop("entity"))
+            # Stored, so that Spark knows their size before it plans the join.
+            claims = stored.enter_context(held(claims_of(losers, attempt + 1)))
+            contested = taken.join(claims, ["kind", "surrogate"], "left_semi")
     raise RuntimeError("Some kind of entity has too few unused values left to draw surrogates from")
 
 
@@ -120,13 +136,13 @@ def _other_given_name(key: str) -> Column:
     return F.str_to_map(F.lit(",".join(pairs)))[F.col("entity")]
 
 
-def _draw(key: str, attempt: int) -> Column:
-    """A candidate surrogate for the row's entity, in the same plain form."""
-    kind, entity = F.col("kind"), F.col("entity")
+def _draw(key: str) -> Column:
+    """A candidate surrogate for the row's `entity` and `attempt`, in the same plain form."""
+    kind, entity, attempt = F.col("kind"), F.col("entity"), F.col("attempt")
     inner, outer = (
         hashlib.sha256(f"{use}:{key}".encode()).hexdigest() for use in ("inner", "outer")
     )
-    message = F.concat_ws(":", F.lit(inner), kind, entity, F.lit(str(attempt)))
+    message = F.concat_ws(":", F.lit(inner), kind, entity, attempt.cast("string"))
     seed = F.sha2(F.concat(F.lit(outer), F.sha2(message, 256)), 256)
 
     def number(seed: Column, place: Column, below: Column | int) -> Column:
@@ -140,14 +156,14 @@ def _draw(key: str, attempt: int) -> Column:
         return F.concat_ws(".", *(octet.cast("string") for octet in octets))
 
     def lookalike(seed: Column, is_hex: Column) -> Column:
-        growth = F.when(kind.isin(*FIXED_LENGTH), 0).otherwise(attempt // ATTEMPTS_PER_LENGTH)
-        length = F.length(entity) + growth
+        growth = F.floor(attempt / ATTEMPTS_PER_LENGTH).cast("int")
+        length = F.length(entity) + F.when(kind.isin(*FIXED_LENGTH), 0).otherwise(growth)
 
         def replaced(character: Column, place: Column) -> Column:
             alphabet = (
                 F.when((kind == "card") & (place == 0) | (kind == "iban") & (place < 2), character)
                 .when((kind == "phone") & place.isin(0, 3), "23456789")
-                .when((kind == "street") & (place == 0), "123456789")
+                .when((kind == "street") & (place == 0) & (character <= "9"), "123456789")
                 .when(is_hex & character.between("a", "f"), "abcdef")
             )
             ends_stem = (kind == "family_name") & (place == length - 1)
@@ -196,5 +212,6 @@ def _in_layout(plain: Column, layout: Column) -> Column:
         rest = F.when(is_slot, F.substr(state.rest, F.lit(2))).otherwise(state.rest)
         return F.struct(F.concat(state.done, written).alias("done"), rest.alias("rest"))
 
-    start = F.struct(F.lit("").alias("done"), plain.alias("rest"))
+    in_case = F.when(layout == F.upper(layout), F.upper(plain)).otherwise(plain)
+    start = F.struct(F.lit("").alias("done"), in_case.alias("rest"))
     return F.aggregate(characters(layout), start, write, lambda end: F.concat(end.done, end.rest))
