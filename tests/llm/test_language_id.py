@@ -95,3 +95,14 @@ def test_training_does_not_depend_on_partitioning(model, labelled):
     np.testing.assert_array_equal(
         train_language_model(labelled.repartition(5)).weights, model.weights
     )
+
+
+def test_a_large_group_of_copies_takes_one_place_in_the_sample(labelled):
+    copies = labelled.where(F.col("text") == prose(0, 120))
+    copies = copies.withColumn("lang", F.explode(F.array_repeat("lang", 3000)))
+    # No word reaches this share of its language, so only the sample could make a difference.
+    plain, crowded = (
+        train_language_model(rows, sample_size=60, lexicon_share=1, steps=5)
+        for rows in (labelled, labelled.union(copies))
+    )
+    np.testing.assert_array_equal(crowded.weights, plain.weights)

@@ -117,11 +117,13 @@ def train_language_model(
     The lexicon is counted over all rows. It holds the words that make up `lexicon_share` of some
     language, and so at most 1 / `lexicon_share` words per language. The weights are fitted on at
     most `sample_size` excerpts of `excerpt_chars` characters, drawn by hash from anywhere in the
-    texts, about equally many per language. The order and partitioning of the rows do not matter.
+    texts, about equally many per language. Copies of a text count as one there, so that they cannot
+    crowd out the others. The order and partitioning of the rows do not matter.
     """
     tune(labelled.sparkSession, batches.TUNING)
     labelled = labelled.select(F.make_valid_utf8("text").alias("text"), "lang").dropna()
-    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    distinct_texts = labelled.groupBy("lang").agg(F.approx_count_distinct("text"))
+    sizes = dict(distinct_texts.take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has over {MAX_LANGUAGES} distinct labels")
     languages = sorted(sizes)
@@ -202,6 +204,7 @@ def _excerpts(labelled: DataFrame, sizes: dict[str, int], count: int, length: in
     return (
         labelled.where(draw < count / len(sizes))
         .select(draw.alias("draw"), "lang", F.substring("text", start, length).alias("text"))
+        .distinct()
         .orderBy("draw", "lang", "text")
         .limit(count)
         .toArrow()
