@@ -52,6 +52,18 @@ def test_a_correction_rewrites_one_bucket_of_the_stored_number(spark, frame, tmp
     assert rows_of(table.read()) == [(zone, JAN, int(zone == 5)) for zone in range(60)]
 
 
+def test_compaction_keeps_the_latest_rows_and_leaves_settled_months_alone(table, frame):
+    for row in [(FEB, 7), (FEB, 1), (FEB, 7), (MAR, 4)]:
+        table.append(frame(COLUMNS, row))
+    before = data_files(table)
+    table.compact(["local_date"], ["x"])
+    after = data_files(table)
+    assert rows_of(table.read()) == [(JAN, 1), (FEB, 7), (LATE_FEB, 3), (MAR, 4)]
+    assert [path.parent.name for path in after - before] == ["partition_month=2025-02-01"]
+    table.compact(["local_date"], ["x"])
+    assert data_files(table) == after
+
+
 def test_with_a_version_an_older_row_never_wins(table, frame):
     table.upsert(frame(COLUMNS, (FEB, 1), (LATE_FEB, 5), (LATE_FEB, 4)), ["local_date"], ["x"])
     assert rows_of(table.read()) == [(JAN, 1), (FEB, 2), (LATE_FEB, 5)]

@@ -150,6 +150,18 @@ def test_a_correction_withdraws_the_earlier_value_and_class(spark, inboxes):
     assert rows_of(shares.read(), "key_count", "renewable_pct") == [(2, 25)]
 
 
+def test_compacted_state_holds_one_reading_per_key_and_still_refuses_older_ones(spark, inboxes):
+    shares = MonthlyTable(spark, inboxes.result, "month_start")
+    readings = inboxes.stream("generation_history")
+    job = tables.monthly_share_job(readings, shares, inboxes.state, compact_every=1)
+    for reading_id, kind, time in [(1, "Renovable", NEW), (2, "No-Renovable", OLD)]:
+        inboxes.deliver("generation_history", (reading_id, 1, day(JAN), "a", kind, 1, 1, at(time)))
+        inboxes.run_with_a_stop(job)
+    state = MonthlyTable(spark, f"{inboxes.state}/generation", by_zone=True)
+    assert rows_of(state.read(), "reading_id") == [(1,)]
+    assert rows_of(shares.read(), "key_count", "renewable_pct") == [(1, 100)]
+
+
 def test_a_replayed_batch_is_not_counted_as_a_redelivery(spark, inboxes):
     def landed(doc_id, landed_at):
         return (doc_id, 1, "demand", "2025-01", at(landed_at), demand_document(0, OLD, {})[-1])

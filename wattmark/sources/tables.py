@@ -21,7 +21,7 @@ from wattmark import files
 from wattmark.functions.dates import time_bucket
 from wattmark.operators.joins import without_keys
 from wattmark.operators.periods import filter_period
-from wattmark.operators.versions import upsert
+from wattmark.operators.versions import latest_per_key, upsert
 from wattmark.session import concurrently
 
 # Columns that only organise storage. Readers never see them.
@@ -107,11 +107,10 @@ class Table:
 
     def month_versions(self) -> dict[str, str]:
         """For each stored month, a text that changes with every write to it. No file is opened."""
-        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         month = F.regexp_extract("path", f".*/{MONTH_PARTITION}=([^/]+)/", 1)
         # Spark names its files after the write that made them.
         version = F.hex(F.bit_xor(F.xxhash64("path")))
-        return dict(listing.groupBy(month).agg(version).collect())
+        return dict(self._listing().groupBy(month).agg(version).collect())
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
         """The stored rows of some partitions. No other is read."""
@@ -166,6 +165,21 @@ class Table:
         if touched := self.partitions_of(batch):
             self.replace_partitions(upsert(self.read_partitions(touched), batch, keys, version))
 
+    def compact(self, keys: Sequence[str], version: Sequence[str]) -> None:
+        """Rewrite the partitions that several writes have added to, keeping each key's latest row.
+
+        A row's partition must follow from its key. No other partition is read.
+        """
+        self.recover()
+        folders = "/".join(f"{name}=[^/]+" for name in self.partition_by)
+        # Each file's name holds the id of the write that made it.
+        pattern = rf"/({folders})/part-\d+-([0-9a-f-]{{36}})[^/]*$"
+        partition, write = (F.regexp_extract("path", pattern, group) for group in (1, 2))
+        writes = self._listing().groupBy(partition).agg(F.count_distinct(write).alias("writes"))
+        if scattered := [name for name, _ in writes.where("writes > 1").collect()]:
+            latest = latest_per_key(self.read_partitions(scattered), keys, version)
+            self._overwrite_partitions(latest)
+
     def recover(self) -> None:
         """Finish a `replace_partitions` whose application died while it committed.
 
@@ -191,6 +205,11 @@ class Table:
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         self._writer(self._checked(rows)).save(mode="overwrite", partitionOverwriteMode="dynamic")
 
+    def _listing(self) -> DataFrame:
+        """The `path` of each data file."""
+        found = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        return found.select("path")
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         rows = self._laid_out(rows)
         schema_guard(self.stored_schema(), rows.schema)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wattmark.feeds import FEEDS, GENERATION, ZONE_DAY, ZONE_MONTH, Feed, Readings
 from wattmark.functions.numbers import safe_percent
 from wattmark.operators.periods import with_month
-from wattmark.plans.entries import current_rows
+from wattmark.plans.entries import READING_VERSION, current_rows
 from wattmark.plans.gold import daily_fact, generation_sums
 from wattmark.plans.silver import SilverTable
 from wattmark.scratch import held
@@ -16,26 +16,34 @@ from wattmark.session import concurrently
 from wattmark.sources.tables import MonthlyTable
 from wattmark.streaming.runner import StreamJob
 
+BATCHES_PER_COMPACTION = 20
+
 
 def silver_job(documents: DataFrame, silver: SilverTable) -> StreamJob:
     """Merge a stream of raw documents into a feed's silver table, however late they come."""
     return StreamJob(documents, lambda batch, _: silver.merge(batch))
 
 
-def daily_fact_job(readings: Readings, fact: MonthlyTable, state_folder: str) -> StreamJob:
+def daily_fact_job(
+    readings: Readings,
+    fact: MonthlyTable,
+    state_folder: str,
+    compact_every: int = BATCHES_PER_COMPACTION,
+) -> StreamJob:
     """Keep the daily fact up to date from a stream of readings for each feed.
 
     Each feed's readings are appended to a table under `state_folder`, so weather and generation
     wait there for their demand. A batch computes only the days of the zones that it mentions. The
-    streams advance independently but share one job, which makes it the fact's only writer.
+    streams advance independently but share one job, which makes it the fact's only writer. Once in
+    `compact_every` batches, the superseded readings are dropped from the state.
     """
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame, number: int) -> None:
         with held(batch.select(ZONE_DAY).dropna().distinct()) as days:
 
             def on_those_days(feed: Feed) -> DataFrame:
                 own = batch.where(F.col("feed") == feed.name)
-                versions = _add_versions(own, feed, state_folder)
+                versions = _add_versions(own, feed, state_folder, (number + 1) % compact_every == 0)
                 nearby = versions.read_partitions(versions.partitions_of(days))
                 return current_rows(nearby.join(days, ZONE_DAY, "left_semi"), feed)
 
@@ -48,15 +56,20 @@ def daily_fact_job(readings: Readings, fact: MonthlyTable, state_folder: str) ->
     return StreamJob(together, apply_batch)
 
 
-def monthly_share_job(generation: DataFrame, shares: MonthlyTable, state_folder: str) -> StreamJob:
+def monthly_share_job(
+    generation: DataFrame,
+    shares: MonthlyTable,
+    state_folder: str,
+    compact_every: int = BATCHES_PER_COMPACTION,
+) -> StreamJob:
     """Keep each zone's monthly renewable share up to date from a stream of generation readings.
 
     The zones' months that a batch touches are summed again from their current rows, so a correction
-    withdraws the value and the class that it replaces.
+    withdraws the value and the class that it replaces. The state is kept as in `daily_fact_job`.
     """
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
-        versions = _add_versions(batch, GENERATION, state_folder)
+    def apply_batch(batch: DataFrame, number: int) -> None:
+        versions = _add_versions(batch, GENERATION, state_folder, (number + 1) % compact_every == 0)
         nearby = with_month(versions.read_partitions(versions.partitions_of(batch)))
         months = with_month(batch).select(ZONE_MONTH).distinct()
         sums = (
@@ -71,8 +84,12 @@ def monthly_share_job(generation: DataFrame, shares: MonthlyTable, state_folder:
     return StreamJob(generation, apply_batch)
 
 
-def _add_versions(readings: DataFrame, feed: Feed, state_folder: str) -> MonthlyTable:
+def _add_versions(readings: DataFrame, feed: Feed, folder: str, compact: bool) -> MonthlyTable:
     """Append a batch to a feed's readings. A repeated batch adds copies, which change nothing."""
-    versions = MonthlyTable(readings.sparkSession, f"{state_folder}/{feed.name}", by_zone=True)
+    versions = MonthlyTable(readings.sparkSession, f"{folder}/{feed.name}", by_zone=True)
+    # A compaction that stopped halfway must be finished before rows are added to its partitions.
+    versions.recover()
     versions.append(readings.where(feed.is_loadable()).select(*feed.columns, "reading_id"))
+    if compact:
+        versions.compact(feed.keys, READING_VERSION)
     return versions
