@@ -37,6 +37,27 @@ def test_repetition_alone_removes_a_hosts_template_in_any_shard(frame, shard_pag
     assert rows_of(texts, "page_id", "text") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize(("shard_pages", "shard_bytes"), [(4, 5000), (10_000, 2**23)])
+def test_repeats_are_counted_over_the_whole_host(frame, shard_pages, shard_bytes):
+    """Of 40 distinct pages, 30 have a notice, 29 a quotation, and two each the same advert."""
+    notice, quotation = prose(1001, 15), prose(1002, 15)
+
+    def body(n):
+        return [prose(n, 40), *[quotation] * (n < 29), prose(n + 300, 40)]
+
+    def page(n):
+        own = paragraphs(*body(n), *[notice] * (n >= 10))
+        if n % 2:
+            return f"<article>{own}</article>"
+        return f"<div><p>{prose(2000 + n % 20, 60)}</div><div>{own}</div>"
+
+    numbers = [*range(40), *[1] * 20]
+    rows = [(i, "//news.test", f"<!-- {i} -->{page(n)}") for i, n in enumerate(numbers)]
+    pages = frame(SCHEMAS["pages"], *rows)
+    texts = extract_main_text(pages, shard_pages=shard_pages, shard_bytes=shard_bytes)
+    assert rows_of(texts, "page_id", "text") == list(enumerate(" ".join(body(n)) for n in numbers))
+
+
 @pytest.mark.parametrize(
     ("layout", "paragraph"),
     [

@@ -9,42 +9,32 @@ articles quote and copy each other. So blocks that the markup declares as furnit
 inside the article only what most of the host's pages repeat counts as boilerplate.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattmark.llm import batches
-from wattmark.llm.batches import offsets, run_starts, sliding
-from wattmark.llm.html_blocks import Block, split_into_blocks
-from wattmark.llm.suffix_array import equal_prefix_groups
-from wattmark.scratch import staged
-from wattmark.session import tune
+from wattmark.llm.batches import CHUNK_BYTES, with_computed
+from wattmark.llm.html_blocks import Block, Scope, split_into_blocks
+from wattmark.llm.html_repeats import (
+    Repetition,
+    Shard,
+    Stream,
+    host_coverage,
+    packed,
+    stream_key,
+    unpacked,
+)
+from wattmark.operators.joins import lookup
 
-COVERED_SHARE = 0.8
 REPEATED_WEIGHT = 0.1
 # Remarks come after an article and may outweigh it, so this share of the top weight is enough.
 ARTICLE_SHARE = 0.2
 HEADLINES = ("h1", "h2")
-ROWS_AT_ONCE = 256
-
-
-@dataclass(frozen=True)
-class Repetition:
-    """What counts as repeated: `min_tokens` tokens in a row, on two or more distinct pages.
-
-    It is part of the host's template if it is on `template_share` of them, and on `template_pages`
-    at least.
-    """
-
-    min_tokens: int = 6
-    template_share: float = 0.75
-    template_pages: int = 5
 
 
 def extract_main_text(
@@ -55,81 +45,79 @@ def extract_main_text(
 ) -> DataFrame:
     """For each row of (page_id, url, html), return `page_id`, `url` and the main `text`.
 
-    A large host is dealt by hash into even shards of up to about `shard_pages` pages and
-    `shard_bytes` bytes. Each has its own suffix array, in which a template shows as it does in the
-    whole host. Null or empty html gives the empty text. Pages whose url is null or has no host
-    count as one host. Repeated rows stay repeated but count as one page, and other columns are
-    ignored.
+    Repeats are counted over all distinct pages of a host. `shard_pages` and `shard_bytes` bound
+    what one suffix array holds, and change no text. Null or empty html gives the empty text. Pages
+    whose url is null or has no host count as one host. Repeated rows stay repeated but count as one
+    page, and other columns are ignored.
     """
-    tune(pages.sparkSession, batches.TUNING)
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
-    pages = pages.select("page_id", "url", html.alias("html"), _host(F.col("url")).alias("host"))
-    needed = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    # Stored, so that Spark knows its size before it plans the join.
-    large = staged(pages.groupBy("host").agg(F.ceil(needed).alias("shards")).where("shards > 1"))
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-
-    def extract(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = Counter()
-        for chunk in chunks:
-            chunk = chunk.select(["page_id", "url", "html"])
-            rows.update(zip(*(column.to_pylist() for column in chunk.columns)))
-        texts = main_texts([page for _, _, page in rows], repetition)
-        ids, urls, _ = zip(*rows)
-        result = pa.record_batch([ids, urls, texts], chunk.schema).rename_columns({"html": "text"})
-        ends = np.cumsum(list(rows.values()))
-        for first in range(0, ends[-1], ROWS_AT_ONCE):
-            wanted = np.arange(first, min(first + ROWS_AT_ONCE, ends[-1]))
-            yield result.take(np.searchsorted(ends, wanted, "right"))
-
+    pages = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
+    streams = with_computed(pages, _streams, "key binary, n_bytes long, stream binary", html)
+    streams = streams.drop("page_id", "url", "html").where("n_bytes > 0")
+    covered = host_coverage(streams, repetition, shard_pages, shard_bytes)
+    # Parsed again, so that the blocks take no room on disk while the windows are counted.
+    parsed = with_computed(pages, _parsed, "key binary, blocks binary", html).drop("html")
+    result = pages.select("page_id", "url").schema.toNullable().add("text", "string")
     return (
-        pages.join(large, "host", "left")
-        .select("page_id", "url", "html", "host", shard.alias("shard"))
-        .groupBy("host", "shard")
-        .applyInArrow(
-            extract, pages.select("page_id", "url").schema.toNullable().add("text", "string")
-        )
+        lookup(parsed, covered, ["host", "key"])
+        .select("page_id", "url", "blocks", "coverage")
+        .mapInArrow(_texts, result)
     )
 
 
+def _stream(blocks: list[Block]) -> Stream:
+    return tuple(part for block in blocks for part in block[:2])
+
+
+def _streams(pages: pa.Array) -> list[tuple]:
+    def row(blocks: list[Block]) -> tuple:
+        stream = _stream(blocks)
+        return stream_key(stream), len("".join(stream).encode()), packed(stream)
+
+    return list(zip(*(row(split_into_blocks(page)) for page in pages.to_pylist())))
+
+
+def _parsed(pages: pa.Array) -> list[tuple]:
+    def row(blocks: list[Block]) -> tuple:
+        return stream_key(_stream(blocks)), packed([(b[:-1], tuple(b.scope)) for b in blocks])
+
+    return list(zip(*(row(split_into_blocks(page)) for page in pages.to_pylist())))
+
+
+def _texts(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Packed pages can be far smaller than their texts, so a chunk may leave in several parts."""
+    for chunk in chunks:
+        texts, size = [], 0
+        for end, (page, coverage) in enumerate(zip(chunk["blocks"], chunk["coverage"]), 1):
+            blocks = [Block(*fields, Scope(*scope)) for fields, scope in unpacked(page.as_py())]
+            texts.append(_main_text(blocks, coverage.as_py()))
+            size += len(texts[-1])
+            if size >= CHUNK_BYTES or end == len(chunk):
+                rows = chunk.select(["page_id", "url"])[end - len(texts) : end]
+                yield rows.append_column("text", pa.array(texts))
+                texts, size = [], 0
+
+
 def _host(url: Column) -> Column:
     authority = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
     return F.coalesce(F.regexp_extract(F.lower(url), authority, 1), F.lit(""))
 
 
 def main_texts(pages: list[str], repetition: Repetition) -> list[str]:
-    """The main text of each of some pages of one host."""
+    """The main text of each page of a host that fits in memory."""
     parsed = [split_into_blocks(page) for page in pages]
-    streams = [tuple(part for block in blocks for part in block[:2]) for blocks in parsed]
-    distinct = list(dict.fromkeys(filter(None, streams)))
-    covered = dict(zip(distinct, _coverage(distinct, repetition))) if distinct else {}
-    return [
-        _Page(blocks, *covered[stream]).main_text() if blocks else ""
-        for blocks, stream in zip(parsed, streams)
-    ]
-
-
-def _coverage(streams: list[tuple[str, ...]], repetition: Repetition) -> list[np.ndarray]:
-    """For each stream of alternating tags and texts: which texts repeat, and which are template."""
-    parts = pc.split_pattern(pa.array([part for stream in streams for part in stream]), " ")
-    tokens = parts.flatten().dictionary_encode().indices.to_numpy()
-    part_bounds = parts.offsets.to_numpy()
-    first_parts = offsets([len(stream) for stream in streams])
-
-    length = repetition.min_tokens
-    starts, pages, groups = equal_prefix_groups(tokens, part_bounds[first_parts], length)
-    sightings = np.sort(groups * len(streams) + pages)
-    pages_of_group = np.bincount(sightings[run_starts(sightings)] // len(streams))
-    pages_from = np.zeros(len(tokens) + length - 1, np.int32)
-    pages_from[starts + length - 1] = pages_of_group[groups]
-    pages_over = sliding(np.maximum, pages_from, length)
-
-    template = max(repetition.template_pages, repetition.template_share * len(streams))
-    shares = [
-        np.diff(offsets(pages_over >= least)[part_bounds]) / np.diff(part_bounds)
-        for least in (2, template)
-    ]
-    return np.split(np.array(shares)[:, 1::2] >= COVERED_SHARE, first_parts[1:-1] // 2, axis=1)
+    streams = [_stream(blocks) for blocks in parsed]
+    covered = {}
+    if distinct := list(dict.fromkeys(filter(None, streams))):
+        shard = Shard(distinct, repetition)
+        covered = dict(zip(distinct, shard.coverage(*shard.counts(), len(distinct))))
+    return [_main_text(blocks, covered.get(stream)) for blocks, stream in zip(parsed, streams)]
+
+
+def _main_text(blocks: list[Block], coverage: bytes | None) -> str:
+    if not blocks:
+        return ""
+    return _Page(blocks, *np.frombuffer(coverage, bool).reshape(-1, len(blocks))).main_text()
 
 
 @dataclass(frozen=True)
