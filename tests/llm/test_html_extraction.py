@@ -91,6 +91,44 @@ def test_an_article_loses_what_most_pages_repeat_but_not_its_copies():
     assert main_texts(pages, Repetition()) == [" ".join(article(n // 3)) for n in range(9)]
 
 
+@pytest.mark.parametrize("element", ["article", "main"])
+@pytest.mark.parametrize("size", [2, 3, 4])
+def test_a_small_host_loses_what_all_its_pages_repeat(size, element):
+    articles = [article(n) for n in range(size)]
+    pages = [f"<{element}>{paragraphs(*own, prose(1005, 15))}</{element}>" for own in articles]
+    assert main_texts(pages, Repetition()) == [" ".join(own) for own in articles]
+
+
+def test_each_layout_loses_its_own_notice_but_not_a_shared_quotation(frame):
+    def page(n):
+        section, notice = ("sport", prose(1005, 15)) if n < 8 else ("arts", prose(1006, 15))
+        return (
+            f'<meta content="{prose(n, 3)}"><body class={section}><article class="post-{n}">'
+            f"{paragraphs(*article(n), notice)}</article>"
+        )
+
+    expected = [" ".join(article(n)) for n in range(16)]
+    assert main_texts([page(n) for n in range(16)], Repetition()) == expected
+    pages = frame(SCHEMAS["pages"], *((n, "//news.test", page(n)) for n in range(16)))
+    texts = extract_main_text(pages, shard_pages=3)
+    assert rows_of(texts, "page_id", "text") == list(enumerate(expected))
+
+
+def test_an_article_keeps_a_line_that_the_other_page_has_only_in_an_advert():
+    line = prose(1005, 15)
+    pages = [
+        f"<div class=ad>{advert}</div><article>{paragraphs(*own)}</article>"
+        for advert, own in [("x", [*article(1), line]), (line, article(2))]
+    ]
+    assert main_texts(pages, Repetition()) == [" ".join([*article(1), line]), " ".join(article(2))]
+
+
+def test_one_article_under_two_headlines_stays_whole():
+    pages = [f"<article><h1>{prose(n, 8)}</h1>{paragraphs(*article(1))}</article>" for n in (7, 8)]
+    expected = [" ".join([prose(n, 8), *article(1)]) for n in (7, 8)]
+    assert main_texts(pages, Repetition()) == expected
+
+
 def test_a_host_of_near_copies_keeps_each_whole():
     versions = [[*article(1), prose(n, 10)] for n in range(8)]
     pages = [f"<article>{paragraphs(*version)}</article>" for version in versions]

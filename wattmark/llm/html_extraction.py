@@ -6,9 +6,10 @@ the main text is the run of blocks that is left around the page's own words.
 
 Repetition alone cannot tell everything. Adverts and reader comments differ from page to page, and
 articles quote and copy each other. So blocks that the markup declares as furniture go as well, and
-inside the article only what most of the host's pages repeat counts as boilerplate.
+inside the article only what most pages of the host, or of one layout, repeat counts as boilerplate.
 """
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +25,9 @@ from wattmark.llm.html_repeats import (
     Repetition,
     Shard,
     Stream,
+    digest,
     host_coverage,
+    host_repeats,
     packed,
     stream_key,
     unpacked,
@@ -35,6 +38,13 @@ REPEATED_WEIGHT = 0.1
 # Remarks come after an article and may outweigh it, so this share of the top weight is enough.
 ARTICLE_SHARE = 0.2
 HEADLINES = ("h1", "h2")
+_DECLARATIONS = [re.compile(rf"""(?:<|role=["']?){name}\S*""") for name in ("article", "main")]
+# What differs between pages of one layout: serial numbers, and all attribute values but the class.
+_PAGE_SPECIFIC = re.compile(
+    r"""(?:article|entry|id|item|node|page|post)[-_]?\d+ | \d{3,}
+      | (?<!class)=(?:"[^"\s]*"|'[^'\s]*'|[^>\s]*?(?=class=|>))""",
+    re.VERBOSE,
+)
 
 
 def extract_main_text(
@@ -52,7 +62,9 @@ def extract_main_text(
     """
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     pages = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
-    streams = with_computed(pages, _streams, "key binary, n_bytes long, stream binary", html)
+    streams = with_computed(
+        pages, _streams, "key binary, layout binary, n_bytes long, stream binary", html
+    )
     streams = streams.drop("page_id", "url", "html").where("n_bytes > 0")
     covered = host_coverage(streams, repetition, shard_pages, shard_bytes)
     # Parsed again, so that the blocks take no room on disk while the windows are counted.
@@ -66,13 +78,26 @@ def extract_main_text(
 
 
 def _stream(blocks: list[Block]) -> Stream:
-    return tuple(part for block in blocks for part in block[:2])
+    usable = {i: block.scope for i, block in enumerate(blocks) if not block.scope.is_furniture}
+    declared = [i for i, scope in usable.items() if scope.article is not None]
+    declared = declared or [i for i, scope in usable.items() if scope.main is not None]
+    hints = min((usable[i].hints for i in declared), default=0)
+    inside = {i for i in declared if usable[i].hints == hints}
+    return tuple((block.tags, block.text, i in inside) for i, block in enumerate(blocks))
+
+
+def _layout(stream: Stream) -> bytes:
+    """Pages have one layout if the same set of tags leads up to their article or main part."""
+    tags = " ".join(tags for tags, _, _ in stream).lower()
+    end = next((found.end() for kind in _DECLARATIONS if (found := kind.search(tags))), 0)
+    return digest(sorted(set(_PAGE_SPECIFIC.sub("", tags[:end]).split())))
 
 
 def _streams(pages: pa.Array) -> list[tuple]:
     def row(blocks: list[Block]) -> tuple:
         stream = _stream(blocks)
-        return stream_key(stream), len("".join(stream).encode()), packed(stream)
+        size = sum(len((tags + text).encode()) for tags, text, _ in stream)
+        return stream_key(stream), _layout(stream), size, packed(stream)
 
     return list(zip(*(row(split_into_blocks(page)) for page in pages.to_pylist())))
 
@@ -107,10 +132,14 @@ def main_texts(pages: list[str], repetition: Repetition) -> list[str]:
     """The main text of each page of a host that fits in memory."""
     parsed = [split_into_blocks(page) for page in pages]
     streams = [_stream(blocks) for blocks in parsed]
-    covered = {}
-    if distinct := list(dict.fromkeys(filter(None, streams))):
-        shard = Shard(distinct, repetition)
-        covered = dict(zip(distinct, shard.coverage(*shard.counts(), len(distinct))))
+    distinct = dict.fromkeys(filter(None, streams))
+    layouts, covered = defaultdict(list), {}
+    for stream in distinct:
+        layouts[_layout(stream)].append(stream)
+    if shards := [Shard(alike, repetition) for alike in layouts.values()]:
+        repeats = host_repeats([shard.counts() for shard in shards], list(layouts))
+        for alike, shard, found in zip(layouts.values(), shards, repeats):
+            covered.update(zip(alike, shard.coverage(*found, len(distinct), len(alike))))
     return [_main_text(blocks, covered.get(stream)) for blocks, stream in zip(parsed, streams)]
 
 
@@ -122,11 +151,12 @@ def _main_text(blocks: list[Block], coverage: bytes | None) -> str:
 
 @dataclass(frozen=True)
 class _Page:
-    """A page's blocks, and for each whether other pages repeat it and whether most of them do."""
+    """A page's blocks, and for each whether it is repeated, template or usual by `Repetition`."""
 
     blocks: list[Block]
     repeated: np.ndarray
     template: np.ndarray
+    usual: np.ndarray
 
     def main_text(self) -> str:
         """The text outside all furniture, or if there is none, that at the level of the title.
@@ -144,14 +174,23 @@ class _Page:
     def _main_blocks(self, content: list[int]) -> list[int]:
         """The article or main part that the page declares, or else the run of its own prose."""
         if declared := self._elements("article", content) or self._elements("main", content):
-            return self._without_template(max(declared, key=self._weight))
+            return self._without_usual(self._without_template(max(declared, key=self._weight)))
         return self._unique_run([i for i in content if not self.template[i]])
 
     def _without_template(self, article: list[int]) -> list[int]:
         """If most of it is template, headline included, the host is full of its copies."""
         own = [i for i in article if not self.template[i]]
-        own_size, size = (sum(len(self.blocks[i].text) for i in part) for part in (own, article))
-        return own if 2 * own_size >= size or any(map(self._is_headline, own)) else article
+        return own if self._is_half(own, article) or any(map(self._is_headline, own)) else article
+
+    def _without_usual(self, article: list[int]) -> list[int]:
+        """A few pages that share most of their prose are versions of one article, and keep it."""
+        prose = [i for i in article if not (self.usual[i] and self.blocks[i].is_links)]
+        own = [i for i in prose if not self.usual[i]]
+        return own if own and self._is_half(own, prose) else article
+
+    def _is_half(self, part: list[int], whole: list[int]) -> bool:
+        part_size, size = (sum(len(self.blocks[i].text) for i in some) for some in (part, whole))
+        return 2 * part_size >= size
 
     def _unique_run(self, candidates: list[int]) -> list[int]:
         """The first weighty container from the page's title on, with its headline and sequel."""

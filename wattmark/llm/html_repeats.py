@@ -8,7 +8,7 @@ sent back, so no result depends on the shards. Between shards, a window goes by
 import hashlib
 import pickle
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -26,15 +26,16 @@ from wattmark.llm.suffix_array import equal_prefix_groups
 from wattmark.operators.joins import lookup, union_all
 from wattmark.scratch import held, shuffles_released, staged
 
-# A page's tags and texts, alternating.
-Stream = tuple[str, ...]
+# For each block of a page: its tags, its text, and whether it is inside the article or main part.
+Stream = tuple[tuple[str, str, bool], ...]
 Batches = Iterator[pa.RecordBatch]
 
 COVERED_SHARE = 0.8
 # The counts outweigh the pages, so hosts take turns on the disk. Each host is summed in one turn.
 TURNS = 8
-_SHARDS = "host string, shard binary, n_pages long, n_bytes long, streams binary"
+_SHARDS = "host string, layout binary, shard binary, n_pages long, n_bytes long, streams binary"
 _COUNTS = "shard binary, windows binary, counts binary"
+_DEALT_COUNTS = f"host string, layout binary, bucket long, {_COUNTS}"
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class Repetition:
     """What counts as repeated: `min_tokens` tokens in a row, on two or more distinct pages.
 
     It is part of the host's template if it is on `template_share` of them, and on `template_pages`
-    at least.
+    at least. It is usual if it is inside the article or main part on as many pages of a host or of
+    one layout, or on all of them where there are fewer.
     """
 
     min_tokens: int = 6
@@ -53,10 +55,19 @@ class Repetition:
         """On how many of so many pages their template stands at least."""
         return max(self.template_pages, self.template_share * pages)
 
+    def least_for_usual(self, pages: int) -> float:
+        """On how many of so many pages something stands at least if it is usual for them."""
+        return max(2, min(pages, self.least_for_template(pages)))
+
 
 def stream_key(stream: Stream) -> bytes:
     """What the copies of a page have in common."""
-    return hashlib.sha256("\n".join(stream).encode()).digest()[:16]
+    return digest(str(field) for block in stream for field in block)
+
+
+def digest(lines: Iterable[str]) -> bytes:
+    """A 128-bit hash of some lines."""
+    return hashlib.sha256("\n".join(lines).encode()).digest()[:16]
 
 
 def packed(value: Any) -> bytes:
@@ -70,17 +81,19 @@ def unpacked(data: bytes) -> Any:
 
 
 class Shard:
-    """The windows of some distinct streams of one host."""
+    """The windows of some distinct streams of one host and layout."""
 
     def __init__(self, streams: list[Stream], repetition: Repetition):
-        parts = pa.array([part for stream in streams for part in stream], pa.binary())
+        blocks = [block for stream in streams for block in stream]
+        parts = pa.array([part for block in blocks for part in block[:2]], pa.binary())
         parts = pc.split_pattern(parts, " ")
         encoded = parts.flatten().dictionary_encode()
         self.repetition = repetition
         self.tokens = encoded.indices.to_numpy()
         self.part_bounds = parts.offsets.to_numpy()
-        self.first_parts = offsets([len(stream) for stream in streams])
+        self.first_parts = offsets([2 * len(stream) for stream in streams])
         self.bounds = self.part_bounds[self.first_parts]
+        self.is_inside = np.repeat([block[2] for block in blocks], np.diff(self.part_bounds[::2]))
 
         words = encoded.dictionary.to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)[self.tokens]
@@ -89,17 +102,30 @@ class Shard:
             self.window_at = mix(self.window_at, np.roll(hashes, -ahead))
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every distinct window, and the number of these streams that have it."""
+        """Every distinct window, and how many of these streams have it anywhere and inside."""
         size, length = len(self.bounds) - 1, self.repetition.min_tokens
         starts, pages, groups = equal_prefix_groups(self.tokens, self.bounds, length)
-        sightings = np.sort(groups * size + pages)
-        pages_of_group = np.bincount(sightings[run_starts(sightings)] // size)
-        return self.window_at[starts[run_starts(groups)]], pages_of_group
-
-    def coverage(self, windows: np.ndarray, counts: np.ndarray, host_pages: int) -> list[bytes]:
-        """For each stream, given the host's counts: which texts repeat, and which are template."""
-        in_host = self._pages_over(self._places(windows), counts)
-        marks = [in_host >= 2, in_host >= self.repetition.least_for_template(host_pages)]
+        windows = self.window_at[starts[run_starts(groups)]]
+        sightings = groups * size + pages
+        inside = sightings[sliding(np.logical_or, self.is_inside, length)[starts]]
+        counts = [
+            np.bincount(seen[run_starts(seen)] // size, minlength=len(windows))
+            for seen in map(np.sort, (sightings, inside))
+        ]
+        return windows, np.column_stack(counts)
+
+    def coverage(
+        self, windows: np.ndarray, counts: np.ndarray, host_pages: int, layout_pages: int
+    ) -> list[bytes]:
+        """For each stream, given `host_repeats`: which texts repeat, are template, are usual."""
+        places = self._places(windows)
+        anywhere, in_host, in_layout = (self._pages_over(places, column) for column in counts.T)
+        marks = [
+            anywhere >= 2,
+            anywhere >= self.repetition.least_for_template(host_pages),
+            (in_host >= self.repetition.least_for_usual(host_pages))
+            | (in_layout >= self.repetition.least_for_usual(layout_pages)),
+        ]
         shares = [np.diff(offsets(m)[self.part_bounds]) / np.diff(self.part_bounds) for m in marks]
         covered = np.array(shares)[:, 1::2] >= COVERED_SHARE
         return [page.tobytes() for page in np.split(covered, self.first_parts[1:-1] // 2, axis=1)]
@@ -116,14 +142,35 @@ class Shard:
         return sliding(np.maximum, np.pad(np.append(counts, 0)[places], (length - 1, 0)), length)
 
 
+def host_repeats(
+    counted: list[tuple[np.ndarray, np.ndarray]], layouts: list[bytes]
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """From the `Shard.counts` of a host, each shard's windows that are on two or more pages.
+
+    Each comes with three sums: the host's pages that have it anywhere, those that have it inside,
+    and those of the shard's layout that have it inside.
+    """
+    lengths = [len(windows) for windows, _ in counted]
+    windows, counts = map(np.concatenate, zip(*counted))
+    names = np.unique(windows, return_inverse=True)[1]
+    anywhere = _sums(names, counts[:, 0])
+    repeated = np.flatnonzero(anywhere >= 2)
+    names, inside = names[repeated], counts[repeated, 1]
+    layout_at = np.repeat(pa.array(layouts).dictionary_encode().indices.to_numpy(), lengths)
+    pairs = np.unique(names * len(layouts) + layout_at[repeated], return_inverse=True)[1]
+    sums = np.column_stack([anywhere[repeated], _sums(names, inside), _sums(pairs, inside)])
+    ends = np.searchsorted(repeated, offsets(lengths)[1:-1])
+    return list(zip(np.split(windows[repeated], ends), np.split(sums, ends)))
+
+
 def host_coverage(
     streams: DataFrame, repetition: Repetition, shard_pages: int, shard_bytes: int
 ) -> DataFrame:
     """The `Shard.coverage` of each distinct `host` and `key`, by the counts of the whole host.
 
-    `streams` has a row per page with text, with its packed `stream` and its unpacked `n_bytes`.
+    `streams` has a row per page with text, with its `layout`, `n_bytes` and packed `stream`.
     """
-    distinct = streams.dropDuplicates(["host", "key"]).sortWithinPartitions("host")
+    distinct = streams.dropDuplicates(["host", "key"]).sortWithinPartitions("host", "layout")
     pack = partial(_pack_shards, shard_pages, shard_bytes)
     with shuffles_released(streams.sparkSession), ExitStack() as stored:
 
@@ -139,14 +186,16 @@ def host_coverage(
             return (
                 shards.where(F.pmod(F.xxhash64("host"), F.lit(TURNS)) == turn)
                 .join(large, "host", "left")
-                .mapInArrow(partial(_count, repetition), f"host string, bucket long, {_COUNTS}")
+                .mapInArrow(partial(_count, repetition), _DEALT_COUNTS)
                 .groupBy("host", "bucket")
                 .applyInArrow(_sum_counts, _COUNTS)
             )
 
         summed = union_all([keep(repeats(turn)) for turn in range(TURNS)])
         found = F.collect_list(F.struct("windows", "counts")).alias("found")
-        sizes = lookup(shards.select("host", "shard"), hosts, ["host"])
+        layouts = shards.groupBy("host", "layout").agg(F.sum("n_pages").alias("layout_pages"))
+        sizes = lookup(shards.select("host", "layout", "shard"), hosts, ["host"])
+        sizes = lookup(sizes, layouts, ["host", "layout"])
         return staged(
             shards.select("shard", "streams")
             .join(sizes, "shard", "left")
@@ -160,12 +209,13 @@ def _rows(chunks: Batches) -> Iterator[dict]:
 
 
 def _pack_shards(shard_pages: int, shard_bytes: int, chunks: Batches) -> Batches:
-    """One row for each run of a host's pages that fills a shard. It goes by its first page."""
+    """One row for each run of a layout's pages that fills a shard. It goes by its first page."""
 
     def shard(pages: list[dict], size: int) -> pa.RecordBatch:
         first = pages[0]
         row = {
             "host": first["host"],
+            "layout": first["layout"],
             "shard": first["key"] + first["host"].encode(),
             "n_pages": len(pages),
             "n_bytes": size,
@@ -176,7 +226,7 @@ def _pack_shards(shard_pages: int, shard_bytes: int, chunks: Batches) -> Batches
     pages, size = [], 0
     for page in _rows(chunks):
         is_full = len(pages) >= shard_pages or size + page["n_bytes"] > shard_bytes
-        if pages and (is_full or page["host"] != pages[0]["host"]):
+        if pages and (is_full or any(page[by] != pages[0][by] for by in ("host", "layout"))):
             yield shard(pages, size)
             pages, size = [], 0
         pages.append(page)
@@ -196,6 +246,7 @@ def _count(repetition: Repetition, chunks: Batches) -> Batches:
         dealt = [
             {
                 "host": row["host"],
+                "layout": row["layout"],
                 "bucket": int(bucket_of[part[0]]),
                 "shard": row["shard"],
                 "windows": windows[part].tobytes(),
@@ -207,17 +258,16 @@ def _count(repetition: Repetition, chunks: Batches) -> Batches:
 
 
 def _sum_counts(bucket: pa.Table) -> pa.Table:
-    """For each shard, its windows that are on two or more of the host's pages, with their sums."""
-    windows = [np.frombuffer(part, np.uint64) for part in bucket["windows"].to_pylist()]
-    counts = np.frombuffer(b"".join(map(zlib.decompress, bucket["counts"].to_pylist())), np.int32)
-    lengths = [len(part) for part in windows]
-    names = np.unique(np.concatenate(windows), return_inverse=True)[1]
-    sums = np.split(_sums(names, counts), offsets(lengths)[1:-1])
+    counted = [
+        (np.frombuffer(windows, np.uint64), np.frombuffer(zlib.decompress(counts), (np.int32, 2)))
+        for windows, counts in zip(bucket["windows"].to_pylist(), bucket["counts"].to_pylist())
+    ]
+    repeats = host_repeats(counted, bucket["layout"].to_pylist())
     return pa.table(
         {
             "shard": bucket["shard"],
-            "windows": [part[n >= 2].tobytes() for part, n in zip(windows, sums)],
-            "counts": [zlib.compress(n[n >= 2].tobytes(), 1) for n in sums],
+            "windows": [windows.tobytes() for windows, _ in repeats],
+            "counts": [zlib.compress(sums.tobytes(), 1) for _, sums in repeats],
         }
     )
 
@@ -231,9 +281,9 @@ def _cover(repetition: Repetition, chunks: Batches) -> Batches:
     for row in _rows(chunks):
         streams, found = unpacked(row["streams"]), row["found"] or []
         windows = np.frombuffer(b"".join(f["windows"] for f in found), np.uint64)
-        counts = np.frombuffer(b"".join(zlib.decompress(f["counts"]) for f in found), np.int64)
+        counts = np.frombuffer(b"".join(zlib.decompress(f["counts"]) for f in found), (np.int64, 3))
         shard = Shard(list(streams.values()), repetition)
-        coverage = shard.coverage(windows, counts, row["host_pages"])
+        coverage = shard.coverage(windows, counts, row["host_pages"], row["layout_pages"])
         yield pa.record_batch(
             {"host": [row["host"]] * len(streams), "key": list(streams), "coverage": coverage}
         )
