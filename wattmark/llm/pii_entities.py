@@ -35,18 +35,18 @@ _FRENCH_STREET = " (?:[Rr]ue|avenue|boulevard|chemin|impasse|quai) "
 _GERMAN_STREET = "(?:allee|gasse|platz|strasse|straße|weg) "
 _SPANISH_STREET = "(?:[Aa]venida|[Cc]alle|Paseo|Plaza) "
 
-# The first shape that fits decides. A run of over 4096 characters is taken for data, not a secret.
+# The first shape that fits decides. A secret that its lead marks may be of any length.
 SHAPES = (
     Shape("email", "", rf"[\w{_LETTER}.%+-]{{1,64}}+@(?:[\w-]{{1,63}}\.){{1,8}}", "[A-Za-z]{2,24}"),
     Shape("secret", "(?:AKIA|ASIA)", "[A-Z0-9]{16}"),
-    Shape("secret", "(?:gh[oprsu]_|xox[abps]-|sk-|[ps]k_live_|AIza)", r"[\w-]{20,4096}+"),
+    Shape("secret", "(?:gh[oprsu]_|xox[abps]-|sk-|[ps]k_live_|AIza)", r"[\w-]{20,}+"),
     Shape(
         "secret",
         _SECRET_NAME + r"""(?:= {0,3}["']?|: {0,3}(?:["']|(?=\S{0,64}\d)))""",
-        r"""[^\s"']{6,4096}+""",
+        r"""[^\s"']{6,}+""",
     ),
-    Shape("secret", "(?:Bearer |eyJ)", r"[\w.+/=-]{24,4096}+"),
-    Shape("secret", "PRIVATE KEY-----", r"[A-Za-z0-9+/=\s]{40,4096}+", "-----END"),
+    Shape("secret", "(?:Bearer |eyJ)", r"[\w.+/=-]{24,}+"),
+    Shape("secret", "PRIVATE KEY-----", r"[A-Za-z0-9+/=\s]{40,}+", "-----END"),
     Shape("iban", "", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?"),
     Shape("card", "", r"[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5}|\d{9,15})"),
     Shape("national_id", "", r"\d{3}-\d{2}-\d{4}"),

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattmark.llm import pii_entities
-from wattmark.llm.columns import let, text_key, with_fields, with_joined_fields
+from wattmark.llm.columns import indices, let, text_key, with_fields, with_joined_fields
 from wattmark.llm.pii_entities import characters, mention_pattern
 from wattmark.operators.joins import lookup, union_all
 from wattmark.scratch import held, staged
@@ -203,15 +203,26 @@ def _with_check_digits(plain: Column) -> Column:
 
 
 def _in_layout(plain: Column, layout: Column) -> Column:
-    """Write a plain surrogate over the letters and digits of a mention, in their case."""
+    """Write a plain surrogate over the letters and digits of a mention, in their case.
 
-    def write(state: Column, old: Column) -> Column:
-        new = F.substring(state.rest, 1, 1)
-        is_slot = old.rlike(r"[\p{L}\p{N}]")
-        written = F.when(~is_slot, old).when(old != F.lower(old), F.upper(new)).otherwise(new)
-        rest = F.when(is_slot, F.substr(state.rest, F.lit(2))).otherwise(state.rest)
-        return F.struct(F.concat(state.done, written).alias("done"), rest.alias("rest"))
+    The characters are sorted into place and joined once, so a long secret takes no quadratic time.
+    """
+    slot = r"[\p{L}\p{N}]"
+
+    def write(old: Column, new: Column) -> Column:
+        def placed(at: Column, character: Column) -> Column:
+            return F.struct(at.alias("at"), character.alias("character"))
+
+        def filled(at: Column, i: Column) -> Column:
+            is_capital = old[at] != F.lower(old[at])
+            return placed(at, F.when(is_capital, F.upper(F.get(new, i))).otherwise(F.get(new, i)))
+
+        slots = F.filter(indices(F.size(old)), lambda at: old[at].rlike(slot))
+        marks = F.filter(indices(F.size(old)), lambda at: ~old[at].rlike(slot))
+        kept = F.transform(marks, lambda at: placed(at, old[at]))
+        return F.array_join(F.sort_array(F.concat(F.transform(slots, filled), kept)).character, "")
 
     in_case = F.when(layout == F.upper(layout), F.upper(plain)).otherwise(plain)
-    start = F.struct(F.lit("").alias("done"), in_case.alias("rest"))
-    return F.aggregate(characters(layout), start, write, lambda end: F.concat(end.done, end.rest))
+    both = F.array(characters(layout), characters(in_case))
+    left_over = F.substr(in_case, F.regexp_count(layout, F.lit(slot)) + 1)
+    return F.concat(let(both, lambda bound: write(bound[0], bound[1])), left_over)
