@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.odd_zones import OddZones
+from tests.samples import at, day, document, grid_payload, series
 from wattmark.session import build_session
 from wattmark.sources.inputs import SCHEMAS
 
@@ -83,3 +84,36 @@ def rough_folder(small_folder: str, tmp_path_factory: pytest.TempPathFactory) ->
         order = random.permutation(np.concatenate([np.arange(len(table)), repeats]))
         pq.write_table(table.take(order), folder / f"{name}.parquet")
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def one_day_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Made-up input tables with one day of two zones, and a document that corrects one of them."""
+    folder, date = tmp_path_factory.mktemp("one_day"), day("2024-03-01")
+    time, zones = at("2024-03-02T06:00:00"), (1, 2)
+    correction = grid_payload(series({str(date): 9}, "Wind", "Renovable"))
+    rows = {
+        "demand_history": [(zone, zone, date, 5.0, time) for zone in zones],
+        "generation_history": [(z, z, date, "Wind", "Renovable", 4.0, 1.0, time) for z in zones],
+        "weather_history": [(z, z, "Lugo", date, 12.0, 8.0, 10.0, 0.0, time) for z in zones],
+        "raw_documents": [document(1, "generation", "2024-03", "2024-03-09T06:00:00", correction)],
+        "report_requests": [(1, 1, time, None, None)],
+    }
+    for name, ddl in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(ddl))
+        pq.write_table(as_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture
+def written(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[..., list[DataFrame]]:
+    """Lists, in order, the DataFrames with some columns that the test has written."""
+    frames, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def noted(rows: DataFrame) -> DataFrameWriter:
+        frames.append(rows)
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(noted))
+    return lambda *columns: [rows for rows in frames if set(columns) <= set(rows.columns)]

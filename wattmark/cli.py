@@ -17,12 +17,11 @@ from wattmark.ingest import planning
 from wattmark.ingest.extract import extract
 from wattmark.ingest.transports import HttpTransport
 from wattmark.plans import load_log, refresh
-from wattmark.plans.entries import read_all_current
 from wattmark.plans.silver import SilverTable, report_rejects
 from wattmark.scratch import workspace
 from wattmark.session import build_session
 from wattmark.sources.exports import export_parquet, query_exports
-from wattmark.sources.inputs import read_table
+from wattmark.sources.inputs import read_histories, read_table
 from wattmark.sources.landing import LandingArea, read_envelope_files
 from wattmark.sources.warehouse import Warehouse
 from wattmark.streaming.tables import silver_job
@@ -94,7 +93,7 @@ def _import_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start silver from the histories of an input folder."""
-    refresh.seed_silver(_warehouse(spark, args), read_all_current(spark, args.input))
+    refresh.seed_silver(_warehouse(spark, args), read_histories(spark, args.input))
 
 
 def _historical_load(spark: SparkSession, args: argparse.Namespace) -> None:
