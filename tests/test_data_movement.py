@@ -12,6 +12,7 @@ from wattmark.operators import joins
 from wattmark.operators.versions import clustered_latest, latest_per_key
 from wattmark.plans import queries as plans
 from wattmark.sources.tables import MONTH_PARTITION, MonthlyTable
+from wattmark.streaming import queries as streaming
 
 JAN, FEB = day("2025-01-05"), day("2025-02-05")
 ZONE_DAYS = "zone_id long, local_date date, x int"
@@ -59,3 +60,9 @@ def test_documents_land_as_gzipped_json_lines(spark, one_day_folder, tmp_path):
     plans.archived_documents(spark, one_day_folder, str(tmp_path))
     (file,) = tmp_path.rglob("part-*")
     assert json.loads(gzip.decompress(file.read_bytes()))["doc_id"] == 1
+
+
+def test_the_generation_stream_starts_from_one_shuffle(spark, one_day_folder, written):
+    stored = streaming.stream_silver_generation(spark, one_day_folder)
+    assert shuffles(written(*SILVER)[0]) == 1
+    assert rows_of(stored, "zone_id", "generation_mwh") == [(1, 9.0), (2, 4.0)]

@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmark.feeds import DEMAND, FEEDS, GENERATION, WEATHER, Feed, Readings
-from wattmark.plans.entries import read_current
 from wattmark.plans.silver import SilverTable
 from wattmark.scratch import new_folder
 from wattmark.session import concurrently
+from wattmark.sources.inputs import read_history
 from wattmark.sources.tables import ZONE_BUCKET, MonthlyTable, Table
 from wattmark.sources.warehouse import Warehouse
 from wattmark.streaming import monitors, tables
@@ -85,7 +85,7 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def _streamed_silver(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     silver = SilverTable(Warehouse.in_scratch(spark), feed)
-    seed = partial(silver.seed, read_current(spark, folder, feed))
+    seed = partial(silver.seed_from_history, read_history(spark, folder, feed))
     documents, _ = concurrently(spark, [partial(_documents, spark, folder), seed])
     tables.silver_job(documents, silver).catch_up(new_folder(spark, "checkpoint"))
     return silver.read()
