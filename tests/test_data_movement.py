@@ -10,7 +10,9 @@ from tests.explaining import shuffles
 from tests.samples import day, rows_of
 from wattmark.operators import joins
 from wattmark.operators.versions import clustered_latest, latest_per_key
+from wattmark.plans import release
 from wattmark.plans import queries as plans
+from wattmark.quality.rules import Unique, tally_rules
 from wattmark.sources.tables import MONTH_PARTITION, MonthlyTable
 from wattmark.streaming import queries as streaming
 
@@ -66,3 +68,19 @@ def test_the_generation_stream_starts_from_one_shuffle(spark, one_day_folder, wr
     stored = streaming.stream_silver_generation(spark, one_day_folder)
     assert shuffles(written(*SILVER)[0]) == 1
     assert rows_of(stored, "zone_id", "generation_mwh") == [(1, 9.0), (2, 4.0)]
+
+
+def test_a_gold_build_shuffles_its_measures_once(spark, one_day_folder, written):
+    release.build_gold(plans.seeded_warehouse(spark, one_day_folder))
+    assert shuffles(written(*DAILY_FACT)[0], "demand_mwh") == 1
+    assert shuffles(written(*GENERATION_FACT)[0]) == 0
+
+
+@pytest.mark.parametrize(("nulls_pass", "repeated"), [(True, 2), (False, 3)])
+def test_repeated_dates_are_counted_without_shuffling_them(frame, nulls_pass, repeated):
+    dates = [JAN, JAN, JAN, FEB, day("2025-01-31"), day("2025-01-31"), None, None]
+    rows = frame(ZONE_DAYS, (2, JAN, 0), *((1, date, 0) for date in dates))
+    rule = Unique("days", "unique", "local_date", nulls_pass=nulls_pass)
+    tally = tally_rules({"days": rows}, [rule])["days"]
+    assert shuffles(tally, "local_date") == 0
+    assert rows_of(tally) == [(1, repeated), (2, 0)]

@@ -6,11 +6,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmark.feeds import GENERATION, WEATHER, Feed, Readings
+from wattmark.feeds import FEEDS, GENERATION, WEATHER, Feed, Readings
 from wattmark.ingest.planning import months_to_backfill
 from wattmark.operators.joins import union_all
-from wattmark.operators.versions import latest_per_key
-from wattmark.plans.entries import READING_VERSION, current_rows, read_all_current, read_current
+from wattmark.operators.versions import clustered_latest
+from wattmark.plans.entries import (
+    READING_VERSION,
+    current_rows,
+    read_all_clustered,
+    read_all_current,
+    read_current,
+)
 from wattmark.plans.gold import DIM_CALENDAR, DIM_TECHNOLOGY, star_schema
 from wattmark.quality import documents, readings, rules, series
 from wattmark.quality.gate import release_gate
@@ -44,11 +50,11 @@ def tested_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Silver, with its undated readings, and the gold that it gives. Shared tables are staged."""
 
     def with_undated(history: DataFrame, feed: Feed) -> DataFrame:
-        latest = latest_per_key(history.where(feed.in_real_series()), feed.keys, READING_VERSION)
-        return latest.select(*feed.keys, *feed.values)
+        latest = clustered_latest(history.where(feed.in_real_series()), feed.keys, READING_VERSION)
+        return staged(latest.select(*feed.keys, *feed.values))
 
-    latest = read_histories(spark, folder).map(with_undated)
-    silver = Readings(*concurrently(spark, [partial(staged, rows) for rows in latest]))
+    histories = zip(read_histories(spark, folder), FEEDS)
+    silver = Readings(*concurrently(spark, [partial(with_undated, *pair) for pair in histories]))
     gold, dimensions = star_schema(silver), (DIM_CALENDAR, DIM_TECHNOLOGY)
     gold |= zip(
         dimensions, concurrently(spark, [partial(staged, gold[name]) for name in dimensions])
@@ -58,7 +64,7 @@ def tested_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def zone_release_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Each zone's errors and warnings, and whether its data may be published."""
-    return release_gate(tally_rules(read_all_current(spark, folder)._asdict(), SILVER_RULES))
+    return release_gate(tally_rules(read_all_clustered(spark, folder)._asdict(), SILVER_RULES))
 
 
 def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
