@@ -84,3 +84,9 @@ def test_repeated_dates_are_counted_without_shuffling_them(frame, nulls_pass, re
     tally = tally_rules({"days": rows}, [rule])["days"]
     assert shuffles(tally, "local_date") == 0
     assert rows_of(tally) == [(1, repeated), (2, 0)]
+
+
+def test_the_weather_stream_starts_from_one_shuffle(spark, one_day_folder, written):
+    stored = streaming.stream_silver_weather(spark, one_day_folder)
+    assert shuffles(written(*SILVER)[0]) == 1
+    assert rows_of(stored, "zone_id", "temp_mean_c") == [(1, 10.0), (2, 10.0)]
