@@ -90,3 +90,9 @@ def test_the_weather_stream_starts_from_one_shuffle(spark, one_day_folder, writt
     stored = streaming.stream_silver_weather(spark, one_day_folder)
     assert shuffles(written(*SILVER)[0]) == 1
     assert rows_of(stored, "zone_id", "temp_mean_c") == [(1, 10.0), (2, 10.0)]
+
+
+def test_the_fact_that_changes_are_found_against_takes_one_shuffle(spark, one_day_folder, written):
+    changes = plans.daily_fact_changes(spark, one_day_folder)
+    assert shuffles(written(*DAILY_FACT)[0]) == 1
+    assert rows_of(changes, "zone_id", "total_mwh", "change_kind") == [(1, 9.0, "updated")]

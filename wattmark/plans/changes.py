@@ -56,8 +56,7 @@ def update_daily_fact(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
 
         def on_touched_days(table: Table) -> DataFrame:
             table.recover()
-            nearby = table.read_partitions(table.partitions_of(touched))
-            return nearby.join(touched, ZONE_DAY, "left_semi")
+            return table.read_near(touched).join(touched, ZONE_DAY, "left_semi")
 
         def after_load(silver: SilverTable, batch: DataFrame) -> DataFrame:
             return upsert(on_touched_days(silver.table), batch, silver.feed.keys)

@@ -260,7 +260,8 @@ def gold_export(spark: SparkSession, folder: str, exports: int = 2) -> DataFrame
 def daily_fact_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the histories' daily fact that the newer documents add or change."""
     warehouse = seeded_warehouse(spark, folder)
-    gold.gold_table(warehouse, gold.FACT_DAILY).replace(gold.daily_fact(read_silver(warehouse)))
+    fact = gold.gold_table(warehouse, gold.FACT_DAILY)
+    fact.replace(gold.clustered_daily_fact(read_silver(warehouse), fact), clustered=True)
     return update_daily_fact(warehouse, read_documents(spark, folder))
 
 
