@@ -96,3 +96,11 @@ def test_the_fact_that_changes_are_found_against_takes_one_shuffle(spark, one_da
     changes = plans.daily_fact_changes(spark, one_day_folder)
     assert shuffles(written(*DAILY_FACT)[0]) == 1
     assert rows_of(changes, "zone_id", "total_mwh", "change_kind") == [(1, 9.0, "updated")]
+
+
+def test_some_zones_are_read_and_replaced_without_shuffling_the_rest(table, frame, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    scope = frame("zone_id long, month_start date", (5, day("2025-01-01")), (6, day("2025-01-01")))
+    assert shuffles(table.read_zones(scope), "x") == 0
+    table.replace_zone_months(scope, frame(ZONE_DAYS, (5, JAN, 1)))
+    assert rows_of(table.read()) == [(z, JAN, int(z == 5)) for z in range(20) if z != 6]
