@@ -104,3 +104,9 @@ def test_some_zones_are_read_and_replaced_without_shuffling_the_rest(table, fram
     assert shuffles(table.read_zones(scope), "x") == 0
     table.replace_zone_months(scope, frame(ZONE_DAYS, (5, JAN, 1)))
     assert rows_of(table.read()) == [(z, JAN, int(z == 5)) for z in range(20) if z != 6]
+
+
+def test_a_refresh_takes_generation_from_silver_unshuffled(spark, one_day_folder, written):
+    exported = plans.warehouse_refresh(spark, one_day_folder)
+    assert [shuffles(rows) for rows in written(*GENERATION_FACT)] == [0, 0]
+    assert rows_of(exported, "zone_id", "total_mwh") == [(1, 9.0), (2, 4.0)]
