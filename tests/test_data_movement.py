@@ -110,3 +110,9 @@ def test_a_refresh_takes_generation_from_silver_unshuffled(spark, one_day_folder
     exported = plans.warehouse_refresh(spark, one_day_folder)
     assert [shuffles(rows) for rows in written(*GENERATION_FACT)] == [0, 0]
     assert rows_of(exported, "zone_id", "total_mwh") == [(1, 9.0), (2, 4.0)]
+
+
+def test_the_scheduled_job_shuffles_each_history_once(spark, one_day_folder, written):
+    exported = plans.daily_run(spark, one_day_folder)
+    assert [shuffles(rows) for rows in written(*SILVER)] == [1, 1, 1]
+    assert rows_of(exported, "zone_id", "total_mwh") == [(1, 4.0), (2, 4.0)]
