@@ -116,3 +116,10 @@ def test_the_scheduled_job_shuffles_each_history_once(spark, one_day_folder, wri
     exported = plans.daily_run(spark, one_day_folder)
     assert [shuffles(rows) for rows in written(*SILVER)] == [1, 1, 1]
     assert rows_of(exported, "zone_id", "total_mwh") == [(1, 4.0), (2, 4.0)]
+
+
+def test_the_streamed_fact_shuffles_each_reading_once(spark, one_day_folder, written):
+    fact = streaming.stream_daily_fact(spark, one_day_folder)
+    assert {shuffles(rows) for rows in written(MONTH_PARTITION, "reading_id")} == {0}
+    assert shuffles(written("renewable_pct")[0], "generation_mwh") == 1
+    assert rows_of(fact, "zone_id", "total_mwh") == [(1, 4.0), (2, 4.0)]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wattmark.feeds import FEEDS, GENERATION, ZONE_DAY, ZONE_MONTH, Feed, Readings
 from wattmark.functions.numbers import safe_percent
+from wattmark.operators.joins import broadcast_if_few
 from wattmark.operators.periods import with_month
+from wattmark.operators.sizing import tasks_for
 from wattmark.plans.entries import READING_VERSION, current_rows
 from wattmark.plans.gold import daily_fact, generation_sums
 from wattmark.plans.silver import SilverTable
@@ -40,12 +42,13 @@ def daily_fact_job(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         with held(batch.select(ZONE_DAY).dropna().distinct()) as days:
+            tasks = tasks_for(fact.spark, batch.count())
 
             def on_those_days(feed: Feed) -> DataFrame:
                 own = batch.where(F.col("feed") == feed.name)
                 versions = _add_versions(own, feed, state_folder, (number + 1) % compact_every == 0)
-                nearby = versions.read_partitions(versions.partitions_of(days))
-                return current_rows(nearby.join(days, ZONE_DAY, "left_semi"), feed)
+                stored = versions.read_partitions(versions.partitions_of(days))
+                return current_rows(_on_days(stored, days, tasks), feed)
 
             touched = concurrently(fact.spark, [partial(on_those_days, feed) for feed in FEEDS])
             with held(daily_fact(Readings(*touched))) as fresh:
@@ -84,12 +87,26 @@ def monthly_share_job(
     return StreamJob(generation, apply_batch)
 
 
+def _on_days(rows: DataFrame, days: DataFrame, tasks: int) -> DataFrame:
+    """The rows of some zones' days, after one shuffle that serves every step of the daily fact.
+
+    The days of a month go as the bits of one number, so that even many can be broadcast.
+    """
+    bit = F.expr("shiftleft(1L, dayofmonth(local_date))")
+    months = with_month(days).groupBy(ZONE_MONTH).agg(F.bit_or(bit).alias("day_bits"))
+    marked = with_month(rows).join(broadcast_if_few(months), ZONE_MONTH)
+    wanted = marked.where(bit.bitwiseAND(F.col("day_bits")) != 0).select(rows.columns)
+    return wanted.repartition(tasks, *ZONE_DAY)
+
+
 def _add_versions(readings: DataFrame, feed: Feed, folder: str, compact: bool) -> MonthlyTable:
     """Append a batch to a feed's readings. A repeated batch adds copies, which change nothing."""
     versions = MonthlyTable(readings.sparkSession, f"{folder}/{feed.name}", by_zone=True)
     # A compaction that stopped halfway must be finished before rows are added to its partitions.
     versions.recover()
-    versions.append(readings.where(feed.is_loadable()).select(*feed.columns, "reading_id"))
+    loadable = readings.where(feed.is_loadable()).select(*feed.columns, "reading_id")
+    # Compaction merges the small files that this may leave.
+    versions.append(loadable, clustered=True)
     if compact:
         versions.compact(feed.keys, READING_VERSION)
     return versions
