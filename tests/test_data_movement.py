@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.explaining import shuffles
 from tests.samples import day, rows_of
+from wattmark.dashboard import queries as dashboard
 from wattmark.operators import joins
 from wattmark.operators.versions import clustered_latest, latest_per_key
 from wattmark.plans import release
@@ -123,3 +124,8 @@ def test_the_streamed_fact_shuffles_each_reading_once(spark, one_day_folder, wri
     assert {shuffles(rows) for rows in written(MONTH_PARTITION, "reading_id")} == {0}
     assert shuffles(written("renewable_pct")[0], "generation_mwh") == 1
     assert rows_of(fact, "zone_id", "total_mwh") == [(1, 4.0), (2, 4.0)]
+
+
+def test_a_dashboard_exports_generation_as_it_was_clustered(spark, one_day_folder, written):
+    dashboard.period_dashboard(spark, one_day_folder)
+    assert [shuffles(rows) for rows in written("mix_share")] == [1, 0]

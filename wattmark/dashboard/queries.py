@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmark.dashboard import figures, requested
 from wattmark.dashboard.served import Dashboard
-from wattmark.feeds import DEMAND, GENERATION, ZONE_DAY
-from wattmark.operators.periods import filter_period
-from wattmark.plans.entries import read_all_current, read_current
+from wattmark.feeds import DEMAND, GENERATION, WEATHER, ZONE_DAY, Readings
+from wattmark.operators.periods import filter_period, with_month
+from wattmark.plans.entries import clustered_current, read_clustered, read_current
 from wattmark.plans.gold import (
     DIM_CALENDAR,
     DIM_TECHNOLOGY,
@@ -137,11 +137,15 @@ def sql_over_exports(spark: SparkSession, folder: str, weekend: bool = False) ->
 
 
 def _exported(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> str:
-    export_folder, silver = new_folder(spark, "export"), read_all_current(spark, folder)
+    export_folder = new_folder(spark, "export")
+    demand, weather = (read_clustered(spark, folder, feed) for feed in (DEMAND, WEATHER))
+    history = with_month(read_history(spark, folder, GENERATION))
+    current = clustered_current(history, GENERATION, ["month_start"])
     # Several of the tables are built from generation, so its current rows are worked out once.
-    with held(silver.generation.select(*GENERATION.keys, *GENERATION.values)) as generation:
-        tables = star_schema(silver._replace(generation=generation))
-        tables |= {name: by_month(tables[name]) for name in (FACT_DAILY, FACT_GENERATION)}
+    with held(current.select(*GENERATION.keys, *GENERATION.values)) as generation:
+        tables = star_schema(Readings(demand, generation, weather))
+        tables[FACT_DAILY] = by_month(tables[FACT_DAILY])
+        tables[FACT_GENERATION] = by_month(tables[FACT_GENERATION], clustered=True)
         export_tables(spark, {name: tables[name] for name in only or tables}, export_folder)
     return export_folder
 
