@@ -129,3 +129,9 @@ def test_the_streamed_fact_shuffles_each_reading_once(spark, one_day_folder, wri
 def test_a_dashboard_exports_generation_as_it_was_clustered(spark, one_day_folder, written):
     dashboard.period_dashboard(spark, one_day_folder)
     assert [shuffles(rows) for rows in written("mix_share")] == [1, 0]
+
+
+def test_sql_is_answered_from_generation_that_was_shuffled_once(spark, one_day_folder, written):
+    answer = dashboard.sql_over_exports(spark, one_day_folder)
+    assert sum(map(shuffles, written("mix_share"))) == 1
+    assert rows_of(answer, "technology", "zone_count", "generation_gwh") == [("Wind", 2, 0.008)]
