@@ -135,3 +135,9 @@ def test_sql_is_answered_from_generation_that_was_shuffled_once(spark, one_day_f
     answer = dashboard.sql_over_exports(spark, one_day_folder)
     assert sum(map(shuffles, written("mix_share"))) == 1
     assert rows_of(answer, "technology", "zone_count", "generation_gwh") == [("Wind", 2, 0.008)]
+
+
+def test_an_upserted_table_starts_from_one_shuffle(spark, one_day_folder, written):
+    stored = plans.silver_generation_upsert(spark, one_day_folder)
+    assert shuffles(written(*SILVER)[0]) == 1
+    assert rows_of(stored, "zone_id", "change_kind") == [(1, "replaced"), (2, "kept")]

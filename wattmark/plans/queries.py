@@ -287,11 +287,13 @@ def _rebuilt_silver(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
 
 def _upserted_silver(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     silver = SilverTable(Warehouse.in_scratch(spark), feed)
-    silver.seed(read_current(spark, folder, feed))
+    silver.seed_from_history(read_history(spark, folder, feed))
     with silver.pending(read_documents(spark, folder)) as batch:
         changes = staged(silver.changes(batch))
         silver.commit(batch)
-    return silver.read().join(changes, list(feed.keys), "left").fillna("kept", ["change_kind"])
+    near, apart = silver.table.split_near(silver.read(), changes)
+    marked = near.join(changes, list(feed.keys), "left")
+    return marked.unionByName(apart, allowMissingColumns=True).fillna("kept", ["change_kind"])
 
 
 def _stored_in_gold(name: str, rows: DataFrame) -> DataFrame:
