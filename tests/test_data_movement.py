@@ -141,3 +141,8 @@ def test_an_upserted_table_starts_from_one_shuffle(spark, one_day_folder, writte
     stored = plans.silver_generation_upsert(spark, one_day_folder)
     assert shuffles(written(*SILVER)[0]) == 1
     assert rows_of(stored, "zone_id", "change_kind") == [(1, "replaced"), (2, "kept")]
+
+
+def test_publishing_and_exporting_the_facts_takes_one_shuffle(spark, one_day_folder, written):
+    plans.gold_export(spark, one_day_folder)
+    assert sum(map(shuffles, written(*DAILY_FACT) + written(*GENERATION_FACT))) == 1
