@@ -13,7 +13,7 @@ from wattmark.operators import joins
 from wattmark.operators.versions import clustered_latest, latest_per_key
 from wattmark.plans import release
 from wattmark.plans import queries as plans
-from wattmark.quality.rules import Unique, tally_rules
+from wattmark.quality.rules import Unique, list_violations, tally_rules
 from wattmark.sources.tables import MONTH_PARTITION, MonthlyTable
 from wattmark.streaming import queries as streaming
 
@@ -146,3 +146,17 @@ def test_an_upserted_table_starts_from_one_shuffle(spark, one_day_folder, writte
 def test_publishing_and_exporting_the_facts_takes_one_shuffle(spark, one_day_folder, written):
     plans.gold_export(spark, one_day_folder)
     assert sum(map(shuffles, written(*DAILY_FACT) + written(*GENERATION_FACT))) == 1
+
+
+def test_repeated_keys_are_sought_only_in_the_zones_that_have_some(frame, monkeypatch):
+    rows, sought = frame(ZONE_DAYS, (1, JAN, 0), (None, JAN, 0), (None, JAN, 1)), []
+    find = Unique.violations
+
+    def noted(rule, tables):
+        sought.extend(rows_of(tables["days"], "zone_id"))
+        return find(rule, tables)
+
+    monkeypatch.setattr(Unique, "violations", noted)
+    found = list_violations({"days": rows}, [Unique("days", "unique", "local_date")])
+    assert sought == [(None,), (None,)]
+    assert rows_of(found, "violation") == [('{"local_date":"2025-01-05","row_count":2}',)]
