@@ -13,7 +13,9 @@ from wattmark.operators import joins
 from wattmark.operators.versions import clustered_latest, latest_per_key
 from wattmark.plans import release
 from wattmark.plans import queries as plans
+from wattmark.quality.readings import repeated_keys
 from wattmark.quality.rules import Unique, list_violations, tally_rules
+from wattmark.sources.inputs import read_histories
 from wattmark.sources.tables import MONTH_PARTITION, MonthlyTable
 from wattmark.streaming import queries as streaming
 
@@ -160,3 +162,13 @@ def test_repeated_keys_are_sought_only_in_the_zones_that_have_some(frame, monkey
     found = list_violations({"days": rows}, [Unique("days", "unique", "local_date")])
     assert sought == [(None,), (None,)]
     assert rows_of(found, "violation") == [('{"local_date":"2025-01-05","row_count":2}',)]
+
+
+def test_repeats_take_one_shuffle_unless_their_zone_is_crowded(spark, one_day_folder):
+    histories = read_histories(spark, one_day_folder).map(
+        lambda rows, _: rows.union(rows).union(rows.where("zone_id = 1"))
+    )
+    ordinary, crowded = repeated_keys(histories), repeated_keys(histories, max_zone_rows=6)
+    assert (shuffles(ordinary), shuffles(crowded)) == (1, 4)
+    assert rows_of(ordinary, "zone_id", "row_count") == [(1, 3)] * 3 + [(2, 2)] * 3
+    assert rows_of(crowded) == rows_of(ordinary)

@@ -10,22 +10,29 @@ from wattmark.functions.numbers import exact_difference, exact_ratio, exact_sum,
 from wattmark.operators.checks import check_accepted_values, out_of_range
 from wattmark.operators.joins import lookup
 from wattmark.operators.periods import date_span, date_spine
+from wattmark.operators.sizing import MAX_WINDOW_ROWS, split_crowded
 from wattmark.operators.versions import latest_per_key
 from wattmark.plans.entries import READING_VERSION, current_rows
 
 GRAND_TOTAL_CLASS = "total"
 
 
-def repeated_keys(histories: Readings) -> DataFrame:
+def repeated_keys(histories: Readings, max_zone_rows: int = MAX_WINDOW_ROWS) -> DataFrame:
     """The keys with several rows, telling redeliveries from new versions and from ties.
 
-    Three aggregations roll rows up to readings, extractions and keys. Each combines within its
-    tasks first, so no key's rows ever meet in one place.
+    Three aggregations roll rows up to readings, extractions and keys. Ordinary zones take one
+    shuffle for all three. For a zone of more than `max_zone_rows` rows, each aggregation combines
+    within its tasks first, so no key's rows ever crowd one place.
     """
     rows = histories._replace(demand=histories.demand.dropna(subset=["local_date"]))
+    zones = split_crowded(rows.stacked(*READING_VERSION), "zone_id", max_zone_rows)
+    repeated = _count_repeats(zones.ordinary.repartition(zones.tasks, "zone_id"))
+    return repeated if zones.crowded is None else repeated.union(_count_repeats(zones.crowded))
+
+
+def _count_repeats(rows: DataFrame) -> DataFrame:
     return (
-        rows.stacked(*READING_VERSION)
-        .groupBy(*SERIES_DAY, *READING_VERSION)
+        rows.groupBy(*SERIES_DAY, *READING_VERSION)
         .agg(F.count("*").alias("rows"))
         .groupBy(*SERIES_DAY, "extracted_at")
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("readings"))
