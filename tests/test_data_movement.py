@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.explaining import shuffles
 from tests.samples import day, rows_of
 from wattmark.dashboard import queries as dashboard
-from wattmark.operators import joins
-from wattmark.operators.versions import clustered_latest, latest_per_key
+from wattmark.operators import joins, sizing
+from wattmark.operators.versions import clustered_latest, latest_per_key, revisions
 from wattmark.plans import release
 from wattmark.plans import queries as plans
 from wattmark.quality.readings import repeated_keys
@@ -172,3 +172,11 @@ def test_repeats_take_one_shuffle_unless_their_zone_is_crowded(spark, one_day_fo
     assert (shuffles(ordinary), shuffles(crowded)) == (1, 4)
     assert rows_of(ordinary, "zone_id", "row_count") == [(1, 3)] * 3 + [(2, 2)] * 3
     assert rows_of(crowded) == rows_of(ordinary)
+
+
+def test_more_versions_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    for count in (1000, 2000):
+        rows = spark.range(count).selectExpr("id", "id % 500 AS key", "timestamp_seconds(id) AS at")
+        numbered = revisions(rows, ["key"], "at", "id", ["id"])
+        assert numbered.rdd.getNumPartitions() == count // 100
