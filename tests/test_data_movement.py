@@ -6,7 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.explaining import shuffles
+from tests.explaining import plan_text, shuffles
 from tests.samples import day, rows_of
 from wattmark.dashboard import queries as dashboard
 from wattmark.operators import joins, sizing
@@ -180,3 +180,10 @@ def test_more_versions_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
         rows = spark.range(count).selectExpr("id", "id % 500 AS key", "timestamp_seconds(id) AS at")
         numbered = revisions(rows, ["key"], "at", "id", ["id"])
         assert numbered.rdd.getNumPartitions() == count // 100
+
+
+def test_requested_figures_sort_no_history_before_its_shuffle(spark, one_day_folder, written):
+    answers = dashboard.requested_period_kpis(spark, one_day_folder)
+    (months,) = written("days")
+    assert shuffles(months, "sum") == 0 and ", 1, Partial" not in plan_text(months)
+    assert rows_of(answers, "day_count", "renewable_pct") == [(1, 100.0)]

@@ -9,13 +9,19 @@ from wattmark.dashboard import figures, requested
 from wattmark.dashboard.served import Dashboard
 from wattmark.feeds import DEMAND, GENERATION, WEATHER, ZONE_DAY, Readings
 from wattmark.operators.periods import filter_period, with_month
-from wattmark.plans.entries import clustered_current, read_clustered, read_current
+from wattmark.plans.entries import (
+    clustered_current,
+    read_all_clustered,
+    read_clustered,
+    read_current,
+)
 from wattmark.plans.gold import (
     DIM_CALENDAR,
     DIM_TECHNOLOGY,
     FACT_DAILY,
     FACT_GENERATION,
     calendar_dimension,
+    daily_fact,
     read_daily_fact,
     star_schema,
 )
@@ -81,7 +87,7 @@ def daily_series_csv(
 def requested_period_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures for the zone and period of every dashboard request."""
     requests = read_table(spark, folder, "report_requests")
-    return requested.request_kpis(requests, read_daily_fact(spark, folder))
+    return requested.request_kpis(requests, daily_fact(read_all_clustered(spark, folder)))
 
 
 def requested_period_top_technologies(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,8 @@ def request_kpis(requests: DataFrame, fact: DataFrame) -> DataFrame:
         | {"peak": F.min}
     )
     periods = _periods(requests)
-    daily = fact.withColumns({**counters, "peak": F.when(has_demand, peak)})
+    # A month's days lie scattered, and each weighs less as it is than as a partial summary.
+    daily = fact.repartition("zone_id").withColumns({**counters, "peak": F.when(has_demand, peak)})
     totals = aggregate_periods(periods, daily, ["zone_id"], merges)
     return periods.join(totals, REQUEST, "left").select(
         *REQUEST,
