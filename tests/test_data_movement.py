@@ -187,3 +187,9 @@ def test_requested_figures_sort_no_history_before_its_shuffle(spark, one_day_fol
     (months,) = written("days")
     assert shuffles(months, "sum") == 0 and ", 1, Partial" not in plan_text(months)
     assert rows_of(answers, "day_count", "renewable_pct") == [(1, 100.0)]
+
+
+def test_requested_technologies_are_summed_where_they_lie(spark, one_day_folder, written):
+    answers = dashboard.requested_period_top_technologies(spark, one_day_folder)
+    assert [shuffles(rows) for rows in written("days")] == [1]
+    assert rows_of(answers) == [(1, 0, "Wind", 0.004)]

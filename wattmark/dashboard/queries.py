@@ -93,7 +93,7 @@ def requested_period_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def requested_period_top_technologies(spark: SparkSession, folder: str) -> DataFrame:
     """The seven largest technologies for the zone and period of every dashboard request."""
     requests = read_table(spark, folder, "report_requests")
-    return requested.request_top_technologies(requests, read_current(spark, folder, GENERATION))
+    return requested.request_top_technologies(requests, read_clustered(spark, folder, GENERATION))
 
 
 def top_technologies(spark: SparkSession, folder: str) -> DataFrame:
