@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.explaining import plan_text, shuffles
 from tests.samples import day, rows_of
+from wattmark.analysis import queries as analysis
 from wattmark.dashboard import queries as dashboard
 from wattmark.operators import joins, sizing
 from wattmark.operators.versions import clustered_latest, latest_per_key, revisions
@@ -193,3 +194,8 @@ def test_requested_technologies_are_summed_where_they_lie(spark, one_day_folder,
     answers = dashboard.requested_period_top_technologies(spark, one_day_folder)
     assert [shuffles(rows) for rows in written("days")] == [1]
     assert rows_of(answers) == [(1, 0, "Wind", 0.004)]
+
+
+def test_weather_is_averaged_and_lagged_where_it_lies(spark, one_day_folder):
+    correlations = analysis.weather_generation_correlation(spark, one_day_folder)
+    assert shuffles(correlations, "sum") == shuffles(correlations, "max") == 0

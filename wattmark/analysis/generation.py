@@ -69,7 +69,8 @@ def weather_correlation(
     """Correlate each technology's output with its zone's weather of `lags` days before.
 
     The lagged values are gathered on the weather side, which is the smaller. Generation is then
-    joined once, and is multiplied by variables and lags only after its last shuffle.
+    joined once, and is multiplied by variables and lags only after its last shuffle. That one goes
+    by zone, so a day's technologies stay side by side and their common weather compresses away.
     """
     cases = [(variable, lag) for variable in WEATHER_VARIABLES for lag in lags]
     earlier = [
@@ -88,7 +89,7 @@ def weather_correlation(
     return (
         generation.dropna(subset=["generation_mwh"])
         .join(lagged, ZONE_DAY)
-        .repartition("zone_id", "technology")
+        .repartition("zone_id")
         .select("*", F.posexplode("lagged").alias("case", "weather"))
         .where(F.col("weather").isNotNull())
         .groupBy("zone_id", "technology", "case")

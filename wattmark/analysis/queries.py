@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattmark.analysis import demand, estimates, generation, markets
 from wattmark.feeds import DEMAND, GENERATION, WEATHER
-from wattmark.plans.entries import read_current
+from wattmark.plans.entries import read_clustered, read_current
 from wattmark.plans.gold import area_weather, generation_totals, read_daily_fact
 from wattmark.sources.inputs import read_histories, read_table
 
@@ -63,8 +63,8 @@ def low_renewable_spells(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_generation_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """How each technology's output follows temperature and rain, at once and with a delay."""
-    current = read_current(spark, folder, GENERATION)
-    return generation.weather_correlation(current, _area_weather(spark, folder))
+    current, weather = (read_clustered(spark, folder, feed) for feed in (GENERATION, WEATHER))
+    return generation.weather_correlation(current, area_weather(weather))
 
 
 def approx_demand_percentiles(spark: SparkSession, folder: str) -> DataFrame:
