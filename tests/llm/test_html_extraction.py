@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import prose
 from tests.samples import rows_of
 from wattmark.llm.corpus import SCHEMAS
-from wattmark.llm.html_extraction import Repetition, extract_main_text, main_texts
+from wattmark.llm.html_extraction import Repetition, extract_main_text, host_turns, main_texts
 
 
 def paragraphs(*texts: str) -> str:
@@ -196,3 +196,11 @@ def test_null_empty_long_and_repeated_rows(frame):
         (None, None, ""), *rows[1:3], *[(3, "//a.test", "x y z")] * 600
     ]
     assert extract_main_text(frame(SCHEMAS["pages"])).isEmpty()
+
+
+def test_hosts_take_turns_and_a_large_one_has_its_own(spark):
+    pages = spark.range(200).selectExpr("id", "if(id < 100, 'large', string(id % 25)) AS host")
+    turns = [rows_of(turn) for turn in host_turns(pages)]
+    hosts = [{host for _, host in turn} for turn in turns]
+    assert hosts[0] == {"large"} and len(turns) == 3 and sum(map(len, hosts)) == 26
+    assert sorted(row for turn in turns for row in turn) == rows_of(pages)

@@ -2,9 +2,11 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from typing import NamedTuple
 
+from wattmark.llm.batches import Memo
+
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
            | (?P<opaque>script|style|title|textarea|noscript|template|iframe)(?=[\s/>])
@@ -72,6 +74,21 @@ class Block(NamedTuple):
     scope: Scope
 
 
+class _Tag(NamedTuple):
+    """What a tag says wherever it stands. `token` is its text without white space."""
+
+    name: str
+    token: str
+    closes: bool
+    opens: bool
+    classes: str | None
+    role: str
+    names_article: bool
+    names_furniture: bool
+    names_header: bool
+    is_hidden: bool
+
+
 def split_into_blocks(page: str) -> list[Block]:
     """The page's non-empty blocks in order, with references decoded and white space collapsed.
 
@@ -79,77 +96,106 @@ def split_into_blocks(page: str) -> list[Block]:
     element, and a stray one is ignored.
     """
     blocks, tags, parts = [], [], []
-    scopes, depth = [Scope()], Counter()
+    scopes, depth = [Scope()], defaultdict(int)
     linked = position = 0
 
     def end_block() -> None:
         nonlocal linked
-        if text := " ".join("".join(parts).split()):
-            scope = next(scope for scope in reversed(scopes) if scope.name not in INLINE)
+        if text := _collapsed("".join(parts)):
+            scope = scopes[-1]
+            if scope.name in INLINE:
+                scope = next(outer for outer in reversed(scopes) if outer.name not in INLINE)
             blocks.append(Block(" ".join(tags), text, 2 * linked > len(text), scope))
             tags.clear()
         parts.clear()
         linked = 0
 
     def close(name: str) -> None:
-        still_open = max(depth[name] - 1, 0)
-        while depth[name] > still_open:
-            depth[scopes.pop().name] -= 1
+        closed = None
+        while closed != name and depth[name]:
+            closed = scopes.pop().name
+            depth[closed] -= 1
 
     for markup in [*_MARKUP.finditer(page), None]:
+        start, end = markup.span() if markup else (len(page), len(page))
         scope = scopes[-1]
-        text = page[position : markup.start() if markup else None]
-        if text and not (scope.is_furniture and scope.name in INLINE):
-            parts.append(html.unescape(text))
-            linked += scope.is_link * len(parts[-1])
-        if markup is None:
-            break
-        position = markup.end()
-        if not (name := (markup["name"] or "").lower()):
+        if start > position and not (scope.is_furniture and scope.name in INLINE):
+            parts.append(html.unescape(page[position:start]))
+            if scope.is_link:
+                linked += len(parts[-1])
+        position = end
+        if markup is None or markup.lastgroup != "attributes":
             continue
+        tag = _TAGS[page[start:end]]
+        name = tag.name
         if name not in INLINE:
-            end_block()
-            tags.append("".join(markup[0].split()))
+            if parts:
+                end_block()
+            tags.append(tag.token)
             if depth["p"] and name != "br":
                 close("p")
-        if markup["closing"]:
+        if tag.closes:
             close(name)
-        elif name not in VOID and not (name != "a" and markup["attributes"].endswith("/")):
+        elif tag.opens:
             if name == scopes[-1].name and name in PARAGRAPHS:
                 close(name)
-            scopes.append(_opened(scopes[-1], name, markup["attributes"], position))
+            scopes.append(_opened(scopes[-1], tag, position))
             depth[name] += 1
     end_block()
     return blocks
 
 
-def _opened(parent: Scope, name: str, attribute_text: str, offset: int) -> Scope:
-    """A new element's scope. Some sites wrap all in a form, so an article is never part of one."""
-    attributes = _attributes(attribute_text) if name not in ("html", "body") else {}
-    words, role = _label_words(name, attributes), attributes.get("role", name)
+def _collapsed(text: str) -> str:
+    """The space is the only printable white space, so most texts need not be cut into words."""
+    return text.strip() if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
+def _tag(text: str) -> _Tag:
+    markup = _MARKUP.match(text)
+    name = markup["name"].lower()
+    attributes = _attributes(markup["attributes"]) if name not in ("html", "body") else {}
     is_hidden = "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
+    words = _label_words(name, attributes)
+    return _Tag(
+        name,
+        token="".join(text.split()),
+        closes=bool(markup["closing"]),
+        opens=name not in VOID and not (name != "a" and markup["attributes"].endswith("/")),
+        classes=attributes.get("class"),
+        role=attributes.get("role", name),
+        names_article=bool(words & ARTICLE_WORDS),
+        names_furniture=bool(words & FURNITURE_WORDS),
+        names_header="header" in words,
+        is_hidden=is_hidden,
+    )
+
+
+# The pages of a host are made of much the same tags.
+_TAGS = Memo(_tag, capacity=10_000, longest=256)
+
+
+def _opened(parent: Scope, tag: _Tag, offset: int) -> Scope:
+    """A new element's scope. Some sites wrap all in a form, so an article is never part of one."""
+    name, _, _, _, classes, role, names_article, names_furniture, names_header, is_hidden = tag
     containers = parent.containers
     if name not in _WITHIN_CONTAINER:
-        own = attributes.get("class") or (name if name == "section" else offset)
+        own = classes or (name if name == "section" else offset)
         containers = (*containers[-KNOWN_CONTAINERS:], own)
 
     is_main = role == "main"
     is_article = "article" in (name, role) and parent.article is None
-    is_in_page = parent.article is None and parent.main is None and not words & ARTICLE_WORDS
-    is_hinted = bool(words & FURNITURE_WORDS) or ("header" in words and is_in_page)
+    is_in_page = parent.article is None and parent.main is None and not names_article
+    is_hinted = names_furniture or (names_header and is_in_page)
     # Within a line a label is believed, except in code, where it only names a colour.
     is_inset = is_hinted and name in INLINE and parent.name not in ("code", "pre")
     is_furniture = name in FURNITURE_ELEMENTS or (name == "header" and is_in_page) or is_inset
-    return Scope(
-        name,
-        containers,
-        main=offset if is_main else parent.main,
-        article=offset if is_article else parent.article,
-        hints=0 if is_main else parent.hints + is_hinted,
-        is_furniture=is_hidden or (not is_main and (parent.is_furniture or is_furniture)),
-        is_form=name == "form" or (parent.is_form and not is_main and not is_article),
-        is_link=parent.is_link or name == "a",
-    )
+    is_furniture = is_hidden or (not is_main and (parent.is_furniture or is_furniture))
+    main = offset if is_main else parent.main
+    article = offset if is_article else parent.article
+    hints = 0 if is_main else parent.hints + is_hinted
+    is_form = name == "form" or (parent.is_form and not is_main and not is_article)
+    is_link = parent.is_link or name == "a"
+    return Scope(name, containers, main, article, hints, is_furniture, is_form, is_link)
 
 
 def _attributes(text: str) -> dict[str, str]:

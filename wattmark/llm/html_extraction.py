@@ -9,6 +9,7 @@ articles quote and copy each other. So blocks that the markup declares as furnit
 inside the article only what most pages of the host, or of one layout, repeat counts as boilerplate.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -32,8 +33,10 @@ from wattmark.llm.html_repeats import (
     stream_key,
     unpacked,
 )
-from wattmark.operators.joins import lookup
+from wattmark.operators.joins import lookup, union_all
 
+# Streams and counts outweigh the pages, so hosts take turns on the disk, about this many.
+TURNS = 3
 REPEATED_WEIGHT = 0.1
 # Remarks come after an article and may outweigh it, so this share of the top weight is enough.
 ARTICLE_SHARE = 0.2
@@ -62,11 +65,15 @@ def extract_main_text(
     """
     html = F.make_valid_utf8(F.coalesce("html", F.lit("")))
     pages = pages.select("page_id", "url", "html", _host(F.col("url")).alias("host"))
-    streams = with_computed(
-        pages, _streams, "key binary, layout binary, n_bytes long, stream binary", html
-    )
-    streams = streams.drop("page_id", "url", "html").where("n_bytes > 0")
-    covered = host_coverage(streams, repetition, shard_pages, shard_bytes)
+
+    def coverage(turn: DataFrame) -> DataFrame:
+        streams = with_computed(
+            turn, _streams, "key binary, layout binary, n_bytes long, stream binary", html
+        )
+        streams = streams.drop("page_id", "url", "html").where("n_bytes > 0")
+        return host_coverage(streams, repetition, shard_pages, shard_bytes)
+
+    covered = union_all(map(coverage, host_turns(pages)))
     # Parsed again, so that the blocks take no room on disk while the windows are counted.
     parsed = with_computed(pages, _parsed, "key binary, blocks binary", html).drop("html")
     result = pages.select("page_id", "url").schema.toNullable().add("text", "string")
@@ -77,6 +84,18 @@ def extract_main_text(
     )
 
 
+def host_turns(pages: DataFrame) -> list[DataFrame]:
+    """Deal pages into turns by `host`. One with more than a turn's share has a turn to itself."""
+    total, host = pages.count(), F.xxhash64("host")
+    large = dict(pages.groupBy(host).count().where(F.col("count") * TURNS > total).collect())
+    shared = math.ceil(TURNS * (total - sum(large.values())) / total) if total else 1
+    others = pages.where(~host.isin(*large))
+    return [
+        *(pages.where(host == own) for own in large),
+        *(others.where(F.pmod(host, F.lit(shared)) == turn) for turn in range(shared)),
+    ]
+
+
 def _stream(blocks: list[Block]) -> Stream:
     usable = {i: block.scope for i, block in enumerate(blocks) if not block.scope.is_furniture}
     declared = [i for i, scope in usable.items() if scope.article is not None]

@@ -7,7 +7,6 @@ sent back, so no result depends on the shards. Between shards, a window goes by
 
 import hashlib
 import pickle
-import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wattmark.llm.batches import mix, offsets, run_starts, sliding
 from wattmark.llm.suffix_array import equal_prefix_groups
-from wattmark.operators.joins import lookup, union_all
+from wattmark.operators.joins import lookup
 from wattmark.scratch import held, shuffles_released, staged
 
 # For each block of a page: its tags, its text, and whether it is inside the article or main part.
@@ -31,8 +30,8 @@ Stream = tuple[tuple[str, str, bool], ...]
 Batches = Iterator[pa.RecordBatch]
 
 COVERED_SHARE = 0.8
-# The counts outweigh the pages, so hosts take turns on the disk. Each host is summed in one turn.
-TURNS = 8
+# Zstandard's levels for what passes through one shuffle, and for what stays on the disk meanwhile.
+FAST_LEVEL, DENSE_LEVEL = -1, 3
 _SHARDS = "host string, layout binary, shard binary, n_pages long, n_bytes long, streams binary"
 _COUNTS = "shard binary, windows binary, counts binary"
 _DEALT_COUNTS = f"host string, layout binary, bucket long, {_COUNTS}"
@@ -70,14 +69,22 @@ def digest(lines: Iterable[str]) -> bytes:
     return hashlib.sha256("\n".join(lines).encode()).digest()[:16]
 
 
-def packed(value: Any) -> bytes:
+def packed(value: Any, level: int = FAST_LEVEL) -> bytes:
     """A value of built-in types, in the compact form in which one task hands it to another."""
-    return zlib.compress(pickle.dumps(value), 4)
+    return _compressed(pickle.dumps(value), level)
 
 
 def unpacked(data: bytes) -> Any:
     """The value that `packed` was given."""
-    return pickle.loads(zlib.decompress(data))
+    return pickle.loads(_expanded(data))
+
+
+def _compressed(data: bytes, level: int = FAST_LEVEL) -> bytes:
+    return len(data).to_bytes(4) + pa.Codec("zstd", level).compress(data, asbytes=True)
+
+
+def _expanded(data: bytes) -> bytes:
+    return pa.decompress(data[4:], int.from_bytes(data[:4]), "zstd", asbytes=True)
 
 
 class Shard:
@@ -108,9 +115,10 @@ class Shard:
         windows = self.window_at[starts[run_starts(groups)]]
         sightings = groups * size + pages
         inside = sightings[sliding(np.logical_or, self.is_inside, length)[starts]]
+        # These are in order but within groups, which the stable sort makes use of.
         counts = [
             np.bincount(seen[run_starts(seen)] // size, minlength=len(windows))
-            for seen in map(np.sort, (sightings, inside))
+            for seen in map(partial(np.sort, kind="stable"), (sightings, inside))
         ]
         return windows, np.column_stack(counts)
 
@@ -152,13 +160,14 @@ def host_repeats(
     """
     lengths = [len(windows) for windows, _ in counted]
     windows, counts = map(np.concatenate, zip(*counted))
-    names = np.unique(windows, return_inverse=True)[1]
-    anywhere = _sums(names, counts[:, 0])
-    repeated = np.flatnonzero(anywhere >= 2)
-    names, inside = names[repeated], counts[repeated, 1]
+    in_order = np.sort(windows)
+    in_several_shards = pc.is_in(windows, pa.array(in_order[~run_starts(in_order)]))
+    repeated = np.flatnonzero(np.asarray(in_several_shards) | (counts[:, 0] >= 2))
+    names = np.unique(windows[repeated], return_inverse=True)[1]
+    anywhere, inside = counts[repeated].T
     layout_at = np.repeat(pa.array(layouts).dictionary_encode().indices.to_numpy(), lengths)
     pairs = np.unique(names * len(layouts) + layout_at[repeated], return_inverse=True)[1]
-    sums = np.column_stack([anywhere[repeated], _sums(names, inside), _sums(pairs, inside)])
+    sums = np.column_stack([_sums(names, anywhere), _sums(names, inside), _sums(pairs, inside)])
     ends = np.searchsorted(repeated, offsets(lengths)[1:-1])
     return list(zip(np.split(windows[repeated], ends), np.split(sums, ends)))
 
@@ -181,17 +190,12 @@ def host_coverage(
         buckets = F.ceil(F.sum("n_bytes") / shard_bytes).alias("buckets")
         hosts = keep(shards.groupBy("host").agg(F.sum("n_pages").alias("host_pages"), buckets))
         large = hosts.where("buckets > 1").select("host", "buckets")
-
-        def repeats(turn: int) -> DataFrame:
-            return (
-                shards.where(F.pmod(F.xxhash64("host"), F.lit(TURNS)) == turn)
-                .join(large, "host", "left")
-                .mapInArrow(partial(_count, repetition), _DEALT_COUNTS)
-                .groupBy("host", "bucket")
-                .applyInArrow(_sum_counts, _COUNTS)
-            )
-
-        summed = union_all([keep(repeats(turn)) for turn in range(TURNS)])
+        summed = keep(
+            shards.join(large, "host", "left")
+            .mapInArrow(partial(_count, repetition), _DEALT_COUNTS)
+            .groupBy("host", "bucket")
+            .applyInArrow(_sum_counts, _COUNTS)
+        )
         found = F.collect_list(F.struct("windows", "counts")).alias("found")
         layouts = shards.groupBy("host", "layout").agg(F.sum("n_pages").alias("layout_pages"))
         sizes = lookup(shards.select("host", "layout", "shard"), hosts, ["host"])
@@ -219,7 +223,7 @@ def _pack_shards(shard_pages: int, shard_bytes: int, chunks: Batches) -> Batches
             "shard": first["key"] + first["host"].encode(),
             "n_pages": len(pages),
             "n_bytes": size,
-            "streams": packed({page["key"]: unpacked(page["stream"]) for page in pages}),
+            "streams": packed({page["key"]: unpacked(page["stream"]) for page in pages}, DENSE_LEVEL),
         }
         return pa.RecordBatch.from_pylist([row])
 
@@ -236,30 +240,39 @@ def _pack_shards(shard_pages: int, shard_bytes: int, chunks: Batches) -> Batches
 
 
 def _count(repetition: Repetition, chunks: Batches) -> Batches:
-    """Each shard's counts, dealt by window into the buckets of its host."""
+    """Each shard's counts, dealt by ranges of windows into the buckets of its host."""
     for row in _rows(chunks):
         windows, counts = Shard(list(unpacked(row["streams"]).values()), repetition).counts()
         if not len(windows):
             continue
-        bucket_of = windows % np.uint64(row["buckets"] or 1)
-        order = np.argsort(bucket_of, kind="stable")
+        bucket_of = ((windows >> np.uint64(32)) * np.uint64(row["buckets"] or 1)) >> np.uint64(32)
+        order = np.argsort(windows)
         dealt = [
             {
                 "host": row["host"],
                 "layout": row["layout"],
                 "bucket": int(bucket_of[part[0]]),
                 "shard": row["shard"],
-                "windows": windows[part].tobytes(),
-                "counts": zlib.compress(counts[part].astype(np.int32), 1),
+                "windows": _as_gaps(windows[part]),
+                "counts": _compressed(counts[part].astype(np.int32).tobytes()),
             }
             for part in np.split(order, np.flatnonzero(run_starts(bucket_of[order]))[1:])
         ]
         yield pa.RecordBatch.from_pylist(dealt)
 
 
+def _as_gaps(windows: np.ndarray) -> bytes:
+    """The gaps between sorted windows, with their high bytes, mostly zeros, side by side."""
+    return np.diff(windows, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_gaps(gaps: bytes) -> np.ndarray:
+    return np.frombuffer(gaps, np.uint8).reshape(8, -1).T.flatten().view(np.uint64).cumsum()
+
+
 def _sum_counts(bucket: pa.Table) -> pa.Table:
     counted = [
-        (np.frombuffer(windows, np.uint64), np.frombuffer(zlib.decompress(counts), (np.int32, 2)))
+        (_from_gaps(windows), np.frombuffer(_expanded(counts), (np.int32, 2)))
         for windows, counts in zip(bucket["windows"].to_pylist(), bucket["counts"].to_pylist())
     ]
     repeats = host_repeats(counted, bucket["layout"].to_pylist())
@@ -267,7 +280,7 @@ def _sum_counts(bucket: pa.Table) -> pa.Table:
         {
             "shard": bucket["shard"],
             "windows": [windows.tobytes() for windows, _ in repeats],
-            "counts": [zlib.compress(sums.tobytes(), 1) for _, sums in repeats],
+            "counts": [_compressed(sums.tobytes()) for _, sums in repeats],
         }
     )
 
@@ -281,7 +294,7 @@ def _cover(repetition: Repetition, chunks: Batches) -> Batches:
     for row in _rows(chunks):
         streams, found = unpacked(row["streams"]), row["found"] or []
         windows = np.frombuffer(b"".join(f["windows"] for f in found), np.uint64)
-        counts = np.frombuffer(b"".join(zlib.decompress(f["counts"]) for f in found), (np.int64, 3))
+        counts = np.frombuffer(b"".join(_expanded(f["counts"]) for f in found), (np.int64, 3))
         shard = Shard(list(streams.values()), repetition)
         coverage = shard.coverage(windows, counts, row["host_pages"], row["layout_pages"])
         yield pa.record_batch(

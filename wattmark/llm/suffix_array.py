@@ -23,7 +23,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     # The positions 1 mod 3 run on to the end mark, which keeps the two halves of the names apart.
     sample = np.concatenate([np.arange(1, size + 1, 3), np.arange(2, size, 3)])
     triples = _packed(text[sample], text[sample + 1], text[sample + 2])
-    order = np.argsort(triples)
+    order = _order(triples)
     is_new = run_starts(triples[order])
     if not is_new.all():
         names = np.empty(len(sample), np.int64)
@@ -49,7 +49,7 @@ def _merge_remaining(text: np.ndarray, sample: np.ndarray) -> np.ndarray:
         return text[starts] * len(text) + rank[starts + 1]
 
     rest = np.arange(0, size, 3)
-    rest = rest[np.argsort(one_ahead(rest))]
+    rest = rest[_order(one_ahead(rest))]
     both = np.concatenate([twos, rest])
     two_ahead = _packed(text[both], text[both + 1], rank[both + 2])
     places = (
@@ -63,6 +63,14 @@ def _merge_remaining(text: np.ndarray, sample: np.ndarray) -> np.ndarray:
     return merged
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """Like `argsort`. A plain sort is faster, so keys with bits to spare carry their position."""
+    bits = len(keys).bit_length()
+    if int(keys.max()) >> (63 - bits):
+        return np.argsort(keys)
+    return np.sort((keys << bits) | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
 def _packed(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
     """One integer per triple, ordered as the triples are."""
     pairs = first * (second.max() + 1) + second
