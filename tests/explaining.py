@@ -18,3 +18,17 @@ def shuffles(rows: DataFrame, carrying: str = "") -> int:
     """The number of the plan's shuffles, or of those that carry a column."""
     inputs = re.findall(r"\(\d+\) Exchange\nInput(.*)", plan_text(rows))
     return sum(f"{carrying}#" in columns for columns in inputs)
+
+
+def shuffled_bytes(rows: DataFrame) -> int:
+    """Compute a small result, and return the bytes that its shuffles wrote."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own, children = step.metrics().get("shuffleBytesWritten"), step.children()
+        inputs = sum(below(children.apply(place)) for place in range(children.size()))
+        return inputs + (own.get().value() if own.isDefined() else 0)
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())

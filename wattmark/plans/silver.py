@@ -21,7 +21,7 @@ from wattmark.session import concurrently
 from wattmark.sources.inputs import SCHEMAS
 from wattmark.sources.journal import Journal
 from wattmark.sources.landing import LandingArea
-from wattmark.sources.tables import schema_guard
+from wattmark.sources.tables import PARQUET_OPTIONS, schema_guard
 from wattmark.sources.warehouse import AUDIT, SILVER, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -159,7 +159,7 @@ class SilverTable:
     @contextmanager
     def _decoded(self, bronze: DataFrame) -> Iterator[DataFrame]:
         """Decode once, store what cannot be loaded, and give the current entries of the rest."""
-        with held(decode(bronze, self.feed)) as rows:
+        with held(decode(bronze, self.feed), **PARQUET_OPTIONS) as rows:
             self._set_aside(rows)
             yield self._usable(rows)
 
