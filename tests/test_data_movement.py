@@ -10,13 +10,14 @@ from tests.explaining import plan_text, shuffles
 from tests.samples import day, rows_of
 from wattmark.analysis import queries as analysis
 from wattmark.dashboard import queries as dashboard
-from wattmark.operators import joins, sizing
+from wattmark.operators import clustering, joins, sizing
 from wattmark.operators.versions import clustered_latest, latest_per_key, revisions
-from wattmark.plans import release
+from wattmark.plans import gold, release
 from wattmark.plans import queries as plans
 from wattmark.quality.readings import repeated_keys
 from wattmark.quality.rules import Unique, list_violations, tally_rules
-from wattmark.sources.inputs import read_histories
+from wattmark.sources.inputs import read_documents, read_histories
+from wattmark.sources.landing import LandingArea
 from wattmark.sources.tables import MONTH_PARTITION, MonthlyTable
 from wattmark.streaming import queries as streaming
 
@@ -199,3 +200,30 @@ def test_requested_technologies_are_summed_where_they_lie(spark, one_day_folder,
 def test_weather_is_averaged_and_lagged_where_it_lies(spark, one_day_folder):
     correlations = analysis.weather_generation_correlation(spark, one_day_folder)
     assert shuffles(correlations, "sum") == shuffles(correlations, "max") == 0
+
+
+def test_a_load_shuffles_no_envelope_to_meet_its_watermark(
+    spark, one_day_folder, written, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans.silver_generation_upsert(spark, one_day_folder)
+    (decoded,) = written("reason", "generation_mwh")
+    assert shuffles(decoded, "envelope") == 0
+
+
+def test_a_first_delivery_shuffles_only_its_repeated_documents(
+    spark, one_day_folder, written, tmp_path
+):
+    once, landing = read_documents(spark, one_day_folder), LandingArea(spark, str(tmp_path))
+    other = once.withColumn("doc_id", F.col("doc_id") + 1)
+    landing.archive(once.union(other).union(other), stored=True)
+    assert "LeftSemi" in plan_text(written("envelope")[0])
+    assert rows_of(landing.documents(), "doc_id") == [(1,), (2,)]
+
+
+def test_the_measures_of_the_daily_fact_travel_in_blocks(spark, one_day_folder, table, monkeypatch):
+    monkeypatch.setattr(clustering, "BLOCK_ROWS", 1)
+    readings = read_histories(spark, one_day_folder)
+    fact = gold.clustered_daily_fact(readings, table)
+    assert shuffles(fact) == 1 and "MapInArrow" in plan_text(fact)
+    assert rows_of(fact) == rows_of(gold.daily_fact(readings))

@@ -276,7 +276,7 @@ def seeded_warehouse(spark: SparkSession, folder: str, root: str | None = None)
 def archived_documents(spark: SparkSession, folder: str, root: str | None = None) -> LandingArea:
     """A landing area to which every version of the raw documents has been added."""
     landing = LandingArea(spark, root or new_folder(spark, "raw"))
-    landing.archive(read_documents(spark, folder))
+    landing.archive(read_documents(spark, folder), stored=True)
     return landing
 
 

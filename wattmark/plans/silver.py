@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from wattmark import files
 from wattmark.feeds import FEEDS, ZONE_DAY, Feed, Readings
 from wattmark.functions.dates import time_bucket
-from wattmark.operators.joins import union_all
+from wattmark.operators.joins import broadcast_if_few, union_all
 from wattmark.operators.versions import since_watermark
 from wattmark.plans.bronze import open_envelopes
 from wattmark.plans.entries import ENTRY_PLACE, ENTRY_VERSION, REJECT_KEY, clustered_current, decode
@@ -119,7 +119,8 @@ class SilverTable:
         self.check_columns()
         bronze = self._opened(documents)
         if self._watermarks.exists():
-            bronze = since_watermark(bronze, self.watermarks(), ["zone_id"], "extracted_at")
+            watermarks = broadcast_if_few(self.watermarks())
+            bronze = since_watermark(bronze, watermarks, ["zone_id"], "extracted_at")
         return self._decoded(bronze)
 
     def commit(self, batch: DataFrame, version: Sequence[str] = ()) -> None:

@@ -15,8 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattmark.operators.joins import without_keys
+from wattmark.operators.joins import split_near, without_keys
 from wattmark.operators.versions import latest_per_key
+from wattmark.session import sortable_splits
 from wattmark.sources.journal import BATCH_NUMBER, Journal
 from wattmark.sources.tables import ZONE_BUCKET, Table
 
@@ -42,7 +43,7 @@ class _JsonTable(Table):
 
 
 class _Delivery(_JsonTable):
-    """Its rows come from the shuffle that dropped their repeats, and need no second one."""
+    """Its rows are written by the tasks that hold them, as envelopes are costly to shuffle."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, FOLDERS)
@@ -61,11 +62,20 @@ class LandingArea:
         self.current = _JsonTable(spark, f"{root}/current", [*FOLDERS, ZONE_BUCKET])
         self._manifests = Table(spark, f"{root}/manifests", ["month_label"])
 
-    def archive(self, documents: DataFrame) -> int:
-        """Add a delivery of the documents that no earlier one holds, and return its number."""
+    def archive(self, documents: DataFrame, stored: bool = False) -> int:
+        """Add a delivery of the documents that no earlier one holds, and return its number.
+
+        Documents that are `stored` in files can be read twice. A first delivery of those finds the
+        repeated identities beforehand, and shuffles no other envelope.
+        """
         new = _as_landed(documents)
         if self.deliveries.last():
             new = without_keys(new, self._delivered_beside(new), IDENTITY)
+        elif stored:
+            repeats = new.groupBy(IDENTITY).count().where("count > 1")
+            repeated, single = split_near(new, repeats, IDENTITY)
+            with sortable_splits(self.spark):
+                return self.deliveries.add(single.unionByName(repeated.dropDuplicates(IDENTITY)))
         return self.deliveries.add(new.dropDuplicates(IDENTITY))
 
     def land(self, documents: DataFrame) -> int:
