@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.explaining import plan_text, shuffles
 from tests.samples import day, rows_of
+from wattmark import scratch
 from wattmark.analysis import queries as analysis
 from wattmark.dashboard import queries as dashboard
 from wattmark.operators import clustering, joins, sizing
@@ -227,3 +228,16 @@ def test_the_measures_of_the_daily_fact_travel_in_blocks(spark, one_day_folder,
     fact = gold.clustered_daily_fact(readings, table)
     assert shuffles(fact) == 1 and "MapInArrow" in plan_text(fact)
     assert rows_of(fact) == rows_of(gold.daily_fact(readings))
+
+
+def test_the_scheduled_job_holds_its_answers_compressed(spark, one_day_folder, monkeypatch):
+    codecs, write = [], scratch._written
+
+    def noted(rows, path, **options):
+        if "response_body" in rows.columns:
+            codecs.append(options.get("compression"))
+        return write(rows, path, **options)
+
+    monkeypatch.setattr(scratch, "_written", noted)
+    plans.daily_run(spark, one_day_folder)
+    assert codecs == ["zstd"]

@@ -18,7 +18,7 @@ from wattmark.operators.versions import latest_per_key
 from wattmark.scratch import held, staged
 from wattmark.session import concurrently
 from wattmark.sources.landing import DOCUMENT_SLOT, LandingArea
-from wattmark.sources.tables import Table
+from wattmark.sources.tables import PARQUET_OPTIONS, Table
 
 logger = logging.getLogger(__name__)
 
@@ -57,7 +57,7 @@ def extract(
         requests = planning.weather_requests(runs, sites)
         parts.append(fetch_json(requests, transport, policy, feeds=[WEATHER.name]))
 
-    with held(union_all(parts)) as fetched:
+    with held(union_all(parts), **PARQUET_OPTIONS) as fetched:
         documents, failed = to_documents(fetched), fetched.where(~succeeded())
         latest = latest_per_key(documents, DOCUMENT_SLOT, ["landed_at", "run_id"])
         report = _failure_report(failed, documents, landing.current)
