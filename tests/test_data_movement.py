@@ -17,6 +17,7 @@ from wattmark.plans import gold, release
 from wattmark.plans import queries as plans
 from wattmark.quality.readings import repeated_keys
 from wattmark.quality.rules import Unique, list_violations, tally_rules
+from wattmark.session import SORTABLE_SPLIT, SPLIT_SETTING
 from wattmark.sources.inputs import read_documents, read_histories
 from wattmark.sources.landing import LandingArea
 from wattmark.sources.tables import MONTH_PARTITION, MonthlyTable
@@ -241,3 +242,20 @@ def test_the_scheduled_job_holds_its_answers_compressed(spark, one_day_folder, m
     monkeypatch.setattr(scratch, "_written", noted)
     plans.daily_run(spark, one_day_folder)
     assert codecs == ["zstd"]
+
+
+def test_gold_is_published_and_exported_in_splits_that_fit_a_sort(
+    spark, one_day_folder, configure, monkeypatch
+):
+    configure({SPLIT_SETTING: "128m"})
+    splits, kind = [], type(spark.range(0))
+    writer_of = kind.write.fget
+
+    def noted(rows):
+        if set(GENERATION_FACT) <= set(rows.columns):
+            splits.append(spark.conf.get(SPLIT_SETTING))
+        return writer_of(rows)
+
+    monkeypatch.setattr(kind, "write", property(noted))
+    plans.gold_export(spark, one_day_folder, exports=1)
+    assert (splits, spark.conf.get(SPLIT_SETTING)) == ([SORTABLE_SPLIT] * 2, "128m")
