@@ -259,3 +259,10 @@ def test_gold_is_published_and_exported_in_splits_that_fit_a_sort(
     monkeypatch.setattr(kind, "write", property(noted))
     plans.gold_export(spark, one_day_folder, exports=1)
     assert (splits, spark.conf.get(SPLIT_SETTING)) == ([SORTABLE_SPLIT] * 2, "128m")
+
+
+def test_the_daily_fact_is_exported_for_sql_after_one_shuffle(spark, one_day_folder, written):
+    dashboard.sql_over_exports(spark, one_day_folder)
+    assert [shuffles(rows) for rows in written(*DAILY_FACT)] == [1]
+    exported = rows_of(spark.table("fact_daily"), "zone_id", "temp_mean_c", "total_mwh")
+    assert exported == [(1, 10.0, 4.0), (2, 10.0, 4.0)]

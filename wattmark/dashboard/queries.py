@@ -2,15 +2,18 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wattmark.dashboard import figures, requested
 from wattmark.dashboard.served import Dashboard
-from wattmark.feeds import DEMAND, GENERATION, WEATHER, ZONE_DAY, Readings
+from wattmark.feeds import DEMAND, FEEDS, GENERATION, ZONE_DAY, Feed, Readings
 from wattmark.operators.periods import filter_period, with_month
 from wattmark.plans.entries import (
     clustered_current,
+    current_rows,
     read_all_clustered,
     read_clustered,
     read_current,
@@ -21,13 +24,16 @@ from wattmark.plans.gold import (
     FACT_DAILY,
     FACT_GENERATION,
     calendar_dimension,
+    clustered_daily_fact,
     daily_fact,
     read_daily_fact,
     star_schema,
 )
 from wattmark.scratch import held, new_folder
+from wattmark.session import concurrently, sortable_splits
 from wattmark.sources.exports import by_month, export_csv, export_tables, query_exports, read_csv
 from wattmark.sources.inputs import read_history, read_table
+from wattmark.sources.tables import PARQUET_OPTIONS, MonthlyTable
 
 PERIOD_START, PERIOD_END = dt.date(2023, 3, 15), dt.date(2024, 10, 17)
 
@@ -144,15 +150,26 @@ def sql_over_exports(spark: SparkSession, folder: str, weekend: bool = False) ->
 
 def _exported(spark: SparkSession, folder: str, only: Sequence[str] = ()) -> str:
     export_folder = new_folder(spark, "export")
-    demand, weather = (read_clustered(spark, folder, feed) for feed in (DEMAND, WEATHER))
-    history = with_month(read_history(spark, folder, GENERATION))
-    current = clustered_current(history, GENERATION, ["month_start"])
-    # Several of the tables are built from generation, so its current rows are worked out once.
-    with held(current.select(*GENERATION.keys, *GENERATION.values)) as generation:
-        tables = star_schema(Readings(demand, generation, weather))
-        tables[FACT_DAILY] = by_month(tables[FACT_DAILY])
+    wants_days = not only or FACT_DAILY in only
+
+    def current(feed: Feed) -> DataFrame:
+        history = read_history(spark, folder, feed)
+        if feed is not GENERATION and not wants_days:
+            return current_rows(history, feed)
+        # The rows are read several times, so they are worked out once, and clustered by month.
+        rows = clustered_current(with_month(history), feed, ["month_start"])
+        rows = rows.sortWithinPartitions("month_start", *ZONE_DAY).select(*feed.keys, *feed.values)
+        return stack.enter_context(held(rows, **PARQUET_OPTIONS))
+
+    with ExitStack() as stack:
+        readings = Readings(*concurrently(spark, [partial(current, feed) for feed in FEEDS]))
+        tables = star_schema(readings)
         tables[FACT_GENERATION] = by_month(tables[FACT_GENERATION], clustered=True)
-        export_tables(spark, {name: tables[name] for name in only or tables}, export_folder)
+        if wants_days:
+            days = clustered_daily_fact(readings, MonthlyTable(spark, export_folder))
+            tables[FACT_DAILY] = by_month(days, clustered=True)
+        with sortable_splits(spark):
+            export_tables(spark, {name: tables[name] for name in only or tables}, export_folder)
     return export_folder
 
 
